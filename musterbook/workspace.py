@@ -11,9 +11,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.functions.sql import exprs
 from musterbook.settings import SHARED_FOLDER
 from musterbook.sources.files import SharedPath
 
@@ -54,10 +53,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
-    """``materialize``, also counting the rows that meet each named condition on the way."""
-    tally = Observation()
-    counts = exprs(*(f"count_if({condition}) AS {name}" for name, condition in conditions.items()))
-    return materialize(rows.observe(tally, *counts)), tally.get
+    """``materialize``, also counting the stored rows that meet each named condition."""
+    stored = materialize(rows)
+    counts = (f"count_if({condition}) AS {name}" for name, condition in conditions.items())
+    return stored, stored.selectExpr(*counts).first().asDict()
 
 
 @contextmanager
