@@ -7,6 +7,7 @@ from musterbook.functions.accounts import LIVE
 from musterbook.functions.pictures import AVATAR_SERVICE, CHUNK_BYTES, avatar_url, chunk_digests
 from musterbook.functions.sql import exprs, text_literal
 from musterbook.operators.joins import lookup
+from musterbook.operators.projection import computed_once
 
 
 def payload_fingerprints(payloads: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -28,9 +29,9 @@ def placeholder_digests(payloads: DataFrame, service: str = AVATAR_SERVICE) -> C
 
 def payload_matches(payloads: DataFrame, service: str = AVATAR_SERVICE) -> DataFrame:
     """The chunks that also occur in the placeholder or earlier in their own payload."""
+    candidates = payloads.where(f"url != {text_literal(service)}")
     return (
-        payloads.where(f"url != {text_literal(service)}")
-        .selectExpr("url", f"explode(array({chunk_digests('content')})) AS digests")
+        computed_once(candidates, digests=chunk_digests("content"))
         .selectExpr("url", "digests", "posexplode(digests) AS (chunk_no, digest)")
         .withColumn(
             "in_placeholder",
@@ -43,16 +44,11 @@ def payload_matches(payloads: DataFrame, service: str = AVATAR_SERVICE) -> DataF
 
 def picture_verdicts(payloads: DataFrame, placeholder: Column) -> DataFrame:
     """``(url, is_personal)``: fetched, with no chunk of the ``placeholder`` digests or repeated."""
-    return (
-        payloads.selectExpr(
-            "url", "content IS NOT NULL AS fetched", f"{chunk_digests('content')} AS digests"
-        )
-        .withColumn("placeholder", placeholder)
-        .selectExpr(
-            "url",
-            # array_except also drops repeats, so one comparison covers both kinds of match.
-            "fetched AND size(array_except(digests, placeholder)) = size(digests) AS is_personal",
-        )
+    chunked = computed_once(payloads, fetched="content IS NOT NULL", digests=chunk_digests("content"))
+    # array_except also drops repeats, so one comparison covers both kinds of match.
+    unmatched = "size(array_except(digests, placeholder)) = size(digests)"
+    return chunked.withColumn("placeholder", placeholder).selectExpr(
+        "url", f"fetched AND {unmatched} AS is_personal"
     )
 
 

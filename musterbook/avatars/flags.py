@@ -43,11 +43,13 @@ def avatar_flags(
 ) -> DataFrame:
     """Set the picture flag and check date of live accounts. No mail or no fetch means none."""
     verdicts = picture_verdicts(payloads, placeholder_digests(payloads, service))
-    addressed = mirror.withColumn("url", F.expr(avatar_url("mail", service)))
+    pictured = lookup(avatar_urls(mirror, service), verdicts.where("is_personal"), "url", how="semi")
+    # Known to be distinct, this side drops out of any plan that does not read the flag.
+    pictured = pictured.selectExpr("username").distinct().selectExpr("*", "true AS is_personal")
     checked = {
         "has_gravatar": f"if({LIVE}, is_personal IS TRUE, has_gravatar)",
         "gravatar_check_date": f"if({LIVE}, {date_literal(as_of)}, gravatar_check_date)",
     }
-    return lookup(addressed, verdicts, "url").selectExpr(
+    return mirror.join(pictured, "username", "left").selectExpr(
         *(f"{checked.get(name, name)} AS {name}" for name in mirror.columns)
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from musterbook.directory.changes import directory_changes
 from musterbook.directory.entries import latest_entries, valid_entries
-from musterbook.directory.mirror import missing_accounts, upsert_accounts
+from musterbook.directory.mirror import missing_accounts, new_accounts
 from musterbook.functions.accounts import DELETED
 from musterbook.functions.entries import TEXT_COLUMNS, USERNAME, raw
 from musterbook.operators.constraints import constraint_violations
@@ -25,8 +25,8 @@ def sync_preview(mirror: DataFrame, feed: DataFrame, snapshot: DataFrame) -> Dat
     updates = _side_by_side(mirror, accounts).selectExpr(
         "username", "'update' AS action", f"inline(array_compact(array({differences})))"
     )
-    inserts = accounts.join(mirror, "username", "anti")
-    deletes = missing_accounts(upsert_accounts(mirror, accounts), snapshot)
+    inserts = new_accounts(mirror, accounts)
+    deletes = missing_accounts(mirror.unionByName(inserts), snapshot)
     whole_rows = inserts.selectExpr("username", "'insert' AS action").unionByName(
         deletes.selectExpr("username", "'delete' AS action")
     )

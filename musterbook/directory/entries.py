@@ -17,11 +17,12 @@ from musterbook.functions.entries import (
     stamp_day,
 )
 from musterbook.functions.sql import exprs
+from musterbook.operators.projection import computed_once, unfused
 
-_REJECT_REASON = f"""CASE
+_REJECT_REASON = """CASE
     WHEN coalesce(username, '') = '' THEN 'missing_key'
     WHEN useraccountcontrol IS NULL THEN 'bad_control'
-    WHEN {raw("created")} IS NOT NULL AND created IS NULL THEN 'bad_date'
+    WHEN when_created IS NOT NULL AND created IS NULL THEN 'bad_date'
     WHEN when_changed IS NOT NULL AND changed IS NULL THEN 'bad_date'
 END"""
 
@@ -36,16 +37,25 @@ def parse_entries(entries: DataFrame) -> DataFrame:
 
     An absent attribute gives null. Spark computes only the columns that a caller goes on to use.
     """
-    typed = entries.selectExpr(
-        "*",
-        f"{USERNAME} AS username",
+    picked = computed_once(
+        entries,
+        username=USERNAME,
+        control=raw("useraccountcontrol"),
+        when_created=raw("created"),
+        when_changed=raw("changed"),
+    )
+    typed = computed_once(
+        picked,
+        useraccountcontrol=control_number("control"),
+        created=stamp_day("when_created"),
+        changed=stamp_day("when_changed"),
+    )
+    return account_status(typed).selectExpr(
+        f"{unfused('seq')} AS seq",
+        "* EXCEPT (seq, control, when_created)",
         *(f"{raw(column)} AS {column}" for column in TEXT_COLUMNS),
-        f"{control_number(raw('useraccountcontrol'))} AS useraccountcontrol",
-        f"{stamp_day(raw('created'))} AS created",
-        f"{stamp_day(raw('changed'))} AS changed",
-        f"{raw('changed')} AS when_changed",
+        f"{_REJECT_REASON} AS reject_reason",
     )
-    return account_status(typed).selectExpr("*", f"{_REJECT_REASON} AS reject_reason")
 
 
 def valid_entries(entries: DataFrame) -> DataFrame:

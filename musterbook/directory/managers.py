@@ -8,30 +8,29 @@ from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
 
 
-def _with_named_manager(mirror: DataFrame) -> DataFrame:
-    """Add ``newmanager``: the least live username that holds the account's manager DN."""
+def manager_changes(mirror: DataFrame, fill_missing: bool = False) -> DataFrame:
+    """Accounts whose DN names another manager; with ``fill_missing`` also those without one yet.
+
+    The ``newmanager`` is the least live username that holds the account's manager DN.
+    """
     holders = (
         mirror.where(LIVE)
         .groupBy(F.expr("distinguishedname AS managerdn"))
         .agg(F.expr("min(username) AS newmanager"))
     )
-    return lookup(mirror, holders, "managerdn")
-
-
-def manager_changes(mirror: DataFrame, fill_missing: bool = False) -> DataFrame:
-    """Accounts whose DN names another manager; with ``fill_missing`` also those without one yet."""
     differs = "manager IS DISTINCT FROM newmanager" if fill_missing else "manager != newmanager"
     return (
-        _with_named_manager(mirror)
-        .where(f"newmanager IS NOT NULL AND {differs}")
+        lookup(mirror, holders, "managerdn", how="inner")
+        .where(differs)
         .selectExpr("username", "manager AS oldmanager", "newmanager")
     )
 
 
-def resolve_managers(mirror: DataFrame) -> DataFrame:
+def resolve_managers(mirror: DataFrame, fill_missing: bool = True) -> DataFrame:
     """Store each account's manager. A DN that no live account holds leaves the old one in place."""
+    changes = manager_changes(mirror, fill_missing).select("username", "newmanager")
     resolved = "coalesce(newmanager, manager) AS manager"
-    return _with_named_manager(mirror).selectExpr(
+    return mirror.join(changes, "username", "left").selectExpr(
         *(resolved if name == "manager" else name for name in mirror.columns)
     )
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from musterbook.functions.accounts import LIVE
 from musterbook.functions.entries import SYNCED_COLUMNS
 from musterbook.functions.sql import date_literal
-from musterbook.schemas import MIRROR
+from musterbook.schemas import MIRROR, bookkeeping
+from musterbook.workspace import materialize
 
 _DEFAULTS = {"is_deleted": "false", "counter": "0"}
 
@@ -22,19 +23,22 @@ class EmptySnapshotError(ValueError):
 
 
 def as_mirror_rows(accounts: DataFrame) -> DataFrame:
-    """Exactly the mirror's columns; those that ``accounts`` lacks get their default or null."""
+    """The mirror's columns in order; those that ``accounts`` lacks get their default or null."""
     given = set(accounts.columns)
     return accounts.selectExpr(
         *(
             name if name in given else f"CAST({_DEFAULTS.get(name, 'NULL')} AS {kind}) AS {name}"
             for name, kind in MIRROR.items()
-        )
+        ),
+        *bookkeeping(accounts.columns),
     )
 
 
 def new_accounts(mirror: DataFrame, accounts: DataFrame) -> DataFrame:
     """The accounts that the mirror lacks, as the rows it would get."""
-    return as_mirror_rows(accounts.join(mirror, "username", "anti"))
+    # Few accounts are cheaper to find in a large mirror than to subtract it from.
+    known = mirror.select("username").join(accounts, "username", "semi")
+    return as_mirror_rows(accounts.join(known, "username", "anti"))
 
 
 def upsert_accounts(
@@ -45,21 +49,24 @@ def upsert_accounts(
     Present values overwrite, even empty ones, and absent ones keep what is stored. ``counter``
     counts an account's sightings after the first, changed or not; a row stands for one sighting
     unless it has a column ``sightings``. A deleted account stays deleted.
+
+    The accounts are materialized first. If Spark then measures them as few, it broadcasts them
+    and the mirror is not shuffled at all.
     """
     if "sightings" not in accounts.columns:
         accounts = accounts.selectExpr("*", "1L AS sightings")
+    accounts = materialize(accounts)
     merged = {
-        "username": "username",
-        "is_deleted": f"if(stored.known, stored.is_deleted, {_DEFAULTS['is_deleted']})",
-        "counter": "if(stored.known, stored.counter + coalesce(sightings, 0), sightings - 1)",
+        "counter": "counter + coalesce(sightings, 0)",
         **{name: f"coalesce(seen.{name}, stored.{name})" for name in columns},
     }
-    return (
-        mirror.selectExpr("*", "true AS known")
-        .alias("stored")
-        .join(accounts.alias("seen"), "username", "full")
+    updated = (
+        mirror.alias("stored")
+        .join(accounts.alias("seen"), "username", "left")
         .selectExpr(*(f"{merged.get(name, f'stored.{name}')} AS {name}" for name in mirror.columns))
     )
+    added = new_accounts(mirror, accounts.selectExpr("*", "sightings - 1 AS counter"))
+    return updated.unionByName(added, allowMissingColumns=True)
 
 
 def live_accounts(mirror: DataFrame) -> DataFrame:

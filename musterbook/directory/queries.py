@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.directory import audits, changes, entries, history, managers, mirror, profiling
 from musterbook.settings import REPORT_DATE
 from musterbook.sources.tables import Tables
+from musterbook.workspace import materialize
 
 
 def sync_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def new_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     stored = tables.mirror
     pending = changes.directory_changes(tables.feed, stored)
-    return mirror.new_accounts(stored, entries.latest_entries(pending))
+    return mirror.new_accounts(stored, materialize(entries.latest_entries(pending)))
 
 
 def live_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,47 +1,42 @@
 """Following parent links of any length, loops included.
 
-``links`` always has one row per ``node`` with its ``parent``, which may be null or no node. Every
-pass joins the table to itself and doubles the distance covered, so a chain of length n takes
-about log2(n) passes and there is no depth limit.
+``links`` always has one row per ``node`` with its ``parent``, which may be null or no node. Each
+node keeps a ``target`` that its walk has come to. A pass joins the table to itself, so that every
+walk goes on by what its target has already covered. The distance thus multiplies with each pass: a
+chain of length n takes about log(n) of them, and there is no depth limit.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from musterbook.operators.joins import lookup
 from musterbook.workspace import materialize_counting
 
+# Joins between two stored states. A pass multiplies the distance covered by one more than this.
+HOPS_PER_PASS = 4
+
 
 def ancestor_lines(links: DataFrame) -> DataFrame:
     """Add ``line``, the node followed by its ancestors, and ``beyond``, which says why it ends.
 
     ``beyond`` is null at a root, a node of the line in a loop, and otherwise the missing parent.
     """
-    starts = links.selectExpr("*", "array(node) AS line", "parent AS beyond", "true AS growing")
-    # Most nodes are leaves. Only the others go through the passes; all join them at the end.
-    parents = links.selectExpr("parent AS node").distinct()
-    inner = starts.join(parents, "node", "semi").select("node", "line", "beyond", "growing")
-    while True:
-        inner, counts = materialize_counting(inner, growing="growing")
-        if not counts["growing"]:
-            return _extend_lines(starts, inner).drop("growing")
-        inner = inner.where("NOT growing").unionByName(_extend_lines(inner.where("growing"), inner))
-
-
-def _extend_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
-    onward = known.selectExpr("node AS beyond", "struct(line, beyond, growing) AS _onward")
-    others = [name for name in lines.columns if name not in ("line", "beyond", "growing")]
-    return (
-        lookup(lines, onward, "beyond")
-        .selectExpr(
-            *others,
-            # After its first repeat a walk meets only repeats, so this cuts it at the right place.
-            "coalesce(array_union(line, _onward.line), line) AS line",
-            "if(_onward IS NULL, beyond, _onward.beyond) AS beyond",
-            "_onward.growing AS growing",
-        )
-        .withColumn("growing", F.expr("(growing AND NOT array_contains(line, beyond)) IS TRUE"))
+    starts = links.selectExpr(
+        "*", "array(node) AS line", "parent AS target", "(parent != node) IS TRUE AS walking"
     )
+    rule = {
+        # After its first repeat a walk meets only repeats, so this cuts it at the right place.
+        "line": "coalesce(array_union(line, onward.line), line)",
+        "target": "if(onward IS NULL, target, onward.target)",
+        "walking": "(onward.walking AND NOT array_contains(line, onward.target)) IS TRUE",
+    }
+    walks = _pointed_at(starts).select("node", *rule)
+    while True:
+        walks, counts = materialize_counting(walks, walking="walking")
+        if not counts["walking"]:
+            return _hop(starts, walks, rule).drop("walking").withColumnRenamed("target", "beyond")
+        walks = _advance(walks, rule)
 
 
 def nearest_marked(links: DataFrame) -> DataFrame:
@@ -49,24 +44,26 @@ def nearest_marked(links: DataFrame) -> DataFrame:
 
     Nodes that reach none are left out. The state is one pointer per node, whatever the depth.
     """
-    pointers = links.selectExpr(
+    starts = links.selectExpr(
         "node",
         "if(marked, node, parent) AS target",
-        "if(marked, 0, 1) AS steps",
-        "marked IS TRUE AS arrived",
+        "if(marked, 0L, 1L) AS steps",
+        "marked IS NOT TRUE AS walking",
     )
-    arrived_before = 0
+    rule = {
+        "target": "onward.target",
+        "steps": "steps + onward.steps",
+        "walking": "onward.walking IS TRUE",
+    }
+    arrived = "NOT walking AND target IS NOT NULL"
+    walks, arrived_before = _pointed_at(starts), 0
     while True:
-        pointers, counts = materialize_counting(pointers, arrived="arrived", walking="NOT arrived")
-        # If no walk ended in this pass none is longer either: the rest circle or lead nowhere.
+        walks, counts = materialize_counting(walks, walking="walking", arrived=arrived)
+        # If no walk arrived in this pass, no longer one will: the rest circle or lead nowhere.
         if not counts["walking"] or counts["arrived"] == arrived_before:
-            return pointers.where("arrived").drop("arrived")
-        arrived_before = counts["arrived"]
-        onward = pointers.selectExpr("node AS target", "struct(target, steps, arrived) AS hop")
-        moved = lookup(pointers.where("NOT arrived"), onward, "target", how="inner")
-        pointers = pointers.where("arrived").unionByName(
-            moved.selectExpr("node", "hop.target", "steps + hop.steps AS steps", "hop.arrived")
-        )
+            ends = _hop(starts, walks, rule).where(arrived)
+            return ends.selectExpr("node", "target", "int(steps) AS steps")
+        walks, arrived_before = _advance(walks, rule), counts["arrived"]
 
 
 def loop_members(links: DataFrame) -> DataFrame:
@@ -75,15 +72,45 @@ def loop_members(links: DataFrame) -> DataFrame:
     Each pass drops the nodes that point nowhere or that nothing points at. Only loops survive,
     and meanwhile the least name spreads along them.
     """
-    pointers = links.selectExpr("node", "parent AS target", "node AS loop")
+    rule = {
+        "target": "onward.target",
+        "loop": "least(loop, onward.loop)",
+        "renamed": "renamed OR onward.loop < loop",
+        "walking": "onward IS NOT NULL",
+    }
+    walks = _pointed_at(links.selectExpr("node", "parent AS target", "node AS loop", "true AS renamed"))
     size_before = None
     while True:
-        reached = pointers.join(pointers.selectExpr("target AS node").distinct(), "node", "semi")
-        onward = pointers.selectExpr("node AS target", "struct(target, loop) AS hop")
-        moved = lookup(reached, onward, "target", how="inner").selectExpr(
-            "node", "hop.target", "least(loop, hop.loop) AS loop", "hop.loop < loop AS renamed"
-        )
-        pointers, counts = materialize_counting(moved, size="true", renamed="renamed")
+        walks, counts = materialize_counting(walks, size="true", renamed="renamed")
         if not counts["renamed"] and counts["size"] in (0, size_before):
-            return pointers.select("node", "loop")
+            return walks.select("node", "loop")
         size_before = counts["size"]
+        known = walks.selectExpr("node", "target", "loop", "false AS renamed", "true AS walking")
+        walks = _pointed_at(known)
+        for _ in range(HOPS_PER_PASS):
+            walks = _hop(walks, known, rule).where("walking")
+
+
+def _pointed_at(walks: DataFrame) -> DataFrame:
+    """The walks that others go on from. Most nodes are leaves, and no pass needs those."""
+    return walks.join(walks.selectExpr("target AS node").distinct(), "node", "semi")
+
+
+def _advance(known: DataFrame, rule: Mapping[str, str]) -> DataFrame:
+    walks = known.where("walking")
+    for _ in range(HOPS_PER_PASS):
+        walks = _hop(walks, known, rule)
+    return walks.unionByName(known.where("NOT walking"))
+
+
+def _hop(walks: DataFrame, known: DataFrame, rule: Mapping[str, str]) -> DataFrame:
+    """Update the columns of each unfinished walk from ``onward``, the known walk of its target."""
+    onward = known.selectExpr("node AS via", f"struct({', '.join(rule)}) AS onward")
+    # Finished walks often share a target, so they pass the join under their own key instead.
+    joined = lookup(walks.selectExpr("*", "if(walking, target, node) AS via"), onward, "via")
+    return joined.selectExpr(
+        *(
+            f"if(walking, {rule[name]}, {name}) AS {name}" if name in rule else name
+            for name in walks.columns
+        )
+    )

@@ -1,8 +1,9 @@
-"""Communities of a weighted graph, by label propagation that maximises modularity.
+"""Communities of a weighted graph, by a parallel form of the Louvain method.
 
-Barber and Clark, "Detecting network communities by propagating labels under constraints" (2009).
-Unlike plain label propagation, a community grows less attractive with its size, so no single label
-floods a well-connected graph.
+Blondel et al., "Fast unfolding of communities in large networks" (2008). Nodes join the
+neighbouring community that raises modularity most; then each community becomes one node and the
+same is done again. Modularity alone would merge any two touching groups in a large enough graph,
+so a move must also be backed by a fair share of the mover's own ties.
 """
 
 from pyspark.sql import DataFrame
@@ -12,51 +13,79 @@ from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
 from musterbook.workspace import materialize, materialize_counting
 
-# The search ends once fewer than this share of the nodes would still change sides.
+# A node or group only joins a community that has at least this share of its ties.
+MIN_ATTACHMENT = 0.1
+# A level ends once no more than this share of its nodes would still change sides.
 SETTLED_SHARE = 0.02
 
 
-def communities(ties: DataFrame, max_sweeps: int = 12) -> DataFrame:
+def communities(ties: DataFrame, levels: int = 3, sweeps_per_level: int = 4) -> DataFrame:
     """``(node, community)`` from ``(node, peer, weight)``, which lists each tie in both directions.
 
-    A community is labelled by one of its nodes. The same graph always gives the same result.
+    A community is labelled by one of the nodes. With whole numbers as weights, the same graph
+    always gives the same result.
     """
     ties = materialize(ties)
-    members = materialize(
-        ties.groupBy("node").agg(*exprs("sum(weight) AS strength", "node AS community"))
-    )
-    total = members.selectExpr("sum(strength)").first()[0]
-    for sweep in range(max_sweeps if total else 0):
+    total = ties.selectExpr("coalesce(sum(weight), 1)").first()[0]
+    assigned, regrouped = _settle(ties, total, sweeps_per_level)
+    groups = assigned
+    for _ in range(levels - 1):
+        if not regrouped:
+            break
+        ties = materialize(_between_groups(ties, groups))
+        groups, regrouped = _settle(ties, total, sweeps_per_level)
+        merged = lookup(assigned, groups.toDF("community", "merged"), "community")
+        assigned = merged.selectExpr("node", "merged AS community")
+    return materialize(assigned)
+
+
+def _settle(ties: DataFrame, total: int, sweeps: int) -> tuple[DataFrame, bool]:
+    """The communities of one level, and whether any node had a reason to move at all."""
+    members = ties.groupBy("node").agg(*exprs("sum(weight) AS strength", "node AS community"))
+    regrouped = False
+    for sweep in range(sweeps):
         members, counts = materialize_counting(
             _sweep(ties, members, total, sweep), nodes="true", restless="restless"
         )
+        regrouped = regrouped or counts["restless"] > 0
         if counts["restless"] <= SETTLED_SHARE * counts["nodes"]:
             break
-    return members.select("node", "community")
+    return members.select("node", "community"), regrouped
 
 
 def _sweep(ties: DataFrame, members: DataFrame, total: int, sweep: int) -> DataFrame:
     """Let nodes join the neighbouring community that they are tied to most beyond chance."""
-    pulls = lookup(ties, members.selectExpr("node AS peer", "community"), "peer", how="inner")
-    staying = members.selectExpr("node", "community", "0L AS weight")
+    peers = members.selectExpr("node AS peer", "community")
     options = (
-        pulls.select("node", "community", "weight")
-        .unionByName(staying)
+        lookup(ties.where("node != peer"), peers, "peer", how="inner")
+        .select("node", "community", "weight")
+        .unionByName(members.selectExpr("node", "community", "0L AS weight"))
         .groupBy("node", "community")
         .agg(F.expr("sum(weight) AS pull"))
     )
     volumes = members.groupBy("community").agg(F.expr("sum(strength) AS volume"))
     movers = members.selectExpr("node", "strength", "community AS home")
     gain = f"pull - strength / {total} * (volume - if(community = home, strength, 0))"
-    choice = f"max_by(community, struct({gain}, community = home, community)) AS choice"
-    # If all moved at once, neighbours would swap places for ever. Each sweep ranks the communities
-    # afresh and allows moves in one direction only.
-    may_move = f"(xxhash64(choice, {sweep // 2}) < xxhash64(home, {sweep // 2})) = {sweep % 2 == 0}"
+    # If all moved at once, neighbours would swap places for ever. So the communities are ranked
+    # at random, and a sweep allows only moves down the ranking, the next only moves up.
+    downwards = f"xxhash64(choice, {sweep // 2}) < xxhash64(home, {sweep // 2})"
     return (
         lookup(lookup(options, volumes, "community"), movers, "node")
+        .where(f"community = home OR pull >= {MIN_ATTACHMENT}D * strength")
         .groupBy("node", "strength", "home")
-        .agg(F.expr(choice))
+        .agg(F.expr(f"max_by(community, struct({gain}, community = home, community)) AS choice"))
         .selectExpr(
-            "node", "strength", f"if({may_move}, choice, home) AS community", "choice != home AS restless"
+            "node",
+            "strength",
+            f"if(({downwards}) = {sweep % 2 == 0}, choice, home) AS community",
+            "choice != home AS restless",
         )
     )
+
+
+def _between_groups(ties: DataFrame, groups: DataFrame) -> DataFrame:
+    """The graph of the groups. Ties inside a group stay, as a tie of the group to itself."""
+    for end in ("node", "peer"):
+        ties = lookup(ties, groups.toDF(end, f"{end}_group"), end)
+    ends = exprs("node_group AS node", "peer_group AS peer")
+    return ties.groupBy(*ends).agg(F.expr("sum(weight) AS weight"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.directory.entries import rejected_entries
 from musterbook.operators.constraints import require_constraints
-from musterbook.schemas import MIRROR, TABLES
+from musterbook.schemas import MIRROR, TABLES, bookkeeping
 from musterbook.sources.appends import AppendTable
 from musterbook.sources.tables import Tables, without_bookkeeping
 from musterbook.sources.versions import VersionedTable
@@ -34,13 +34,13 @@ class Job:
     def quarantine_table(self, origin: str) -> AppendTable:
         """The malformed entries of the input table ``origin``, whole and with their reason."""
         columns = {**TABLES[origin], "reject_reason": "string"}
-        # Full listings number their entries afresh, so the number alone is no key.
-        key = ("seq", "entry_key", "reject_reason")
-        return AppendTable(self.spark, self.path(f"quarantine/{origin}"), columns, key)
+        return AppendTable(self.spark, self.path(f"quarantine/{origin}"), columns)
 
     def quarantine(self, origin: str, entries: DataFrame) -> None:
         """Set the malformed ones among ``entries`` aside, each once over all runs."""
-        self.quarantine_table(origin).append_new(rejected_entries(entries))
+        # Full listings number their entries afresh, so the number alone is no key.
+        key = ("seq", "entry_key", "reject_reason")
+        self.quarantine_table(origin).append_new(rejected_entries(entries), key)
 
 
 class MirrorStore:
@@ -68,9 +68,8 @@ class MirrorStore:
 
     def store(self, rows: DataFrame, **progress: Any) -> DataFrame:
         """Replace the mirror, provided its usernames are unique and filled and counters filled."""
-        bookkeeping = [name for name in rows.columns if name.startswith("_")]
         stored = self._table.commit(
-            rows.selectExpr(*MIRROR, *bookkeeping),
+            rows.selectExpr(*MIRROR, *bookkeeping(rows.columns)),
             progress=progress,
             check=lambda staged: require_constraints(staged, "username", ["counter"]),
         )

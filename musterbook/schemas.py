@@ -1,6 +1,6 @@
 """The declared columns of every input table, in stored order. Readers never infer a schema."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 ENTRY = {"seq": "bigint", "entry_key": "string", "attrs": "map<string,string>"}
 
@@ -143,3 +143,8 @@ TABLES = {
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as a schema string for Spark's readers."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def bookkeeping(columns: Iterable[str]) -> list[str]:
+    """The columns, marked by a leading underscore, that a job stores for its own use."""
+    return [name for name in columns if name.startswith("_")]

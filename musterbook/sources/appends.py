@@ -1,4 +1,4 @@
-"""Parquet tables that only grow and take each key once, however often it is delivered."""
+"""Parquet tables that only grow."""
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -6,25 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.functions.sql import exprs
 from musterbook.schemas import ddl
 from musterbook.sources.files import SharedPath
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A plain Parquet folder that is its own record of what has landed.
-
-    An append skips the keys that are already there, so replaying one that was finished, or
-    stopped halfway, doubles nothing. There is no horizon after which a copy is forgotten.
-
-    ``period`` names a calendar column that divides the folder and on which all copies of a key
-    agree. An append then looks for its keys only in the periods that it touches.
-    """
+    """A plain Parquet folder, divided by the calendar column ``period`` if one is named."""
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
-    key: Sequence[str]
     period: str | None = None
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
@@ -42,15 +35,26 @@ class AppendTable:
         periods = rows.selectExpr(f"string({self.period})").distinct()
         return [period for (period,) in periods.collect()]
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Land one row for each key of ``rows`` that the table lacks."""
-        fresh = rows.selectExpr(*self.columns).dropDuplicates(list(self.key))
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Land one row for each ``key`` that the table lacks; its first column must be filled.
+
+        The table is its own record of what has landed, so replaying an append that was finished,
+        or stopped halfway, doubles nothing, and no copy ever comes too late to be recognised.
+        Copies must agree on the period: only the periods that ``rows`` touch are searched.
+        """
+        fresh = rows.selectExpr(*self.columns).dropDuplicates(list(key))
         if SharedPath(self.spark, self.path).exists():
             landed = self.read(self.periods_of(rows) if self.period else None)
-            same_key = " AND ".join(f"fresh.{name} <=> landed.{name}" for name in self.key)
-            fresh = fresh.alias("fresh").join(landed.alias("landed"), F.expr(same_key), "anti")
+            same = [f"fresh.{name} {'=' if name == key[0] else '<=>'} landed.{name}" for name in key]
+            fresh = fresh.alias("fresh").join(landed.alias("landed"), exprs(*same), "anti")
+        self.append(fresh)
+
+    def append(self, rows: DataFrame) -> None:
+        """Land all rows, for a log whose readers do not mind the copies that a replay leaves."""
+        rows = rows.selectExpr(*self.columns)
         if self.period:
-            writer = fresh.hint("rebalance", self.period).write.partitionBy(self.period)
+            # Rebalancing joins small periods in one task and divides a large one among many.
+            writer = rows.hint("rebalance", self.period).write.partitionBy(self.period)
         else:
-            writer = fresh.write
+            writer = rows.write
         writer.mode("append").parquet(self.path)

@@ -4,13 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.schemas import TABLES, ddl
+from musterbook.schemas import TABLES, bookkeeping, ddl
 from musterbook.sources.versions import VersionedTable
 
 
 def without_bookkeeping(stored: DataFrame) -> DataFrame:
-    """Drop the columns, marked by a leading underscore, that a job keeps for its own use."""
-    return stored.drop(*(name for name in stored.columns if name.startswith("_")))
+    """A stored table as its readers see it."""
+    return stored.drop(*bookkeeping(stored.columns))
 
 
 def _table(name: str) -> property:

@@ -35,10 +35,11 @@ def stream_feed_ingest(
     """Land each entry once, in ``accepted_entries`` or the quarantine, and count them per day."""
     job = StreamJob(spark, "feed_ingest", source, target, pace)
     columns = {**FEED, "username": "string", "export_day": "date"}
-    accepted = AppendTable(spark, job.path("accepted_entries"), columns, ["seq"], "export_day")
+    accepted = AppendTable(spark, job.path("accepted_entries"), columns, "export_day")
 
     def land(batch: DataFrame, _: int) -> None:
-        accepted.append_new(valid_entries(batch).selectExpr("*", f"{EXPORT_DAY} AS export_day"))
+        valid = valid_entries(batch).selectExpr("*", f"{EXPORT_DAY} AS export_day")
+        accepted.append_new(valid, ["seq"])
         job.quarantine("directory_feed", batch)
 
     job.for_each_batch(job.stream("directory_feed"), land)
@@ -60,11 +61,11 @@ def stream_status_changes(
     A late entry can add, alter or remove rows, so a batch works out the accounts it touches anew.
     """
     job = StreamJob(spark, "status_changes", source, target, pace)
-    log = AppendTable(spark, job.path("status_log"), _STATUS_LOG, ["seq"])
+    log = AppendTable(spark, job.path("status_log"), _STATUS_LOG)
 
     def revise(batch: DataFrame, _: int) -> None:
         entries = materialize(dated_entries(batch).select(*_STATUS_LOG))
-        log.append_new(entries)
+        log.append(entries)
         touched = entries.select("username").distinct()
         history = lookup(log.read(), touched, "username", how="semi")
         _replace(job.table("status_changes"), touched, status_changes(history))
@@ -82,11 +83,11 @@ def stream_change_windows(
     Distinct counts cannot be added up, so a batch counts the hours it touches anew.
     """
     job = StreamJob(spark, "change_windows", source, target, pace)
-    log = AppendTable(spark, job.path("hourly_log"), _HOURLY_LOG, ["seq"], "week")
+    log = AppendTable(spark, job.path("hourly_log"), _HOURLY_LOG, "week")
 
     def revise(batch: DataFrame, _: int) -> None:
         entries = materialize(_with_hour(valid_entries(batch)).select(*_HOURLY_LOG))
-        log.append_new(entries)
+        log.append_new(entries, ["seq"])
         touched = entries.select("hour_start").distinct()
         landed = lookup(log.read(log.periods_of(entries)), touched, "hour_start", how="semi")
         _replace(job.table("change_windows"), touched, _hourly_volume(landed))

@@ -19,9 +19,9 @@ from musterbook.workspace import materialize
 
 _LOCK = {"author": "string", "locked_at": "timestamp_ntz"}
 _RECORD = {"source_table": "string", "id": "bigint", "author": "string", "created": "timestamp_ntz"}
-_RECORD_KEY = ("source_table", "id")
-_MONTH = {"month": "date"}
-_WATCH = "INTERVAL 24 HOURS"
+# A record is filed under its own day, and a lock under both days that its 24 hours touch.
+_FILING = {"day": "date", "month": "date"}
+_AUTHOR_DAY = ("author", "day")
 
 
 def stream_activity_after_disable(
@@ -29,68 +29,63 @@ def stream_activity_after_disable(
 ) -> DataFrame:
     """The records made within 24 hours after a disabled entry of their author, and its time."""
     job = StreamJob(spark, "activity_after_disable", source, target, pace)
-    locks = AppendTable(spark, job.path("lock_log"), _LOCK | _MONTH, tuple(_LOCK), "month")
-    records = AppendTable(spark, job.path("record_log"), _RECORD | _MONTH, _RECORD_KEY, "month")
-    matches = AppendTable(spark, job.path(job.name), _RECORD | _LOCK, (*_RECORD_KEY, "locked_at"))
+    locks = AppendTable(spark, job.path("lock_log"), _LOCK | _FILING, "month")
+    records = AppendTable(spark, job.path("record_log"), _RECORD | _FILING, "month")
+    matches = AppendTable(spark, job.path(job.name), _RECORD | _LOCK)
 
     def match(batch: DataFrame, _: int) -> None:
         arrived = materialize(batch)
         new_locks = arrived.where("locked_at IS NOT NULL")
         new_records = arrived.where("created IS NOT NULL")
-        locks.append_new(new_locks)
-        # Each record meets the locks known on its arrival, and every later lock when that arrives.
-        known_locks = _months_of(locks, new_records, f"created - {_WATCH}", "created")
-        known_records = _months_of(records, new_locks, "locked_at", f"locked_at + {_WATCH}")
-        found = activity_after_locks(new_records, known_locks)
-        matches.append_new(found.unionByName(activity_after_locks(known_records, new_locks)))
-        records.append_new(new_records)
+        locks.append(new_locks.distinct())
+        known_locks = locks.read(locks.periods_of(arrived))
+        known_records = records.read(records.periods_of(new_locks))
+        # A record meets the locks known on its arrival, and every later lock when that arrives.
+        suspects = _on_days_of(new_records, known_locks).union(_on_days_of(known_records, new_locks))
+        found = _after_latest_lock(materialize(suspects), known_locks)
+        matches.append_new(found, ["id", "source_table", "locked_at"])
+        records.append(new_records)
 
     job.for_each_batch(_arrivals(job.stream("directory_feed"), job.stream("tracker_records")), match)
     return matches.read().groupBy(*_RECORD).agg(F.expr("max(locked_at) AS locked_at"))
 
 
-def activity_after_locks(records: DataFrame, locks: DataFrame) -> DataFrame:
+def _arrivals(feed: DataFrame, records: DataFrame) -> DataFrame:
+    """Locks and records in one stream, so that one checkpoint covers both."""
+    locks = (
+        valid_entries(feed)
+        .where(DISABLED)
+        .selectExpr("username AS author", f"{stamp_time('when_changed')} AS locked_at", "changed")
+        .where("locked_at IS NOT NULL")
+        .selectExpr(*_LOCK, "explode(array(changed, changed + 1)) AS day")
+    )
+    attributed = records.where("author IS NOT NULL AND created IS NOT NULL")
+    filed = attributed.selectExpr(*_RECORD, "CAST(created AS DATE) AS day")
+    both = locks.unionByName(filed, allowMissingColumns=True)
+    return both.selectExpr("*", f"{month_of('day')} AS month")
+
+
+def _on_days_of(records: DataFrame, locks: DataFrame) -> DataFrame:
+    watched = locks.select(*_AUTHOR_DAY).distinct()
+    return lookup(records, watched, *_AUTHOR_DAY, how="semi").select(*_RECORD, "day")
+
+
+def _after_latest_lock(records: DataFrame, locks: DataFrame) -> DataFrame:
     """The records that follow a lock of their author within 24 hours, with the latest such lock.
 
     Locks fall on whole seconds, so the records of one second share their answer. One author's
     day thus has at most 86,400 lookups, however many records it has.
     """
-    watches = locks.selectExpr(
-        *_LOCK,
-        f"{_second('locked_at')} AS second",
-        "explode(array(CAST(locked_at AS DATE), CAST(locked_at AS DATE) + 1)) AS day",
-    ).distinct()
-    moments = records.selectExpr(
-        *_RECORD,
-        "CAST(created AS DATE) AS day",
-        f"{_second('created - INTERVAL 1 MICROSECOND')} AS second",
+    moment = (*_AUTHOR_DAY, "second")
+    timed = records.selectExpr("*", f"{_second('created - INTERVAL 1 MICROSECOND')} AS second")
+    events = locks.selectExpr(*_AUTHOR_DAY, f"{_second('locked_at')} AS second", "locked_at")
+    latest = as_of_join(
+        timed.select(*moment).distinct(), events.distinct(), _AUTHOR_DAY, "second", "locked_at"
     )
-    watched = lookup(moments, watches.select("author", "day").distinct(), "author", "day", how="semi")
-    moment = ("author", "day", "second")
-    latest = as_of_join(watched.select(*moment).distinct(), watches, moment[:2], "second", "locked_at")
-    return (
-        lookup(watched, latest, *moment, how="inner")
-        .where(f"created > locked_at AND created <= locked_at + {_WATCH}")
-        .select(*_RECORD, "locked_at")
+    return lookup(timed, latest, *moment, how="inner").where(
+        "created > locked_at AND created <= locked_at + INTERVAL 24 HOURS"
     )
 
 
-def _arrivals(feed: DataFrame, records: DataFrame) -> DataFrame:
-    """Locks and records in one stream, so that one checkpoint covers both."""
-    locks = valid_entries(feed).where(DISABLED)
-    locks = locks.selectExpr("username AS author", f"{stamp_time('when_changed')} AS locked_at")
-    return (
-        locks.unionByName(records.select(*_RECORD), allowMissingColumns=True)
-        .selectExpr("*", f"{month_of('coalesce(locked_at, created)')} AS month")
-        .where("author IS NOT NULL AND month IS NOT NULL")
-    )
-
-
-def _months_of(log: AppendTable, rows: DataFrame, start: str, end: str) -> DataFrame:
-    """The part of ``log`` in the months where the spans of ``rows`` start or end."""
-    months = rows.selectExpr(f"explode(array({month_of(start)}, {month_of(end)})) AS month")
-    return log.read(log.periods_of(months))
-
-
 def _second(moment: str) -> str:
     return f"CAST(({moment}) - TIMESTAMP_NTZ '0001-01-01 00:00:00' AS BIGINT)"

@@ -14,7 +14,6 @@ from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
 from musterbook.plans.job import Job, MirrorStore
 from musterbook.streaming.runner import Pace, StreamJob
-from musterbook.workspace import materialize
 
 _RANK_TYPE = "STRUCT<when_changed: STRING, seq: BIGINT>"
 _WRITERS_TYPE = f"STRUCT<{', '.join(f'{name}: {_RANK_TYPE}' for name in SYNCED_COLUMNS)}>"
@@ -47,7 +46,7 @@ def merge_in_any_order(mirror: DataFrame, entries: DataFrame) -> DataFrame:
     """
     if "_applied" not in mirror.columns:
         mirror = mirror.selectExpr("*", f"CAST(NULL AS {_APPLIED_TYPE}) AS _applied")
-    accounts = materialize(_newer_values(_bookmarks(mirror), valid_entries(entries)))
+    accounts = _newer_values(_bookmarks(mirror), valid_entries(entries))
     return upsert_accounts(mirror, accounts, (*SYNCED_COLUMNS, "_applied"))
 
 

@@ -9,6 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from musterbook.plans.job import Job
 from musterbook.workspace import scratch_scope
 
+BatchHandler = Callable[[DataFrame, int], None]
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,19 +35,37 @@ class StreamJob(Job):
     def stream(self, table: str) -> DataFrame:
         return self.inputs.stream(table, self._pace.files_per_batch)
 
-    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+    def for_each_batch(self, rows: DataFrame, apply: BatchHandler) -> None:
         """Hand each batch and its number to ``apply``, which must tolerate getting one again."""
-        self._run(rows.writeStream.foreachBatch(scratch_scope()(apply)))
+        self._run(rows.writeStream.foreachBatch(self._as_batch_job(apply)))
 
-    def for_each_total(self, totals: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+    def for_each_total(self, totals: DataFrame, apply: BatchHandler) -> None:
         """Hand the whole of a running aggregate to ``apply`` after each batch."""
-        self._run(totals.writeStream.outputMode("complete").foreachBatch(scratch_scope()(apply)))
+        self._run(totals.writeStream.outputMode("complete").foreachBatch(self._as_batch_job(apply)))
 
     def append(self, rows: DataFrame, table: str) -> DataFrame:
         """Append a stream to a table exactly once, through Spark's file sink, and read it back."""
         self._run(rows.writeStream.format("parquet").option("path", self.path(table)))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
+    def _as_batch_job(self, apply: BatchHandler) -> BatchHandler:
+        """Clear up after each batch, and let adaptive execution split its hot keys.
+
+        Spark can switch that off in a stream's own session, though the handler runs batch queries.
+        """
+
+        def handle(batch: DataFrame, number: int) -> None:
+            settings = batch.sparkSession.conf
+            for_stream = settings.get(_ADAPTIVE)
+            settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
+            try:
+                with scratch_scope():
+                    apply(batch, number)
+            finally:
+                settings.set(_ADAPTIVE, for_stream)
+
+        return handle
+
     def _run(self, writer: DataStreamWriter) -> None:
         every = self._pace.every
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
