@@ -14,6 +14,11 @@ def avatar_check_due(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
     return flags.avatar_check_due(Tables(spark, data_dir).mirror, as_of)
 
 
+def avatar_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live account's picture address."""
+    return flags.avatar_urls(Tables(spark, data_dir).mirror)
+
+
 def avatar_fetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """A downloader's work list: each live account's picture address and whether it is fetched."""
     tables = Tables(spark, data_dir)

@@ -69,9 +69,13 @@ def approx_noisy_accounts(entries: DataFrame, share: float = 0.005) -> DataFrame
                 "count(*) AS seen",
             )
         )
-        .selectExpr(
-            f"approx_top_k_estimate({merged}, {int(2 / share) + 1}) AS leaders",
-            "sum(seen) AS total_rows",
+        # A global aggregate would also run on an empty feed, where merging no sketches fails.
+        .groupBy(F.expr("'all' AS scope"))
+        .agg(
+            *exprs(
+                f"approx_top_k_estimate({merged}, {int(2 / share) + 1}) AS leaders",
+                "sum(seen) AS total_rows",
+            )
         )
         .selectExpr("inline(leaders) AS (username, estimated_rows)", "total_rows")
         .where(f"estimated_rows >= {cut} * total_rows")

@@ -28,6 +28,11 @@ def directory_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending.select("seq", "username", "when_changed", "is_active", "exported_at").distinct()
 
 
+def latest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account as its newest valid entry of the feed describes it."""
+    return entries.latest_entries(entries.valid_entries(Tables(spark, data_dir).feed))
+
+
 def new_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the next incremental sync would add to the mirror."""
     tables = Tables(spark, data_dir)

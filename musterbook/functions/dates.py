@@ -8,7 +8,7 @@ def month_of(moment: str) -> str:
 
 def hours_between(start: str, end: str) -> str:
     """The hours between two timestamps, with the fraction down to microseconds."""
-    return f"(CAST(CAST({end} - {start} AS DECIMAL(20, 6)) AS DOUBLE) / 3600)"
+    return f"((({end} - {start}) DIV INTERVAL 1 MICROSECOND) / 3600000000D)"
 
 
 def calendar_age(born: str, day: str) -> tuple[str, str, str]:

@@ -1,13 +1,13 @@
 """Grouping tracker users by how they use it."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.sql import exprs
 from musterbook.functions.tracker import COMMENT, EDIT
-from musterbook.workspace import materialize_counting
+from musterbook.workspace import materialize, materialize_counting
 
 USES = ("reported", "assigned", "comments", "edits")
 MAX_ITERATIONS = 100
@@ -31,20 +31,29 @@ def usage_counts(records: DataFrame, issues: DataFrame) -> DataFrame:
 
 def usage_segments(records: DataFrame, issues: DataFrame, segments: int = 5) -> DataFrame:
     """The usage counts with a ``segment`` from k-means on their logarithms; 0 is the lightest use."""
-    usage, counts = materialize_counting(usage_counts(records, issues), logins="true")
-    if not counts["logins"]:
+    usage = materialize(usage_counts(records, issues))
+    # Most logins share their counts with others, so the weighted distinct points are far fewer.
+    points, counts = materialize_counting(usage.groupBy(*USES).count(), size="true")
+    if counts["size"] < 2:
         return usage.selectExpr("*", "0 AS segment")
 
-    point = array_to_vector(F.expr(f"array({', '.join(f'log1p({use})' for use in USES)})"))
-    # Most logins share their counts with others, so the weighted distinct points are far fewer.
-    points = usage.groupBy(*USES).count().withColumn("features", point)
-    for seed in SEEDS:
-        model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS).fit(points)
-        centres = model.clusterCenters()
-        if sum(size > 0 for size in model.summary.clusterSizes) == len(centres):
-            break
+    model = _fit(_with_features(points), segments)
+    centres = model.clusterCenters()
     by_use = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
     numbers = ", ".join(str(by_use.index(cluster)) for cluster in range(len(centres)))
-    return model.transform(usage.withColumn("features", point)).selectExpr(
+    return model.transform(_with_features(usage)).selectExpr(
         *usage.columns, f"array({numbers})[prediction] AS segment"
     )
+
+
+def _with_features(usage: DataFrame) -> DataFrame:
+    logarithms = F.expr(f"array({', '.join(f'log1p({use})' for use in USES)})")
+    return usage.withColumn("features", array_to_vector(logarithms))
+
+
+def _fit(points: DataFrame, segments: int) -> KMeansModel:
+    for seed in SEEDS:
+        model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
+            break
+    return model

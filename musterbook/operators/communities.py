@@ -15,6 +15,8 @@ from musterbook.workspace import materialize, materialize_counting
 
 # A node or group only joins a community that has at least this share of its ties.
 MIN_ATTACHMENT = 0.1
+# Ties must exceed those of chance by this factor; a node tied to all alike then stays alone.
+RESOLUTION = 1.5
 # A level ends once no more than this share of its nodes would still change sides.
 SETTLED_SHARE = 0.02
 
@@ -65,7 +67,8 @@ def _sweep(ties: DataFrame, members: DataFrame, total: int, sweep: int) -> DataF
     )
     volumes = members.groupBy("community").agg(F.expr("sum(strength) AS volume"))
     movers = members.selectExpr("node", "strength", "community AS home")
-    gain = f"pull - strength / {total} * (volume - if(community = home, strength, 0))"
+    by_chance = f"strength / {total} * (volume - if(community = home, strength, 0))"
+    gain = f"pull - {RESOLUTION}D * {by_chance}"
     # If all moved at once, neighbours would swap places for ever. So the communities are ranked
     # at random, and a sweep allows only moves down the ranking, the next only moves up.
     downwards = f"xxhash64(choice, {sweep // 2}) < xxhash64(home, {sweep // 2})"

@@ -1,47 +1,11 @@
-"""Tables that are derived from directory exports alone."""
-
-import logging
-from collections.abc import Mapping
+"""Tables that are derived from the directory feed alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.directory import entries, history
-from musterbook.functions.entries import attribute
 from musterbook.plans.job import Job
 from musterbook.schemas import FEED
-from musterbook.sources.exports import directory_scan
-from musterbook.workspace import materialize, materialize_counting
-
-log = logging.getLogger(__name__)
-
-
-def extract_attributes(
-    spark: SparkSession,
-    exports: str,
-    columns: Mapping[str, str],
-    file_format: str = "json",
-    target: str | None = None,
-) -> DataFrame:
-    """Each exported entry with the raw attributes that ``columns`` maps its columns to.
-
-    Unreadable records are skipped, counted in the log and stored as ``unreadable_records``.
-    """
-    scanned = directory_scan(spark, exports, file_format, list(columns.values()))
-    picked = (f"{attribute(name)} AS {column}" for column, name in columns.items())
-    rows, counts = materialize_counting(
-        scanned.selectExpr("seq", "entry_key", *picked, "unreadable"),
-        unreadable="unreadable IS NOT NULL",
-    )
-    if counts["unreadable"]:
-        job = Job(spark, exports, target)
-        report = rows.where("unreadable IS NOT NULL").selectExpr("unreadable AS record")
-        job.table("unreadable_records").commit(report)
-        log.warning(
-            "skipped %d unreadable records; see %s",
-            counts["unreadable"],
-            job.path("unreadable_records"),
-        )
-    return rows.where("unreadable IS NULL").drop("unreadable")
+from musterbook.workspace import materialize
 
 
 def normalize_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -52,10 +16,9 @@ def normalize_accounts(spark: SparkSession, source: str, target: str | None = No
     job = Job(spark, source, target)
     feed = job.inputs.feed
     job.quarantine("directory_feed", feed)
-    normalized = entries.normalize_accounts(feed)
-    accepted = normalized.where("reject_reason IS NULL").drop("reject_reason")
-    stored = job.table("accounts").commit(accepted)
-    return stored.unionByName(normalized.where("reject_reason IS NOT NULL"), allowMissingColumns=True)
+    accepted = entries.normalize_accounts(feed).where("reject_reason IS NULL").drop("reject_reason")
+    rejected = entries.normalize_accounts(job.quarantine_table("directory_feed").read().select(*FEED))
+    return job.table("accounts").commit(accepted).unionByName(rejected, allowMissingColumns=True)
 
 
 def feed_compaction(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

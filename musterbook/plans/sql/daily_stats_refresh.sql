@@ -1,10 +1,3 @@
-SELECT DATE '2024-03-30' AS stat_date, *
-FROM {{tracker_metrics}}
-PIVOT (max(value) FOR metric IN (
-    actions, agileboards, attachments, attachments_gb, changegroup, changeitem, customfields,
-    dashboards, fieldconfigscheme, fieldlayouts, fieldlayoutschemes, fieldscreens,
-    fieldscreenschemes, issuelinktypes, issues, issuetypes, issuetypescreenschemes, plugins,
-    projects, roles, statuses, users, users_active, workflows
-))
+SELECT * FROM {{stats_pivot}}
 UNION ALL BY NAME
 SELECT * FROM daily_stats WHERE stat_date <> DATE '2024-03-30'

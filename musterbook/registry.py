@@ -27,7 +27,9 @@ def _public_functions(*modules: ModuleType) -> dict[str, Runnable]:
         name: member
         for module in modules
         for name, member in vars(module).items()
-        if inspect.isfunction(member) and not name.startswith("_")
+        if inspect.isfunction(member)
+        and member.__module__.startswith(module.__name__)
+        and not name.startswith("_")
     }
 
 

@@ -94,6 +94,34 @@ CATALOG = {
     "pluginenabled": "string",
 }
 
+# The tracker tables that RECORDS and CATALOG gather, as their column source_table names them.
+RECORD_KINDS = (
+    "AO_60DB71_RAPIDVIEW",
+    "changegroup",
+    "changeitem",
+    "fileattachment",
+    "jiraaction",
+    "os_wfentry",
+    "portalpage",
+)
+CATALOG_KINDS = (
+    "customfield",
+    "cwd_directory",
+    "fieldconfigscheme",
+    "fieldlayout",
+    "fieldlayoutscheme",
+    "fieldscreen",
+    "fieldscreenscheme",
+    "issuelinktype",
+    "issuestatus",
+    "issuetype",
+    "issuetypescreenscheme",
+    "pluginstate",
+    "project",
+    "projectrole",
+    "resolution",
+)
+
 USERS = {
     "id": "bigint",
     "user_name": "string",

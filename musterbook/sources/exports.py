@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.sql import text_literal
 from musterbook.schemas import ENTRY, ddl
+from musterbook.sources.ldif import read_ldif
 
 
 def directory_scan(
@@ -15,7 +16,7 @@ def directory_scan(
     file_format: str = "json",
     attributes: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The entries of exports in ``json`` lines or ``parquet``, optionally with few attributes.
+    """The entries of exports in ``json`` lines, ``parquet`` or ``ldif``, or some attributes only.
 
     A record that cannot be read fails nothing: its row has the text in the column ``unreadable``,
     which is null for all others.
@@ -46,4 +47,4 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ddl(ENTRY)).parquet(path).selectExpr("*", "string(NULL) AS unreadable")
 
 
-_READERS = {"json": _read_json_lines, "parquet": _read_parquet}
+_READERS = {"json": _read_json_lines, "parquet": _read_parquet, "ldif": read_ldif}

@@ -58,6 +58,11 @@ def attachment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.attachment_volume(Tables(spark, data_dir).records)
 
 
+def stats_pivot(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The row that the daily stats would get, without storing it."""
+    return stats.stats_pivot(metrics.tracker_metrics(Tables(spark, data_dir)), as_of)
+
+
 def stats_growth(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The stored daily stats as gap-free series with daily and four-week growth."""
     return stats.stats_growth(Tables(spark, data_dir).daily_stats, as_of)

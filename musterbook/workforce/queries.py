@@ -29,6 +29,11 @@ def workforce_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return headcount.workforce_cube(Tables(spark, data_dir).mirror)
 
 
+def recent_terminations(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The whole mirror rows of the people who left in the last month."""
+    return leavers.recent_terminations(Tables(spark, data_dir).mirror, as_of)
+
+
 def terminations_detail(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The people who left in the last month, with the age of their accounts."""
     return leavers.terminations_detail(Tables(spark, data_dir).mirror, as_of)
