@@ -44,7 +44,9 @@ def payload_matches(payloads: DataFrame, service: str = AVATAR_SERVICE) -> DataF
 
 def picture_verdicts(payloads: DataFrame, placeholder: Column) -> DataFrame:
     """``(url, is_personal)``: fetched, with no chunk of the ``placeholder`` digests or repeated."""
-    chunked = computed_once(payloads, fetched="content IS NOT NULL", digests=chunk_digests("content"))
+    chunked = computed_once(
+        payloads, fetched="content IS NOT NULL", digests=chunk_digests("content")
+    )
     # array_except also drops repeats, so one comparison covers both kinds of match.
     unmatched = "size(array_except(digests, placeholder)) = size(digests)"
     return chunked.withColumn("placeholder", placeholder).selectExpr(
@@ -67,7 +69,9 @@ def shared_avatars(
         .groupBy("digest")
         .agg(
             *exprs(
-                "max(bytes) AS bytes", "count(*) AS urls", "coalesce(sum(count), 0) AS live_accounts"
+                "max(bytes) AS bytes",
+                "count(*) AS urls",
+                "coalesce(sum(count), 0) AS live_accounts",
             )
         )
         .where("urls > 1")

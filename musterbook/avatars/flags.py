@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from musterbook.avatars.fingerprints import picture_verdicts, placeholder_digests
 from musterbook.functions.accounts import LIVE
@@ -43,7 +42,8 @@ def avatar_flags(
 ) -> DataFrame:
     """Set the picture flag and check date of live accounts. No mail or no fetch means none."""
     verdicts = picture_verdicts(payloads, placeholder_digests(payloads, service))
-    pictured = lookup(avatar_urls(mirror, service), verdicts.where("is_personal"), "url", how="semi")
+    personal = verdicts.where("is_personal")
+    pictured = lookup(avatar_urls(mirror, service), personal, "url", how="semi")
     # Known to be distinct, this side drops out of any plan that does not read the flag.
     pictured = pictured.selectExpr("username").distinct().selectExpr("*", "true AS is_personal")
     checked = {

@@ -1,4 +1,4 @@
-"""The command line: ``python -m musterbook COMMAND``, or ``__main__.py`` under spark-submit."""
+"""The command line: ``python -m musterbook COMMAND``."""
 
 import inspect
 import logging
@@ -92,7 +92,9 @@ def _emit(rows: DataFrame, options: Namespace) -> None:
 
 
 def _database(spark: SparkSession, options: Namespace) -> SqlDatabase:
-    given = {name: os.environ[source] for name, source in CREDENTIALS.items() if source in os.environ}
+    given = {
+        name: os.environ[source] for name, source in CREDENTIALS.items() if source in os.environ
+    }
     return SqlDatabase(spark, options.url, given, options.namespace, options.connections)
 
 

@@ -60,7 +60,9 @@ def mirror_drift(mirror: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def listing_violations(snapshot: DataFrame) -> DataFrame:
     """Repeated usernames and missing usernames or control numbers in a listing as delivered."""
-    staged = snapshot.selectExpr(f"{USERNAME} AS username", f"{raw('useraccountcontrol')} AS control")
+    staged = snapshot.selectExpr(
+        f"{USERNAME} AS username", f"{raw('useraccountcontrol')} AS control"
+    )
     return constraint_violations(staged, "username", ["username", "control"])
 
 

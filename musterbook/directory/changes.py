@@ -68,7 +68,7 @@ def replayed_changes(feed: DataFrame, mirror: DataFrame) -> DataFrame:
 
 
 def late_changes(feed: DataFrame) -> DataFrame:
-    """Entries that a daily sync misses, ``superseded`` if a newer one of the account was on time."""
+    """Entries that a daily sync misses; ``superseded`` if the account had a newer one on time."""
     dated = dated_entries(feed).selectExpr(
         "seq", "username", "when_changed", "changed", f"{EXPORT_DAY} AS export_day"
     )

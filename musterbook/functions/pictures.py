@@ -18,7 +18,8 @@ def avatar_url(mail: str, service: str = AVATAR_SERVICE, pixels: int = AVATAR_PI
 
 def chunk_digests(content: str, chunk_bytes: int = CHUNK_BYTES) -> str:
     """The MD5 of each consecutive chunk of a binary value; none for null or empty content."""
+    starts = f"sequence(1, length(bytes), {chunk_bytes})"
+    per_chunk = f"transform({starts}, at -> md5(substr(bytes, at, {chunk_bytes})))"
     # Binding the value to a lambda variable copies it out of its row once, not once per chunk.
-    digests = f"""transform(array({content}), bytes -> transform(
-        sequence(1, length(bytes), {chunk_bytes}), at -> md5(substr(bytes, at, {chunk_bytes}))))[0]"""
+    digests = f"transform(array({content}), bytes -> {per_chunk})[0]"
     return f"if(length({content}) > 0, {digests}, CAST(array() AS ARRAY<STRING>))"

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from musterbook.directory.entries import dated_entries
 from musterbook.directory.history import with_previous
 from musterbook.functions.entries import ENTRY_ORDER, stamp_time
-from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
 from musterbook.workforce.leavers import departures
 from musterbook.workspace import materialize
@@ -42,7 +41,9 @@ def unusual_directory_changes(feed: DataFrame, mirror: DataFrame) -> DataFrame:
     scored = lookup(edits, _edit_surprise(edits), "edited")
     scored = lookup(scored, _standing_surprise(edits), "after_leaving", "is_active")
     scored = lookup(scored, _burst_surprise(edits), "changed", "hour").fillna(0.0, list(THRESHOLDS))
-    reasons = ", ".join(f"if({name} >= {limit}, '{name}', NULL)" for name, limit in THRESHOLDS.items())
+    reasons = ", ".join(
+        f"if({name} >= {limit}, '{name}', NULL)" for name, limit in THRESHOLDS.items()
+    )
     return scored.selectExpr(
         "seq",
         "username",
@@ -56,9 +57,9 @@ def unusual_directory_changes(feed: DataFrame, mirror: DataFrame) -> DataFrame:
 
 
 def _describe_entries(feed: DataFrame, mirror: DataFrame) -> DataFrame:
-    entries = dated_entries(feed).selectExpr("username", *ENTRY_ORDER, "changed", *WATCHED).distinct()
+    entries = dated_entries(feed).selectExpr("username", *ENTRY_ORDER, "changed", *WATCHED)
     edited = ", ".join(f"if({name} != previous_{name}, '{name}', NULL)" for name in WATCHED)
-    edits = with_previous(entries, *WATCHED).selectExpr(
+    edits = with_previous(entries.distinct(), *WATCHED).selectExpr(
         "seq",
         "username",
         "changed",
@@ -104,10 +105,11 @@ def _burst_surprise(edits: DataFrame) -> DataFrame:
         .agg(F.expr("count(DISTINCT username) AS seen"))
         .selectExpr("*", "sum(seen) OVER (PARTITION BY changed) AS that_day")
     )
-    days = hourly.agg(*exprs("count(DISTINCT changed)")).scalar()
+    expected = "that_day * sum(seen / that_day) OVER (PARTITION BY hour) / days"
+    surprise = "(seen * ln(seen / expected) - seen + expected) / ln(10)"
     return (
-        hourly.withColumn("days", days)
-        .selectExpr("*", "that_day * sum(seen / that_day) OVER (PARTITION BY hour) / days AS expected")
+        hourly.withColumn("days", hourly.selectExpr("count(DISTINCT changed)").scalar())
+        .selectExpr("*", f"{expected} AS expected")
         .where("seen > expected")
-        .selectExpr("changed", "hour", "(seen * ln(seen / expected) - seen + expected) / ln(10) AS burst")
+        .selectExpr("changed", "hour", f"{surprise} AS burst")
     )

@@ -63,7 +63,9 @@ def _with_risk(accounts: DataFrame, model: LogisticRegressionModel) -> DataFrame
     The fitted model holds its session, which Spark 4.1 fails to send to executors once anything
     in that session has used an ``Observation``.
     """
-    weigh = ElementwiseProduct(scalingVec=model.coefficients, inputCol="features", outputCol="effects")
+    weigh = ElementwiseProduct(
+        scalingVec=model.coefficients, inputCol="features", outputCol="effects"
+    )
     log_odds = f"aggregate(effects.values, {model.intercept!r}D, (total, effect) -> total + effect)"
     return (
         weigh.transform(accounts)

@@ -38,7 +38,9 @@ def resolution_time_model(issues: DataFrame, cutoff: date) -> DataFrame:
     if lowest == highest:
         estimate = f"{lowest!r}D" if size else "double(NULL)"
     else:
-        hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_SLOTS, binary=True)
+        hasher = HashingTF(
+            inputCol="terms", outputCol="features", numFeatures=HASH_SLOTS, binary=True
+        )
         model = LinearRegression(
             regParam=PRIOR_STRENGTH / size, standardization=False, solver="l-bfgs", tol=1e-4
         ).fit(hasher.transform(examples))

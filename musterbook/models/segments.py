@@ -17,7 +17,9 @@ SEEDS = (1, 2, 3, 4)
 
 def usage_counts(records: DataFrame, issues: DataFrame) -> DataFrame:
     """Per login: the issues it reported and was assigned, and its comments and edits."""
-    on_issues = issues.selectExpr("stack(2, reporter, 'reported', assignee, 'assigned') AS (login, use)")
+    on_issues = issues.selectExpr(
+        "stack(2, reporter, 'reported', assignee, 'assigned') AS (login, use)"
+    )
     in_records = records.where(f"{COMMENT} OR {EDIT}").selectExpr(
         "author AS login", f"if({COMMENT}, 'comments', 'edits') AS use"
     )
@@ -30,7 +32,7 @@ def usage_counts(records: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def usage_segments(records: DataFrame, issues: DataFrame, segments: int = 5) -> DataFrame:
-    """The usage counts with a ``segment`` from k-means on their logarithms; 0 is the lightest use."""
+    """The usage counts with a ``segment`` from k-means on their logarithms; 0 is the lightest."""
     usage = materialize(usage_counts(records, issues))
     # Most logins share their counts with others, so the weighted distinct points are far fewer.
     points, counts = materialize_counting(usage.groupBy(*USES).count(), size="true")

@@ -67,11 +67,12 @@ def _team_profiles(staffed: DataFrame) -> DataFrame:
     per_department = staffed.groupBy("community", "department").agg(
         *exprs("count(*) AS people", "min(node) AS first")
     )
+    commonest_first = "struct(-people, department IS NULL, department)"
     return per_department.groupBy("community").agg(
         *exprs(
             "min(first) AS team",
             "sum(people) AS team_size",
-            "min_by(department, struct(-people, department IS NULL, department)) AS team_department",
+            f"min_by(department, {commonest_first}) AS team_department",
             "max(people) / sum(people) AS department_share",
         )
     )

@@ -78,8 +78,8 @@ def loop_members(links: DataFrame) -> DataFrame:
         "renamed": "renamed OR onward.loop < loop",
         "walking": "onward IS NOT NULL",
     }
-    walks = _pointed_at(links.selectExpr("node", "parent AS target", "node AS loop", "true AS renamed"))
-    size_before = None
+    starts = links.selectExpr("node", "parent AS target", "node AS loop", "true AS renamed")
+    walks, size_before = _pointed_at(starts), None
     while True:
         walks, counts = materialize_counting(walks, size="true", renamed="renamed")
         if not counts["renamed"] and counts["size"] in (0, size_before):

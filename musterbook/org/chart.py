@@ -30,7 +30,9 @@ def org_chart(mirror: DataFrame) -> DataFrame:
 
 def org_paths(mirror: DataFrame) -> DataFrame:
     """Each live account's path from the top of its chain down to itself, and why the chain ends."""
-    others = mirror.where(f"{LIVE} IS NOT TRUE").selectExpr("username AS beyond", "true AS not_live")
+    others = mirror.where(f"{LIVE} IS NOT TRUE").selectExpr(
+        "username AS beyond", "true AS not_live"
+    )
     return lookup(reporting_lines(mirror), others, "beyond").selectExpr(
         "username",
         "element_at(line, -1) AS top",

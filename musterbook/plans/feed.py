@@ -15,18 +15,19 @@ def normalize_accounts(spark: SparkSession, source: str, target: str | None = No
     """
     job = Job(spark, source, target)
     feed = job.inputs.feed
-    job.quarantine("directory_feed", feed)
     accepted = entries.normalize_accounts(feed).where("reject_reason IS NULL").drop("reject_reason")
-    rejected = entries.normalize_accounts(job.quarantine_table("directory_feed").read().select(*FEED))
-    return job.table("accounts").commit(accepted).unionByName(rejected, allowMissingColumns=True)
+    with job.quarantining("directory_feed", feed):
+        stored = job.table("accounts").commit(accepted)
+    rejected = job.quarantine_table("directory_feed").read().select(*FEED)
+    return stored.unionByName(entries.normalize_accounts(rejected), allowMissingColumns=True)
 
 
 def feed_compaction(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each account's newest valid entry as ``compacted_feed`` and say which one it is."""
     job = Job(spark, source, target)
     feed = job.inputs.feed
-    job.quarantine("directory_feed", feed)
-    kept = materialize(entries.compact_entries(feed))
+    with job.quarantining("directory_feed", feed):
+        kept = materialize(entries.compact_entries(feed))
     job.table("compacted_feed").commit(kept.select(*FEED))
     return kept.select("username", "seq", "when_changed", "versions")
 

@@ -1,12 +1,14 @@
 """What every job has: its inputs, the tables it stores and a quarantine for malformed entries."""
 
 import logging
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.directory.entries import rejected_entries
 from musterbook.operators.constraints import require_constraints
+from musterbook.plans.concurrency import meanwhile
 from musterbook.schemas import MIRROR, TABLES, bookkeeping
 from musterbook.sources.appends import AppendTable
 from musterbook.sources.tables import Tables, without_bookkeeping
@@ -42,6 +44,10 @@ class Job:
         key = ("seq", "entry_key", "reject_reason")
         self.quarantine_table(origin).append_new(rejected_entries(entries), key)
 
+    def quarantining(self, origin: str, entries: DataFrame) -> AbstractContextManager[None]:
+        """A block alongside which ``quarantine`` runs. Commit progress only after it has ended."""
+        return meanwhile(self.spark, lambda: self.quarantine(origin, entries))
+
 
 class MirrorStore:
     """A job's account mirror: the one in its target, or the source's until one is stored there."""

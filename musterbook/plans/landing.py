@@ -47,7 +47,9 @@ def land_changes(
     """
     job = Job(spark, exports, data_dir)
     entries = _readable(_report_unreadable(job, directory_scan(spark, exports, file_format)))
-    stamped = entries.selectExpr("*", f"TIMESTAMP_NTZ '{exported_at:%Y-%m-%d %H:%M:%S}' AS exported_at")
+    stamped = entries.selectExpr(
+        "*", f"TIMESTAMP_NTZ '{exported_at:%Y-%m-%d %H:%M:%S}' AS exported_at"
+    )
     AppendTable(spark, job.path("directory_feed.parquet"), FEED).append_new(stamped, ["seq"])
 
 

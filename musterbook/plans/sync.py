@@ -11,10 +11,11 @@ from musterbook.directory import managers, mirror
 from musterbook.directory.changes import directory_changes, replayed_changes
 from musterbook.directory.entries import latest_entries, valid_entries
 from musterbook.functions.entries import EXPORT_DAY
+from musterbook.plans.concurrency import meanwhile
 from musterbook.plans.job import Job, MirrorStore
 from musterbook.plans.stats import store_daily_stats
 from musterbook.settings import REPORT_DATE
-from musterbook.workspace import new_folder
+from musterbook.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,12 +26,13 @@ MODES = {"incremental": "directory_feed", "full": "directory_snapshot"}
 def run_sync(spark: SparkSession, *, source: str, target: str, as_of: date, mode: str) -> DataFrame:
     """Refresh the mirror and the daily stats in ``target`` and return the mirror as stored.
 
-    In order: merge the directory's entries, check avatars if due, note the tracker's metrics, mark
-    unlisted accounts as deleted, and resolve managers. Deletion comes before managers so that
-    nobody is given one who has just left.
+    In order: merge the directory's entries, check avatars if due, mark unlisted accounts as
+    deleted, and resolve managers. Deletion comes before managers so that nobody is given one who
+    has just left. Meanwhile the tracker's metrics are noted and malformed entries quarantined.
 
-    The mirror is committed last, together with a mark of what was applied. A run that stopped
-    earlier starts over; one that had committed is recognised and raises no counter again.
+    The mirror is committed last, together with a mark of the entries it has merged. A run that
+    stopped earlier starts over. One that finds its mark leaves out the merge, the only step that
+    would change anything a second time.
     """
     _require_settings(source=source, target=target, as_of=as_of, mode=mode)
     if mode not in MODES:
@@ -40,17 +42,16 @@ def run_sync(spark: SparkSession, *, source: str, target: str, as_of: date, mode
     mirror.require_listing(snapshot)
     entries = job.inputs.read(MODES[mode])
     store = MirrorStore(job)
-    step, mark = f"{mode}_sync", {"as_of": as_of.isoformat(), **_extent(entries)}
-    if _already_applied(store, step, mark):
-        return store.read()
 
-    job.quarantine(MODES[mode], entries)
-    before = store.current()
-    rows = _merge_entries(before, entries, full=mode == "full")
-    if _avatars_are_due(before, as_of):
-        rows = avatar_flags(rows, job.inputs.payloads, as_of)
-    store_daily_stats(job, as_of)
-    rows = managers.resolve_managers(mirror.soft_delete(rows, snapshot, as_of))
+    stats = meanwhile(spark, lambda: store_daily_stats(job, as_of))
+    with stats, job.quarantining(MODES[mode], entries):
+        step, mark = f"{mode}_sync", {"as_of": as_of.isoformat(), **_fingerprint(entries)}
+        rows = before = store.current()
+        if not _already_applied(store, step, mark):
+            rows = _merge_entries(before, entries, full=mode == "full")
+        if _avatars_are_due(before, as_of):
+            rows = avatar_flags(rows, job.inputs.payloads, as_of)
+        rows = managers.resolve_managers(mirror.soft_delete(rows, snapshot, as_of))
     return store.store(rows, **{step: mark})
 
 
@@ -78,8 +79,8 @@ def mirror_initial_load(spark: SparkSession, source: str, target: str | None = N
         log.info("%s already has a mirror", job.target)
         return store.read()
     snapshot = job.inputs.snapshot
-    job.quarantine("directory_snapshot", snapshot)
-    rows = mirror.as_mirror_rows(latest_entries(valid_entries(snapshot)))
+    with job.quarantining("directory_snapshot", snapshot):
+        rows = mirror.as_mirror_rows(materialize(latest_entries(valid_entries(snapshot))))
     return store.store(managers.resolve_managers(rows))
 
 
@@ -89,7 +90,8 @@ def sync_catch_up(
     """Replay the accumulated exports as one sync per export day, then resolve managers.
 
     The applied days are committed with the mirror and never applied again. They all go into one
-    commit, unless ``days_per_commit`` asks for smaller steps to resume from.
+    commit, unless ``days_per_commit`` asks for smaller steps to resume from. Exports that arrive
+    later on an applied day are left to the regular sync.
     """
     job = Job(spark, source, target)
     store = MirrorStore(job)
@@ -106,9 +108,9 @@ def sync_catch_up(
         days, pending = pending[:step], pending[step:]
         applied = sorted([*applied, *days])
         exports = feed.where(F.expr(export_day).isin(days))
-        job.quarantine("directory_feed", exports)
-        before = store.current()
-        rows = mirror.upsert_accounts(before, replayed_changes(exports, before))
+        with job.quarantining("directory_feed", exports):
+            before = store.current()
+            rows = mirror.upsert_accounts(before, replayed_changes(exports, before))
         if not pending:
             return store.store(managers.resolve_managers(rows), export_days=applied)
         store.store(rows, export_days=applied)
@@ -119,11 +121,12 @@ def upsert_accounts(spark: SparkSession, source: str, target: str | None = None)
     job = Job(spark, source, target)
     store = MirrorStore(job)
     feed = job.inputs.feed
-    mark = _extent(feed)
+    mark = _fingerprint(feed)
     if _already_applied(store, "upsert", mark):
         return store.read()
-    job.quarantine("directory_feed", feed)
-    return store.store(_merge_entries(store.current(), feed, full=False), upsert=mark)
+    with job.quarantining("directory_feed", feed):
+        rows = _merge_entries(store.current(), feed, full=False)
+    return store.store(rows, upsert=mark)
 
 
 def soft_delete_accounts(
@@ -169,9 +172,10 @@ def _avatars_are_due(rows: DataFrame, as_of: date) -> bool:
     return avatar_check_due(rows, as_of).select("due").first().due
 
 
-def _extent(entries: DataFrame) -> dict[str, int | None]:
-    """Entry numbers rise with each export, so the last one tells a rerun from new work."""
-    return entries.selectExpr("max(seq) AS last_seq").first().asDict()
+def _fingerprint(entries: DataFrame) -> dict[str, int | None]:
+    """A summary of the entry numbers that tells a rerun from a run with new exports."""
+    summary = entries.selectExpr("count(*) AS entries", "bit_xor(xxhash64(seq)) AS checksum")
+    return summary.first().asDict()
 
 
 def _already_applied(store: MirrorStore, step: str, mark: dict) -> bool:

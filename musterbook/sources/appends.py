@@ -1,5 +1,6 @@
 """Parquet tables that only grow."""
 
+import secrets
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -45,7 +46,8 @@ class AppendTable:
         fresh = rows.selectExpr(*self.columns).dropDuplicates(list(key))
         if SharedPath(self.spark, self.path).exists():
             landed = self.read(self.periods_of(rows) if self.period else None)
-            same = [f"fresh.{name} {'=' if name == key[0] else '<=>'} landed.{name}" for name in key]
+            same = [f"fresh.{key[0]} = landed.{key[0]}"]
+            same += [f"fresh.{name} <=> landed.{name}" for name in key[1:]]
             fresh = fresh.alias("fresh").join(landed.alias("landed"), exprs(*same), "anti")
         self.append(fresh)
 
@@ -57,4 +59,6 @@ class AppendTable:
             writer = rows.hint("rebalance", self.period).write.partitionBy(self.period)
         else:
             writer = rows.write
-        writer.mode("append").parquet(self.path)
+        # Under the usual number 0, Hadoop would also commit the task files of a killed append.
+        attempt = secrets.randbelow(2**31)
+        writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")

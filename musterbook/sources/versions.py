@@ -30,7 +30,9 @@ class VersionedTable:
         self._spark = spark
         self._root = SharedPath(spark, root)
         self.version = self._latest_version()
-        self._commit = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
+        self._commit: dict[str, Any] = {}
+        if self.exists:
+            self._commit = json.loads(self._commit_file(self.version).read_text())
 
     @property
     def exists(self) -> bool:

@@ -1,10 +1,13 @@
 """Following the directory feed: landing it, and watching what it does to accounts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from musterbook.directory.entries import dated_entries, valid_entries
+from musterbook.directory.entries import dated_entries, latest_entries, valid_entries
 from musterbook.directory.history import status_changes
-from musterbook.functions.entries import EXPORT_DAY, USERNAME, stamp_time
+from musterbook.functions.entries import ENTRY_ORDER, EXPORT_DAY, USERNAME, stamp_time
 from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
 from musterbook.schemas import FEED
@@ -39,8 +42,8 @@ def stream_feed_ingest(
 
     def land(batch: DataFrame, _: int) -> None:
         valid = valid_entries(batch).selectExpr("*", f"{EXPORT_DAY} AS export_day")
-        accepted.append_new(valid, ["seq"])
-        job.quarantine("directory_feed", batch)
+        with job.quarantining("directory_feed", batch):
+            accepted.append_new(valid, ["seq"])
 
     job.for_each_batch(job.stream("directory_feed"), land)
     rejected = job.quarantine_table("directory_feed").read()
@@ -58,20 +61,29 @@ def stream_status_changes(
 ) -> DataFrame:
     """Keep ``status_changes``: each time an account was disabled or enabled again.
 
-    A late entry can add, alter or remove rows, so a batch works out the accounts it touches anew.
+    A late entry can add, alter or remove rows. So for each account that it touches, a batch works
+    out anew the time from its earliest entry on.
     """
     job = StreamJob(spark, "status_changes", source, target, pace)
     log = AppendTable(spark, job.path("status_log"), _STATUS_LOG)
 
-    def revise(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         entries = materialize(dated_entries(batch).select(*_STATUS_LOG))
         log.append(entries)
-        touched = entries.select("username").distinct()
-        history = lookup(log.read(), touched, "username", how="semi")
-        _replace(job.table("status_changes"), touched, status_changes(history))
+        touched = entries.groupBy("username").agg(F.expr("min(changed) AS since"))
+        history = lookup(log.read(), touched, "username", how="inner")
+        columns = (*ENTRY_ORDER, "changed", "is_active")
+        last_before = latest_entries(history.where("changed < since"), columns)
+        revisited = history.where("changed >= since").select("username", *columns)
+
+        def settled(stored: DataFrame) -> DataFrame:
+            marked = lookup(stored, touched, "username")
+            return marked.where("since IS NULL OR change_day < since").drop("since")
+
+        _revise(job.table(job.name), settled, status_changes(last_before.union(revisited)))
 
-    job.for_each_batch(job.stream("directory_feed"), revise)
-    stored = job.table("status_changes")
+    job.for_each_batch(job.stream("directory_feed"), apply)
+    stored = job.table(job.name)
     return stored.read() if stored.exists else status_changes(log.read())
 
 
@@ -85,15 +97,19 @@ def stream_change_windows(
     job = StreamJob(spark, "change_windows", source, target, pace)
     log = AppendTable(spark, job.path("hourly_log"), _HOURLY_LOG, "week")
 
-    def revise(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         entries = materialize(_with_hour(valid_entries(batch)).select(*_HOURLY_LOG))
         log.append_new(entries, ["seq"])
         touched = entries.select("hour_start").distinct()
         landed = lookup(log.read(log.periods_of(entries)), touched, "hour_start", how="semi")
-        _replace(job.table("change_windows"), touched, _hourly_volume(landed))
 
-    job.for_each_batch(job.stream("directory_feed"), revise)
-    stored = job.table("change_windows")
+        def settled(stored: DataFrame) -> DataFrame:
+            return stored.join(touched, "hour_start", "anti")
+
+        _revise(job.table(job.name), settled, _hourly_volume(landed))
+
+    job.for_each_batch(job.stream("directory_feed"), apply)
+    stored = job.table(job.name)
     return stored.read() if stored.exists else _hourly_volume(log.read())
 
 
@@ -116,8 +132,8 @@ def _hourly_volume(entries: DataFrame) -> DataFrame:
     )
 
 
-def _replace(table: VersionedTable, touched: DataFrame, rows: DataFrame) -> None:
-    """Commit the table with ``rows`` in place of all its rows that match ``touched``."""
-    if table.exists:
-        rows = rows.unionByName(lookup(table.read(), touched, *touched.columns, how="anti"))
-    table.commit(rows)
+def _revise(
+    table: VersionedTable, settled: Callable[[DataFrame], DataFrame], revised: DataFrame
+) -> None:
+    """Commit the ``revised`` rows together with the ``settled`` part of the stored ones."""
+    table.commit(revised.unionByName(settled(table.read())) if table.exists else revised)

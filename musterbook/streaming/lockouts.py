@@ -13,6 +13,7 @@ from musterbook.functions.accounts import DISABLED
 from musterbook.functions.dates import month_of
 from musterbook.functions.entries import stamp_time
 from musterbook.operators.joins import as_of_join, lookup
+from musterbook.plans.concurrency import meanwhile
 from musterbook.sources.appends import AppendTable
 from musterbook.streaming.runner import Pace, StreamJob
 from musterbook.workspace import materialize
@@ -37,16 +38,18 @@ def stream_activity_after_disable(
         arrived = materialize(batch)
         new_locks = arrived.where("locked_at IS NOT NULL")
         new_records = arrived.where("created IS NOT NULL")
-        locks.append(new_locks.distinct())
-        known_locks = locks.read(locks.periods_of(arrived))
         known_records = records.read(records.periods_of(new_locks))
-        # A record meets the locks known on its arrival, and every later lock when that arrives.
-        suspects = _on_days_of(new_records, known_locks).union(_on_days_of(known_records, new_locks))
-        found = _after_latest_lock(materialize(suspects), known_locks)
-        matches.append_new(found, ["id", "source_table", "locked_at"])
-        records.append(new_records)
-
-    job.for_each_batch(_arrivals(job.stream("directory_feed"), job.stream("tracker_records")), match)
+        with meanwhile(spark, lambda: records.append(new_records)):
+            locks.append(new_locks.distinct())
+            known_locks = locks.read(locks.periods_of(arrived))
+            # A record meets the locks known on its arrival, and each later lock when that arrives.
+            suspects = _on_days_of(new_records, known_locks)
+            suspects = materialize(suspects.union(_on_days_of(known_records, new_locks)))
+            found = _after_latest_lock(suspects, known_locks)
+            matches.append_new(found, ["id", "source_table", "locked_at"])
+
+    arrivals = _arrivals(job.stream("directory_feed"), job.stream("tracker_records"))
+    job.for_each_batch(arrivals, match)
     return matches.read().groupBy(*_RECORD).agg(F.expr("max(locked_at) AS locked_at"))
 
 

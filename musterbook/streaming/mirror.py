@@ -34,8 +34,8 @@ def apply_batch(job: Job, entries: DataFrame, batch_number: int) -> None:
     store = MirrorStore(job)
     if batch_number <= store.progress.get("stream_batch", -1):
         return
-    job.quarantine("directory_feed", entries)
-    rows = merge_in_any_order(store.current(), entries)
+    with job.quarantining("directory_feed", entries):
+        rows = merge_in_any_order(store.current(), entries)
     store.store(resolve_managers(rows), stream_batch=batch_number)
 
 
@@ -74,10 +74,15 @@ def _newer_values(bookmarks: DataFrame, valid: DataFrame) -> DataFrame:
         .groupBy("username")
         .agg(*exprs(*latest))
     )
-    writers = ", ".join(f"greatest({name}.rank, writers.{name}) AS {name}" for name in SYNCED_COLUMNS)
+    writers = ", ".join(
+        f"greatest({name}.rank, writers.{name}) AS {name}" for name in SYNCED_COLUMNS
+    )
     return offered.join(bookmarks, "username", "left").selectExpr(
         "username",
-        *(f"if({name}.rank <= writers.{name}, NULL, {name}.value) AS {name}" for name in SYNCED_COLUMNS),
+        *(
+            f"if({name}.rank <= writers.{name}, NULL, {name}.value) AS {name}"
+            for name in SYNCED_COLUMNS
+        ),
         f"""struct(since, coalesce(counter + 1, 0) AS counter, struct({writers}) AS writers)
             AS _applied""",
     )

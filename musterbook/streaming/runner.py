@@ -68,8 +68,9 @@ class StreamJob(Job):
 
     def _run(self, writer: DataStreamWriter) -> None:
         every = self._pace.every
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        query = writer.option("checkpointLocation", self.path(f"checkpoints/{self.name}")).start()
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoint = self.path(f"checkpoints/{self.name}")
+        query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
         try:
             query.awaitTermination()
         finally:

@@ -42,5 +42,7 @@ def stream_leaver_activity(
     return (
         job.append(suspect, job.name)
         .groupBy(*exprs("author AS username", "left_on"))
-        .agg(*exprs("count(*) AS records", "min(created) AS first_seen", "max(created) AS last_seen"))
+        .agg(
+            *exprs("count(*) AS records", "min(created) AS first_seen", "max(created) AS last_seen")
+        )
     )

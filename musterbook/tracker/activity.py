@@ -13,7 +13,7 @@ from musterbook.operators.joins import as_of_join, lookup
 
 
 def department_issue_flow(issues: DataFrame, mirror: DataFrame) -> DataFrame:
-    """Issues from each reporter's department to each assignee's, and their mean hours to resolve."""
+    """Issues from each reporter's department to each assignee's, with mean hours to resolve."""
     flow = issues.where(VISIBLE).selectExpr(
         "reporter", "assignee", f"{OPEN} AS is_open", f"{RESOLUTION_HOURS} AS hours"
     )
@@ -24,7 +24,9 @@ def department_issue_flow(issues: DataFrame, mirror: DataFrame) -> DataFrame:
     )
 
 
-def activity_by_department_asof(records: DataFrame, feed: DataFrame, mirror: DataFrame) -> DataFrame:
+def activity_by_department_asof(
+    records: DataFrame, feed: DataFrame, mirror: DataFrame
+) -> DataFrame:
     """Records and authors per month and the department that the author was in on the day.
 
     Before an author's first entry with a department, the one stored in the mirror applies. Both

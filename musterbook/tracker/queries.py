@@ -131,7 +131,9 @@ def orphaned_open_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphaned_shared_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared searches that others depend on but whose author can no longer maintain them."""
     tables = Tables(spark, data_dir)
-    return access.orphaned_shared_filters(tables.filters, tables.shares, tables.users, tables.mirror)
+    return access.orphaned_shared_filters(
+        tables.filters, tables.shares, tables.users, tables.mirror
+    )
 
 
 def department_issue_flow(spark: SparkSession, data_dir: str) -> DataFrame:

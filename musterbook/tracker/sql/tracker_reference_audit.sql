@@ -2,7 +2,8 @@ WITH links AS (
     SELECT
         'tracker_issues.' || kind AS reference,
         code IS NULL AS is_unset,
-        (SELECT count(*) FROM tracker_catalog c WHERE source_table = kind AND c.id = code) AS targets
+        (SELECT count(*) FROM tracker_catalog c WHERE source_table = kind AND c.id = code)
+            AS targets
     FROM tracker_issues
     UNPIVOT INCLUDE NULLS (code FOR kind IN (project, issuetype, issuestatus, resolution))
     UNION ALL

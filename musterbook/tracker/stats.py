@@ -33,7 +33,10 @@ def stats_growth(stats: DataFrame, as_of: date) -> DataFrame:
     return (
         fill_calendar(noted, ["metric"], "stat_date", "day", date_literal(as_of))
         .selectExpr(
-            "metric", "stat_date", f"last(noted, true) {_SERIES} AS value", "noted IS NULL AS carried"
+            "metric",
+            "stat_date",
+            f"last(noted, true) {_SERIES} AS value",
+            "noted IS NULL AS carried",
         )
         .selectExpr(
             "*",
@@ -43,11 +46,13 @@ def stats_growth(stats: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def stats_backfill(stats: DataFrame, issues: DataFrame, records: DataFrame, as_of: date) -> DataFrame:
+def stats_backfill(
+    stats: DataFrame, issues: DataFrame, records: DataFrame, as_of: date
+) -> DataFrame:
     """What the growing metrics were on each day since the stats began, going by creation times."""
-    totals = fill_calendar(
-        _daily_additions(stats, issues, records), ["metric"], "stat_date", "day", date_literal(as_of)
-    ).selectExpr("*", f"sum(added) {_SERIES} AS total")
+    additions = _daily_additions(stats, issues, records)
+    every_day = fill_calendar(additions, ["metric"], "stat_date", "day", date_literal(as_of))
+    totals = every_day.selectExpr("*", f"sum(added) {_SERIES} AS total")
 
     def of(metric: str, column: str = "total") -> str:
         return f"max({column}) FILTER (WHERE metric = '{metric}')"
@@ -69,11 +74,11 @@ def stats_backfill(stats: DataFrame, issues: DataFrame, records: DataFrame, as_o
 
 
 def _daily_additions(stats: DataFrame, issues: DataFrame, records: DataFrame) -> DataFrame:
-    """``(stat_date, metric, added)``; the large tables shrink to days before their first shuffle."""
+    """``(stat_date, metric, added)``; the large tables shrink to days before any shuffle."""
 
     def per_day(rows: DataFrame, **amounts: str) -> DataFrame:
         daily = rows.groupBy(F.expr("CAST(created AS DATE) AS stat_date")).agg(
-            *exprs(*(f"CAST({amount} AS DECIMAL(28, 0)) AS {name}" for name, amount in amounts.items()))
+            *exprs(*(f"{amount} AS {name}" for name, amount in amounts.items()))
         )
         return daily.unpivot("stat_date", None, "metric", "added")
 

@@ -32,7 +32,8 @@ def identity_clusters(mirror: DataFrame) -> DataFrame:
     members = connected_components(links.selectExpr("username AS a", "holder AS b"))
     members = members.selectExpr("node AS username", "root AS person")
     people = members.groupBy("person").agg(F.expr("count(*) + 1 AS accounts"))
-    linked = lookup(members, people, "person").unionByName(people.selectExpr("*", "person AS username"))
+    roots = people.selectExpr("*", "person AS username")
+    linked = lookup(members, people, "person").unionByName(roots)
     return mirror.join(linked, "username", "left").selectExpr(
         "username", "coalesce(person, username) AS person", "coalesce(accounts, 1) AS accounts"
     )
@@ -63,7 +64,9 @@ def rehire_candidates(mirror: DataFrame) -> DataFrame:
     departed = _name_patterns(groups.where(DELETED)).selectExpr(
         "country", "slot", "rest", "day", "struct(day AS left_on, spokesperson) AS former"
     )
-    arrived = _name_patterns(groups.where(LIVE)).select("country", "slot", "rest", "day", "spokesperson")
+    arrived = _name_patterns(groups.where(LIVE)).select(
+        "country", "slot", "rest", "day", "spokesperson"
+    )
     closeness = """struct(
         if(slot < 0, 0, 1) AS edits,
         datediff(day, former.left_on) AS gap_days,

@@ -22,5 +22,7 @@ WITH staff AS (
     JOIN staff ON staff.region IS NOT DISTINCT FROM months.region
     GROUP BY ALL
 )
-SELECT *, departed / nullif(lag(headcount) OVER (PARTITION BY region ORDER BY month), 0) AS attrition
+SELECT
+    *,
+    departed / nullif(lag(headcount) OVER (PARTITION BY region ORDER BY month), 0) AS attrition
 FROM counted

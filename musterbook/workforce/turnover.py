@@ -30,7 +30,8 @@ def employment_spans(mirror: DataFrame, as_of: date) -> DataFrame:
     """
     day = date_literal(as_of)
     left_on = f"if({DELETED} AND {LEAVING_DATE} <= {day}, greatest({LEAVING_DATE}, created), NULL)"
-    return mirror.where(f"created <= {day} AND {KNOWN_FATE}").selectExpr("*", f"{left_on} AS left_on")
+    known = mirror.where(f"created <= {day} AND {KNOWN_FATE}")
+    return known.selectExpr("*", f"{left_on} AS left_on")
 
 
 def monthly_attrition(mirror: DataFrame, as_of: date) -> DataFrame:

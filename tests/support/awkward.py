@@ -16,8 +16,8 @@ PLACEHOLDER_URL = "https://avatars.example/avatar/"
 NAMES = ["", "ann", "Ann", "ann ", "o'neil", "Žofia", "žofia", "𠮷田", "ｚ"]
 NAMES += [f"u{number}" for number in range(60)]
 TEXTS = ["", " ", "Sales", "sales", "Sales ", "R&D\n2", 'say "hi"\\', "𠮷野家 East", "ｚone", "Zoë"]
-PEOPLE = ["Jo Li", " jo li ", "Jo Lim", "Jo Lu", "Jol i", "oJ Li", "𠮷o Li", "o Li", "", " ", "J", "K"]
-PEOPLE += ["Jo " + "l" * 70, "Jo " + "l" * 71, "Ja " + "l" * 70, "Ja " + "l" * 72]
+PEOPLE = ["Jo Li", " jo li ", "Jo Lim", "Jo Lu", "Jol i", "oJ Li", "𠮷o Li", "o Li", "", " "]
+PEOPLE += ["J", "K", "Jo " + "l" * 70, "Jo " + "l" * 71, "Ja " + "l" * 70, "Ja " + "l" * 72]
 MAILS = ["", " ", "555", "Ünal@example.com", "ünal@example.com", "ünal@example.com "]
 MAILS += [f"m{number}@example.com" for number in range(50)]
 MOBILES = ["", "n/a", "555", "+5 5-5", "٥٥٥", *(f"+999 {number}" for number in range(90))]

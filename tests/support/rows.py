@@ -37,21 +37,20 @@ def entry(seq, key, changed="20240326120000.0Z", control="512", exported=None, *
     }
 
 
-def frame(spark, table, rows):
-    columns = TABLES[table]
-    return spark.createDataFrame([[row.get(name) for name in columns] for row in rows], ddl(columns))
+def _as_arrow(table, rows):
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
+    return pa.Table.from_pylist(list(rows), schema)
 
 
-def write_file(path, table, rows):
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
-    Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+def frame(spark, table, rows):
+    return spark.createDataFrame(_as_arrow(table, rows), ddl(TABLES[table]))
 
 
 def deliver(folder, table, rows):
     """Add a file to a table of a data folder."""
     files = Path(folder) / f"{table}.parquet"
-    write_file(files / f"part-{len(list(files.glob('*'))):04d}.parquet", table, rows)
+    files.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_as_arrow(table, rows), files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
 def write_tables(folder, **tables):

@@ -33,7 +33,8 @@ def test_active_users(spark, data_dir):
                WHERE author IS NOT NULL AND created IS NOT NULL GROUP BY ALL)
            SELECT last, sum(records) FILTER (day = last), count(*) FILTER (day = last),
                   count(DISTINCT author)
-           FROM (SELECT DISTINCT day AS last FROM active) JOIN active ON day BETWEEN last - 29 AND last
+           FROM (SELECT DISTINCT day AS last FROM active)
+           JOIN active ON day BETWEEN last - 29 AND last
            GROUP BY last ORDER BY last""",
     )
     estimates = sorted(tracker.approx_active_users(spark, data_dir).collect())
@@ -92,12 +93,16 @@ def test_noisy_accounts(spark, data_dir):
         """SELECT coalesce(attrs['sAMAccountName'], entry_key) AS username, count(*)
            FROM directory_feed WHERE username <> '' GROUP BY ALL""",
     )
-    assert_finds_noisy_accounts(directory.approx_noisy_accounts(spark, data_dir).collect(), dict(truths))
+    assert_finds_noisy_accounts(
+        directory.approx_noisy_accounts(spark, data_dir).collect(), dict(truths)
+    )
 
 
 def test_noisy_accounts_among_far_more_names_than_the_sketch_holds(spark):
-    name = "CASE WHEN id % 200 = 0 THEN 'just in' WHEN id % 410 = 1 THEN 'just out' ELSE string(id) END"
-    feed = spark.range(0, 400_000, 1, 12).selectExpr(f"{name} AS entry_key", "map('c', 'SE') AS attrs")
+    name = "if(id % 200 = 0, 'just in', if(id % 410 = 1, 'just out', string(id)))"
+    feed = spark.range(0, 400_000, 1, 12).selectExpr(
+        f"{name} AS entry_key", "map('c', 'SE') AS attrs"
+    )
     truths = {"just in": 2000, "just out": 976}
     truths |= dict.fromkeys(range(400_000 - sum(truths.values())), 1)
     assert_finds_noisy_accounts(approx_noisy_accounts(feed).collect(), truths)

@@ -71,7 +71,9 @@ def test_unreadable_lines_are_skipped_and_reported(spark, tmp_path, target, capl
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_ldif_is_unfolded_and_decoded_wherever_the_file_is_split(spark, configure, tmp_path, line_end):
+def test_ldif_is_unfolded_and_decoded_wherever_the_file_is_split(
+    spark, configure, tmp_path, line_end
+):
     configure({"spark.sql.files.maxPartitionBytes": "61"})
     export = tmp_path / "export.ldif"
     export.write_text(LDIF, newline=line_end)

@@ -24,10 +24,13 @@ def test_upsert_overwrites_present_values_and_keeps_absent_ones(spark):
         account("cy", is_deleted=None, is_active=None, counter=7),
     )
     accounts = accounts_of(
-        spark, entry(1, "ann", control="514", extensionAttribute3=""), entry(2, "bob"), entry(3, "Ann")
+        spark, entry(1, "ann", control="514", extensionAttribute3=""), entry(2, "bob"), entry(
+            3, "Ann"
+        )
     )
     merged = upsert_accounts(mirror, accounts)
-    assert sorted(tuples(merged, "username", "title", "office", "is_active", "is_deleted", "counter")) == [
+    columns = ("username", "title", "office", "is_active", "is_deleted", "counter")
+    assert sorted(tuples(merged, *columns)) == [
         ("Ann", None, None, True, False, 0),
         ("ann", "Dev", "", False, False, 4),
         ("bob", None, None, True, True, 1),

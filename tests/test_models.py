@@ -17,7 +17,6 @@ from musterbook.models.leaver_risk import leaver_risk_model
 from musterbook.models.resolution_time import resolution_time_model
 from musterbook.models.segments import USES, usage_segments
 from musterbook.models.teams import informal_teams
-from musterbook.sources.tables import Tables
 from tests.support.compare import run_sql
 from tests.support.rows import AS_OF, account, by_key, entry, frame, tuples
 
@@ -92,10 +91,16 @@ def test_resolution_time_beats_the_median_on_later_issues(spark, request, tables
 
 def test_resolution_time_learns_only_from_before_the_cutoff(spark):
     def issue(number, created, hours):
-        return {"id": number, "created": created, "resolutiondate": created + timedelta(hours=hours)}
+        return {
+            "id": number,
+            "created": created,
+            "resolutiondate": created + timedelta(hours=hours),
+        }
 
     def predictions(*issues):
-        return tuples(resolution_time_model(frame(spark, "tracker_issues", issues), date(2023, 7, 1)))
+        return tuples(
+            resolution_time_model(frame(spark, "tracker_issues", issues), date(2023, 7, 1))
+        )
 
     resolved_later, new = issue(1, datetime(2023, 6, 30), 24), issue(2, datetime(2023, 7, 1), 1.5)
     assert predictions(resolved_later, new) == [(2, None, 1.5)]
@@ -122,19 +127,27 @@ def test_logins_lie_nearest_to_the_mean_of_their_own_segment(spark, sample_dir):
 
 
 def test_fewer_points_than_segments_are_accepted(spark):
-    issues = frame(spark, "tracker_issues", [{"id": 1, "reporter": "a"}, {"id": 2, "reporter": "b"}])
+    issues = frame(
+        spark, "tracker_issues", [{"id": 1, "reporter": "a"}, {"id": 2, "reporter": "b"}]
+    )
     segmented = usage_segments(frame(spark, "tracker_records", []), issues)
     assert dict(tuples(segmented, "login", "segment")) == {"a": 0, "b": 0}
 
 
 def test_planted_teams_are_found_despite_noise_and_a_robot(spark):
     dice = random.Random(5)
-    planted = [[f"t{team}-{seat}" for seat in range(size)] for team, size in enumerate([5, 8, 12] * 3)]
+    planted = [
+        [f"t{team}-{seat}" for seat in range(size)] for team, size in enumerate([5, 8, 12] * 3)
+    ]
     people = [name for team in planted for name in team]
     pairs = [dice.sample(team, 2) for team in planted for _ in range(8 * len(team))]
     pairs += [dice.sample(people, 2) for _ in range(60)] + [("robot", name) for name in people] * 4
-    issues = [{"id": at, "reporter": one, "assignee": other} for at, (one, other) in enumerate(pairs)]
-    staff = [account(name, department="Guest" if name.endswith("-0") else name[:2]) for name in people]
+    issues = [
+        {"id": at, "reporter": one, "assignee": other} for at, (one, other) in enumerate(pairs)
+    ]
+    staff = [
+        account(name, department="Guest" if name.endswith("-0") else name[:2]) for name in people
+    ]
     found = by_key(
         informal_teams(
             frame(spark, "tracker_issues", issues),
@@ -146,7 +159,9 @@ def test_planted_teams_are_found_despite_noise_and_a_robot(spark):
         for one, other in itertools.combinations(people, 2)
     )
     assert agreement[True, True] >= 0.95 * (agreement.total() - agreement[False, False])
-    assert {name for name in people if found[name].outside_department} == {team[0] for team in planted}
+    assert {name for name in people if found[name].outside_department} == {
+        team[0] for team in planted
+    }
     assert found["robot"].team_size == 1
     assert all(row.team_handoffs <= row.handoffs for row in found.values())
 
@@ -170,6 +185,8 @@ def test_planted_oddities_are_flagged_and_routine_changes_are_not(spark):
         "enabled_after_leaving": [change("gone", 20, 11)],
     }
     feed = frame(spark, "directory_feed", [*routine, *itertools.chain(*planted.values())])
-    mirror = frame(spark, "account_mirror", [account("gone", is_deleted=True, deleted=date(2024, 1, 5))])
+    mirror = frame(
+        spark, "account_mirror", [account("gone", is_deleted=True, deleted=date(2024, 1, 5))]
+    )
     flagged = dict(tuples(unusual_directory_changes(feed, mirror), "seq", "reasons"))
     assert flagged == {row["seq"]: [reason] for reason, rows in planted.items() for row in rows}

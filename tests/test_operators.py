@@ -27,7 +27,9 @@ def largest_task_share(rows):
 
 def hot_rows(spark):
     """Rows of which a third have the key 0."""
-    return spark.range(0, 30_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS step")
+    return spark.range(0, 30_000, 1, 16).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "hash(id) AS step"
+    )
 
 
 @pytest.mark.parametrize("heavy_rows", [3, 100_000])
@@ -36,7 +38,9 @@ def test_an_ordered_scan_equals_a_loop_over_each_key(spark, configure, heavy_row
     dice = random.Random(1)
     keys = ["hot"] * 6 + [None, None, *"abcdefghijkl"]
     # Values are rare, so they have to be carried across whole stretches without any.
-    rows = [(dice.choice(keys), step, step if dice.random() < 0.03 else None) for step in range(600)]
+    rows = [
+        (dice.choice(keys), step, step if dice.random() < 0.03 else None) for step in range(600)
+    ]
     expected = set()
     for key in set(keys):
         own = [row for row in rows if row[0] == key]
@@ -56,7 +60,9 @@ def test_an_ordered_scan_equals_a_loop_over_each_key(spark, configure, heavy_row
 
 
 def test_an_ordered_scan_divides_a_hot_key_even_if_its_rows_all_tie(spark, configure):
-    configure({HEAVY_KEY_ROWS: "1000", "spark.sql.shuffle.partitions": "16", **KEEP_SMALL_PARTITIONS})
+    configure(
+        {HEAVY_KEY_ROWS: "1000", "spark.sql.shuffle.partitions": "16", **KEEP_SMALL_PARTITIONS}
+    )
     copies = hot_rows(spark).selectExpr("key", "0 AS step")
     assert largest_task_share(scan_in_order(copies, "key", ["step"], position="place")) < 0.15
 
@@ -88,7 +94,9 @@ def test_repeated_rows_are_exact_and_spread(spark, configure):
 def test_the_median_is_exact_across_stretches(spark, configure):
     configure({HEAVY_KEY_ROWS: "10"})
     dice = random.Random(2)
-    groups = {size: [float(dice.randrange(40)) for _ in range(size)] for size in (1, 2, 7, 300, 301)}
+    groups = {
+        size: [float(dice.randrange(40)) for _ in range(size)] for size in (1, 2, 7, 300, 301)
+    }
     rows = [(size, value) for size, values in groups.items() for value in (*values, None)]
     medians = exact_median(spark.createDataFrame(rows, "key int, value double"), "key", "value")
     assert dict(tuples(medians)) == {size: statistics.median(groups[size]) for size in groups}
@@ -111,11 +119,18 @@ def test_the_calendar_is_filled_from_each_keys_first_period(spark):
     rows = [("a", date(2023, 12, 1), 1), ("a", date(2024, 2, 1), 2), ("b", date(2024, 4, 1), 3)]
     months = spark.createDataFrame(rows, "key string, month date, value int")
     filled = sorted(tuples(fill_calendar(months, ["key"], "month", "month", "DATE '2024-03-01'")))
-    assert [(month.month, value) for _, month, value in filled] == [(12, 1), (1, None), (2, 2), (3, None)]
+    assert [(month.month, value) for _, month, value in filled] == [
+        (12, 1),
+        (1, None),
+        (2, 2),
+        (3, None),
+    ]
 
 
 def test_constraints_take_any_key_and_required_columns(spark):
-    rows = spark.createDataFrame([(1, 1), (1, None), (None, 1), (None, 1), (2, 1)], "day int, n1 int")
+    rows = spark.createDataFrame(
+        [(1, 1), (1, None), (None, 1), (None, 1), (2, 1)], "day int, n1 int"
+    )
     assert set(tuples(constraint_violations(rows, "day", ["day", "n1"]))) == {
         ("duplicate_key", 1, 2),
         ("null_n1", 1, 1),
@@ -161,7 +176,9 @@ def test_the_nearest_mark_is_found_at_any_distance(spark, parents):
     marked = {"chain2", "chain140", "loop26-7", "branch5"}
     expected = {}
     for node in parents:
-        hits = [(other, steps) for steps, other in enumerate(walk(parents, node)) if other in marked]
+        hits = [
+            (other, steps) for steps, other in enumerate(walk(parents, node)) if other in marked
+        ]
         if hits:
             expected[node] = hits[0]
     found = tuples(nearest_marked(links_of(spark, parents, marked)))

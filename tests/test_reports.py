@@ -21,7 +21,9 @@ def mirror_of(spark, *accounts):
 
 
 def mirror_with(spark, column, values):
-    return mirror_of(spark, *(account(f"u{at}", **{column: value}) for at, value in enumerate(values)))
+    return mirror_of(
+        spark, *(account(f"u{at}", **{column: value}) for at, value in enumerate(values))
+    )
 
 
 def test_offices_of_one_site_are_not_merged(spark):
@@ -71,7 +73,9 @@ def test_an_issue_of_an_unknown_project_stays_and_a_secured_one_goes(spark):
         {"id": 2, "project": 2, "issuenum": 18, "issuetype": 2},
         {"id": 3, "project": 1, "issuenum": 19, "security": 0},
     ]
-    view = issues_view(frame(spark, "tracker_issues", issues), frame(spark, "tracker_catalog", catalog))
+    view = issues_view(
+        frame(spark, "tracker_issues", issues), frame(spark, "tracker_catalog", catalog)
+    )
     assert dict(tuples(view, "issuekey", "issuetype")) == {"OPS-17": None, None: "Bug"}
 
 
@@ -81,13 +85,17 @@ def test_users_of_an_inactive_directory_come_last(spark):
         {"id": 2, "source_table": "cwd_directory", "active": 1, "directory_position": 5},
     ]
     users = [{"id": at, "user_name": name, "directory_id": at} for at, name in ((1, "a"), (2, "z"))]
-    view = users_view(frame(spark, "tracker_users", users), frame(spark, "tracker_catalog", catalog))
+    view = users_view(
+        frame(spark, "tracker_users", users), frame(spark, "tracker_catalog", catalog)
+    )
     assert tuples(view, "user_name", "directory_position") == [("z", 5), ("a", None)]
 
 
 def test_a_filter_has_a_row_per_author_and_share(spark):
     filters = [{"id": 1, "authorname": "ann"}, {"id": 2}]
-    users = [{"id": at, "user_name": "ann", "active": at} for at in (0, 1)] + [{"id": 2, "active": 1}]
+    users = [{"id": at, "user_name": "ann", "active": at} for at in (0, 1)] + [
+        {"id": 2, "active": 1}
+    ]
     shares = [{"id": at, "entityid": 1, "entitytype": "SearchRequest"} for at in range(3)]
     shares.append({"id": 3, "entityid": 2, "entitytype": "PortalPage"})
     view = filters_view(
@@ -147,7 +155,9 @@ def test_people_are_linked_through_mails_and_mobiles_but_not_across_them(spark):
 
 def test_rehires_prefer_fewer_edits_and_a_swap_counts_as_two(spark):
     def former(username, name, day):
-        return account(username, name=name, country="SE", is_deleted=True, deleted=date(2020, 1, day))
+        return account(
+            username, name=name, country="SE", is_deleted=True, deleted=date(2020, 1, day)
+        )
 
     def hired(name):
         return account(name, name=name, country="SE", created=date(2020, 1, 20))

@@ -46,10 +46,20 @@ def test_a_key_lands_once_even_if_part_of_it_is_null(spark, target, period):
     rows = [(1, None, date(2024, 1, 1)), (1, "a", date(2024, 1, 1)), (2, None, date(2024, 1, 2))]
     assert table.read().isEmpty()
     for delivery in (rows[:1] * 2, rows, []):
-        table.append_new(spark.createDataFrame(delivery, "id int, tag string, day date"), ["id", "tag"])
+        table.append_new(
+            spark.createDataFrame(delivery, "id int, tag string, day date"), ["id", "tag"]
+        )
     assert sorted(tuples(table.read()), key=str) == sorted(rows, key=str)
 
 
+def test_the_leftovers_of_a_killed_append_never_land(spark, target):
+    rows = spark.range(3)
+    rows.write.parquet(f"{target}/_temporary/0/task_20240330_0001_m_000000")
+    table = AppendTable(spark, target, {"id": "bigint"})
+    table.append_new(rows, ["id"])
+    assert sorted(tuples(table.read())) == [(0,), (1,), (2,)]
+
+
 def test_steps_are_stored_in_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     files = materialize(spark.range(3)).inputFiles()

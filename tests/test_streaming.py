@@ -74,7 +74,9 @@ def test_a_late_entry_fills_gaps_but_overwrites_nothing_newer(spark, tmp_path, t
     )
     streaming.sync_stream(spark, source, target)
     late = entry(2, "ann", "20240315000000.0Z", "514", title="Dev", department="Ops")
-    deliver(source, "directory_feed", [late, entry(3, "ann", "20240309000000.0Z", mobile="too old")])
+    deliver(
+        source, "directory_feed", [late, entry(3, "ann", "20240309000000.0Z", mobile="too old")]
+    )
     mirror = streaming.sync_stream(spark, source, target)
     assert tuples(mirror, "title", "department", "mobile", "is_active", "changed") == [
         ("Lead", "Ops", "stored", True, date(2024, 3, 20))
@@ -108,7 +110,8 @@ def test_a_late_entry_corrects_stored_status_changes(spark, tmp_path, target):
 
 def test_an_ingest_that_stops_between_its_two_tables_doubles_nothing(spark, tmp_path, target):
     source = write_tables(tmp_path / "source", directory_feed=[entry(1, "ann"), entry(2, "")])
-    with stop_at_call("musterbook.plans.job.rejected_entries"), pytest.raises(StreamingQueryException):
+    failing_quarantine = stop_at_call("musterbook.plans.job.rejected_entries")
+    with failing_quarantine, pytest.raises(StreamingQueryException):
         streaming.stream_feed_ingest(spark, source, target)
     landed = streaming.stream_feed_ingest(spark, source, target)
     assert dict(tuples(landed, "outcome", "entries")) == {"accepted": 1, "missing_key": 1}

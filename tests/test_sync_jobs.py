@@ -16,7 +16,7 @@ from musterbook.sources.tables import Tables
 from musterbook.workspace import materialize
 from tests.support.awkward import awkward_tables
 from tests.support.failures import Stopped, stop_at_call
-from tests.support.rows import AS_OF, account, by_key, deliver, entry, tuples, write_tables
+from tests.support.rows import AS_OF, account, by_key, deliver, entry, frame, tuples, write_tables
 
 
 @pytest.fixture
@@ -29,7 +29,10 @@ def source(tmp_path):
         ],
         directory_feed=[entry(1, "ann", manager="CN=leaver"), *[entry(2, "bob", control="x")] * 2],
         directory_snapshot=[entry(1, "ann", "20200101000000.0Z", title="Lead"), entry(2, "")],
-        daily_stats=[{"stat_date": date(2024, 3, 29), "issues": 5}, {"stat_date": AS_OF, "issues": 9}],
+        daily_stats=[
+            {"stat_date": date(2024, 3, 29), "issues": 5},
+            {"stat_date": AS_OF, "issues": 9},
+        ],
         tracker_issues=[{"id": 1}],
     )
 
@@ -63,6 +66,14 @@ def test_a_sync_stores_everything_once_and_takes_up_new_exports(spark, source, t
     assert (rejected.attrs["userAccountControl"], rejected.reject_reason) == ("x", "bad_control")
 
 
+def test_a_second_sync_of_the_day_sees_a_new_listing_without_merging_again(spark, source):
+    sync.sync_cycle(spark, source, source)
+    listing = frame(spark, "directory_snapshot", [entry(1, "someone else")])
+    Job(spark, source, source).table("directory_snapshot").commit(listing)
+    ann = by_key(sync.sync_cycle(spark, source, source))["ann"]
+    assert (ann.is_deleted, ann.counter) == (True, 1)
+
+
 def test_a_sync_that_stops_before_its_commit_starts_over(spark, source, target):
     before = by_key(sync.upsert_accounts(spark, source, target))
     with stop_at_call("musterbook.plans.job.require_constraints"), pytest.raises(Stopped):
@@ -141,7 +152,9 @@ def test_the_feed_jobs_store_their_tables(spark, source, target):
 
 
 @pytest.mark.parametrize("has_watermark", [True, False])
-def test_catching_up_equals_one_run_per_day_even_when_stopped(spark, tmp_path, target, has_watermark):
+def test_catching_up_equals_one_run_per_day_even_when_stopped(
+    spark, tmp_path, target, has_watermark
+):
     tables = awkward_tables(seed=2)
     days = [datetime(2024, 3, day) for day in (26, 28, 30, 31)]
     for row in tables["directory_feed"]:
