@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.accounts import LIVE
-from musterbook.functions.pictures import AVATAR_SERVICE, CHUNK_BYTES, avatar_url, chunk_digests
+from musterbook.functions.pictures import CHUNK_BYTES, chunk_digests
 from musterbook.functions.sql import exprs, text_literal
-from musterbook.operators.joins import lookup
 from musterbook.operators.projection import computed_once
+from musterbook.settings import avatar_service
 
 
 def payload_fingerprints(payloads: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -16,26 +15,30 @@ def payload_fingerprints(payloads: DataFrame, chunk_bytes: int = CHUNK_BYTES) ->
     return payloads.selectExpr("url", f"posexplode({digests}) AS (chunk_no, digest)")
 
 
-def _of_placeholder(payloads: DataFrame, value: str, service: str) -> Column:
-    """A value of the one payload at the service's own address; null if it was not fetched."""
-    return payloads.where(f"url = {text_literal(service)}").selectExpr(value).scalar()
+def _is_placeholder(payloads: DataFrame) -> str:
+    return f"(url = {text_literal(avatar_service(payloads.sparkSession))})"
 
 
-def placeholder_digests(payloads: DataFrame, service: str = AVATAR_SERVICE) -> Column:
+def _of_placeholder(payloads: DataFrame, value: str) -> Column:
+    """A value of the placeholder's one row; null if it was not fetched."""
+    return payloads.where(_is_placeholder(payloads)).selectExpr(value).scalar()
+
+
+def placeholder_digests(payloads: DataFrame) -> Column:
     """The chunk digests of the placeholder picture; none if it was not fetched."""
-    digests = _of_placeholder(payloads, chunk_digests("content"), service)
+    digests = _of_placeholder(payloads, chunk_digests("content"))
     return F.coalesce(digests, F.expr("CAST(array() AS ARRAY<STRING>)"))
 
 
-def payload_matches(payloads: DataFrame, service: str = AVATAR_SERVICE) -> DataFrame:
+def payload_matches(payloads: DataFrame) -> DataFrame:
     """The chunks that also occur in the placeholder or earlier in their own payload."""
-    candidates = payloads.where(f"url != {text_literal(service)}")
+    candidates = payloads.where(f"NOT {_is_placeholder(payloads)}")
     return (
         computed_once(candidates, digests=chunk_digests("content"))
         .selectExpr("url", "digests", "posexplode(digests) AS (chunk_no, digest)")
         .withColumn(
             "in_placeholder",
-            F.array_contains(placeholder_digests(payloads, service), F.col("digest")),
+            F.array_contains(placeholder_digests(payloads), F.col("digest")),
         )
         .where("in_placeholder OR array_position(digests, digest) <= chunk_no")
         .drop("digests")
@@ -54,18 +57,18 @@ def picture_verdicts(payloads: DataFrame, placeholder: Column) -> DataFrame:
     )
 
 
-def shared_avatars(
-    payloads: DataFrame, mirror: DataFrame, service: str = AVATAR_SERVICE
-) -> DataFrame:
-    """Pictures other than the placeholder that are served at several addresses."""
+def shared_avatars(payloads: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Pictures other than the placeholder that are served at several urls.
+
+    ``addresses`` has the ``url`` of each live account; those that lead to a picture are counted.
+    """
     pictures = (
         payloads.where("length(content) > 0")
-        .where(~F.col("content").eqNullSafe(_of_placeholder(payloads, "content", service)))
+        .where(~F.col("content").eqNullSafe(_of_placeholder(payloads, "content")))
         .selectExpr("url", "md5(content) AS digest", "bigint(length(content)) AS bytes")
     )
-    owners = mirror.where(LIVE).groupBy(F.expr(f"{avatar_url('mail', service)} AS url")).count()
     return (
-        lookup(pictures, owners, "url")
+        pictures.join(addresses.groupBy("url").count(), "url", "left")
         .groupBy("digest")
         .agg(
             *exprs(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from musterbook.avatars.fingerprints import picture_verdicts, placeholder_digests
 from musterbook.functions.accounts import LIVE
-from musterbook.functions.pictures import AVATAR_SERVICE, avatar_url
+from musterbook.functions.pictures import avatar_url
 from musterbook.functions.sql import date_literal
 from musterbook.operators.joins import lookup
+from musterbook.settings import avatar_service
 
 
 def check_is_due(last_check: str, as_of: date) -> str:
@@ -22,28 +23,25 @@ def avatar_check_due(mirror: DataFrame, as_of: date) -> DataFrame:
     return latest.selectExpr("last_check", f"{check_is_due('last_check', as_of)} AS due")
 
 
-def avatar_urls(mirror: DataFrame, service: str = AVATAR_SERVICE) -> DataFrame:
+def avatar_urls(mirror: DataFrame) -> DataFrame:
     """``(username, url)`` of the live accounts; one without mail has no url."""
-    return mirror.where(LIVE).selectExpr("username", f"{avatar_url('mail', service)} AS url")
+    url = avatar_url("mail", avatar_service(mirror.sparkSession))
+    return mirror.where(LIVE).selectExpr("username", f"{url} AS url")
 
 
-def avatar_fetch_list(
-    mirror: DataFrame, payloads: DataFrame, service: str = AVATAR_SERVICE
-) -> DataFrame:
+def avatar_fetch_list(mirror: DataFrame, payloads: DataFrame) -> DataFrame:
     """Each live account's picture address, and whether it has been ``fetched``."""
     delivered = payloads.where("content IS NOT NULL").selectExpr("url", "true AS fetched")
-    return lookup(avatar_urls(mirror, service), delivered, "url").selectExpr(
+    return lookup(avatar_urls(mirror), delivered, "url").selectExpr(
         "username", "url", "fetched IS TRUE AS fetched"
     )
 
 
-def avatar_flags(
-    mirror: DataFrame, payloads: DataFrame, as_of: date, service: str = AVATAR_SERVICE
-) -> DataFrame:
+def avatar_flags(mirror: DataFrame, payloads: DataFrame, as_of: date) -> DataFrame:
     """Set the picture flag and check date of live accounts. No mail or no fetch means none."""
-    verdicts = picture_verdicts(payloads, placeholder_digests(payloads, service))
+    verdicts = picture_verdicts(payloads, placeholder_digests(payloads))
     personal = verdicts.where("is_personal")
-    pictured = lookup(avatar_urls(mirror, service), personal, "url", how="semi")
+    pictured = lookup(avatar_urls(mirror), personal, "url", how="semi")
     # Known to be distinct, this side drops out of any plan that does not read the flag.
     pictured = pictured.selectExpr("username").distinct().selectExpr("*", "true AS is_personal")
     checked = {

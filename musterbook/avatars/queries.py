@@ -38,4 +38,4 @@ def payload_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_avatars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logos, stock pictures and error pages that pass as the avatars of several people."""
     tables = Tables(spark, data_dir)
-    return fingerprints.shared_avatars(tables.payloads, tables.mirror)
+    return fingerprints.shared_avatars(tables.payloads, flags.avatar_urls(tables.mirror))

@@ -4,13 +4,12 @@ from urllib.parse import quote
 
 from musterbook.functions.sql import text_literal
 
-# The picture service. Its bare address serves the placeholder for people without a picture.
-AVATAR_SERVICE = "https://avatars.example/avatar/"
+# The size in which pictures are asked for, and that of the chunks in which they are compared.
 AVATAR_PIXELS = 40
 CHUNK_BYTES = 4096
 
 
-def avatar_url(mail: str, service: str = AVATAR_SERVICE, pixels: int = AVATAR_PIXELS) -> str:
+def avatar_url(mail: str, service: str, pixels: int = AVATAR_PIXELS) -> str:
     """Where ``service`` keeps the picture of a mail address, whose case does not matter."""
     options = f"?d={quote(service, safe='')}&s={pixels}"
     return f"concat({text_literal(service)}, md5(lower({mail})), {text_literal(options)})"

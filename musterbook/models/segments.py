@@ -39,7 +39,7 @@ def usage_segments(records: DataFrame, issues: DataFrame, segments: int = 5) ->
     if counts["size"] < 2:
         return usage.selectExpr("*", "0 AS segment")
 
-    model = _fit(_with_features(points), segments)
+    model = _fit(_with_features(points), min(segments, counts["size"]))
     centres = model.clusterCenters()
     by_use = sorted(range(len(centres)), key=lambda cluster: centres[cluster].sum())
     numbers = ", ".join(str(by_use.index(cluster)) for cluster in range(len(centres)))
@@ -56,6 +56,6 @@ def _with_features(usage: DataFrame) -> DataFrame:
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     for seed in SEEDS:
         model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
+        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     return model

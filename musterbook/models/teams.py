@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from musterbook.functions.accounts import LIVE
 from musterbook.functions.sql import exprs
 from musterbook.functions.tracker import VISIBLE
-from musterbook.operators.communities import communities
+from musterbook.operators.communities import communities, with_communities
 from musterbook.operators.joins import lookup
 from musterbook.workspace import materialize
 
-# Tie weights are whole millionths, so that their sums do not depend on the order of addition.
-_WEIGHT_UNITS = 1_000_000
-
 
 def handoffs(issues: DataFrame, mirror: DataFrame) -> DataFrame:
     """``(node, peer, handoffs)``: the issues between two live accounts, listed from both ends."""
@@ -33,34 +30,26 @@ def informal_teams(issues: DataFrame, mirror: DataFrame) -> DataFrame:
     in its commonest department, ``team_department``; ``outside_department`` marks the others.
     """
     ties = materialize(handoffs(issues, mirror))
-    members = communities(_closeness(ties))
-    peers = lookup(ties, members.selectExpr("node AS peer", "community"), "peer")
-    inside = peers.groupBy("node", "community").agg(F.expr("sum(handoffs) AS team_handoffs"))
+    members = communities(ties.withColumnRenamed("handoffs", "weight"))
     staffed = members.join(mirror.selectExpr("username AS node", "department"), "node")
-    people = staffed.join(_totals(ties), "node").join(inside, ["node", "community"], "left")
+    people = staffed.join(_exchanges(ties, members), "node")
     return lookup(people, _team_profiles(staffed), "community").selectExpr(
         "node AS username",
         "department",
         "team",
         "team_size",
-        "total AS handoffs",
-        "coalesce(team_handoffs, 0) AS team_handoffs",
+        "handoffs",
+        "team_handoffs",
         "team_department",
         "department_share",
         "department IS DISTINCT FROM team_department AS outside_department",
     )
 
 
-def _totals(ties: DataFrame) -> DataFrame:
-    return ties.groupBy("node").agg(F.expr("sum(handoffs) AS total"))
-
-
-def _closeness(ties: DataFrame) -> DataFrame:
-    """Weigh a tie against how busy both ends are, so that a robot or a help desk binds nobody."""
-    totals = _totals(ties)
-    both = lookup(lookup(ties, totals, "node"), totals.toDF("peer", "peer_total"), "peer")
-    weight = f"ceil({_WEIGHT_UNITS} * (handoffs / sqrt(double(total) * peer_total))) AS weight"
-    return both.selectExpr("node", "peer", weight)
+def _exchanges(ties: DataFrame, members: DataFrame) -> DataFrame:
+    inside = "sum(if(node_community = peer_community, handoffs, 0)) AS team_handoffs"
+    per_account = with_communities(ties, members).groupBy("node")
+    return per_account.agg(*exprs("sum(handoffs) AS handoffs", inside))
 
 
 def _team_profiles(staffed: DataFrame) -> DataFrame:

@@ -14,20 +14,19 @@ from musterbook.operators.joins import lookup
 from musterbook.workspace import materialize, materialize_counting
 
 # A node or group only joins a community that has at least this share of its ties.
-MIN_ATTACHMENT = 0.1
+MIN_ATTACHMENT = 0.05
 # Ties must exceed those of chance by this factor; a node tied to all alike then stays alone.
 RESOLUTION = 1.5
 # A level ends once no more than this share of its nodes would still change sides.
 SETTLED_SHARE = 0.02
 
 
-def communities(ties: DataFrame, levels: int = 3, sweeps_per_level: int = 4) -> DataFrame:
+def communities(ties: DataFrame, levels: int = 3, sweeps_per_level: int = 3) -> DataFrame:
     """``(node, community)`` from ``(node, peer, weight)``, which lists each tie in both directions.
 
     A community is labelled by one of the nodes. With whole numbers as weights, the same graph
-    always gives the same result.
+    always gives the same result. ``ties`` is read many times, so pass it materialized.
     """
-    ties = materialize(ties)
     total = ties.selectExpr("coalesce(sum(weight), 1)").first()[0]
     assigned, regrouped = _settle(ties, total, sweeps_per_level)
     groups = assigned
@@ -41,6 +40,13 @@ def communities(ties: DataFrame, levels: int = 3, sweeps_per_level: int = 4) ->
     return materialize(assigned)
 
 
+def with_communities(ties: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the ``node_community`` and ``peer_community`` of each tie."""
+    for end in ("node", "peer"):
+        ties = lookup(ties, members.toDF(end, f"{end}_community"), end)
+    return ties
+
+
 def _settle(ties: DataFrame, total: int, sweeps: int) -> tuple[DataFrame, bool]:
     """The communities of one level, and whether any node had a reason to move at all."""
     members = ties.groupBy("node").agg(*exprs("sum(weight) AS strength", "node AS community"))
@@ -88,7 +94,5 @@ def _sweep(ties: DataFrame, members: DataFrame, total: int, sweep: int) -> DataF
 
 def _between_groups(ties: DataFrame, groups: DataFrame) -> DataFrame:
     """The graph of the groups. Ties inside a group stay, as a tie of the group to itself."""
-    for end in ("node", "peer"):
-        ties = lookup(ties, groups.toDF(end, f"{end}_group"), end)
-    ends = exprs("node_group AS node", "peer_group AS peer")
-    return ties.groupBy(*ends).agg(F.expr("sum(weight) AS weight"))
+    ends = exprs("node_community AS node", "peer_community AS peer")
+    return with_communities(ties, groups).groupBy(*ends).agg(F.expr("sum(weight) AS weight"))

@@ -6,7 +6,7 @@ Unreadable records never fail a job. They are skipped, counted in the log and ap
 
 import logging
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,10 +41,13 @@ def extract_attributes(
 def land_changes(
     spark: SparkSession, exports: str, file_format: str, data_dir: str, exported_at: datetime
 ) -> None:
-    """Add an export of changed entries to a data folder's feed; ``exported_at`` is in UTC.
+    """Add an export of changed entries to a data folder's feed.
 
     An entry whose number the feed already has is not added again, so exports may overlap.
+    An ``exported_at`` without a zone means UTC.
     """
+    if exported_at.tzinfo:
+        exported_at = exported_at.astimezone(UTC)
     job = Job(spark, exports, data_dir)
     entries = _readable(_report_unreadable(job, directory_scan(spark, exports, file_format)))
     stamped = entries.selectExpr(

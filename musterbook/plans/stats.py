@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.operators.constraints import require_constraints
 from musterbook.plans.job import Job
+from musterbook.schemas import DAILY_STATS
 from musterbook.settings import REPORT_DATE
+from musterbook.sources.tables import empty_table
 from musterbook.tracker.metrics import tracker_metrics
 from musterbook.tracker.stats import stats_daily_upsert
 
@@ -14,7 +16,12 @@ from musterbook.tracker.stats import stats_daily_upsert
 def store_daily_stats(job: Job, as_of: date) -> DataFrame:
     """Measure the tracker and store the row of ``as_of``, building on the stats stored so far."""
     table = job.table("daily_stats")
-    history = table.read() if table.exists else job.inputs.daily_stats
+    if table.exists:
+        history = table.read()
+    elif job.inputs.has("daily_stats"):
+        history = job.inputs.daily_stats
+    else:
+        history = empty_table(job.spark, DAILY_STATS)
     return table.commit(
         stats_daily_upsert(history, tracker_metrics(job.inputs), as_of),
         check=lambda staged: require_constraints(staged, "stat_date"),

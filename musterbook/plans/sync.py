@@ -29,6 +29,7 @@ def run_sync(spark: SparkSession, *, source: str, target: str, as_of: date, mode
     In order: merge the directory's entries, check avatars if due, mark unlisted accounts as
     deleted, and resolve managers. Deletion comes before managers so that nobody is given one who
     has just left. Meanwhile the tracker's metrics are noted and malformed entries quarantined.
+    A source without pictures, or without a tracker, is synced without that step.
 
     The mirror is committed last, together with a mark of the entries it has merged. A run that
     stopped earlier starts over. One that finds its mark leaves out the merge, the only step that
@@ -43,13 +44,13 @@ def run_sync(spark: SparkSession, *, source: str, target: str, as_of: date, mode
     entries = job.inputs.read(MODES[mode])
     store = MirrorStore(job)
 
-    stats = meanwhile(spark, lambda: store_daily_stats(job, as_of))
+    stats = meanwhile(spark, lambda: _note_stats(job, as_of))
     with stats, job.quarantining(MODES[mode], entries):
         step, mark = f"{mode}_sync", {"as_of": as_of.isoformat(), **_fingerprint(entries)}
         rows = before = store.current()
         if not _already_applied(store, step, mark):
             rows = _merge_entries(before, entries, full=mode == "full")
-        if _avatars_are_due(before, as_of):
+        if _is_supplied(job, "avatar_payloads") and _avatars_are_due(before, as_of):
             rows = avatar_flags(rows, job.inputs.payloads, as_of)
         rows = managers.resolve_managers(mirror.soft_delete(rows, snapshot, as_of))
     return store.store(rows, **{step: mark})
@@ -164,6 +165,18 @@ def _require_settings(**settings: object) -> None:
         raise ValueError(f"missing sync settings: {', '.join(missing)}")
 
 
+def _is_supplied(job: Job, table: str) -> bool:
+    supplied = job.inputs.has(table)
+    if not supplied:
+        log.warning("%s has no %s; the sync leaves that step out", job.inputs.folder, table)
+    return supplied
+
+
+def _note_stats(job: Job, as_of: date) -> None:
+    if _is_supplied(job, "tracker_issues"):
+        store_daily_stats(job, as_of)
+
+
 def _merge_entries(rows: DataFrame, entries: DataFrame, full: bool) -> DataFrame:
     return mirror.upsert_accounts(rows, latest_entries(directory_changes(entries, rows, full)))
 

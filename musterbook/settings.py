@@ -8,9 +8,15 @@ from pyspark.sql import SparkSession
 REPORT_DATE = date(2024, 3, 30)
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+AVATAR_SERVICE = "spark.musterbook.avatarService"
 HEAVY_KEY_ROWS = "spark.musterbook.heavyKeyRows"
 
 
+def avatar_service(spark: SparkSession) -> str:
+    """The address of the picture service, at which it also serves its placeholder picture."""
+    return spark.conf.get(AVATAR_SERVICE, "https://avatars.example/avatar/")
+
+
 def heavy_key_rows(spark: SparkSession) -> int:
     """How many rows one key may have before its work is divided among several tasks."""
     return int(spark.conf.get(HEAVY_KEY_ROWS, "100000"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.sql import exprs
 from musterbook.schemas import ddl
 from musterbook.sources.files import SharedPath
+from musterbook.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,7 @@ class AppendTable:
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The landed rows, optionally only those of some periods; none before the first append."""
         if not SharedPath(self.spark, self.path).exists():
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
-            return self.spark.range(1).where("false").selectExpr(*nulls)
+            return empty_table(self.spark, self.columns)
         rows = self.spark.read.schema(ddl(self.columns)).parquet(self.path)
         if periods is not None:
             rows = rows.where(F.col(self.period).cast("string").isin(*periods))

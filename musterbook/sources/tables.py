@@ -1,10 +1,12 @@
 """The input tables of a data folder."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.schemas import TABLES, bookkeeping, ddl
+from musterbook.sources.files import SharedPath
 from musterbook.sources.versions import VersionedTable
 
 
@@ -13,6 +15,12 @@ def without_bookkeeping(stored: DataFrame) -> DataFrame:
     return stored.drop(*bookkeeping(stored.columns))
 
 
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A table without rows, which the optimizer removes from any plan that uses it."""
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+    return spark.range(1).where("false").selectExpr(*nulls)
+
+
 def _table(name: str) -> property:
     return property(lambda tables: tables.read(name), doc=f"The table ``{name}``.")
 
@@ -40,6 +48,12 @@ class Tables:
     filters = _table("saved_filters")
     shares = _table("share_permissions")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has a table in either form."""
+        path = f"{self.folder}/{name}"
+        delivered = SharedPath(self.spark, f"{path}.parquet")
+        return delivered.exists() or VersionedTable(self.spark, path).exists
+
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
         stored = VersionedTable(self.spark, f"{self.folder}/{name}")

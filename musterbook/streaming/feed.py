@@ -13,7 +13,7 @@ from musterbook.operators.joins import lookup
 from musterbook.schemas import FEED
 from musterbook.sources.appends import AppendTable
 from musterbook.sources.versions import VersionedTable
-from musterbook.streaming.runner import Pace, StreamJob
+from musterbook.streaming.runner import BatchId, Pace, StreamJob
 from musterbook.workspace import materialize
 
 _STATUS_LOG = {
@@ -40,7 +40,7 @@ def stream_feed_ingest(
     columns = {**FEED, "username": "string", "export_day": "date"}
     accepted = AppendTable(spark, job.path("accepted_entries"), columns, "export_day")
 
-    def land(batch: DataFrame, _: int) -> None:
+    def land(batch: DataFrame, _: BatchId) -> None:
         valid = valid_entries(batch).selectExpr("*", f"{EXPORT_DAY} AS export_day")
         with job.quarantining("directory_feed", batch):
             accepted.append_new(valid, ["seq"])
@@ -67,7 +67,7 @@ def stream_status_changes(
     job = StreamJob(spark, "status_changes", source, target, pace)
     log = AppendTable(spark, job.path("status_log"), _STATUS_LOG)
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, _: BatchId) -> None:
         entries = materialize(dated_entries(batch).select(*_STATUS_LOG))
         log.append(entries)
         touched = entries.groupBy("username").agg(F.expr("min(changed) AS since"))
@@ -97,7 +97,7 @@ def stream_change_windows(
     job = StreamJob(spark, "change_windows", source, target, pace)
     log = AppendTable(spark, job.path("hourly_log"), _HOURLY_LOG, "week")
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def apply(batch: DataFrame, _: BatchId) -> None:
         entries = materialize(_with_hour(valid_entries(batch)).select(*_HOURLY_LOG))
         log.append_new(entries, ["seq"])
         touched = entries.select("hour_start").distinct()

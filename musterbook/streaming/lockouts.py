@@ -15,7 +15,7 @@ from musterbook.functions.entries import stamp_time
 from musterbook.operators.joins import as_of_join, lookup
 from musterbook.plans.concurrency import meanwhile
 from musterbook.sources.appends import AppendTable
-from musterbook.streaming.runner import Pace, StreamJob
+from musterbook.streaming.runner import BatchId, Pace, StreamJob
 from musterbook.workspace import materialize
 
 _LOCK = {"author": "string", "locked_at": "timestamp_ntz"}
@@ -34,7 +34,7 @@ def stream_activity_after_disable(
     records = AppendTable(spark, job.path("record_log"), _RECORD | _FILING, "month")
     matches = AppendTable(spark, job.path(job.name), _RECORD | _LOCK)
 
-    def match(batch: DataFrame, _: int) -> None:
+    def match(batch: DataFrame, _: BatchId) -> None:
         arrived = materialize(batch)
         new_locks = arrived.where("locked_at IS NOT NULL")
         new_records = arrived.where("created IS NOT NULL")

@@ -4,6 +4,8 @@ A late entry must not overwrite what a newer one wrote, yet must fill what the n
 So each row remembers, in the bookkeeping column ``_applied``, which entry last wrote each value.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.directory.entries import valid_entries
@@ -13,7 +15,7 @@ from musterbook.functions.entries import ENTRY_ORDER, ENTRY_RANK, SYNCED_COLUMNS
 from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
 from musterbook.plans.job import Job, MirrorStore
-from musterbook.streaming.runner import Pace, StreamJob
+from musterbook.streaming.runner import BatchId, Pace, StreamJob
 
 _RANK_TYPE = "STRUCT<when_changed: STRING, seq: BIGINT>"
 _WRITERS_TYPE = f"STRUCT<{', '.join(f'{name}: {_RANK_TYPE}' for name in SYNCED_COLUMNS)}>"
@@ -25,18 +27,19 @@ def sync_stream(
 ) -> DataFrame:
     """Keep the mirror current from the feed. Deletions need a full listing and so a batch sync."""
     job = StreamJob(spark, "sync_stream", source, target, pace)
-    job.for_each_batch(job.stream("directory_feed"), lambda batch, n: apply_batch(job, batch, n))
+    job.for_each_batch(job.stream("directory_feed"), partial(apply_batch, job))
     return MirrorStore(job).read()
 
 
-def apply_batch(job: Job, entries: DataFrame, batch_number: int) -> None:
+def apply_batch(job: Job, entries: DataFrame, batch: BatchId) -> None:
     """Store the mirror with one batch applied and managers resolved, unless it has been before."""
     store = MirrorStore(job)
-    if batch_number <= store.progress.get("stream_batch", -1):
+    step = f"stream {batch.stream}"
+    if batch.number <= store.progress.get(step, -1):
         return
     with job.quarantining("directory_feed", entries):
         rows = merge_in_any_order(store.current(), entries)
-    store.store(resolve_managers(rows), stream_batch=batch_number)
+    store.store(resolve_managers(rows), **{step: batch.number})
 
 
 def merge_in_any_order(mirror: DataFrame, entries: DataFrame) -> DataFrame:

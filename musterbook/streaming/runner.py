@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,11 +10,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from musterbook.plans.job import Job
 from musterbook.workspace import scratch_scope
 
-BatchHandler = Callable[[DataFrame, int], None]
-
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
+class BatchId(NamedTuple):
+    """A batch's number, and the stream that counts them; a new checkpoint is a new stream."""
+
+    stream: str
+    number: int
+
+
+BatchHandler = Callable[[DataFrame, BatchId], None]
+
+
 @dataclass(frozen=True)
 class Pace:
     """How much a batch takes, and how often one starts (``"10 minutes"``) in a lasting run."""
@@ -36,7 +45,7 @@ class StreamJob(Job):
         return self.inputs.stream(table, self._pace.files_per_batch)
 
     def for_each_batch(self, rows: DataFrame, apply: BatchHandler) -> None:
-        """Hand each batch and its number to ``apply``, which must tolerate getting one again."""
+        """Hand each batch and its id to ``apply``, which must tolerate getting one again."""
         self._run(rows.writeStream.foreachBatch(self._as_batch_job(apply)))
 
     def for_each_total(self, totals: DataFrame, apply: BatchHandler) -> None:
@@ -55,12 +64,13 @@ class StreamJob(Job):
         """
 
         def handle(batch: DataFrame, number: int) -> None:
+            stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             settings = batch.sparkSession.conf
             for_stream = settings.get(_ADAPTIVE)
             settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
             try:
                 with scratch_scope():
-                    apply(batch, number)
+                    apply(batch, BatchId(stream, number))
             finally:
                 settings.set(_ADAPTIVE, for_stream)
 

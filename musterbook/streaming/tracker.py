@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
-from musterbook.streaming.runner import Pace, StreamJob
+from musterbook.streaming.runner import BatchId, Pace, StreamJob
 from musterbook.tracker.metrics import record_metrics, record_tallies
 from musterbook.workforce.leavers import departures
 from musterbook.workspace import materialize
@@ -19,7 +19,7 @@ def stream_tracker_metrics(
     """
     job = StreamJob(spark, "record_metrics", source, target, pace)
 
-    def store(tallies: DataFrame, _: int) -> None:
+    def store(tallies: DataFrame, _: BatchId) -> None:
         job.table(job.name).commit(record_metrics(materialize(tallies)))
 
     job.for_each_total(record_tallies(job.stream("tracker_records")), store)

@@ -50,7 +50,10 @@ def deliver(folder, table, rows):
     """Add a file to a table of a data folder."""
     files = Path(folder) / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_as_arrow(table, rows), files / f"part-{len(list(files.iterdir()))}.parquet")
+    name = f"part-{len(list(files.iterdir()))}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(_as_arrow(table, rows), files / f".{name}")
+    (files / f".{name}").rename(files / name)
 
 
 def write_tables(folder, **tables):

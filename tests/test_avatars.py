@@ -5,6 +5,7 @@ import random
 
 from musterbook.avatars.fingerprints import payload_fingerprints
 from musterbook.avatars.flags import avatar_flags, avatar_urls
+from musterbook.settings import AVATAR_SERVICE
 from tests.support.awkward import PLACEHOLDER_URL, picture_url
 from tests.support.rows import AS_OF, account, frame, tuples
 
@@ -20,6 +21,13 @@ def test_addresses_ignore_case_but_not_spaces(spark):
     assert dict(tuples(avatar_urls(mirror))) == {mail: picture_url(mail) for mail in mails}
 
 
+def test_the_picture_service_is_a_session_setting(spark, configure):
+    configure({AVATAR_SERVICE: "http://faces.example/"})
+    url = avatar_urls(frame(spark, "account_mirror", [account("ann", mail="")])).first().url
+    digest = hashlib.md5(b"").hexdigest()
+    assert url == f"http://faces.example/{digest}?d=http%3A%2F%2Ffaces.example%2F&s=40"
+
+
 def test_every_byte_of_a_payload_is_fingerprinted(spark):
     contents = {str(size): random.Random(size).randbytes(size) for size in (0, 4096, 4097, 300_000)}
     expected = [

@@ -16,8 +16,8 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
-def exact(data_dir, statement):
-    return run_sql(data_dir, statement)[1]
+def exact(data_dir, definition):
+    return run_sql(data_dir, sql_definition(definition))[1]
 
 
 def assert_close(estimate, truth):
@@ -26,17 +26,7 @@ def assert_close(estimate, truth):
 
 
 def test_active_users(spark, data_dir):
-    truths = exact(
-        data_dir,
-        """WITH active AS (
-               SELECT created::DATE AS day, author, count(*) AS records FROM tracker_records
-               WHERE author IS NOT NULL AND created IS NOT NULL GROUP BY ALL)
-           SELECT last, sum(records) FILTER (day = last), count(*) FILTER (day = last),
-                  count(DISTINCT author)
-           FROM (SELECT DISTINCT day AS last FROM active)
-           JOIN active ON day BETWEEN last - 29 AND last
-           GROUP BY last ORDER BY last""",
-    )
+    truths = exact(data_dir, "exact_active_users")
     estimates = sorted(tracker.approx_active_users(spark, data_dir).collect())
     for row, (day, records, daily, monthly) in zip(estimates, truths, strict=True):
         assert (row.activity_day, row.records) == (day, records)
@@ -45,11 +35,7 @@ def test_active_users(spark, data_dir):
 
 
 def test_resolution_quantiles(spark, data_dir):
-    groups = exact(
-        data_dir,
-        f"""SELECT issuetype, priority, list(hours ORDER BY hours)
-            FROM ({sql_definition("visible_issues")}) WHERE hours IS NOT NULL GROUP BY ALL""",
-    )
+    groups = exact(data_dir, "sorted_resolution_hours")
     durations = {(issuetype, priority): hours for issuetype, priority, hours in groups}
     estimates = tracker.approx_resolution_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(durations)
@@ -64,12 +50,7 @@ def test_resolution_quantiles(spark, data_dir):
 
 
 def test_attribute_cardinality(spark, data_dir):
-    truths = exact(
-        data_dir,
-        """SELECT pair.key, count(DISTINCT pair.value)
-           FROM (SELECT unnest(map_entries(attrs)) AS pair FROM directory_feed)
-           WHERE pair.value IS NOT NULL GROUP BY ALL ORDER BY ALL""",
-    )
+    truths = exact(data_dir, "exact_attribute_cardinality")
     estimates = sorted(directory.approx_attribute_cardinality(spark, data_dir).collect())
     for row, (attribute, truth) in zip(estimates, truths, strict=True):
         assert row.attribute == attribute
@@ -88,14 +69,8 @@ def assert_finds_noisy_accounts(reported, truths):
 
 
 def test_noisy_accounts(spark, data_dir):
-    truths = exact(
-        data_dir,
-        """SELECT coalesce(attrs['sAMAccountName'], entry_key) AS username, count(*)
-           FROM directory_feed WHERE username <> '' GROUP BY ALL""",
-    )
-    assert_finds_noisy_accounts(
-        directory.approx_noisy_accounts(spark, data_dir).collect(), dict(truths)
-    )
+    reported = directory.approx_noisy_accounts(spark, data_dir).collect()
+    assert_finds_noisy_accounts(reported, dict(exact(data_dir, "feed_rows_per_account")))
 
 
 def test_noisy_accounts_among_far_more_names_than_the_sketch_holds(spark):

@@ -17,7 +17,7 @@ from musterbook.models.leaver_risk import leaver_risk_model
 from musterbook.models.resolution_time import resolution_time_model
 from musterbook.models.segments import USES, usage_segments
 from musterbook.models.teams import informal_teams
-from tests.support.compare import run_sql
+from tests.support.compare import assert_matches_sql, run_sql
 from tests.support.rows import AS_OF, account, by_key, entry, frame, tuples
 
 LEARNED = (
@@ -27,6 +27,12 @@ LEARNED = (
     models.informal_teams,
     models.unusual_directory_changes,
 )
+# Model -> its learned column, and the SQL definition of all its other columns.
+EXACT_PARTS = {
+    models.leaver_risk_model: ("risk", "last_years_staff"),
+    models.resolution_time_model: ("predicted_hours", "new_issue_hours"),
+    models.usage_segments: ("segment", "usage_counts"),
+}
 
 
 @pytest.mark.parametrize("model", LEARNED)
@@ -35,6 +41,10 @@ def test_awkward_and_empty_tables_give_the_same_columns(spark, awkward_dir, empt
     assert some.dtypes == none.dtypes
     assert by_key(some, some.columns[0])
     assert none.isEmpty()
+    if model in EXACT_PARTS:
+        learned, definition = EXACT_PARTS[model]
+        assert some.where(f"{learned} IS NULL").isEmpty()
+        assert_matches_sql(some.drop(learned), awkward_dir, sql_definition(definition))
 
 
 def test_leaver_risk_ranks_next_years_leavers_higher(spark, large_dir):
@@ -77,11 +87,7 @@ def test_leaver_risk_never_sees_the_year_it_is_tested_on(spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
 def test_resolution_time_beats_the_median_on_later_issues(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    _, [(median,)] = run_sql(
-        data_dir,
-        f"""SELECT median(hours) FROM ({sql_definition("visible_issues")})
-            WHERE resolutiondate < DATE '{models.RESOLUTION_CUTOFF}'""",
-    )
+    _, [(median,)] = run_sql(data_dir, sql_definition("median_training_hours"))
     scored = models.resolution_time_model(spark, data_dir).toPandas()
     assert (scored.predicted_hours >= 0).all()
     actual = np.log1p(scored.actual_hours)
@@ -108,16 +114,9 @@ def test_resolution_time_learns_only_from_before_the_cutoff(spark):
 
 
 def test_logins_lie_nearest_to_the_mean_of_their_own_segment(spark, sample_dir):
-    logins = models.usage_segments(spark, sample_dir).toPandas()
-    _, totals = run_sql(
-        sample_dir,
-        """SELECT (SELECT count(reporter) FROM tracker_issues),
-                  (SELECT count(assignee) FROM tracker_issues),
-                  count(author) FILTER (source_table = 'jiraaction'),
-                  count(author) FILTER (source_table = 'changegroup')
-           FROM tracker_records""",
-    )
-    assert [tuple(logins[list(USES)].sum())] == totals
+    segmented = models.usage_segments(spark, sample_dir)
+    assert_matches_sql(segmented.drop("segment"), sample_dir, sql_definition("usage_counts"))
+    logins = segmented.toPandas()
     points = np.log1p(logins[list(USES)])
     means = points.groupby(logins.segment).mean()
     assert list(means.index) == [0, 1, 2, 3, 4]

@@ -8,7 +8,7 @@ import pytest
 from musterbook.functions.dates import calendar_age
 from musterbook.org.chart import org_chart
 from musterbook.org.defects import acting_managers
-from musterbook.tracker.metrics import active_user_count, attachment_volume
+from musterbook.tracker.metrics import active_user_count, attachment_volume, enabled_plugin_count
 from musterbook.tracker.views import filters_view, issues_view, users_view
 from musterbook.workforce.headcount import employees_per_office, reports_by_vp
 from musterbook.workforce.identity import identity_clusters, rehire_candidates
@@ -107,6 +107,14 @@ def test_a_filter_has_a_row_per_author_and_share(spark):
     assert sorted(tuples(view, "id", "active", "is_shared")) == expected
 
 
+def test_only_plugins_that_read_exactly_true_are_enabled(spark):
+    switches = enumerate(["true", "TRUE", "true ", "false", None])
+    plugins = [
+        {"id": at, "source_table": "pluginstate", "pluginenabled": on} for at, on in switches
+    ]
+    assert enabled_plugin_count(frame(spark, "tracker_catalog", plugins)).first().value == 1
+
+
 def test_active_users_count_login_notes_not_people(spark):
     notes = [
         {"id": at, "user_id": user, "attribute_name": "login.previousLoginMillis"}

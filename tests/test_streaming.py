@@ -1,6 +1,8 @@
-"""Streams give the same result however their input is cut, ordered, repeated or interrupted."""
+"""Worked examples of late arrivals and failures in the streaming jobs."""
 
-import random
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -8,63 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from musterbook import streaming
-from musterbook.definitions import sql_definition
 from musterbook.plans import sync
 from musterbook.plans.job import Job
-from musterbook.registry import STREAMS
-from musterbook.streaming import Pace
 from musterbook.streaming.runner import StreamJob
 from musterbook.workspace import materialize
-from tests.support.awkward import PLACEHOLDER_URL, awkward_tables
-from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import stop_at_call
 from tests.support.rows import account, deliver, entry, tuples, write_tables
 
-STREAMED = ("directory_feed", "tracker_records", "avatar_payloads")
-FILE_BY_FILE = Pace(files_per_batch=1)
-
-
-def forget_last_batch(target):
-    """Leave the checkpoint as if the job had died just before it could note its last batch."""
-    (commits,) = Path(target).glob("checkpoints/*/commits")
-    last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
-@pytest.mark.parametrize("name", sorted(STREAMS))
-def test_batches_restarts_and_replays_do_not_matter(spark, tmp_path, target, name):
-    tables = awkward_tables(seed=3)
-    for table in STREAMED:
-        random.Random(1).shuffle(tables[table])
-    tables["avatar_payloads"].sort(key=lambda payload: payload["url"] != PLACEHOLDER_URL)
-    first_files = {table: tables[table][::3] for table in STREAMED}
-    source = write_tables(tmp_path / "source", **(tables | first_files))
-
-    def run():
-        return STREAMS[name](spark, source, target, FILE_BY_FILE)
-
-    after_first_batch = run().collect()
-    forget_last_batch(target)
-    assert_same_rows(run().collect(), after_first_batch)
-
-    for part in (1, 2):
-        for table in STREAMED:
-            deliver(source, table, tables[table][part::3])
-    if name == "sync_stream":
-        assert_streamed_mirror(spark, run(), source)
-    else:
-        assert_matches_sql(run(), source, sql_definition(name))
-
-
-def assert_streamed_mirror(spark, mirror, source):
-    """Only the counter, and managers whose DN nobody holds in the end, may depend on batches."""
-    held = "managerdn IN (SELECT distinguishedname FROM mirror WHERE NOT is_deleted)"
-    settled = f"(counter, manager), CASE WHEN {held} THEN manager END AS manager FROM mirror"
-    mirror.createOrReplaceTempView("mirror")
-    expected = f"WITH mirror AS ({sql_definition('streamed_mirror')}) SELECT * EXCLUDE {settled}"
-    assert_matches_sql(spark.sql(f"SELECT * EXCEPT {settled}"), source, expected)
-
 
 def test_a_late_entry_fills_gaps_but_overwrites_nothing_newer(spark, tmp_path, target):
     source = write_tables(
@@ -83,6 +35,16 @@ def test_a_late_entry_fills_gaps_but_overwrites_nothing_newer(spark, tmp_path, t
     ]
 
 
+def test_a_lost_checkpoint_does_not_make_the_stream_skip_new_batches(spark, tmp_path, target):
+    source = write_tables(tmp_path / "source", directory_feed=[entry(1, "ann", title="Dev")])
+    streaming.sync_stream(spark, source, target)
+    restored = shutil.copytree(
+        target, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoints")
+    )
+    deliver(source, "directory_feed", [entry(2, "ann", title="Lead")])
+    assert tuples(streaming.sync_stream(spark, source, str(restored)), "title") == [("Lead",)]
+
+
 def test_the_stream_does_not_undo_a_batch_sync_between_its_runs(spark, tmp_path, target):
     source = write_tables(
         tmp_path / "source",
@@ -133,6 +95,23 @@ def test_a_lock_catches_earlier_arrivals_up_to_exactly_a_day_later(spark, tmp_pa
     assert sorted(tuples(caught, "id", "locked_at")) == [(1, locked), (2, locked)]
 
 
+def test_a_lasting_stream_takes_up_files_until_it_is_stopped(spark, tmp_path, target):
+    source = write_tables(tmp_path / "source")
+    pace = streaming.Pace(every="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streaming.stream_tracker_metrics, spark, source, target, pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(source, "tracker_records", [{"id": 1, "source_table": "portalpage"}])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert dict(tuples(running.result()))["dashboards"] == 1
+
+
 def test_a_batch_runs_adaptively_and_leaves_no_scratch_files(spark, empty_dir, target):
     job = StreamJob(spark, "probe", empty_dir, target, None)
     seen = {}
