@@ -15,6 +15,7 @@ from musterbook.plans.concurrency import meanwhile
 from musterbook.plans.job import Job, MirrorStore
 from musterbook.plans.stats import store_daily_stats
 from musterbook.settings import REPORT_DATE
+from musterbook.sources.tables import Tables
 from musterbook.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -75,14 +76,14 @@ def sync_cycle_full(
 def mirror_initial_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Create the mirror from the full listing. One that the target already has is left alone."""
     job = Job(spark, source, target)
-    store = MirrorStore(job)
-    if store.is_stored:
+    existing = Tables(spark, job.target)
+    if existing.has("account_mirror"):
         log.info("%s already has a mirror", job.target)
-        return store.read()
+        return existing.mirror
     snapshot = job.inputs.snapshot
     with job.quarantining("directory_snapshot", snapshot):
         rows = mirror.as_mirror_rows(materialize(latest_entries(valid_entries(snapshot))))
-    return store.store(managers.resolve_managers(rows))
+    return MirrorStore(job).store(managers.resolve_managers(rows))
 
 
 def sync_catch_up(

@@ -66,10 +66,15 @@ class VersionedTable:
             "schema": rows.schema.jsonValue(),
             "progress": {**self.progress, **(progress or {})},
         }
-        rows.write.parquet(f"{self._root.uri}/{commit['folder']}")
-        staged = self._read(commit)
-        if check:
-            check(staged)
+        stage = self._root / commit["folder"]
+        try:
+            rows.write.parquet(stage.uri)
+            staged = self._read(commit)
+            if check:
+                check(staged)
+        except Exception:
+            stage.remove()
+            raise
         try:
             self._commit_file(version).create_text(json.dumps(commit))
         except FileExistsError as taken:

@@ -1,6 +1,7 @@
 """What the batch jobs store, and what happens when they are stopped or run again."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -109,7 +110,7 @@ def test_a_mirror_that_breaks_its_key_is_not_stored(spark, tmp_path, target, bro
     source = write_tables(tmp_path / "source", account_mirror=[account("ann"), broken])
     with pytest.raises(ConstraintError, match=rule):
         sync.resolve_managers(spark, source, target)
-    assert not MirrorStore(Job(spark, source, target)).is_stored
+    assert not list(Path(target).rglob("*.parquet"))
 
 
 def test_an_initial_load_can_be_repeated_and_replaces_no_mirror(spark, source, target):
@@ -120,6 +121,7 @@ def test_an_initial_load_can_be_repeated_and_replaces_no_mirror(spark, source, t
     assert tuples(loaded, "username", "is_deleted", "counter") == [("ann", False, 0)]
     sync.upsert_accounts(spark, source, target)
     assert counter_of(sync.mirror_initial_load(spark, source, target), "ann") == 1
+    assert "leaver" in by_key(sync.mirror_initial_load(spark, source, source))
 
 
 def test_the_avatar_check_runs_once_a_day(spark, source, target):
