@@ -5,7 +5,7 @@ together, whether accounts of a given standing are enabled, and how many account
 Each gives an entry a surprise, the negative decimal logarithm of how likely it was.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.directory.entries import dated_entries
@@ -38,8 +38,9 @@ THRESHOLDS = {"rare_edit": 2.0, "enabled_after_leaving": 1.0, "burst": 6.0}
 def unusual_directory_changes(feed: DataFrame, mirror: DataFrame) -> DataFrame:
     """The flagged entries: what they ``edited``, their total ``surprise`` and the ``reasons``."""
     edits = materialize(_describe_entries(feed, mirror))
-    scored = lookup(edits, _edit_surprise(edits), "edited")
-    scored = lookup(scored, _standing_surprise(edits), "after_leaving", "is_active")
+    # One row per subset of the watched columns: 4,096 at most.
+    scored = edits.join(F.broadcast(_edit_surprise(edits)), "edited")
+    scored = scored.withColumn("enabled_after_leaving", _standing_surprise(edits))
     scored = lookup(scored, _burst_surprise(edits), "changed", "hour").fillna(0.0, list(THRESHOLDS))
     reasons = ", ".join(
         f"if({name} >= {limit}, '{name}', NULL)" for name, limit in THRESHOLDS.items()
@@ -84,13 +85,12 @@ def _edit_surprise(edits: DataFrame) -> DataFrame:
     )
 
 
-def _standing_surprise(edits: DataFrame) -> DataFrame:
-    """How seldom an enabled entry belongs to an account that had already left."""
-    return edits.where("is_active").selectExpr(
-        "true AS after_leaving",
-        "true AS is_active",
-        "log10(try_divide(count(*), count_if(after_leaving))) AS enabled_after_leaving",
+def _standing_surprise(edits: DataFrame) -> Column:
+    """For an enabled entry of an account that had already left: how seldom that happens."""
+    rarity = edits.where("is_active").selectExpr(
+        "log10(try_divide(count(*), count_if(after_leaving)))"
     )
+    return F.when(F.expr("is_active AND after_leaving"), rarity.scalar())
 
 
 def _burst_surprise(edits: DataFrame) -> DataFrame:

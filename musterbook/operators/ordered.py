@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.sql import exprs
-from musterbook.operators.joins import lookup
 from musterbook.settings import heavy_key_rows, shuffle_partitions
 from musterbook.workspace import materialize, materialize_counting
 
@@ -20,17 +19,18 @@ def scan_in_order(
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
     position: str | None = None,
+    size: str | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place among the rows of its key.
 
     ``previous`` and ``following`` map a new column to an existing one, whose nearest non-null
-    value before or after the row it takes. ``position`` names a row number that counts from 1.
-    Rows that tie in ``order`` come in an arbitrary but fixed sequence.
+    value before or after the row it takes. ``position`` names a row number that counts from 1, and
+    ``size`` the key's number of rows. Rows that tie in ``order`` come in some fixed sequence.
 
     Ordinary keys use a plain window. The rows of a heavy key are cut into consecutive stretches
     that are scanned in parallel; one summary row per stretch carries values across the cuts.
     """
-    scan = _Scan(key, ", ".join([*order, "_row"]), previous or {}, following or {}, position)
+    scan = _Scan(key, ", ".join([*order, "_row"]), previous or {}, following or {}, position, size)
     numbered = rows.selectExpr("*", "monotonically_increasing_id() AS _row")
     stored, counts = materialize_counting(numbered, total="true")
     heavy = _heavy_key_hashes(stored, key, counts["total"])
@@ -51,9 +51,8 @@ def scan_in_order(
 def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     """``(key, median)`` of the non-null values, without holding any key's values in memory."""
     values = rows.where(f"{key} IS NOT NULL AND {value} IS NOT NULL").selectExpr(key, value)
-    ranked = scan_in_order(values, key, [value], position="_rank")
     return (
-        lookup(ranked, values.groupBy(key).agg(F.expr("count(*) AS _size")), key, how="inner")
+        scan_in_order(values, key, [value], position="_rank", size="_size")
         .where("2 * _rank BETWEEN _size AND _size + 2")
         .groupBy(key)
         .agg(F.expr(f"avg({value}) AS median"))
@@ -72,11 +71,14 @@ def _heavy_key_hashes(rows: DataFrame, key: str, total: int) -> list[int]:
 
 @dataclass(frozen=True)
 class _Scan:
+    """The columns that ``scan_in_order`` was asked for, and the two ways to compute them."""
+
     key: str
     order: str
     previous: Mapping[str, str]
     following: Mapping[str, str]
     position: str | None
+    size: str | None
 
     def _neighbours(self) -> list[tuple[str, str, str, str]]:
         """Per new column: its name, its source, its window function and its stretch summary."""
@@ -85,6 +87,7 @@ class _Scan:
         return before + after
 
     def within(self, rows: DataFrame, group: str) -> DataFrame:
+        """Scan each group on its own."""
         over = f"OVER (PARTITION BY {group} ORDER BY {self.order})"
         added = [
             f"{shift}({source}) IGNORE NULLS {over} AS {name}"
@@ -92,9 +95,12 @@ class _Scan:
         ]
         if self.position:
             added.append(f"bigint(row_number() {over}) AS {self.position}")
+        if self.size:
+            added.append(f"count(*) OVER (PARTITION BY {group}) AS {self.size}")
         return rows.selectExpr("*", *added)
 
     def across(self, stretches: DataFrame) -> DataFrame:
+        """Scan each stretch on its own, then correct it by what the key's other stretches hold."""
         over = f"OVER (PARTITION BY {self.key} ORDER BY _stretch)"
         summaries, carries, corrected = [], [], {}
         for name, source, shift, pick in self._neighbours():
@@ -106,6 +112,10 @@ class _Scan:
             summaries.append(f"count(*) AS {name}")
             carries.append(f"sum({name}) {over} - {name} AS {name}")
             corrected[name] = f"own.{name} + carry.{name}"
+        if name := self.size:
+            summaries.append(f"count(*) AS {name}")
+            carries.append(f"sum({name}) OVER (PARTITION BY {self.key}) AS {name}")
+            corrected[name] = f"carry.{name}"
 
         own = self.within(stretches, f"{self.key}, _stretch").alias("own")
         # One row per stretch plus one per heavy key: at most twice the shuffle partitions.

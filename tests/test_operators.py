@@ -47,7 +47,7 @@ def test_an_ordered_scan_equals_a_loop_over_each_key(spark, configure, heavy_row
         for at, row in enumerate(own):
             before = next((value for *_, value in reversed(own[:at]) if value is not None), None)
             after = next((value for *_, value in own[at + 1 :] if value is not None), None)
-            expected.add((*row, before, after, at + 1))
+            expected.add((*row, before, after, at + 1, len(own)))
     scanned = scan_in_order(
         spark.createDataFrame(dice.sample(rows, len(rows)), "key string, step int, value int"),
         "key",
@@ -55,6 +55,7 @@ def test_an_ordered_scan_equals_a_loop_over_each_key(spark, configure, heavy_row
         previous={"before": "value"},
         following={"after": "value"},
         position="place",
+        size="total",
     )
     assert Counter(tuples(scanned)) == Counter(expected)
 
