@@ -40,7 +40,12 @@ def _list() -> None:
 
 def _sync(spark: SparkSession, options: Namespace) -> None:
     sync.run_sync(
-        spark, source=options.source, target=options.target, as_of=options.as_of, mode=options.mode
+        spark,
+        source=options.source,
+        target=options.target,
+        as_of=options.as_of,
+        mode=options.mode,
+        max_missing=options.max_missing,
     )
 
 
@@ -125,6 +130,9 @@ def _parser() -> ArgumentParser:
     refresh = command("sync", _sync, "refresh the account mirror and the daily stats", folders)
     refresh.add_argument("--as-of", type=date.fromisoformat, required=True)
     refresh.add_argument("--mode", choices=sync.MODES, required=True)
+    refresh.add_argument(
+        "--max-missing", type=float, metavar="SHARE", help="refuse to mark more accounts deleted"
+    )
 
     report = command("report", _report, "run a report", data, day, output)
     report.add_argument("name", choices=registry.REPORTS, metavar="NAME")

@@ -22,6 +22,10 @@ class EmptySnapshotError(ValueError):
     """The full listing has no rows, which would mark every account as deleted."""
 
 
+class TruncatedSnapshotError(ValueError):
+    """The full listing lacks more accounts than can plausibly have left."""
+
+
 def as_mirror_rows(accounts: DataFrame) -> DataFrame:
     """The mirror's columns in order; those that ``accounts`` lacks get their default or null."""
     given = set(accounts.columns)
@@ -85,6 +89,18 @@ def require_listing(snapshot: DataFrame) -> None:
         raise EmptySnapshotError("the directory snapshot is empty; no account was marked deleted")
 
 
+def require_coverage(mirror: DataFrame, snapshot: DataFrame, max_missing: float) -> None:
+    """Refuse a listing that lacks more than the share ``max_missing`` of the live accounts.
+
+    No sync ever takes a deletion back, so an export that was cut off must not get that far.
+    """
+    missing, live = missing_accounts(mirror, snapshot).count(), live_accounts(mirror).count()
+    if missing > max_missing * live:
+        raise TruncatedSnapshotError(
+            f"the directory snapshot lacks {missing} of {live} live accounts; none was marked"
+        )
+
+
 def soft_delete(mirror: DataFrame, snapshot: DataFrame, as_of: date) -> DataFrame:
     """Mark the missing accounts as deleted on ``as_of``; all their details stay."""
     require_listing(snapshot)

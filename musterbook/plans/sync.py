@@ -24,7 +24,15 @@ log = logging.getLogger(__name__)
 MODES = {"incremental": "directory_feed", "full": "directory_snapshot"}
 
 
-def run_sync(spark: SparkSession, *, source: str, target: str, as_of: date, mode: str) -> DataFrame:
+def run_sync(
+    spark: SparkSession,
+    *,
+    source: str,
+    target: str,
+    as_of: date,
+    mode: str,
+    max_missing: float | None = None,
+) -> DataFrame:
     """Refresh the mirror and the daily stats in ``target`` and return the mirror as stored.
 
     In order: merge the directory's entries, check avatars if due, mark unlisted accounts as
@@ -32,6 +40,9 @@ def run_sync(spark: SparkSession, *, source: str, target: str, as_of: date, mode
     has just left. Meanwhile the tracker's metrics are noted and malformed entries quarantined.
     A source without pictures, or without a tracker, is synced without that step.
 
+    Nothing is stored if the full listing is empty, or if it lacks a larger share of the live
+    accounts than a given ``max_missing``.
+
     The mirror is committed last, together with a mark of the entries it has merged. A run that
     stopped earlier starts over. One that finds its mark leaves out the merge, the only step that
     would change anything a second time.
@@ -40,10 +51,11 @@ def run_sync(spark: SparkSession, *, source: str, target: str, as_of: date, mode
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
     job = Job(spark, source, target)
-    snapshot = job.inputs.snapshot
-    mirror.require_listing(snapshot)
-    entries = job.inputs.read(MODES[mode])
     store = MirrorStore(job)
+    snapshot, entries = job.inputs.snapshot, job.inputs.read(MODES[mode])
+    mirror.require_listing(snapshot)
+    if max_missing is not None:
+        mirror.require_coverage(store.current(), snapshot, max_missing)
 
     stats = meanwhile(spark, lambda: _note_stats(job, as_of))
     with stats, job.quarantining(MODES[mode], entries):

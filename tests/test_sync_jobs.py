@@ -8,7 +8,12 @@ import pytest
 from musterbook.directory.changes import directory_changes
 from musterbook.directory.entries import latest_entries
 from musterbook.directory.managers import resolve_managers
-from musterbook.directory.mirror import EmptySnapshotError, upsert_accounts
+from musterbook.directory.mirror import (
+    EmptySnapshotError,
+    TruncatedSnapshotError,
+    require_coverage,
+    upsert_accounts,
+)
 from musterbook.operators.constraints import ConstraintError
 from musterbook.plans import feed, stats, sync
 from musterbook.plans.job import Job, MirrorStore
@@ -98,6 +103,16 @@ def test_an_empty_listing_stores_nothing(spark, tmp_path):
     assert not (tmp_path / "target").exists()
 
 
+def test_a_listing_that_lacks_too_many_accounts_is_refused(spark, source, target):
+    with pytest.raises(TruncatedSnapshotError, match="lacks 1 of 2"):
+        sync.run_sync(
+            spark, source=source, target=target, as_of=AS_OF, mode="full", max_missing=0.4
+        )
+    assert not Path(target).exists()
+    inputs = Tables(spark, source)
+    require_coverage(inputs.mirror, inputs.snapshot, max_missing=0.5)
+
+
 @pytest.mark.parametrize(
     ("broken", "rule"),
     [
