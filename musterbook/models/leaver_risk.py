@@ -37,7 +37,7 @@ def leaver_risk_model(mirror: DataFrame, as_of: date) -> DataFrame:
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASH_SLOTS)
     accounts = examples.selectExpr("sum(count)").first()[0]
     model = LogisticRegression(
-        weightCol="count", regParam=PRIOR_STRENGTH / accounts, standardization=False, tol=1e-5
+        weightCol="count", regParam=PRIOR_STRENGTH / accounts, standardization=False, maxIter=40
     ).fit(hasher.transform(examples).selectExpr("features", "double(has_left) AS label", "count"))
     return _with_risk(hasher.transform(staff), model).select("username", "risk", "has_left")
 

@@ -11,6 +11,7 @@ from musterbook.functions.sql import exprs
 from musterbook.schemas import ddl
 from musterbook.sources.files import SharedPath
 from musterbook.sources.tables import empty_table
+from musterbook.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -41,14 +42,14 @@ class AppendTable:
 
         The table is its own record of what has landed, so replaying an append that was finished,
         or stopped halfway, doubles nothing, and no copy ever comes too late to be recognised.
-        Copies must agree on the period: only the periods that ``rows`` touch are searched.
+        Copies must agree on the period.
         """
         fresh = rows.selectExpr(*self.columns).dropDuplicates(list(key))
         if SharedPath(self.spark, self.path).exists():
-            landed = self.read(self.periods_of(rows) if self.period else None)
+            fresh = materialize(fresh).alias("fresh")
             same = [f"fresh.{key[0]} = landed.{key[0]}"]
             same += [f"fresh.{name} <=> landed.{name}" for name in key[1:]]
-            fresh = fresh.alias("fresh").join(landed.alias("landed"), exprs(*same), "anti")
+            fresh = fresh.join(self._near(fresh, key[0]).alias("landed"), exprs(*same), "anti")
         self.append(fresh)
 
     def append(self, rows: DataFrame) -> None:
@@ -62,3 +63,9 @@ class AppendTable:
         # Under the usual number 0, Hadoop would also commit the task files of a killed append.
         attempt = secrets.randbelow(2**31)
         writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")
+
+    def _near(self, rows: DataFrame, column: str) -> DataFrame:
+        """Where copies of ``rows`` can be. Other periods and Parquet row groups are not read."""
+        lowest, highest = rows.selectExpr(f"min({column})", f"max({column})").first()
+        landed = self.read(self.periods_of(rows) if self.period else None)
+        return landed.where(F.col(column).between(lowest, highest))

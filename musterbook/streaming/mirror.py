@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.directory.entries import valid_entries
 from musterbook.directory.managers import resolve_managers
 from musterbook.directory.mirror import upsert_accounts
-from musterbook.functions.entries import ENTRY_ORDER, ENTRY_RANK, SYNCED_COLUMNS
+from musterbook.functions.entries import ENTRY_ORDER, SYNCED_COLUMNS
 from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
 from musterbook.plans.job import Job, MirrorStore
 from musterbook.streaming.runner import BatchId, Pace, StreamJob
 
-_RANK_TYPE = "STRUCT<when_changed: STRING, seq: BIGINT>"
-_WRITERS_TYPE = f"STRUCT<{', '.join(f'{name}: {_RANK_TYPE}' for name in SYNCED_COLUMNS)}>"
-_APPLIED_TYPE = f"STRUCT<since: DATE, counter: BIGINT, writers: {_WRITERS_TYPE}>"
+# since: the account's day before the stream met it. counter: the row's, when this was written.
+# entries: the few entries whose values still stand. writers: per synced column, an index into them.
+_APPLIED_TYPE = """STRUCT<
+    since: DATE,
+    counter: BIGINT,
+    entries: ARRAY<STRUCT<when_changed: STRING, seq: BIGINT>>,
+    writers: ARRAY<TINYINT>>"""
 
 
 def sync_stream(
@@ -49,43 +53,55 @@ def merge_in_any_order(mirror: DataFrame, entries: DataFrame) -> DataFrame:
     """
     if "_applied" not in mirror.columns:
         mirror = mirror.selectExpr("*", f"CAST(NULL AS {_APPLIED_TYPE}) AS _applied")
-    accounts = _newer_values(_bookmarks(mirror), valid_entries(entries))
+    bookmarks = _bookmarks(mirror)
+    offered = _latest_values(valid_entries(entries), bookmarks)
+    accounts = _keep_newer(offered.join(bookmarks, "username", "left"))
     return upsert_accounts(mirror, accounts, (*SYNCED_COLUMNS, "_applied"))
 
 
 def _bookmarks(mirror: DataFrame) -> DataFrame:
     """Each row's bookkeeping. It starts afresh once a batch sync has raised the row's counter."""
     intact = "_applied.counter = counter"
+    writers = "transform(_applied.writers, at -> _applied.entries[at])"
     return mirror.selectExpr(
         "username",
         "counter",
         f"if({intact}, _applied.since, changed) AS since",
-        f"if({intact}, _applied.writers, NULL) AS writers",
+        f"if({intact}, {writers}, NULL) AS writers",
     )
 
 
-def _newer_values(bookmarks: DataFrame, valid: DataFrame) -> DataFrame:
-    """Per account, the values that outrank the stored ones, and its bookkeeping after them."""
+def _latest_values(valid: DataFrame, bookmarks: DataFrame) -> DataFrame:
+    """Per account and column: the batch's last present ``value``, behind its entry's rank."""
+    order = ", ".join(ENTRY_ORDER)
     latest = (
-        f"max(if({name} IS NULL, NULL, struct({ENTRY_RANK} AS rank, {name} AS value))) AS {name}"
+        f"max(struct({order}, {name} AS value)) FILTER (WHERE {name} IS NOT NULL) AS {name}"
         for name in SYNCED_COLUMNS
     )
-    entries = valid.selectExpr("username", *ENTRY_ORDER, *SYNCED_COLUMNS)
-    offered = (
-        lookup(entries, bookmarks.select("username", "since"), "username")
+    return (
+        lookup(valid, bookmarks.select("username", "since"), "username")
         .where("(changed < since) IS NOT TRUE")
         .groupBy("username")
         .agg(*exprs(*latest))
     )
-    writers = ", ".join(
-        f"greatest({name}.rank, writers.{name}) AS {name}" for name in SYNCED_COLUMNS
-    )
-    return offered.join(bookmarks, "username", "left").selectExpr(
-        "username",
-        *(
-            f"if({name}.rank <= writers.{name}, NULL, {name}.value) AS {name}"
-            for name in SYNCED_COLUMNS
-        ),
-        f"""struct(since, coalesce(counter + 1, 0) AS counter, struct({writers}) AS writers)
-            AS _applied""",
+
+
+def _keep_newer(offered: DataFrame) -> DataFrame:
+    """The offered values that outrank their column's last writer, and the new bookkeeping."""
+    values, writers = [], []
+    for at, name in enumerate(SYNCED_COLUMNS):
+        rank = f"if({name} IS NULL, NULL, struct({name}.when_changed, {name}.seq))"
+        values.append(f"if({rank} <= writers[{at}], NULL, {name}.value) AS {name}")
+        writers.append(f"greatest({rank}, writers[{at}])")
+    applied = """struct(
+        since,
+        coalesce(counter + 1, 0) AS counter,
+        entries,
+        transform(writers, writer -> tinyint(array_position(entries, writer) - 1)) AS writers)"""
+    return (
+        offered.selectExpr(
+            "username", "since", "counter", *values, f"array({', '.join(writers)}) AS writers"
+        )
+        .selectExpr("*", "array_distinct(array_compact(writers)) AS entries")
+        .selectExpr("username", *SYNCED_COLUMNS, f"{applied} AS _applied")
     )
