@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook import registry
-from musterbook.plans import exchange, landing, sync
+from musterbook.plans import changelog, exchange, landing, sync
 from musterbook.session import build_session
 from musterbook.sources.database import SqlDatabase
 from musterbook.streaming import Pace
@@ -49,6 +49,10 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def _changelog(spark: SparkSession, options: Namespace) -> None:
+    _emit(changelog.log_mirror_changes(spark, options.source, options.target), options)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
     _emit(_call(registry.REPORTS[options.name], spark, options.data, as_of=options.as_of), options)
 
@@ -134,6 +138,8 @@ def _parser() -> ArgumentParser:
         "--max-missing", type=float, metavar="SHARE", help="refuse to mark more accounts deleted"
     )
 
+    command("changelog", _changelog, "log what the syncs changed in the mirror", folders, output)
+
     report = command("report", _report, "run a report", data, day, output)
     report.add_argument("name", choices=registry.REPORTS, metavar="NAME")
 

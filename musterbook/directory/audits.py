@@ -1,4 +1,6 @@
-"""Comparing the mirror with the directory, without changing either."""
+"""Comparing the mirror with the directory or with an earlier self, changing nothing."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -8,22 +10,24 @@ from musterbook.directory.mirror import missing_accounts, new_accounts
 from musterbook.functions.accounts import DELETED
 from musterbook.functions.entries import TEXT_COLUMNS, USERNAME, raw
 from musterbook.operators.constraints import constraint_violations
+from musterbook.schemas import MIRROR
 from musterbook.workspace import materialize
 
+# How a column of the stored row can relate to that of the row seen now.
+_DIFFERS = "seen.{0} IS DISTINCT FROM stored.{0}"
+_OVERWRITTEN = "seen.{0} IS NOT NULL AND " + _DIFFERS
+_DROPPED = "seen.{0} IS NULL AND stored.{0} IS NOT NULL"
+
+# These move with every sync, whether or not anything about the account has changed.
+_ROUTINE_COLUMNS = ("counter", "gravatar_check_date")
+
 
 def sync_preview(mirror: DataFrame, feed: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each insert, changed value and deletion that an incremental sync would make."""
     accounts = materialize(latest_entries(directory_changes(feed, mirror)))
-    differences = ", ".join(
-        f"""if(seen.{name} IS NOT NULL AND seen.{name} IS DISTINCT FROM stored.{name},
-               struct('{name}' AS column_name,
-                      string(stored.{name}) AS old_value,
-                      string(seen.{name}) AS new_value),
-               NULL)"""
-        for name in (*TEXT_COLUMNS, "is_active")
-    )
+    changed_cells = _cells_where(_OVERWRITTEN, (*TEXT_COLUMNS, "is_active"))
     updates = _side_by_side(mirror, accounts).selectExpr(
-        "username", "'update' AS action", f"inline(array_compact(array({differences})))"
+        "username", "'update' AS action", changed_cells
     )
     inserts = new_accounts(mirror, accounts)
     deletes = missing_accounts(mirror.unionByName(inserts), snapshot)
@@ -44,20 +48,26 @@ def mirror_drift(mirror: DataFrame, snapshot: DataFrame) -> DataFrame:
         named = (f"if({condition.format(name)}, '{name}', NULL)" for name in sorted(TEXT_COLUMNS))
         return f"array_compact(array({', '.join(named)}))"
 
-    differing = columns_where("seen.{0} IS NOT NULL AND seen.{0} IS DISTINCT FROM stored.{0}")
-    stale = columns_where("seen.{0} IS NULL AND stored.{0} IS NOT NULL")
     return (
         _side_by_side(mirror, latest_entries(valid_entries(snapshot), TEXT_COLUMNS))
         .selectExpr(
             "username",
             f"{DELETED} IS TRUE AS returned",
-            f"{differing} AS differing",
-            f"{stale} AS stale",
+            f"{columns_where(_OVERWRITTEN)} AS differing",
+            f"{columns_where(_DROPPED)} AS stale",
         )
         .where("returned OR size(differing) > 0 OR size(stale) > 0")
     )
 
 
+def mirror_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each value of a later mirror that an earlier one lacks or has otherwise, as text."""
+    compared = [name for name in MIRROR if name not in ("username", *_ROUTINE_COLUMNS)]
+    return _side_by_side(before.selectExpr("*", "true AS known"), after, "right").selectExpr(
+        "username", "if(known, 'update', 'insert') AS action", _cells_where(_DIFFERS, compared)
+    )
+
+
 def listing_violations(snapshot: DataFrame) -> DataFrame:
     """Repeated usernames and missing usernames or control numbers in a listing as delivered."""
     staged = snapshot.selectExpr(
@@ -66,5 +76,18 @@ def listing_violations(snapshot: DataFrame) -> DataFrame:
     return constraint_violations(staged, "username", ["username", "control"])
 
 
-def _side_by_side(mirror: DataFrame, accounts: DataFrame) -> DataFrame:
-    return mirror.alias("stored").join(accounts.alias("seen"), "username")
+def _side_by_side(mirror: DataFrame, accounts: DataFrame, how: str = "inner") -> DataFrame:
+    return mirror.alias("stored").join(accounts.alias("seen"), "username", how)
+
+
+def _cells_where(condition: str, columns: Iterable[str]) -> str:
+    """A generator of ``(column_name, old_value, new_value)`` for the columns that meet it."""
+    cells = (
+        f"""if({condition.format(name)},
+               struct('{name}' AS column_name,
+                      string(stored.{name}) AS old_value,
+                      string(seen.{name}) AS new_value),
+               NULL)"""
+        for name in columns
+    )
+    return f"inline(array_compact(array({', '.join(cells)})))"

@@ -16,7 +16,7 @@ from musterbook.workspace import materialize
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A plain Parquet folder, divided by the calendar column ``period`` if one is named."""
+    """A plain Parquet folder, divided by ``period``, a column such as a day, if one is named."""
 
     spark: SparkSession
     path: str

@@ -50,15 +50,19 @@ class Tables:
 
     def has(self, name: str) -> bool:
         """Whether the folder has a table in either form."""
-        path = f"{self.folder}/{name}"
-        delivered = SharedPath(self.spark, f"{path}.parquet")
-        return delivered.exists() or VersionedTable(self.spark, path).exists
+        return self.was_delivered(name) or self._stored(name).exists
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
-        stored = VersionedTable(self.spark, f"{self.folder}/{name}")
-        if stored.exists:
-            return without_bookkeeping(stored.read())
+        stored = self._stored(name)
+        return without_bookkeeping(stored.read()) if stored.exists else self.delivered(name)
+
+    def was_delivered(self, name: str) -> bool:
+        """Whether the folder has ``NAME.parquet``."""
+        return SharedPath(self.spark, f"{self.folder}/{name}.parquet").exists()
+
+    def delivered(self, name: str) -> DataFrame:
+        """A table as ``NAME.parquet`` has it, whatever jobs have stored since."""
         return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -68,3 +72,6 @@ class Tables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a lone file only through a pattern; this one also matches a folder.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+
+    def _stored(self, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}")

@@ -30,9 +30,7 @@ class VersionedTable:
         self._spark = spark
         self._root = SharedPath(spark, root)
         self.version = self._latest_version()
-        self._commit: dict[str, Any] = {}
-        if self.exists:
-            self._commit = json.loads(self._commit_file(self.version).read_text())
+        self._commit = self._load_commit(self.version) if self.exists else {}
 
     @property
     def exists(self) -> bool:
@@ -43,11 +41,11 @@ class VersionedTable:
         """What each job has applied so far. It is committed with the rows, so the two agree."""
         return self._commit.get("progress", {})
 
-    def read(self) -> DataFrame:
-        """The committed rows."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The committed rows, or those of an earlier version."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self._root.uri}")
-        return self._read(self._commit)
+        return self._read(self._commit if version is None else self._load_commit(version))
 
     def commit(
         self,
@@ -87,6 +85,9 @@ class VersionedTable:
         schema = StructType.fromJson(commit["schema"])
         return self._spark.read.schema(schema).parquet(f"{self._root.uri}/{commit['folder']}")
 
+    def _load_commit(self, version: int) -> dict[str, Any]:
+        return json.loads(self._commit_file(version).read_text())
+
     def _commit_file(self, version: int) -> SharedPath:
         return self._root / f"_commits/{version:08d}.json"
 

@@ -16,6 +16,7 @@ from musterbook.directory.mirror import (
 )
 from musterbook.operators.constraints import ConstraintError
 from musterbook.plans import feed, stats, sync
+from musterbook.plans.changelog import log_mirror_changes
 from musterbook.plans.job import Job, MirrorStore
 from musterbook.schemas import FEED, MIRROR
 from musterbook.sources.tables import Tables
@@ -158,6 +159,20 @@ def test_daily_stats_keep_all_metrics_of_earlier_runs(spark, source):
     ]
 
 
+def test_the_changelog_takes_up_each_version_once_even_when_stopped(spark, source):
+    sync.soft_delete_accounts(spark, source, source)
+    with stop_at_call("musterbook.plans.changelog._note_logged"), pytest.raises(Stopped):
+        log_mirror_changes(spark, source, source)
+    sync.upsert_accounts(spark, source, source)
+    assert sorted(tuples(log_mirror_changes(spark, source, source))) == [
+        ("ann", "update", "changed", "2024-03-25", "2024-03-26", 2),
+        ("ann", "update", "managerdn", None, "CN=leaver", 2),
+        ("ann", "update", "useraccountcontrol", None, "512", 2),
+        ("leaver", "update", "deleted", None, "2024-03-30", 1),
+        ("leaver", "update", "is_deleted", "false", "true", 1),
+    ]
+
+
 def test_the_feed_jobs_store_their_tables(spark, source, target):
     for run in (feed.normalize_accounts, feed.feed_compaction, feed.account_history):
         run(spark, source, target)
