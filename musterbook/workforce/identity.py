@@ -10,6 +10,7 @@ from musterbook.workspace import materialize
 
 # Longer name patterns travel as their SHA-256, so a huge name costs no more per pattern.
 _LONGEST_PLAIN_PATTERN = 63
+_NAME_WITHOUT_SLOT = "concat(left(name, slot), substr(name, slot + 2))"
 
 
 def identity_clusters(mirror: DataFrame) -> DataFrame:
@@ -57,9 +58,8 @@ def rehire_candidates(mirror: DataFrame) -> DataFrame:
     ).where("name != '' AND country IS NOT NULL AND day IS NOT NULL AND is_deleted IS NOT NULL")
     # Namesakes of one day act as one, so even the commonest name is as short as the calendar.
     namesake = ("name", "country", "day")
-    groups = materialize(
-        named.groupBy(*namesake, "is_deleted").agg(F.expr("min(username) AS spokesperson"))
-    )
+    groups = named.groupBy(*namesake, "is_deleted").agg(F.expr("min(username) AS spokesperson"))
+    groups = materialize(_with_possible_partner(materialize(groups)))
 
     departed = _name_patterns(groups.where(DELETED)).selectExpr(
         "country", "slot", "rest", "day", "struct(day AS left_on, spokesperson) AS former"
@@ -84,19 +84,30 @@ def rehire_candidates(mirror: DataFrame) -> DataFrame:
     )
 
 
+def _with_possible_partner(named: DataFrame) -> DataFrame:
+    """Drop the rows that cannot match, which are most, by a cheap pass over hashes.
+
+    Two names within one edit become equal once each has lost at most one character.
+    """
+    variants = named.selectExpr("*", "explode(sequence(0, length(name))) AS slot").selectExpr(
+        *named.columns, f"xxhash64(country, {_NAME_WITHOUT_SLOT}) AS variant"
+    )
+    sides = variants.groupBy("variant").agg(F.expr("min(is_deleted) != max(is_deleted) AS on_both"))
+    shared = materialize(sides.where("on_both"))
+    return lookup(variants, shared, "variant", how="semi").drop("variant").distinct()
+
+
 def _name_patterns(named: DataFrame) -> DataFrame:
     """One row per pattern of ``name``: the text ``rest`` with any one character put at ``slot``.
 
     A name fits the pattern that blanks one of its characters, and is one insertion short of the
     pattern that opens a gap in it. Slot -1 stands for the name itself.
     """
-    rest = "if(blanked, concat(left(name, slot), substr(name, slot + 2)), name)"
+    shortened = f"if(length(rest) > {_LONGEST_PLAIN_PATTERN}, sha2(rest, 256), rest)"
     return (
         named.selectExpr("*", "explode(sequence(-1, length(name))) AS slot")
         .selectExpr("*", "explode(array(false, true)) AS blanked")
         .where("NOT blanked OR slot BETWEEN 0 AND length(name) - 1")
-        .withColumn("rest", F.expr(rest))
-        .withColumn(
-            "rest", F.expr(f"if(length(rest) > {_LONGEST_PLAIN_PATTERN}, sha2(rest, 256), rest)")
-        )
+        .withColumn("rest", F.expr(f"if(blanked, {_NAME_WITHOUT_SLOT}, name)"))
+        .withColumn("rest", F.expr(shortened))
     )
