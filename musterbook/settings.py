@@ -1,5 +1,7 @@
 """Defaults, and the session settings that the library reads."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -8,6 +10,7 @@ from pyspark.sql import SparkSession
 REPORT_DATE = date(2024, 3, 30)
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 AVATAR_SERVICE = "spark.musterbook.avatarService"
 HEAVY_KEY_ROWS = "spark.musterbook.heavyKeyRows"
 
@@ -24,4 +27,15 @@ def heavy_key_rows(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of Spark's own session settings another value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from musterbook.plans.job import Job
+from musterbook.settings import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_setting
 from musterbook.workspace import scratch_scope
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -46,42 +47,45 @@ class StreamJob(Job):
 
     def for_each_batch(self, rows: DataFrame, apply: BatchHandler) -> None:
         """Hand each batch and its id to ``apply``, which must tolerate getting one again."""
-        self._run(rows.writeStream.foreachBatch(self._as_batch_job(apply)))
+        _await(self._start(rows.writeStream.foreachBatch(self._as_batch_job(apply))))
 
-    def for_each_total(self, totals: DataFrame, apply: BatchHandler) -> None:
+    def for_each_total(self, totals: DataFrame, apply: BatchHandler, max_partitions: int) -> None:
         """Hand the whole of a running aggregate to ``apply`` after each batch."""
-        self._run(totals.writeStream.outputMode("complete").foreachBatch(self._as_batch_job(apply)))
+        writer = totals.writeStream.outputMode("complete").foreachBatch(self._as_batch_job(apply))
+        partitions = min(shuffle_partitions(self.spark), max_partitions)
+        # A stream divides its state by the setting that it finds when it first starts.
+        with temporary_setting(self.spark, SHUFFLE_PARTITIONS, str(partitions)):
+            query = self._start(writer)
+        _await(query)
 
     def append(self, rows: DataFrame, table: str) -> DataFrame:
         """Append a stream to a table exactly once, through Spark's file sink, and read it back."""
-        self._run(rows.writeStream.format("parquet").option("path", self.path(table)))
+        _await(self._start(rows.writeStream.format("parquet").option("path", self.path(table))))
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
-    def _as_batch_job(self, apply: BatchHandler) -> BatchHandler:
+    def _as_batch_job(self, apply: BatchHandler) -> Callable[[DataFrame, int], None]:
         """Clear up after each batch, and let adaptive execution split its hot keys.
 
         Spark can switch that off in a stream's own session, though the handler runs batch queries.
         """
+        adaptive = self.spark.conf.get(_ADAPTIVE)
 
         def handle(batch: DataFrame, number: int) -> None:
             stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            settings = batch.sparkSession.conf
-            for_stream = settings.get(_ADAPTIVE)
-            settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
-            try:
-                with scratch_scope():
-                    apply(batch, BatchId(stream, number))
-            finally:
-                settings.set(_ADAPTIVE, for_stream)
+            with temporary_setting(batch.sparkSession, _ADAPTIVE, adaptive), scratch_scope():
+                apply(batch, BatchId(stream, number))
 
         return handle
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         every = self._pace.every
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = self.path(f"checkpoints/{self.name}")
-        query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+
+
+def _await(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
+from musterbook.schemas import RECORDS
+from musterbook.sources.tables import empty_table
 from musterbook.streaming.runner import BatchId, Pace, StreamJob
 from musterbook.tracker.metrics import record_metrics, record_tallies
 from musterbook.workforce.leavers import departures
 from musterbook.workspace import materialize
 
+# Each partition of a stream's state writes a file per batch, however few rows the state has.
+STATE_PARTITIONS = 16
+
 
 def stream_tracker_metrics(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace | None = None
@@ -22,9 +27,11 @@ def stream_tracker_metrics(
     def store(tallies: DataFrame, _: BatchId) -> None:
         job.table(job.name).commit(record_metrics(materialize(tallies)))
 
-    job.for_each_total(record_tallies(job.stream("tracker_records")), store)
+    job.for_each_total(record_tallies(job.stream("tracker_records")), store, STATE_PARTITIONS)
     stored = job.table(job.name)
-    return stored.read() if stored.exists else record_metrics(record_tallies(job.inputs.records))
+    if stored.exists:
+        return stored.read()
+    return record_metrics(record_tallies(empty_table(spark, RECORDS)))
 
 
 def stream_leaver_activity(

@@ -13,6 +13,7 @@ from musterbook import streaming
 from musterbook.plans import sync
 from musterbook.plans.job import Job
 from musterbook.streaming.runner import StreamJob
+from musterbook.streaming.tracker import STATE_PARTITIONS
 from musterbook.workspace import materialize
 from tests.support.failures import stop_at_call
 from tests.support.rows import account, deliver, entry, tuples, write_tables
@@ -95,6 +96,14 @@ def test_a_lock_catches_earlier_arrivals_up_to_exactly_a_day_later(spark, tmp_pa
     assert sorted(tuples(caught, "id", "locked_at")) == [(1, locked), (2, locked)]
 
 
+def test_the_metrics_state_does_not_grow_with_the_shuffle(spark, configure, empty_dir, target):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    assert streaming.stream_tracker_metrics(spark, empty_dir, target).count() == 8
+    partitions = Path(target).glob("checkpoints/*/state/0/[0-9]*")
+    assert len(list(partitions)) == STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_lasting_stream_takes_up_files_until_it_is_stopped(spark, tmp_path, target):
     source = write_tables(tmp_path / "source")
     pace = streaming.Pace(every="100 milliseconds")
