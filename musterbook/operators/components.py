@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.joins import lookup
-from musterbook.workspace import materialize, materialize_counting
+from musterbook.workspace import materialize, materialize_counting, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     )
     while True:
-        edges, counts = materialize_counting(_small_star(_large_star(edges)), moved="moved")
+        before = edges
+        edges, counts = materialize_counting(_small_star(_large_star(before)), moved="moved")
+        release(before)
         if not counts["moved"]:
             return edges.selectExpr("high AS node", "low AS root")
 

@@ -22,6 +22,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

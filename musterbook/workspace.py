@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from musterbook.settings import SHARED_FOLDER
 from musterbook.sources.files import SharedPath
 
 _scoped_steps: ContextVar[list[SharedPath] | None] = ContextVar("scoped_steps", default=None)
+_step_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,9 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="musterbook-"))
+    made = tempfile.mkdtemp(prefix="musterbook-")
+    SharedPath(spark, f"file://{made}").remove_at_exit()
+    context.setCheckpointDir(f"file://{made}")
     return context.getCheckpointDir()
 
 
@@ -36,20 +40,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/musterbook/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once and return them as read back from the shared folder.
 
-    The files last until the application ends, or until the enclosing ``scratch_scope`` does.
+    The files last until ``release`` is called, or the enclosing ``scratch_scope`` or the
+    application ends. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     step = SharedPath(spark, new_folder(spark, "step"))
     scoped = _scoped_steps.get()
     if scoped is not None:
         scoped.append(step)
-    rows.write.parquet(step.uri)
+    rows.write.options(**options).parquet(step.uri)
     if scoped is None:
         step.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(step.uri)
+    stored = spark.read.schema(rows.schema).parquet(step.uri)
+    _step_folders[stored] = step
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for stored in steps:
+        if folder := _step_folders.pop(stored, None):
+            folder.remove()
 
 
 def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
