@@ -3,36 +3,37 @@
 The items are cut into entries of a BM25 index. Every passage of every document queries it, and
 each item that is retrieved is verified by how much of its question and of its answer the document
 repeats there. Passages overlap by the length of an entry, so a quoted entry lies whole in one.
+The index goes to the documents, which are never shuffled.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import (
     Words,
+    lists,
     owners,
     ranges,
-    sliced,
+    slices,
     split_words,
     starts,
     without_empty_words,
 )
 from musterbook.llm.bm25 import Index, build_index, search
-from musterbook.llm.corpus import attach, document_key, spare_name, store, whole_text
+from musterbook.llm.corpus import document_id, spare_name, whole_text
 
 _PASSAGES_AT_ONCE = 2048
-_MATCHES = """key struct<doc_id:bigint,text_hash:bigint>, item_id bigint, score double,
-    question_overlap double, answer_overlap double"""
+_FIGURES = ("score", "question_overlap", "answer_overlap")
+_MATCHES = f"array<struct<item_id: bigint, {', '.join(f'{name}: double' for name in _FIGURES)}>>"
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def benchmark_matches(
     if it has several, or else ``question`` and ``answer``. Repeated items count once, a null id is
     reported as such, and null texts on either side match nothing. See ``corpus`` for other odd input.
     """
-    return _matches(documents, benchmark, rules).select("key.doc_id", "*").drop("key")
+    return documents.select(document_id(), F.inline(_matches(benchmark, rules)))
 
 
 def drop_contaminated(
@@ -88,42 +89,44 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows without any of the ``benchmark_matches``, with all their columns."""
     mark = spare_name(documents, "leaked")
-    leaked = store(_matches(documents, benchmark, rules).select("key").distinct())
-    marked = attach(documents, leaked.withColumn(mark, F.lit(True)), document_key())
-    return marked.where(F.col(mark).isNull()).drop(mark)
+    marked = documents.withColumn(mark, _matches(benchmark, rules))
+    return marked.where(F.size(mark) == 0).drop(mark)
 
 
-def _matches(documents: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    spark = documents.sparkSession
+def _matches(benchmark: DataFrame, rules: MatchRules) -> Column:
+    """The list of the items that have leaked into ``text``."""
     parts = ["text"] if "text" in benchmark.columns else ["question", "answer"]
     items = benchmark.select(
         F.col("item_id").cast("bigint"), *(whole_text(part).alias(part) for part in parts)
     ).distinct()
     size = items.select(F.sum(F.octet_length(F.concat(*parts)) + 8)).first()[0] or 0
     shards = -(-size // rules.shard_bytes)
-    texts = documents.select(document_key().alias("key"), whole_text().alias("text"))
     found = []
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).toArrow()
         if indexed := _indexed(own.sort_by([(name, "ascending") for name in items.columns]), rules):
-            found.append(_search_shard(texts, *indexed, rules))
-    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], _MATCHES)
+            found.append(_search_shard(benchmark.sparkSession, *indexed, rules))
+    return F.concat(F.array().cast(_MATCHES), *found)
 
 
-def _search_shard(texts: DataFrame, items: _Items, index: Index, rules: MatchRules) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast((tuple(items), tuple(index)))
+def _search_shard(spark: SparkSession, items: _Items, index: Index, rules: MatchRules) -> Column:
+    shared = spark.sparkContext.broadcast((tuple(items), tuple(index)))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(_MATCHES)
+    def scan(texts: pa.Array) -> pa.Array:
         items, index = _Items(*shared.value[0]), Index(*shared.value[1])
-        for batch in sliced(batches):
-            if leaks := list(_leaks(batch["text"], items, index, rules)):
-                document, item, *figures = map(list, zip(*leaks, strict=True))
-                columns = [batch["key"].take(document), items.ids.take(item)]
-                columns += (pa.array(figure, pa.float64()) for figure in figures)
-                names = ["key", "item_id", "score", "question_overlap", "answer_overlap"]
-                yield pa.record_batch(columns, names)
+        counts, numbers, figures = np.zeros(len(texts), np.int64), [], []
+        for rows in slices(texts):
+            for document, item, *measured in _leaks(texts[rows], items, index, rules):
+                counts[rows.start + document] += 1
+                numbers.append(item)
+                figures.append(measured)
+        columns = [items.ids.take(pa.array(numbers, pa.int64()))]
+        columns += (pa.array([row[n] for row in figures], pa.float64()) for n in range(len(_FIGURES)))
+        return lists(pa.StructArray.from_arrays(columns, ["item_id", *_FIGURES]), counts)
 
-    return texts.mapInArrow(scan, _MATCHES)
+    # Marked so, the scan is not repeated for a filter on its result.
+    return scan.asNondeterministic()(whole_text())
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -185,7 +188,7 @@ def _leaks(texts: pa.Array, items: _Items, index: Index, rules: MatchRules) -> I
             passages = retrieved[int(document[offset + query]), int(items.of_entry[entry])]
             passages[offset + query] = max(score, passages.get(offset + query, 0))
 
-    for (number, item), passages in retrieved.items():
+    for (number, item), passages in sorted(retrieved.items()):
         length = items.lengths[item]
         surroundings = [
             terms[max(firsts[p] - length, text_starts[p]) : min(ends[p] + length, text_ends[p])]
