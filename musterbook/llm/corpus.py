@@ -86,6 +86,14 @@ def attach(documents: DataFrame, findings: DataFrame, key: Column) -> DataFrame:
     return documents.withColumn(name, key).drop(*replaced).join(findings, name, "left").drop(name)
 
 
+def attach_each(documents: DataFrame, findings: DataFrame, key: Column) -> DataFrame:
+    """``attach`` for findings about single documents, which grow with the corpus.
+
+    They are never broadcast. Each task hashes its own few, so the texts need no sorting.
+    """
+    return attach(documents, findings.hint("shuffle_hash"), key)
+
+
 def computed_once(table: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value, which the optimizer would copy into every use of it."""
     return table.withColumn(name, F.explode(F.array(value)))

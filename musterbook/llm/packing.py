@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.corpus import attach, spare_name, store
+from musterbook.llm.corpus import attach_each, spare_name, store
 
 _PLACED = """key bigint, length bigint, sequence_id bigint, offset bigint, certified boolean,
     saved bigint"""
@@ -69,7 +69,7 @@ def pack_pieces(
 
     places = reduce(DataFrame.unionByName, settled, placed).drop("length", "saved")
     full = pieces.where(length == capacity).withColumns(alone)
-    return attach(short, places, F.col(row)).unionByName(full).drop(row)
+    return attach_each(short, places, F.col(row)).unionByName(full).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

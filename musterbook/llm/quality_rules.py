@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.corpus import WORD, attach, computed_once, spare_name, store, whole_text
+from musterbook.llm.corpus import WORD, attach_each, computed_once, spare_name, store, whole_text
 from musterbook.operators.joins import lookup
 from musterbook.workspace import release
 
@@ -51,7 +51,7 @@ def apply_quality_rules(
     """
     key = F.struct(F.xxhash64(F.col(host)).alias("host"), F.xxhash64(whole_text()).alias("text"))
     findings = _boilerplate(documents, key, limits)
-    judged = attach(_with_text_measures(documents, limits), findings, key)
+    judged = attach_each(_with_text_measures(documents, limits), findings, key)
     depleted = F.coalesce("depleted", F.lit(False))
     return judged.withColumns(
         {

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.corpus import attach, document_key, spare_name, store, whole_text
+from musterbook.llm.corpus import attach_each, document_key, spare_name, store, whole_text
 from musterbook.operators.components import connected_components
 from musterbook.operators.joins import lookup
 from musterbook.workspace import release
@@ -54,7 +54,7 @@ def drop_near_duplicates(
     mark = spare_name(documents, "first")
     firsts = _grouped(documents, shingle, max_distance).where("key = first").select("key")
     firsts = store(firsts.distinct()).withColumn(mark, F.col("key"))
-    kept = attach(documents, firsts, document_key()).where(F.col(mark).isNotNull())
+    kept = attach_each(documents, firsts, document_key()).where(F.col(mark).isNotNull())
     return kept.dropDuplicates([mark]).drop(mark)
 
 
