@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.accounts import DELETED, LEAVING_DATE, LIVE
 from musterbook.functions.sql import date_literal
+from musterbook.models import fitting
 from musterbook.workspace import materialize_counting
 
 FEATURES = ("title", "department", "region", "company", "tenure")
@@ -37,8 +38,12 @@ def leaver_risk_model(mirror: DataFrame, as_of: date) -> DataFrame:
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASH_SLOTS)
     accounts = examples.selectExpr("sum(count)").first()[0]
     model = LogisticRegression(
-        weightCol="count", regParam=PRIOR_STRENGTH / accounts, standardization=False, maxIter=40
+        weightCol="count",
+        regParam=PRIOR_STRENGTH / accounts,
+        standardization=False,
+        maxIter=fitting.MAX_ITERATIONS,
     ).fit(hasher.transform(examples).selectExpr("features", "double(has_left) AS label", "count"))
+    fitting.require_convergence("leaver risk model", model.summary.totalIterations)
     return _with_risk(hasher.transform(staff), model).select("username", "risk", "has_left")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from musterbook.functions.sql import date_literal
 from musterbook.functions.tracker import RESOLUTION_HOURS, VISIBLE
+from musterbook.models import fitting
 from musterbook.workspace import materialize
 
 # Hashing needs no vocabulary, so null and unseen values and words are accepted as they come.
@@ -42,8 +43,13 @@ def resolution_time_model(issues: DataFrame, cutoff: date) -> DataFrame:
             inputCol="terms", outputCol="features", numFeatures=HASH_SLOTS, binary=True
         )
         model = LinearRegression(
-            regParam=PRIOR_STRENGTH / size, standardization=False, solver="l-bfgs", tol=1e-4
+            regParam=PRIOR_STRENGTH / size,
+            standardization=False,
+            solver="l-bfgs",
+            tol=1e-4,
+            maxIter=fitting.MAX_ITERATIONS,
         ).fit(hasher.transform(examples))
+        fitting.require_convergence("resolution time model", model.summary.totalIterations)
         filed = model.transform(hasher.transform(filed))
         # No prediction leaves the range of what has been seen, however many words add up.
         estimate = f"least(greatest(prediction, {lowest!r}D), {highest!r}D)"

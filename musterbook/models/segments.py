@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.sql import exprs
 from musterbook.functions.tracker import COMMENT, EDIT
+from musterbook.models import fitting
 from musterbook.workspace import materialize, materialize_counting
 
 USES = ("reported", "assigned", "comments", "edits")
-MAX_ITERATIONS = 100
 # Now and then k-means loses a centre on the way; a start from another seed then keeps them all.
-SEEDS = (1, 2, 3, 4)
+SEEDS = range(1, 21)
 
 
 def usage_counts(records: DataFrame, issues: DataFrame) -> DataFrame:
@@ -55,7 +55,9 @@ def _with_features(usage: DataFrame) -> DataFrame:
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
     for seed in SEEDS:
-        model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=MAX_ITERATIONS).fit(points)
+        means = KMeans(k=segments, seed=seed, weightCol="count", maxIter=fitting.MAX_ITERATIONS)
+        model = means.setInitSteps(seed + 1).fit(points)
+        fitting.require_convergence("usage segmentation", model.summary.numIter)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model
+            return model
+    raise fitting.UnfinishedFitError(f"none of {len(SEEDS)} starts kept all {segments} segments")

@@ -6,37 +6,40 @@ same is done again. Modularity alone would merge any two touching groups in a la
 so a move must also be backed by a fair share of the mover's own ties.
 """
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
-from musterbook.workspace import materialize, materialize_counting
+from musterbook.workspace import materialize, release
 
 # A node or group only joins a community that has at least this share of its ties.
 MIN_ATTACHMENT = 0.05
 # Ties must exceed those of chance by this factor; a node tied to all alike then stays alone.
 RESOLUTION = 1.5
-# A level ends once no more than this share of its nodes would still change sides.
-SETTLED_SHARE = 0.02
+# Sweeps, and then levels, go on for as long as they raise modularity by more than this.
+TOLERANCE = 1e-4
 
 
-def communities(ties: DataFrame, levels: int = 3, sweeps_per_level: int = 3) -> DataFrame:
+def communities(ties: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``(node, community)`` from ``(node, peer, weight)``, which lists each tie in both directions.
 
     A community is labelled by one of the nodes. With whole numbers as weights, the same graph
     always gives the same result. ``ties`` is read many times, so pass it materialized.
     """
     total = ties.selectExpr("coalesce(sum(weight), 1)").first()[0]
-    assigned, regrouped = _settle(ties, total, sweeps_per_level)
-    groups = assigned
-    for _ in range(levels - 1):
-        if not regrouped:
-            break
-        ties = materialize(_between_groups(ties, groups))
-        groups, regrouped = _settle(ties, total, sweeps_per_level)
+    assigned, gain = _settle(ties, total, tolerance)
+    groups, coarser = assigned, None
+    while gain > tolerance:
+        finer, coarser = coarser, materialize(_between_groups(coarser or ties, groups))
+        release(finer)
+        groups, gain = _settle(coarser, total, tolerance)
         merged = lookup(assigned, groups.toDF("community", "merged"), "community")
         assigned = merged.selectExpr("node", "merged AS community")
+    release(coarser)
     return materialize(assigned)
 
 
@@ -47,22 +50,34 @@ def with_communities(ties: DataFrame, members: DataFrame) -> DataFrame:
     return ties
 
 
-def _settle(ties: DataFrame, total: int, sweeps: int) -> tuple[DataFrame, bool]:
-    """The communities of one level, and whether any node had a reason to move at all."""
+def _settle(ties: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
+    """The communities of one level, and how much modularity they gain over lone nodes."""
     members = ties.groupBy("node").agg(*exprs("sum(weight) AS strength", "node AS community"))
-    regrouped = False
-    for sweep in range(sweeps):
-        members, counts = materialize_counting(
-            _sweep(ties, members, total, sweep), nodes="true", restless="restless"
-        )
-        regrouped = regrouped or counts["restless"] > 0
-        if counts["restless"] <= SETTLED_SHARE * counts["nodes"]:
-            break
-    return members.select("node", "community"), regrouped
+    best, reached = None, []
+    for sweep in count():
+        before, members = members, materialize(_sweep(ties, members, total, sweep))
+        if before is not best:
+            release(before)
+        # Only after two sweeps has every move had its turn.
+        if sweep % 2:
+            continue
+        modularity, restless = members.selectExpr(
+            f"coalesce(sum(home_gain), 0) / {total}", "count_if(restless)"
+        ).first()
+        gain = modularity - reached[-1] if reached else math.inf
+        if gain > 0:
+            release(best)
+            best, reached = members, [*reached, modularity]
+        if gain <= tolerance or not restless:
+            return best.selectExpr("node", "home AS community"), reached[-1] - reached[0]
 
 
 def _sweep(ties: DataFrame, members: DataFrame, total: int, sweep: int) -> DataFrame:
-    """Let nodes join the neighbouring community that they are tied to most beyond chance."""
+    """Let nodes join the neighbouring community that they are tied to most beyond chance.
+
+    ``home`` is where a node was before. Up to a constant, the ``home_gain`` of all nodes adds up to
+    the modularity of that division.
+    """
     peers = members.selectExpr("node AS peer", "community")
     options = (
         lookup(ties.where("node != peer"), peers, "peer", how="inner")
@@ -82,10 +97,15 @@ def _sweep(ties: DataFrame, members: DataFrame, total: int, sweep: int) -> DataF
         lookup(lookup(options, volumes, "community"), movers, "node")
         .where(f"community = home OR pull >= {MIN_ATTACHMENT}D * strength")
         .groupBy("node", "strength", "home")
-        .agg(F.expr(f"max_by(community, struct({gain}, community = home, community)) AS choice"))
+        .agg(
+            F.expr(f"max_by(community, struct({gain}, community = home, community)) AS choice"),
+            F.expr(f"max({gain}) FILTER (WHERE community = home) AS home_gain"),
+        )
         .selectExpr(
             "node",
             "strength",
+            "home",
+            "home_gain",
             f"if(({downwards}) = {sweep % 2 == 0}, choice, home) AS community",
             "choice != home AS restless",
         )

@@ -59,14 +59,14 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     return stored
 
 
-def release(*steps: DataFrame) -> None:
+def release(*steps: DataFrame | None) -> None:
     """Remove the files behind results of ``materialize`` that nothing will read again.
 
-    Any other DataFrame is left alone.
+    Anything else is left alone.
     """
     for stored in steps:
-        if folder := _step_folders.pop(stored, None):
-            folder.remove()
+        if stored in _step_folders:
+            _step_folders.pop(stored).remove()
 
 
 def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:

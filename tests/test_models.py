@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,12 +12,15 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from musterbook.definitions import sql_definition
+from musterbook.models import fitting
 from musterbook.models import queries as models
 from musterbook.models.anomalies import unusual_directory_changes
 from musterbook.models.leaver_risk import leaver_risk_model
 from musterbook.models.resolution_time import resolution_time_model
 from musterbook.models.segments import USES, usage_segments
 from musterbook.models.teams import informal_teams
+from musterbook.operators import communities
+from musterbook.workspace import materialize
 from tests.support.compare import assert_matches_sql, run_sql
 from tests.support.rows import AS_OF, account, by_key, entry, frame, tuples
 
@@ -165,6 +169,29 @@ def test_planted_teams_are_found_despite_noise_and_a_robot(spark):
     assert all(row.team_handoffs <= row.handoffs for row in found.values())
 
 
+def test_the_community_search_goes_on_until_no_merger_gains_anything(spark):
+    ring = [(node, (node + step) % 120, 1) for node in range(120) for step in (-1, 1)]
+    ties = materialize(spark.createDataFrame(ring, "node long, peer long, weight long"))
+    with patch.object(communities, "_sweep", wraps=communities._sweep) as sweep:
+        group = dict(tuples(communities.communities(ties)))
+    assert sweep.call_count > 9
+    volumes = Counter(group[node] for node, _, _ in ring)
+    between = Counter((group[node], group[peer]) for node, peer, _ in ring)
+    assert all(
+        pull <= communities.RESOLUTION * volumes[one] * volumes[other] / len(ring)
+        for (one, other), pull in between.items()
+        if one != other
+    )
+
+
+@pytest.mark.parametrize(
+    "model", [models.leaver_risk_model, models.resolution_time_model, models.usage_segments]
+)
+def test_a_fit_that_reaches_the_safety_limit_is_refused(spark, sample_dir, model):
+    with patch.object(fitting, "MAX_ITERATIONS", 1), pytest.raises(fitting.UnfinishedFitError):
+        model(spark, sample_dir)
+
+
 def test_planted_oddities_are_flagged_and_routine_changes_are_not(spark):
     dice = random.Random(6)
     numbers = itertools.count()
