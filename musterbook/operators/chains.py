@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from musterbook.operators.joins import lookup
-from musterbook.workspace import materialize_counting
+from musterbook.workspace import materialize_counting, release
 
 # Joins between two stored states. A pass multiplies the distance covered by one more than this.
 HOPS_PER_PASS = 4
@@ -31,12 +31,13 @@ def ancestor_lines(links: DataFrame) -> DataFrame:
         "target": "if(onward IS NULL, target, onward.target)",
         "walking": "(onward.walking AND NOT array_contains(line, onward.target)) IS TRUE",
     }
-    walks = _pointed_at(starts).select("node", *rule)
+    walks, before = _pointed_at(starts).select("node", *rule), None
     while True:
         walks, counts = materialize_counting(walks, walking="walking")
+        release(before)
         if not counts["walking"]:
             return _hop(starts, walks, rule).drop("walking").withColumnRenamed("target", "beyond")
-        walks = _advance(walks, rule)
+        walks, before = _advance(walks, rule), walks
 
 
 def nearest_marked(links: DataFrame) -> DataFrame:
@@ -56,14 +57,15 @@ def nearest_marked(links: DataFrame) -> DataFrame:
         "walking": "onward.walking IS TRUE",
     }
     arrived = "NOT walking AND target IS NOT NULL"
-    walks, arrived_before = _pointed_at(starts), 0
+    walks, before, arrived_before = _pointed_at(starts), None, 0
     while True:
         walks, counts = materialize_counting(walks, walking="walking", arrived=arrived)
+        release(before)
         # If no walk arrived in this pass, no longer one will: the rest circle or lead nowhere.
         if not counts["walking"] or counts["arrived"] == arrived_before:
             ends = _hop(starts, walks, rule).where(arrived)
             return ends.selectExpr("node", "target", "int(steps) AS steps")
-        walks, arrived_before = _advance(walks, rule), counts["arrived"]
+        walks, before, arrived_before = _advance(walks, rule), walks, counts["arrived"]
 
 
 def loop_members(links: DataFrame) -> DataFrame:
@@ -79,12 +81,13 @@ def loop_members(links: DataFrame) -> DataFrame:
         "walking": "onward IS NOT NULL",
     }
     starts = links.selectExpr("node", "parent AS target", "node AS loop", "true AS renamed")
-    walks, size_before = _pointed_at(starts), None
+    walks, before, size_before = _pointed_at(starts), None, None
     while True:
         walks, counts = materialize_counting(walks, size="true", renamed="renamed")
+        release(before)
         if not counts["renamed"] and counts["size"] in (0, size_before):
             return walks.select("node", "loop")
-        size_before = counts["size"]
+        before, size_before = walks, counts["size"]
         known = walks.selectExpr("node", "target", "loop", "false AS renamed", "true AS walking")
         walks = _pointed_at(known)
         for _ in range(HOPS_PER_PASS):

@@ -1,11 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.settings import heavy_key_rows, shuffle_partitions
+from musterbook.settings import heavy_key_rows, shuffle_partitions, splits_hot_keys
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -20,6 +21,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
     The keys must have the same names and types on both sides.
     """
+    if not (rows.isStreaming or splits_hot_keys(rows.sparkSession)):
+        warnings.warn("adaptive skew joins are off, so a hot key goes to one task", stacklevel=1)
     key_hash = F.expr(f"xxhash64({', '.join(keys)})")
     rows, table = rows.withColumn("_hash", key_hash), table.withColumn("_hash", key_hash)
     return rows.join(table, ["_hash", *keys], how).drop("_hash")

@@ -6,6 +6,7 @@ from musterbook.functions.accounts import LIVE
 from musterbook.functions.sql import exprs
 from musterbook.operators.chains import ancestor_lines
 from musterbook.operators.joins import lookup
+from musterbook.operators.trees import totals_below
 
 
 def manager_links(accounts: DataFrame, *columns: str) -> DataFrame:
@@ -49,15 +50,14 @@ def org_paths(mirror: DataFrame) -> DataFrame:
 
 def org_team_sizes(mirror: DataFrame) -> DataFrame:
     """Per manager: direct reports, everyone below, those of them who work, and the levels."""
-    return (
-        _with_ancestors(reporting_lines(mirror, "is_active"))
-        .groupBy(*exprs("ancestor AS username"))
-        .agg(
-            *exprs(
-                "count_if(depth = 1) AS direct_reports",
-                "count(*) AS total_reports",
-                "count_if(is_active) AS working_reports",
-                "max(depth) AS levels",
-            )
-        )
+    links = manager_links(mirror.where(LIVE), "1L AS people", "if(is_active, 1L, 0L) AS working")
+    reports = links.where("parent != node").groupBy(*exprs("parent AS node")).count()
+    managers = reports.join(links.selectExpr("node", "working AS works"), "node")
+    teams = totals_below(links, ["people", "working"], heights=True)
+    return managers.join(teams, "node").selectExpr(
+        "node AS username",
+        "count AS direct_reports",
+        "people - 1 AS total_reports",
+        "working - works AS working_reports",
+        "height AS levels",
     )

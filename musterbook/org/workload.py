@@ -4,47 +4,40 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from musterbook.functions.accounts import LIVE
 from musterbook.functions.sql import exprs
 from musterbook.functions.tracker import OPEN, VISIBLE, past_due
 from musterbook.operators.joins import lookup
-from musterbook.org.chart import reporting_lines
+from musterbook.operators.trees import first_common_ancestors, totals_below
+from musterbook.org.chart import manager_links
 
 
 def org_issue_rollup(issues: DataFrame, mirror: DataFrame, as_of: date) -> DataFrame:
     """Open and overdue issues of each account together with everyone below it."""
     assigned = (
         issues.where(f"{VISIBLE} AND {OPEN}")
-        .groupBy(*exprs("assignee AS username"))
+        .groupBy(*exprs("assignee AS node"))
         .agg(*exprs("count(*) AS open", f"count_if({past_due(as_of)}) AS overdue"))
     )
+    links = manager_links(mirror.where(LIVE)).join(assigned, "node", "left")
+    teams = totals_below(links, ["open", "overdue"]).toDF("node", "team_open", "team_overdue")
     return (
-        assigned.join(reporting_lines(mirror), "username")
-        .selectExpr("open", "overdue", "posexplode(line) AS (depth, username)")
-        .groupBy("username")
-        .agg(
-            *exprs(
-                "sum(if(depth = 0, open, 0)) AS own_open",
-                "sum(open) AS team_open",
-                "sum(overdue) AS team_overdue",
-            )
-        )
+        teams.where("team_open > 0")
+        .join(assigned, "node", "left")
+        .selectExpr("node AS username", "nvl(open, 0) AS own_open", "team_open", "team_overdue")
     )
 
 
 def issue_escalation(issues: DataFrame, mirror: DataFrame, as_of: date) -> DataFrame:
     """For each overdue issue between live accounts: where their reporting lines first meet."""
-    lines = reporting_lines(mirror)
     overdue = issues.where(f"{VISIBLE} AND {OPEN} AND {past_due(as_of)}")
-    for role in ("assignee", "reporter"):
-        line_of_role = lines.selectExpr(f"username AS {role}", f"line AS {role}_line")
-        overdue = lookup(overdue, line_of_role, role, how="inner")
-    return overdue.selectExpr(
-        "*", "get(array_intersect(assignee_line, reporter_line), 0) AS escalate_to"
-    ).selectExpr(
+    pairs = overdue.selectExpr("id", "assignee AS a", "reporter AS b")
+    meetings = first_common_ancestors(manager_links(mirror.where(LIVE)), pairs)
+    return lookup(pairs, meetings, "a", "b", how="inner").selectExpr(
         "id AS issue_id",
-        "assignee",
-        "reporter",
-        "escalate_to",
-        "int(array_position(assignee_line, escalate_to)) - 1 AS assignee_steps",
-        "int(array_position(reporter_line, escalate_to)) - 1 AS reporter_steps",
+        "a AS assignee",
+        "b AS reporter",
+        "ancestor AS escalate_to",
+        "a_steps AS assignee_steps",
+        "b_steps AS reporter_steps",
     )

@@ -30,6 +30,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether the session divides an oversized partition of a join among several tasks."""
+    names = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(name).lower() == "true" for name in names)
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give one of Spark's own session settings another value for the length of a block."""
