@@ -13,6 +13,8 @@ from musterbook import registry
 from musterbook.plans import changelog, exchange, landing, sync
 from musterbook.session import build_session
 from musterbook.sources.database import SqlDatabase
+from musterbook.sources.exports import FORMATS
+from musterbook.sources.ldif import KEY_ATTRIBUTE
 from musterbook.streaming import Pace
 from musterbook.views import register_views
 
@@ -46,6 +48,7 @@ def _sync(spark: SparkSession, options: Namespace) -> None:
         as_of=options.as_of,
         mode=options.mode,
         max_missing=options.max_missing,
+        skip=options.skip,
     )
 
 
@@ -54,16 +57,18 @@ def _changelog(spark: SparkSession, options: Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: Namespace) -> None:
-    _emit(_call(registry.REPORTS[options.name], spark, options.data, as_of=options.as_of), options)
+    offered = {"as_of": options.as_of, "usernames": options.usernames}
+    _emit(_call(registry.REPORTS[options.name], spark, options.data, **offered), options)
 
 
 def _job(spark: SparkSession, options: Namespace) -> None:
     job = registry.JOBS[options.name]
-    _call(job, spark, options.source, target=options.target, as_of=options.as_of)
+    mapping = options.map and dict(options.map)
+    _call(job, spark, options.source, target=options.target, as_of=options.as_of, mapping=mapping)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    pace = Pace(options.files_per_batch, options.every)
+    pace = Pace(options.files_per_batch, options.every, options.keep_versions)
     registry.STREAMS[options.name](spark, options.source, options.target, pace)
 
 
@@ -73,14 +78,25 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:
+    export = (spark, options.exports, options.format, options.data)
     if options.kind == "listing":
-        landing.land_listing(spark, options.exports, options.format, options.data)
+        landing.land_listing(*export, options.key_attribute)
     else:
-        landing.land_changes(spark, options.exports, options.format, options.data, options.at)
+        landing.land_changes(*export, options.at, options.key_attribute)
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    exchange.publish(options.data, _database(spark, options))
+    database, names = _database(spark, options), _sql_names(options)
+    exchange.publish(options.data, database, names, options.data, options.repair)
+
+
+def _publish_views(spark: SparkSession, options: Namespace) -> None:
+    exchange.publish_views(options.data, _database(spark, options), dict(options.rename))
+
+
+def _take_over(spark: SparkSession, options: Namespace) -> None:
+    names = _sql_names(options) or exchange.SqlNames()
+    exchange.take_over(_database(spark, options), options.data, names)
 
 
 def _import_tracker(spark: SparkSession, options: Namespace) -> None:
@@ -90,7 +106,8 @@ def _import_tracker(spark: SparkSession, options: Namespace) -> None:
 def _call(function: registry.Runnable, spark: SparkSession, folder: str, **offered) -> DataFrame:
     """Call a report or job with those of the offered settings that it has a use for."""
     wanted = inspect.signature(function).parameters
-    return function(spark, folder, **{name: offered[name] for name in offered.keys() & wanted})
+    given = {name: offered[name] for name in offered.keys() & wanted if offered[name] is not None}
+    return function(spark, folder, **given)
 
 
 def _emit(rows: DataFrame, options: Namespace) -> None:
@@ -107,9 +124,20 @@ def _database(spark: SparkSession, options: Namespace) -> SqlDatabase:
     return SqlDatabase(spark, options.url, given, options.namespace, options.connections)
 
 
+def _sql_names(options: Namespace) -> exchange.SqlNames | None:
+    names = {field: getattr(options, field) for field in ("mirror", "stats", "stats_day")}
+    given = {field: name for field, name in names.items() if name}
+    return exchange.SqlNames(**given) if given else None
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     now = datetime.now(UTC)
-    data, folders, day, output, database = (ArgumentParser(add_help=False) for _ in range(5))
+    data, folders, day, output, database, names = (ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="the folder with the tables")
     folders.add_argument("--source", required=True, help="the folder with the input tables")
     folders.add_argument("--target", required=True, help="where to store; may be the source")
@@ -120,6 +148,9 @@ def _parser() -> ArgumentParser:
     database.add_argument("--url", required=True, help="the database's JDBC URL")
     database.add_argument("--namespace", help="the SQL schema that holds the tables")
     database.add_argument("--connections", type=int, default=8)
+    names.add_argument("--mirror", metavar="TABLE", help="the mirror's name in the database")
+    names.add_argument("--stats", metavar="TABLE", help="the daily stats' name in the database")
+    names.add_argument("--stats-day", metavar="COLUMN", help="the name of the stats' date column")
 
     parser = ArgumentParser(prog="musterbook")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -137,18 +168,28 @@ def _parser() -> ArgumentParser:
     refresh.add_argument(
         "--max-missing", type=float, metavar="SHARE", help="refuse to mark more accounts deleted"
     )
+    refresh.add_argument("--skip", nargs="+", choices=sync.OPTIONAL_STEPS, default=())
 
     command("changelog", _changelog, "log what the syncs changed in the mirror", folders, output)
 
     report = command("report", _report, "run a report", data, day, output)
     report.add_argument("name", choices=registry.REPORTS, metavar="NAME")
+    report.add_argument("--usernames", nargs="+", help="for former_accounts: look up only these")
 
     job = command("job", _job, "run a batch job", folders, day)
     job.add_argument("name", choices=registry.JOBS, metavar="NAME")
+    job.add_argument(
+        "--map",
+        nargs="+",
+        type=_pair,
+        metavar="COLUMN=ATTRIBUTE",
+        help="for mirror_initial_load and mirror_remap: what fills these columns",
+    )
 
     stream = command("stream", _stream, "run or resume a streaming job", folders)
     stream.add_argument("name", choices=registry.STREAMS, metavar="NAME")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--keep-versions", type=int, default=Pace.keep_versions)
     stream.add_argument("--every", help="keep running with this interval, such as '10 minutes'")
 
     sql = command("sql", _sql, "query the tables and views in Spark SQL", data, output)
@@ -157,9 +198,17 @@ def _parser() -> ArgumentParser:
     land = command("land", _land, "bring a directory export into a data folder", data)
     land.add_argument("kind", choices=("changes", "listing"))
     land.add_argument("exports", help="the exported file or folder")
-    land.add_argument("--format", choices=("ldif", "json", "parquet"), required=True)
+    land.add_argument("--format", choices=FORMATS, required=True)
     land.add_argument("--at", type=datetime.fromisoformat, default=now, help="export time in UTC")
+    land.add_argument("--key-attribute", default=KEY_ATTRIBUTE, help="names the account in LDIF")
+
+    exchanging = (data, database, names)
+    publish = command("publish", _publish, "upsert mirror and stats into a database", *exchanging)
+    publish.add_argument("--repair", action="store_true", help="compare with the database itself")
+
+    views = command("publish-views", _publish_views, "send the tracker's views", data, database)
+    views.add_argument("--rename", nargs="+", type=_pair, metavar="VIEW=TABLE", default=())
 
-    command("publish", _publish, "upsert the mirror and the stats into a database", data, database)
+    command("take-over", _take_over, "go on from a database's mirror and stats", *exchanging)
     command("import-tracker", _import_tracker, "copy the tracker's database", data, database)
     return parser

@@ -1,6 +1,6 @@
 """Comparing the mirror with the directory or with an earlier self, changing nothing."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +8,7 @@ from musterbook.directory.changes import directory_changes
 from musterbook.directory.entries import latest_entries, valid_entries
 from musterbook.directory.mirror import missing_accounts, new_accounts
 from musterbook.functions.accounts import DELETED
-from musterbook.functions.entries import TEXT_COLUMNS, USERNAME, raw
+from musterbook.functions.entries import ATTRIBUTES, USERNAME, raw, text_columns
 from musterbook.operators.constraints import constraint_violations
 from musterbook.schemas import MIRROR
 from musterbook.workspace import materialize
@@ -22,10 +22,14 @@ _DROPPED = "seen.{0} IS NULL AND stored.{0} IS NOT NULL"
 _ROUTINE_COLUMNS = ("counter", "gravatar_check_date")
 
 
-def sync_preview(mirror: DataFrame, feed: DataFrame, snapshot: DataFrame) -> DataFrame:
+def sync_preview(
+    mirror: DataFrame, feed: DataFrame, snapshot: DataFrame, mapping: Mapping[str, str] = ATTRIBUTES
+) -> DataFrame:
     """Each insert, changed value and deletion that an incremental sync would make."""
-    accounts = materialize(latest_entries(directory_changes(feed, mirror)))
-    changed_cells = _cells_where(_OVERWRITTEN, (*TEXT_COLUMNS, "is_active"))
+    compared = (*text_columns(mapping), "is_active")
+    pending = directory_changes(feed, mirror, mapping=mapping)
+    accounts = materialize(latest_entries(pending, compared))
+    changed_cells = _cells_where(_OVERWRITTEN, compared)
     updates = _side_by_side(mirror, accounts).selectExpr(
         "username", "'update' AS action", changed_cells
     )
@@ -37,19 +41,22 @@ def sync_preview(mirror: DataFrame, feed: DataFrame, snapshot: DataFrame) -> Dat
     return updates.unionByName(whole_rows, allowMissingColumns=True)
 
 
-def mirror_drift(mirror: DataFrame, snapshot: DataFrame) -> DataFrame:
+def mirror_drift(
+    mirror: DataFrame, snapshot: DataFrame, mapping: Mapping[str, str] = ATTRIBUTES
+) -> DataFrame:
     """Accounts that disagree with the full listing in ways an incremental sync never repairs.
 
     ``differing`` columns missed a change, ``stale`` ones keep a value that the directory has
     dropped, and a ``returned`` account is listed although it is marked deleted.
     """
+    compared = sorted(text_columns(mapping))
 
     def columns_where(condition: str) -> str:
-        named = (f"if({condition.format(name)}, '{name}', NULL)" for name in sorted(TEXT_COLUMNS))
+        named = (f"if({condition.format(name)}, '{name}', NULL)" for name in compared)
         return f"array_compact(array({', '.join(named)}))"
 
     return (
-        _side_by_side(mirror, latest_entries(valid_entries(snapshot), TEXT_COLUMNS))
+        _side_by_side(mirror, latest_entries(valid_entries(snapshot, mapping), compared))
         .selectExpr(
             "username",
             f"{DELETED} IS TRUE AS returned",

@@ -4,6 +4,7 @@ The watermark is the latest change day in the mirror. A sync takes the entries o
 later, so the watermark's own day is always read again.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,13 @@ from pyspark.sql import functions as F
 from musterbook.avatars.flags import check_is_due
 from musterbook.directory.entries import dated_entries, valid_entries
 from musterbook.functions.accounts import LIVE
-from musterbook.functions.entries import ENTRY_RANK, EXPORT_DAY, SYNCED_COLUMNS, midnight_stamp
+from musterbook.functions.entries import (
+    ATTRIBUTES,
+    ENTRY_RANK,
+    EXPORT_DAY,
+    midnight_stamp,
+    synced_columns,
+)
 from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
 from musterbook.workspace import materialize
@@ -26,9 +33,14 @@ def sync_watermark(mirror: DataFrame) -> DataFrame:
     return latest.selectExpr("max_changed", f"{midnight_stamp('max_changed')} AS bound")
 
 
-def directory_changes(entries: DataFrame, mirror: DataFrame, full: bool = False) -> DataFrame:
+def directory_changes(
+    entries: DataFrame,
+    mirror: DataFrame,
+    full: bool = False,
+    mapping: Mapping[str, str] = ATTRIBUTES,
+) -> DataFrame:
     """The valid entries from the watermark on; all of them if ``full`` or if there is none."""
-    valid = valid_entries(entries)
+    valid = valid_entries(entries, mapping)
     if full:
         return valid
     watermark = sync_watermark(mirror).select("max_changed").scalar()
@@ -47,22 +59,26 @@ def with_daily_watermark(parsed: DataFrame) -> DataFrame:
     return parsed.join(F.broadcast(watermarks), "export_day")
 
 
-def replayed_changes(feed: DataFrame, mirror: DataFrame) -> DataFrame:
+def replayed_changes(
+    feed: DataFrame, mirror: DataFrame, mapping: Mapping[str, str] = ATTRIBUTES
+) -> DataFrame:
     """The net effect on each account of one sync per export day, with its ``sightings``.
 
     A run can only raise the watermark to the latest change it sees, so every day's watermark is
     known up front. The runs then fold into one merge instead of one mirror rewrite per day.
     """
-    reachable = directory_changes(feed, mirror).selectExpr("*", f"{EXPORT_DAY} AS export_day")
+    columns = synced_columns(mapping)
+    reachable = directory_changes(feed, mirror, mapping=mapping)
+    reachable = reachable.selectExpr("*", f"{EXPORT_DAY} AS export_day")
     applied = (
         with_daily_watermark(reachable)
         .where(_REACHES_WATERMARK)
         .groupBy("username", "export_day")
-        .agg(F.expr(f"max_by(struct({', '.join(SYNCED_COLUMNS)}), {ENTRY_RANK}) AS entry"))
+        .agg(F.expr(f"max_by(struct({', '.join(columns)}), {ENTRY_RANK}) AS entry"))
     )
     last_present = (
         f"max_by(entry.{name}, if(entry.{name} IS NULL, NULL, export_day)) AS {name}"
-        for name in SYNCED_COLUMNS
+        for name in columns
     )
     return applied.groupBy("username").agg(*exprs(*last_present, "count(*) AS sightings"))
 

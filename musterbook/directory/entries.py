@@ -1,20 +1,23 @@
 """From raw directory entries to typed account rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.entries import (
+    ATTRIBUTES,
     DISABLED_FLAG,
     ENTRY_RANK,
     SYNCED_COLUMNS,
     TEXT_COLUMNS,
     TYPED_COLUMNS,
     USERNAME,
+    attribute,
     control_number,
     raw,
     stamp_day,
+    text_columns,
 )
 from musterbook.functions.sql import exprs
 from musterbook.operators.projection import computed_once, unfused
@@ -32,10 +35,11 @@ def account_status(accounts: DataFrame) -> DataFrame:
     return accounts.withColumn("is_active", F.expr(f"(useraccountcontrol & {DISABLED_FLAG}) = 0"))
 
 
-def parse_entries(entries: DataFrame) -> DataFrame:
+def parse_entries(entries: DataFrame, mapping: Mapping[str, str] = ATTRIBUTES) -> DataFrame:
     """Add the mirror's columns, the raw ``when_changed`` and a ``reject_reason`` to each entry.
 
-    An absent attribute gives null. Spark computes only the columns that a caller goes on to use.
+    ``mapping`` names the attribute of each text column, and an absent attribute gives null. Spark
+    computes only the columns that a caller goes on to use.
     """
     picked = computed_once(
         entries,
@@ -53,14 +57,14 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     return account_status(typed).selectExpr(
         f"{unfused('seq')} AS seq",
         "* EXCEPT (seq, control, when_created)",
-        *(f"{raw(column)} AS {column}" for column in TEXT_COLUMNS),
+        *(f"{attribute(mapping[column])} AS {column}" for column in text_columns(mapping)),
         f"{_REJECT_REASON} AS reject_reason",
     )
 
 
-def valid_entries(entries: DataFrame) -> DataFrame:
+def valid_entries(entries: DataFrame, mapping: Mapping[str, str] = ATTRIBUTES) -> DataFrame:
     """The parsed entries that have a username, a control number and no unreadable date."""
-    return parse_entries(entries).where("reject_reason IS NULL")
+    return parse_entries(entries, mapping).where("reject_reason IS NULL")
 
 
 def dated_entries(entries: DataFrame) -> DataFrame:

@@ -57,19 +57,3 @@ def department_transfers(feed: DataFrame) -> DataFrame:
         .groupBy("month", "from_department", "to_department")
         .agg(*exprs("count(*) AS transfers", "count(DISTINCT username) AS accounts"))
     )
-
-
-def status_changes(dated: DataFrame) -> DataFrame:
-    """The dated entries that disable an account or enable it again."""
-    entries = dated.selectExpr("username", *ENTRY_ORDER, "changed", "is_active")
-    return (
-        with_previous(entries, "is_active", "seq")
-        .where("is_active != previous_is_active")
-        .selectExpr(
-            "seq",
-            "username",
-            "changed AS change_day",
-            "if(is_active, 'enabled', 'disabled') AS change",
-            "previous_seq",
-        )
-    )

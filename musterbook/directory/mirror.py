@@ -80,7 +80,7 @@ def live_accounts(mirror: DataFrame) -> DataFrame:
 
 def missing_accounts(mirror: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The live usernames that the full listing no longer has."""
-    return live_accounts(mirror).join(_listed_names(snapshot), "username", "anti")
+    return live_accounts(mirror).join(listed_names(snapshot), "username", "anti")
 
 
 def require_listing(snapshot: DataFrame) -> None:
@@ -109,10 +109,10 @@ def soft_delete(mirror: DataFrame, snapshot: DataFrame, as_of: date) -> DataFram
         "is_deleted": F.expr(f"if({missing}, true, is_deleted)"),
         "deleted": F.expr(f"if({missing}, {date_literal(as_of)}, deleted)"),
     }
-    listed = _listed_names(snapshot).selectExpr("username", "true AS listed")
+    listed = listed_names(snapshot).selectExpr("username", "true AS listed")
     return mirror.join(listed, "username", "left").withColumns(marks).drop("listed")
 
 
-def _listed_names(snapshot: DataFrame) -> DataFrame:
-    """Every row counts, however malformed, so only the key column is ever read."""
+def listed_names(snapshot: DataFrame) -> DataFrame:
+    """The usernames of a listing. Every row counts, however malformed, so only its key is read."""
     return snapshot.selectExpr("entry_key AS username").distinct()

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.directory import audits, changes, entries, history, managers, mirror, profiling
+from musterbook.functions.entries import synced_columns
 from musterbook.settings import REPORT_DATE
 from musterbook.sources.tables import Tables
 from musterbook.workspace import materialize
@@ -36,9 +37,10 @@ def latest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the next incremental sync would add to the mirror."""
     tables = Tables(spark, data_dir)
-    stored = tables.mirror
-    pending = changes.directory_changes(tables.feed, stored)
-    return mirror.new_accounts(stored, materialize(entries.latest_entries(pending)))
+    stored, mapping = tables.mirror, tables.mapping
+    pending = changes.directory_changes(tables.feed, stored, mapping=mapping)
+    newest = entries.latest_entries(pending, synced_columns(mapping))
+    return mirror.new_accounts(stored, materialize(newest))
 
 
 def live_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +64,13 @@ def account_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: each insert, changed value and deletion that the next sync would make."""
     tables = Tables(spark, data_dir)
-    return audits.sync_preview(tables.mirror, tables.feed, tables.snapshot)
+    return audits.sync_preview(tables.mirror, tables.feed, tables.snapshot, tables.mapping)
 
 
 def mirror_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed changes, values that the directory dropped and deleted accounts that came back."""
     tables = Tables(spark, data_dir)
-    return audits.mirror_drift(tables.mirror, tables.snapshot)
+    return audits.mirror_drift(tables.mirror, tables.snapshot, tables.mapping)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """What the attributes of a directory entry mean."""
 
+from collections.abc import Mapping
+
 from musterbook.functions.sql import text_literal
+from musterbook.schemas import MIRROR
 
 # Mirror column -> the directory attribute that fills it.
 ATTRIBUTES = {
@@ -55,6 +58,26 @@ def raw(column: str) -> str:
     return attribute(ATTRIBUTES[column])
 
 
+def remapped(mapping: Mapping[str, str], changes: Mapping[str, str]) -> dict[str, str]:
+    """A mapping like ``ATTRIBUTES`` in which some text columns are filled by other attributes."""
+    open_columns = {name for name, kind in MIRROR.items() if kind == "string"}
+    if unknown := sorted(changes.keys() - (open_columns - {"username", "manager"})):
+        raise ValueError(f"no attribute can be mapped to {', '.join(unknown)}")
+    if not all(changes.values()):
+        raise ValueError("every mapped column needs the name of an attribute")
+    return {**mapping, **changes}
+
+
+def text_columns(mapping: Mapping[str, str]) -> tuple[str, ...]:
+    """The columns that a mapping copies as text."""
+    return tuple(name for name in mapping if name not in ("username", *TYPED_COLUMNS))
+
+
+def synced_columns(mapping: Mapping[str, str]) -> tuple[str, ...]:
+    """``SYNCED_COLUMNS``, and after them any that only this mapping fills."""
+    return SYNCED_COLUMNS + tuple(name for name in mapping if name not in ATTRIBUTES)
+
+
 USERNAME = f"coalesce({raw('username')}, entry_key)"
 
 

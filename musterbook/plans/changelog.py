@@ -23,24 +23,36 @@ def log_mirror_changes(spark: SparkSession, source: str, target: str) -> DataFra
     """Add to ``mirror_changelog`` what each new version of the mirror changed, and return it all.
 
     The first version is compared with the source's mirror, if it has one. Once this has run, the
-    versions before the latest can be deleted without losing their story.
+    versions before the latest can be deleted without losing their story. The changes of one that
+    was deleted earlier are logged with the next that is still there.
     """
     job = Job(spark, source, target)
-    mirror = job.table("account_mirror")
-    changelog = AppendTable(spark, job.path("mirror_changelog"), _CHANGELOG, "version")
-    logged = mirror.version
-    while logged and not _receipt(changelog, logged).exists():
-        logged -= 1
-
-    for version in range(logged + 1, mirror.version + 1):
-        before = mirror.read(version - 1) if version > 1 else _first_mirror(job)
-        changes = mirror_changes(before, mirror.read(version))
+    mirror, changelog = job.table("account_mirror"), _changelog(job)
+    logged = last_logged_version(job)
+    for version in filter(mirror.holds, range(logged + 1, mirror.version + 1)):
+        before = mirror.read(logged) if logged else _first_mirror(job)
+        changes, logged = mirror_changes(before, mirror.read(version)), version
         numbered = changes.selectExpr("*", f"{version} AS version")
         changelog.append_new(numbered, ["username", "column_name"])
         _note_logged(changelog, version)
     return changelog.read()
 
 
+def last_logged_version(job: Job) -> int:
+    """The version of the mirror that the changelog will go on from; 0 if it has never run."""
+    changelog = _changelog(job)
+    if not SharedPath(job.spark, changelog.path).exists():
+        return 0
+    logged = job.table("account_mirror").version
+    while logged and not _receipt(changelog, logged).exists():
+        logged -= 1
+    return logged
+
+
+def _changelog(job: Job) -> AppendTable:
+    return AppendTable(job.spark, job.path("mirror_changelog"), _CHANGELOG, "version")
+
+
 def _first_mirror(job: Job) -> DataFrame:
     if job.inputs.was_delivered("account_mirror"):
         return job.inputs.delivered("account_mirror")

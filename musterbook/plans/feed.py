@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.directory import entries, history
 from musterbook.plans.job import Job
 from musterbook.schemas import FEED
-from musterbook.workspace import materialize
+from musterbook.workspace import materialize, scratch_scope
 
 
 def normalize_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -22,6 +22,7 @@ def normalize_accounts(spark: SparkSession, source: str, target: str | None = No
     return stored.unionByName(entries.normalize_accounts(rejected), allowMissingColumns=True)
 
 
+@scratch_scope()
 def feed_compaction(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each account's newest valid entry as ``compacted_feed`` and say which one it is."""
     job = Job(spark, source, target)
@@ -32,6 +33,7 @@ def feed_compaction(spark: SparkSession, source: str, target: str | None = None)
     return kept.select("username", "seq", "when_changed", "versions")
 
 
+@scratch_scope()
 def account_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store every version of each account's title, department, manager and status."""
     job = Job(spark, source, target)

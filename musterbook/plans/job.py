@@ -1,16 +1,20 @@
 """What every job has: its inputs, the tables it stores and a quarantine for malformed entries."""
 
 import logging
+from collections import defaultdict
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.directory.entries import rejected_entries
+from musterbook.functions.entries import ATTRIBUTES
 from musterbook.operators.constraints import require_constraints
 from musterbook.plans.concurrency import meanwhile
 from musterbook.schemas import MIRROR, TABLES, bookkeeping
 from musterbook.sources.appends import AppendTable
+from musterbook.sources.files import SharedPath
 from musterbook.sources.tables import Tables, without_bookkeeping
 from musterbook.sources.versions import VersionedTable
 from musterbook.workspace import new_folder
@@ -25,13 +29,14 @@ class Job:
         self.spark = spark
         self.inputs = Tables(spark, source)
         self.target = target or new_folder(spark, "output")
+        self.versions_made: dict[str, dict[int, SharedPath]] = defaultdict(dict)
         log.info("reading %s and writing to %s", source, self.target)
 
     def path(self, name: str) -> str:
         return f"{self.target}/{name}"
 
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(name))
+        return VersionedTable(self.spark, self.path(name), self.versions_made[name])
 
     def quarantine_table(self, origin: str) -> AppendTable:
         """The malformed entries of the input table ``origin``, whole and with their reason."""
@@ -64,6 +69,11 @@ class MirrorStore:
     def progress(self) -> dict[str, Any]:
         return self._table.progress
 
+    @property
+    def mapping(self) -> Mapping[str, str]:
+        """The attribute behind each column. It is committed with the mirror, like progress."""
+        return self.progress.get("mapping", ATTRIBUTES) if self.is_stored else self._inputs.mapping
+
     def current(self) -> DataFrame:
         """The rows to build on, with any bookkeeping columns, which a job must pass along."""
         return self._table.read() if self.is_stored else self._inputs.mirror
@@ -76,7 +86,7 @@ class MirrorStore:
         """Replace the mirror, provided its usernames are unique and filled and counters filled."""
         stored = self._table.commit(
             rows.selectExpr(*MIRROR, *bookkeeping(rows.columns)),
-            progress=progress,
+            progress={"mapping": self.mapping, **progress},
             check=lambda staged: require_constraints(staged, "username", ["counter"]),
         )
         return without_bookkeeping(stored)

@@ -9,15 +9,20 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from musterbook.directory.entries import parse_entries
 from musterbook.directory.mirror import require_listing
 from musterbook.functions.entries import attribute
 from musterbook.functions.sql import text_literal
+from musterbook.operators.joins import lookup
 from musterbook.plans.job import Job
-from musterbook.schemas import FEED
+from musterbook.schemas import ENTRY, FEED
 from musterbook.sources.appends import AppendTable
 from musterbook.sources.exports import directory_scan
-from musterbook.workspace import materialize_counting
+from musterbook.sources.ldif import KEY_ATTRIBUTE
+from musterbook.sources.tables import CHANGE_DAY, NO_CHANGE_DAY, Tables
+from musterbook.workspace import materialize_counting, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -38,49 +43,92 @@ def extract_attributes(
     return _readable(_report_unreadable(Job(spark, exports, target), narrow))
 
 
+@scratch_scope()
 def land_changes(
-    spark: SparkSession, exports: str, file_format: str, data_dir: str, exported_at: datetime
+    spark: SparkSession,
+    exports: str,
+    file_format: str,
+    data_dir: str,
+    exported_at: datetime,
+    key_attribute: str = KEY_ATTRIBUTE,
 ) -> None:
-    """Add an export of changed entries to a data folder's feed.
+    """Add an export of changed entries to a data folder's feed, in a folder for each change day.
 
-    An entry whose number the feed already has is not added again, so exports may overlap.
-    An ``exported_at`` without a zone means UTC.
+    A sync then reads only the days from its watermark on. An entry whose number the feed already
+    has is not added again, so exports may overlap. An ``exported_at`` without a zone means UTC.
     """
     if exported_at.tzinfo:
         exported_at = exported_at.astimezone(UTC)
-    job = Job(spark, exports, data_dir)
-    entries = _readable(_report_unreadable(job, directory_scan(spark, exports, file_format)))
-    stamped = entries.selectExpr(
-        "*", f"TIMESTAMP_NTZ '{exported_at:%Y-%m-%d %H:%M:%S}' AS exported_at"
+    job, landed = Job(spark, exports, data_dir), Tables(spark, data_dir)
+    entries = _readable(_report_unreadable(job, _scan(job, file_format, key_attribute)))
+    if landed.has("directory_feed"):
+        numbers = F.col("seq").between(*entries.selectExpr("min(seq)", "max(seq)").first())
+        entries = entries.join(landed.feed.where(numbers), "seq", "anti")
+    filed = parse_entries(entries.dropDuplicates(["seq"])).selectExpr(
+        *ENTRY,
+        f"TIMESTAMP_NTZ '{exported_at:%Y-%m-%d %H:%M:%S}' AS exported_at",
+        f"""if(reject_reason IS NULL AND changed IS NOT NULL, string(changed), '{NO_CHANGE_DAY}')
+            AS {CHANGE_DAY}""",
     )
-    AppendTable(spark, job.path("directory_feed.parquet"), FEED).append_new(stamped, ["seq"])
+    columns = {**FEED, CHANGE_DAY: "string"}
+    AppendTable(spark, job.path("directory_feed.parquet"), columns, CHANGE_DAY).append(filed)
 
 
-def land_listing(spark: SparkSession, exports: str, file_format: str, data_dir: str) -> DataFrame:
+@scratch_scope()
+def land_listing(
+    spark: SparkSession,
+    exports: str,
+    file_format: str,
+    data_dir: str,
+    key_attribute: str = KEY_ATTRIBUTE,
+) -> DataFrame:
     """Make an export of the whole directory a data folder's snapshot, and return it as stored.
 
-    An unreadable record that still shows its account stays listed, without attributes, so that the
-    next sync does not take the account for removed.
+    Damage must not make the next sync take an account for removed. So an unreadable record that
+    still shows its account stays listed, without attributes. A record without a key is reported
+    too, and the accounts that hold its DN in the folder's mirror are listed in its place.
     """
-    job = Job(spark, exports, data_dir)
-    scanned = _report_unreadable(job, directory_scan(spark, exports, file_format))
-    listing = scanned.where("unreadable IS NULL OR entry_key IS NOT NULL").selectExpr(
-        "coalesce(seq, xxhash64(unreadable)) AS seq",
-        "entry_key",
-        "if(unreadable IS NULL, attrs, NULL) AS attrs",
+    job, landed = Job(spark, exports, data_dir), Tables(spark, data_dir)
+    keyless = "coalesce(entry_key, '') = ''"
+    scanned = _report_unreadable(
+        job,
+        _scan(job, file_format, key_attribute),
+        record=f"coalesce(unreadable, if({keyless}, to_json(struct(seq, attrs)), NULL))",
+    ).withColumn("seq", F.expr("coalesce(seq, xxhash64(unreadable))"))
+    # Where damage has run two records together, their keys are the lines of one value.
+    damaged = scanned.where(r"unreadable IS NOT NULL OR contains(entry_key, '\n')")
+    spared = damaged.selectExpr("seq", r"explode(split(entry_key, '\n')) AS entry_key")
+    if landed.has("account_mirror"):
+        dn = f"lower(coalesce({attribute('dn')}, {attribute('distinguishedName')})) AS dn"
+        unnamed = scanned.where(keyless).groupBy(F.expr(dn)).agg(F.expr("min(seq) AS seq"))
+        holders = landed.mirror.selectExpr("lower(distinguishedname) AS dn", "username")
+        found = lookup(holders, unnamed, "dn", how="inner")
+        spared = spared.union(found.selectExpr("xxhash64(seq, username)", "username"))
+    listing = _readable(scanned).unionByName(spared, allowMissingColumns=True)
+    return job.table("directory_snapshot").commit(listing, check=_require_keys)
+
+
+def _scan(job: Job, file_format: str, key_attribute: str) -> DataFrame:
+    spellings = list(Tables(job.spark, job.target).mapping.values())
+    return directory_scan(
+        job.spark, job.inputs.folder, file_format, key_attribute=key_attribute, spellings=spellings
     )
-    return job.table("directory_snapshot").commit(listing, check=require_listing)
 
 
-def _report_unreadable(job: Job, scanned: DataFrame) -> DataFrame:
-    rows, counts = materialize_counting(scanned, unreadable="unreadable IS NOT NULL")
-    if counts["unreadable"]:
+def _require_keys(listing: DataFrame) -> None:
+    require_listing(listing.where("entry_key != ''"))
+
+
+def _report_unreadable(job: Job, scanned: DataFrame, record: str = "unreadable") -> DataFrame:
+    """Store the scanned rows, and report those for which ``record`` is not null."""
+    rows, counts = materialize_counting(scanned, faulty=f"{record} IS NOT NULL")
+    if counts["faulty"]:
         report = AppendTable(job.spark, job.path("quarantine/unreadable_records"), _UNREADABLE)
-        records = rows.where("unreadable IS NOT NULL").selectExpr(
-            f"{text_literal(job.inputs.folder)} AS export", "unreadable AS record"
+        records = rows.selectExpr(
+            f"{text_literal(job.inputs.folder)} AS export", f"{record} AS record"
         )
-        report.append_new(records, ["record", "export"])
-        log.warning("skipped %d unreadable records; see %s", counts["unreadable"], report.path)
+        report.append_new(records.where("record IS NOT NULL"), ["record", "export"])
+        log.warning("skipped %d unreadable records; see %s", counts["faulty"], report.path)
     return rows
 
 

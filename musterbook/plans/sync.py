@@ -1,6 +1,7 @@
 """Keeping the account mirror in step with the directory: the whole refresh, or a step of it."""
 
 import logging
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,22 +9,34 @@ from pyspark.sql import functions as F
 
 from musterbook.avatars.flags import avatar_check_due, avatar_flags
 from musterbook.directory import managers, mirror
-from musterbook.directory.changes import directory_changes, replayed_changes
-from musterbook.directory.entries import latest_entries, valid_entries
-from musterbook.functions.entries import EXPORT_DAY
+from musterbook.directory.changes import replayed_changes, sync_watermark
+from musterbook.directory.entries import latest_entries, parse_entries, valid_entries
+from musterbook.functions.entries import EXPORT_DAY, remapped, synced_columns
+from musterbook.functions.sql import date_literal
 from musterbook.plans.concurrency import meanwhile
 from musterbook.plans.job import Job, MirrorStore
 from musterbook.plans.stats import store_daily_stats
+from musterbook.schemas import TABLES
 from musterbook.settings import REPORT_DATE
 from musterbook.sources.tables import Tables
-from musterbook.workspace import materialize, new_folder
+from musterbook.workspace import materialize, new_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
 # Mode of a sync -> the table whose entries it applies.
 MODES = {"incremental": "directory_feed", "full": "directory_snapshot"}
+# Step that a sync can be told to skip -> the tables that only this step reads.
+OPTIONAL_STEPS = {
+    "avatars": ("avatar_payloads",),
+    "stats": tuple(name for name in TABLES if name.startswith("tracker_")),
+}
 
+# The columns that the steps after the merge write, and the others that they read.
+_STATE = ("has_gravatar", "gravatar_check_date", "is_deleted", "deleted", "manager")
+_STATE_INPUTS = ("username", "mail", "distinguishedname", "managerdn")
 
+
+@scratch_scope()
 def run_sync(
     spark: SparkSession,
     *,
@@ -32,16 +45,17 @@ def run_sync(
     as_of: date,
     mode: str,
     max_missing: float | None = None,
+    skip: Collection[str] = (),
 ) -> DataFrame:
     """Refresh the mirror and the daily stats in ``target`` and return the mirror as stored.
 
     In order: merge the directory's entries, check avatars if due, mark unlisted accounts as
     deleted, and resolve managers. Deletion comes before managers so that nobody is given one who
     has just left. Meanwhile the tracker's metrics are noted and malformed entries quarantined.
-    A source without pictures, or without a tracker, is synced without that step.
+    A site without pictures or without a tracker names ``avatars`` or ``stats`` in ``skip``.
 
-    Nothing is stored if the full listing is empty, or if it lacks a larger share of the live
-    accounts than a given ``max_missing``.
+    Nothing is stored if an input is absent, if the full listing is empty, or if it lacks a larger
+    share of the live accounts than a given ``max_missing``.
 
     The mirror is committed last, together with a mark of the entries it has merged. A run that
     stopped earlier starts over. One that finds its mark leaves out the merge, the only step that
@@ -52,20 +66,18 @@ def run_sync(
         raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
     job = Job(spark, source, target)
     store = MirrorStore(job)
-    snapshot, entries = job.inputs.snapshot, job.inputs.read(MODES[mode])
+    _require_inputs(job, skip)
+    snapshot, before = job.inputs.snapshot, store.current()
     mirror.require_listing(snapshot)
     if max_missing is not None:
-        mirror.require_coverage(store.current(), snapshot, max_missing)
-
-    stats = meanwhile(spark, lambda: _note_stats(job, as_of))
-    with stats, job.quarantining(MODES[mode], entries):
-        step, mark = f"{mode}_sync", {"as_of": as_of.isoformat(), **_fingerprint(entries)}
-        rows = before = store.current()
-        if not _already_applied(store, step, mark):
-            rows = _merge_entries(before, entries, full=mode == "full")
-        if _is_supplied(job, "avatar_payloads") and _avatars_are_due(before, as_of):
-            rows = avatar_flags(rows, job.inputs.payloads, as_of)
-        rows = managers.resolve_managers(mirror.soft_delete(rows, snapshot, as_of))
+        mirror.require_coverage(before, snapshot, max_missing)
+
+    with meanwhile(spark, lambda: "stats" in skip or store_daily_stats(job, as_of)):
+        step = f"{mode}_sync"
+        merged, mark = _merge_once(job, store, MODES[mode], step, as_of)
+        check = "avatars" not in skip and _avatars_are_due(before, as_of)
+        rows = before if merged is None else materialize(merged)
+        rows = _with_state(rows, snapshot, job.inputs.payloads if check else None, as_of)
     return store.store(rows, **{step: mark})
 
 
@@ -85,19 +97,31 @@ def sync_cycle_full(
     return run_sync(spark, source=source, target=target, as_of=as_of, mode="full")
 
 
-def mirror_initial_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Create the mirror from the full listing. One that the target already has is left alone."""
+@scratch_scope()
+def mirror_initial_load(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    mapping: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Create the mirror from the full listing. One that the target already has is left alone.
+
+    ``mapping`` gives text columns other attributes than the usual ones, for later syncs as well.
+    """
     job = Job(spark, source, target)
     existing = Tables(spark, job.target)
     if existing.has("account_mirror"):
         log.info("%s already has a mirror", job.target)
         return existing.mirror
-    snapshot = job.inputs.snapshot
+    store, snapshot = MirrorStore(job), job.inputs.snapshot
+    mapping = remapped(store.mapping, mapping or {})
     with job.quarantining("directory_snapshot", snapshot):
-        rows = mirror.as_mirror_rows(materialize(latest_entries(valid_entries(snapshot))))
-    return MirrorStore(job).store(managers.resolve_managers(rows))
+        accounts = latest_entries(valid_entries(snapshot, mapping), synced_columns(mapping))
+        rows = mirror.as_mirror_rows(materialize(accounts))
+    return store.store(managers.resolve_managers(rows), mapping=mapping)
 
 
+@scratch_scope()
 def sync_catch_up(
     spark: SparkSession, source: str, target: str | None = None, days_per_commit: int | None = None
 ) -> DataFrame:
@@ -123,24 +147,21 @@ def sync_catch_up(
         applied = sorted([*applied, *days])
         exports = feed.where(F.expr(export_day).isin(days))
         with job.quarantining("directory_feed", exports):
-            before = store.current()
-            rows = mirror.upsert_accounts(before, replayed_changes(exports, before))
+            before, mapping = store.current(), store.mapping
+            changes = replayed_changes(exports, before, mapping)
+            rows = mirror.upsert_accounts(before, changes, synced_columns(mapping))
         if not pending:
-            return store.store(managers.resolve_managers(rows), export_days=applied)
+            return store.store(managers.resolve_managers(materialize(rows)), export_days=applied)
         store.store(rows, export_days=applied)
 
 
+@scratch_scope()
 def upsert_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge the changes since the watermark into the mirror, keeping what they leave out."""
     job = Job(spark, source, target)
     store = MirrorStore(job)
-    feed = job.inputs.feed
-    mark = _fingerprint(feed)
-    if _already_applied(store, "upsert", mark):
-        return store.read()
-    with job.quarantining("directory_feed", feed):
-        rows = _merge_entries(store.current(), feed, full=False)
-    return store.store(rows, upsert=mark)
+    merged, mark = _merge_once(job, store, "directory_feed", "upsert", as_of=None)
+    return store.read() if merged is None else store.store(merged, upsert=mark)
 
 
 def soft_delete_accounts(
@@ -178,34 +199,72 @@ def _require_settings(**settings: object) -> None:
         raise ValueError(f"missing sync settings: {', '.join(missing)}")
 
 
-def _is_supplied(job: Job, table: str) -> bool:
-    supplied = job.inputs.has(table)
-    if not supplied:
-        log.warning("%s has no %s; the sync leaves that step out", job.inputs.folder, table)
-    return supplied
+def _require_inputs(job: Job, skip: Collection[str]) -> None:
+    if unknown := sorted(set(skip) - OPTIONAL_STEPS.keys()):
+        raise ValueError(f"only {' and '.join(OPTIONAL_STEPS)} can be skipped, not {unknown}")
+    for step, tables in OPTIONAL_STEPS.items():
+        if absent := [table for table in tables if step not in skip and not job.inputs.has(table)]:
+            raise FileNotFoundError(
+                f"{job.inputs.folder} has no {', '.join(absent)}; supply that or skip {step!r}"
+            )
 
 
-def _note_stats(job: Job, as_of: date) -> None:
-    if _is_supplied(job, "tracker_issues"):
-        store_daily_stats(job, as_of)
+def _merge_once(
+    job: Job, store: MirrorStore, origin: str, step: str, as_of: date | None
+) -> tuple[DataFrame | None, dict]:
+    """The mirror with the pending entries of ``origin`` merged, and a mark of those entries.
 
-
-def _merge_entries(rows: DataFrame, entries: DataFrame, full: bool) -> DataFrame:
-    return mirror.upsert_accounts(rows, latest_entries(directory_changes(entries, rows, full)))
+    There is no merged mirror if the entries that the step's last mark covers are still the same.
+    """
+    before, last, day = store.current(), store.progress.get(step, {}), as_of and str(as_of)
+    is_feed = origin == "directory_feed"
+    watermark = sync_watermark(before).first().max_changed if is_feed else None
+    # The last run has moved the watermark, so a rerun is recognised from where that one started.
+    starts = [watermark]
+    if "since" in last and last["as_of"] == day:
+        starts.append(last["since"] and date.fromisoformat(last["since"]))
+    earliest = None if None in starts else min(starts)
+
+    entries = job.inputs.feed_from(earliest) if is_feed else job.inputs.read(origin)
+    parsed = materialize(
+        parse_entries(entries, store.mapping)
+        .where(f"reject_reason IS NOT NULL OR {_pending(earliest)}")
+        .withColumn("digest", F.expr("xxhash64(seq, entry_key, sort_array(map_entries(attrs)))"))
+        .withColumn("attrs", F.expr("if(reject_reason IS NULL, NULL, attrs)"))
+    )
+    rejected = parsed.where("reject_reason IS NOT NULL").select(*TABLES[origin])
+    with job.quarantining(origin, rejected):
+        marks = [{"as_of": day, **_fingerprint(parsed, start)} for start in starts]
+        if last == marks[-1]:
+            log.info("%s has already applied %s", step, last)
+            return None, last
+        columns = synced_columns(store.mapping)
+        accounts = latest_entries(parsed.where(_pending(watermark)), columns)
+        return mirror.upsert_accounts(before, accounts, columns), marks[0]
+
+
+def _pending(since: date | None) -> str:
+    return "(reject_reason IS NULL" + (f" AND changed >= {date_literal(since)})" if since else ")")
+
+
+def _fingerprint(parsed: DataFrame, since: date | None) -> dict[str, int | str | None]:
+    """A summary of the entries' content. Their order does not change it, but a repeat does."""
+    summary = parsed.where(_pending(since)).selectExpr(
+        "count(*) AS entries", "string(sum(CAST(digest AS DECIMAL(28)))) AS checksum"
+    )
+    return {"since": since and str(since), **summary.first().asDict()}
+
+
+def _with_state(
+    rows: DataFrame, snapshot: DataFrame, payloads: DataFrame | None, as_of: date
+) -> DataFrame:
+    """Settle avatars, deletions and managers on a few columns, and join them back once."""
+    state = rows.select(*_STATE_INPUTS, *_STATE)
+    if payloads is not None:
+        state = avatar_flags(state, payloads, as_of)
+    state = managers.resolve_managers(materialize(mirror.soft_delete(state, snapshot, as_of)))
+    return rows.drop(*_STATE).join(state.select("username", *_STATE), "username", "left")
 
 
 def _avatars_are_due(rows: DataFrame, as_of: date) -> bool:
     return avatar_check_due(rows, as_of).select("due").first().due
-
-
-def _fingerprint(entries: DataFrame) -> dict[str, int | None]:
-    """A summary of the entry numbers that tells a rerun from a run with new exports."""
-    summary = entries.selectExpr("count(*) AS entries", "bit_xor(xxhash64(seq)) AS checksum")
-    return summary.first().asDict()
-
-
-def _already_applied(store: MirrorStore, step: str, mark: dict) -> bool:
-    applied = store.progress.get(step) == mark
-    if applied:
-        log.info("%s has already applied %s", step, mark)
-    return applied

@@ -168,6 +168,17 @@ TABLES = {
 }
 
 
+class MissingColumnError(ValueError):
+    """A table lacks a column that results depend on."""
+
+
+def require_columns(table: str, present: Iterable[str], needed: Iterable[str]) -> None:
+    """Raise unless every needed column is present, in whatever case."""
+    known = {name.lower() for name in present}
+    if missing := [name for name in needed if name.lower() not in known]:
+        raise MissingColumnError(f"{table} lacks the column(s) {', '.join(missing)}")
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as a schema string for Spark's readers."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

@@ -3,16 +3,20 @@
 import secrets
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.functions.sql import exprs
+from musterbook.functions.sql import date_literal, exprs, text_literal
 from musterbook.schemas import ddl
 from musterbook.sources.files import SharedPath
 from musterbook.sources.tables import empty_table
 from musterbook.workspace import materialize
 
+_PERIOD = "period"
+_DAY_FOLDERS_PER_APPEND = 35
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -69,3 +73,46 @@ class AppendTable:
         lowest, highest = rows.selectExpr(f"min({column})", f"max({column})").first()
         landed = self.read(self.periods_of(rows) if self.period else None)
         return landed.where(F.col(column).between(lowest, highest))
+
+
+@dataclass(frozen=True)
+class DayLog:
+    """A log, divided by its date column ``day``, whose readers do not mind copies.
+
+    Of each append, the latest days get a folder each. Earlier ones share that of their month, so
+    loading years of history does not make thousands of small files.
+    """
+
+    spark: SparkSession
+    path: str
+    columns: Mapping[str, str]
+    day: str
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of some days. Only the folders of those days are opened."""
+        if days is None:
+            return self._table.read().drop(_PERIOD)
+        periods = {period for day in days for period in (str(day), str(day)[:7])}
+        listed = ", ".join(["NULL", *map(text_literal, sorted(periods))])
+        wanted = f"{_PERIOD} IN ({listed}) AND string({self.day}) IN ({listed})"
+        return self._table.read().where(wanted).drop(_PERIOD)
+
+    def read_from(self, day: date) -> DataFrame:
+        """The rows of that day and later. No folder of earlier days is opened."""
+        folders = f"{_PERIOD} >= '{day}' OR {_PERIOD} = '{str(day)[:7]}'"
+        return self._table.read().where(folders).where(F.col(self.day) >= day).drop(_PERIOD)
+
+    def days_of(self, rows: DataFrame) -> list[date]:
+        """The days on which ``rows`` fall, in order: a list as short as the calendar."""
+        return sorted(day for (day,) in rows.select(self.day).distinct().collect())
+
+    def append(self, rows: DataFrame) -> None:
+        """Land the rows, which are read twice and so should be materialized."""
+        if days := self.days_of(rows)[-_DAY_FOLDERS_PER_APPEND:]:
+            width = f"if({self.day} >= {date_literal(days[0])}, 10, 7)"
+            period = f"left(string({self.day}), {width}) AS {_PERIOD}"
+            self._table.append(rows.selectExpr("*", period))
+
+    @property
+    def _table(self) -> AppendTable:
+        return AppendTable(self.spark, self.path, {**self.columns, _PERIOD: "string"}, _PERIOD)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.sql import text_literal
 from musterbook.schemas import ENTRY, ddl
-from musterbook.sources.ldif import read_ldif
+from musterbook.sources.ldif import KEY_ATTRIBUTE, read_ldif
+
+FORMATS = ("json", "ldif", "parquet")
 
 
 def directory_scan(
@@ -15,15 +17,22 @@ def directory_scan(
     path: str,
     file_format: str = "json",
     attributes: Sequence[str] | None = None,
+    *,
+    key_attribute: str = KEY_ATTRIBUTE,
+    spellings: Sequence[str] = (),
 ) -> DataFrame:
     """The entries of exports in ``json`` lines, ``parquet`` or ``ldif``, or some attributes only.
 
     A record that cannot be read fails nothing: its row has the text in the column ``unreadable``,
-    which is null for all others.
+    which is null for all others. LDIF has no key of its own and takes it from ``key_attribute``; it
+    ignores the case of names, and ``spellings`` says how to write those of the site's own.
     """
-    if file_format not in _READERS:
-        raise ValueError(f"unknown export format {file_format!r}; choose from {sorted(_READERS)}")
-    entries = _READERS[file_format](spark, path)
+    if file_format == "ldif":
+        entries = read_ldif(spark, path, key_attribute, [*spellings, *(attributes or ())])
+    elif file_format in FORMATS:
+        entries = (_read_json_lines if file_format == "json" else _read_parquet)(spark, path)
+    else:
+        raise ValueError(f"unknown export format {file_format!r}; choose from {FORMATS}")
     if attributes is None:
         return entries
     wanted = f"CAST(array({', '.join(map(text_literal, attributes))}) AS ARRAY<STRING>)"
@@ -45,6 +54,3 @@ def _read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ddl(ENTRY)).parquet(path).selectExpr("*", "string(NULL) AS unreadable")
-
-
-_READERS = {"json": _read_json_lines, "parquet": _read_parquet, "ldif": read_ldif}

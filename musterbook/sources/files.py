@@ -22,6 +22,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def names(self) -> list[str]:
+        """What a folder holds, without hidden names; nothing for a file."""
+        if not self._files.getFileStatus(self._path).isDirectory():
+            return []
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()

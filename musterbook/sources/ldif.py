@@ -1,51 +1,73 @@
 """LDIF (RFC 2849), the text format in which directory servers and their tools export entries."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.functions.entries import attribute, raw
+from musterbook.functions.entries import ATTRIBUTES, attribute
+from musterbook.functions.sql import text_literal
 from musterbook.operators.projection import computed_once
 
+KEY_ATTRIBUTE = ATTRIBUTES["username"]
+
 # The directory's own running number of an entry's last change.
 _SEQUENCE_ATTRIBUTE = "uSNChanged"
 
 # A name, then either two colons and base64 or one colon and plain text. Values by URL are refused.
 _SOUND_LINE = r"(?s)\A[A-Za-z0-9][A-Za-z0-9;.-]*:(: *[A-Za-z0-9+/]*={0,2}|(?![:<]).*)\z"
 
+# A record ends at a blank line, or where the next one begins although that line is missing.
+_RECORDS = r"explode(split(value, r'(?i)\r?\n(\r?\n|(?=dn:))')) AS record"
+
 _LINES = r"""filter(
-    split(split(regexp_replace(record, r'\r?\n ', ''), r'\r?\n\r?\n')[0], r'\r?\n|\r\z'),
+    split(regexp_replace(record, r'\r?\n ', ''), r'\r?\n|\r\z'),
     line -> line != '' AND NOT startswith(line, '#'))"""
+_WITHOUT_VERSION = f"filter({_LINES}, (line, at) -> at > 0 OR line NOT RLIKE '(?i)^version: *1 *$')"
+
+_VALUE = """if(pair.encoded,
+    coalesce(try_validate_utf8(string(try_to_binary(pair.text, 'base64'))), pair.text),
+    pair.text)"""
 
 _PAIRS = """transform(lines, line -> struct(
     substring_index(line, ':', 1) AS name,
+    lower(substring_index(line, ':', 1)) AS folded,
     substr(line, instr(line, ':') + 1, 1) = ':' AS encoded,
     regexp_replace(line, '^[^:]*::? *', '') AS text))"""
 
-_VALUE = """if(pair.encoded,
-    coalesce(try_validate_utf8(string(try_to_binary(pair.text, 'base64'))), pair.text),
-    pair.text)"""
 
-_ATTRS = rf"""map_from_entries(transform(array_distinct(pairs.name), name -> struct(
-    name,
-    array_join(transform(filter(pairs, pair -> pair.name = name), pair -> {_VALUE}), '\n'))))"""
+def read_ldif(
+    spark: SparkSession,
+    path: str,
+    key_attribute: str = KEY_ATTRIBUTE,
+    attributes: Iterable[str] = (),
+) -> DataFrame:
+    """Every record of LDIF files as an entry, with the text of any ``unreadable`` one.
 
+    Only comments and the version line give no row. A record is unreadable if it does not begin
+    with ``dn:`` or has a malformed line; it still shows its key if it has one.
 
-def read_ldif(spark: SparkSession, path: str) -> DataFrame:
-    """The entries of LDIF files, with the text of any ``unreadable`` one.
-
-    Files are split where a line starts with ``dn:``, so a large one is read by many tasks. The
-    values of a repeated attribute are joined by line breaks, and binary ones stay in base64.
-    ``seq`` is the entry's ``uSNChanged``, or a hash of the entry if that was not exported.
+    Names ignore case. Those that the mirror uses, and ``attributes``, get their usual spelling, and
+    others that of their first line. The values of a repeated attribute are joined by line breaks,
+    and binary ones stay in base64. ``seq`` is the entry's ``uSNChanged``, or a hash of the entry if
+    that was not exported. Files are split at blank lines, so a large one is read by many tasks.
     """
-    records = (
-        spark.read.text(path, lineSep="\ndn:")
-        .where(r"value NOT RLIKE r'\A(#|version:|\r?\n|\r?\z)'")
-        .selectExpr("if(startswith(value, 'dn:'), value, concat('dn:', value)) AS record")
-    )
-    lined = computed_once(records, lines=_LINES)
+    known = ("dn", _SEQUENCE_ATTRIBUTE, *ATTRIBUTES.values(), *attributes)
+    spellings = {name.lower(): name for name in (key_attribute, *known)}
+    usual = f"map({', '.join(text_literal(part) for pair in spellings.items() for part in pair)})"
+    values = f"transform(filter(pairs, pair -> pair.folded = folded), pair -> {_VALUE})"
+    attrs = rf"""map_from_entries(transform(array_distinct(pairs.folded), folded -> struct(
+        coalesce({usual}[folded], pairs[int(array_position(pairs.folded, folded)) - 1].name),
+        array_join({values}, '\n'))))"""
+
+    first_line = spark.read.text(path, lineSep="\n").first()
+    blank_line = "\n\r\n" if first_line and first_line.value.endswith("\r") else "\n\n"
+    records = spark.read.text(path, lineSep=blank_line).selectExpr(_RECORDS)
+    lined = computed_once(records, lines=_WITHOUT_VERSION).where("size(lines) > 0")
     paired = computed_once(lined, pairs=_PAIRS)
-    return computed_once(paired, attrs=_ATTRS).selectExpr(
+    sound = f"pairs[0].folded = 'dn' AND forall(lines, line -> line RLIKE r'{_SOUND_LINE}')"
+    return computed_once(paired, attrs=attrs).selectExpr(
         f"coalesce(try_cast({attribute(_SEQUENCE_ATTRIBUTE)} AS BIGINT), xxhash64(lines)) AS seq",
-        f"{raw('username')} AS entry_key",
+        f"{attribute(spellings[key_attribute.lower()])} AS entry_key",
         "attrs",
-        f"if(forall(lines, line -> line RLIKE r'{_SOUND_LINE}'), NULL, record) AS unreadable",
+        f"if({sound}, NULL, record) AS unreadable",
     )

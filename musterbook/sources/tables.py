@@ -2,13 +2,19 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.schemas import TABLES, bookkeeping, ddl
+from musterbook.functions.entries import ATTRIBUTES
+from musterbook.schemas import FEED, TABLES, bookkeeping, ddl, require_columns
 from musterbook.sources.files import SharedPath
 from musterbook.sources.versions import VersionedTable
 
+# A landed feed is divided by this column. Invalid and undated entries have a folder of their own,
+# whose name sorts after every day.
+CHANGE_DAY, NO_CHANGE_DAY = "change_day", "none"
+
 
 def without_bookkeeping(stored: DataFrame) -> DataFrame:
     """A stored table as its readers see it."""
@@ -48,6 +54,23 @@ class Tables:
     filters = _table("saved_filters")
     shares = _table("share_permissions")
 
+    @property
+    def mapping(self) -> Mapping[str, str]:
+        """The attribute behind each column of the folder's mirror."""
+        return self._stored("account_mirror").progress.get("mapping", ATTRIBUTES)
+
+    def feed_from(self, day: date | None) -> DataFrame:
+        """The feed without the folders of earlier change days. Other files are read whole."""
+        if day is None or self._stored("directory_feed").exists:
+            return self.feed
+        root, prefix = SharedPath(self.spark, self._path("directory_feed")), f"{CHANGE_DAY}="
+        names = root.names()
+        recent = [name for name in names if not prefix <= name < f"{prefix}{day}"]
+        if recent == names:
+            return self.feed
+        paths = [f"{root.uri}/{name}" for name in recent]
+        return self._files("directory_feed", *paths) if paths else empty_table(self.spark, FEED)
+
     def has(self, name: str) -> bool:
         """Whether the folder has a table in either form."""
         return self.was_delivered(name) or self._stored(name).exists
@@ -59,19 +82,32 @@ class Tables:
 
     def was_delivered(self, name: str) -> bool:
         """Whether the folder has ``NAME.parquet``."""
-        return SharedPath(self.spark, f"{self.folder}/{name}.parquet").exists()
+        return SharedPath(self.spark, self._path(name)).exists()
 
     def delivered(self, name: str) -> DataFrame:
         """A table as ``NAME.parquet`` has it, whatever jobs have stored since."""
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
+        return self._files(name, self._path(name))
+
+    def require_whole(self, name: str) -> None:
+        """Refuse a table whose files lack a declared column, which ``read`` would show as null."""
+        stored = self._stored(name)
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        actual = stored.read() if stored.exists else reader.parquet(self._path(name))
+        require_columns(name, actual.columns, TABLES[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files of a table as a stream, with its declared schema."""
-        reader = self.spark.readStream.schema(ddl(TABLES[name]))
+        reader = self.spark.readStream.schema(ddl(TABLES[name])).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a lone file only through a pattern; this one also matches a folder.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def _files(self, name: str, *paths: str) -> DataFrame:
+        return self.spark.read.schema(ddl(TABLES[name])).parquet(*paths, recursiveFileLookup=True)
+
     def _stored(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}")

@@ -8,7 +8,7 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +24,14 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class VersionedTable:
-    """A table as of the moment it was opened, plus the commits made through this object."""
+    """A table as of the moment it was opened, plus the commits made through this object.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``made`` collects the folders of those commits by version. A job that opens the table again and
+    again passes the same dictionary, so that it can later remove what it wrote itself.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, made: dict[int, SharedPath] | None = None):
+        self._made = {} if made is None else made
         self._spark = spark
         self._root = SharedPath(spark, root)
         self.version = self._latest_version()
@@ -47,15 +52,26 @@ class VersionedTable:
             raise FileNotFoundError(f"nothing has been committed to {self._root.uri}")
         return self._read(self._commit if version is None else self._load_commit(version))
 
+    def holds(self, version: int) -> bool:
+        """Whether the rows of a committed version are still there."""
+        return (self._root / self._load_commit(version)["folder"]).exists()
+
+    def release_before(self, version: int) -> None:
+        """Remove the rows of the earlier versions among those ``made``; never the latest."""
+        for old in [old for old in self._made if old < min(version, self.version)]:
+            self._made.pop(old).remove()
+
     def commit(
         self,
         rows: DataFrame,
         *,
+        then: Iterable[DataFrame] = (),
         progress: Mapping[str, Any] | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table and return them as stored.
 
+        Further parts in ``then`` are written one after another and committed together with them.
         ``check`` gets the staged files before any reader can see them, and vetoes by raising.
         """
         version = self.version + 1
@@ -67,6 +83,8 @@ class VersionedTable:
         stage = self._root / commit["folder"]
         try:
             rows.write.parquet(stage.uri)
+            for part in then:
+                part.select(*rows.columns).write.parquet(stage.uri, "append")
             staged = self._read(commit)
             if check:
                 check(staged)
@@ -77,7 +95,7 @@ class VersionedTable:
             self._commit_file(version).create_text(json.dumps(commit))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self._root.uri} already has version {version}") from taken
-        self.version, self._commit = version, commit
+        self.version, self._commit, self._made[version] = version, commit, stage
         log.info("committed version %d of %s", version, self._root.uri)
         return staged
 

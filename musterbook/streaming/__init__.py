@@ -8,14 +8,11 @@ What has to be remembered without a time limit is kept in Parquet tables, not in
 """
 
 from musterbook.streaming.avatars import stream_avatar_flags
-from musterbook.streaming.feed import (
-    stream_change_windows,
-    stream_feed_ingest,
-    stream_status_changes,
-)
+from musterbook.streaming.feed import stream_change_windows, stream_feed_ingest
 from musterbook.streaming.lockouts import stream_activity_after_disable
 from musterbook.streaming.mirror import sync_stream
 from musterbook.streaming.runner import Pace
+from musterbook.streaming.status import stream_status_changes
 from musterbook.streaming.tracker import stream_leaver_activity, stream_tracker_metrics
 
 __all__ = [

@@ -1,28 +1,16 @@
-"""Following the directory feed: landing it, and watching what it does to accounts."""
-
-from collections.abc import Callable
+"""Following the directory feed: landing it, and watching its volume."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from musterbook.directory.entries import dated_entries, latest_entries, valid_entries
-from musterbook.directory.history import status_changes
-from musterbook.functions.entries import ENTRY_ORDER, EXPORT_DAY, USERNAME, stamp_time
+from musterbook.directory.entries import valid_entries
+from musterbook.functions.entries import EXPORT_DAY, USERNAME, stamp_time
 from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
 from musterbook.schemas import FEED
 from musterbook.sources.appends import AppendTable
-from musterbook.sources.versions import VersionedTable
 from musterbook.streaming.runner import BatchId, Pace, StreamJob
 from musterbook.workspace import materialize
 
-_STATUS_LOG = {
-    "seq": "bigint",
-    "username": "string",
-    "when_changed": "string",
-    "changed": "date",
-    "is_active": "boolean",
-}
 _HOURLY_LOG = {
     "seq": "bigint",
     "username": "string",
@@ -56,37 +44,6 @@ def stream_feed_ingest(
     )
 
 
-def stream_status_changes(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace | None = None
-) -> DataFrame:
-    """Keep ``status_changes``: each time an account was disabled or enabled again.
-
-    A late entry can add, alter or remove rows. So for each account that it touches, a batch works
-    out anew the time from its earliest entry on.
-    """
-    job = StreamJob(spark, "status_changes", source, target, pace)
-    log = AppendTable(spark, job.path("status_log"), _STATUS_LOG)
-
-    def apply(batch: DataFrame, _: BatchId) -> None:
-        entries = materialize(dated_entries(batch).select(*_STATUS_LOG))
-        log.append(entries)
-        touched = entries.groupBy("username").agg(F.expr("min(changed) AS since"))
-        history = lookup(log.read(), touched, "username", how="inner")
-        columns = (*ENTRY_ORDER, "changed", "is_active")
-        last_before = latest_entries(history.where("changed < since"), columns)
-        revisited = history.where("changed >= since").select("username", *columns)
-
-        def settled(stored: DataFrame) -> DataFrame:
-            marked = lookup(stored, touched, "username")
-            return marked.where("since IS NULL OR change_day < since").drop("since")
-
-        _revise(job.table(job.name), settled, status_changes(last_before.union(revisited)))
-
-    job.for_each_batch(job.stream("directory_feed"), apply)
-    stored = job.table(job.name)
-    return stored.read() if stored.exists else status_changes(log.read())
-
-
 def stream_change_windows(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
@@ -102,11 +59,10 @@ def stream_change_windows(
         log.append_new(entries, ["seq"])
         touched = entries.select("hour_start").distinct()
         landed = lookup(log.read(log.periods_of(entries)), touched, "hour_start", how="semi")
-
-        def settled(stored: DataFrame) -> DataFrame:
-            return stored.join(touched, "hour_start", "anti")
-
-        _revise(job.table(job.name), settled, _hourly_volume(landed))
+        table, windows = job.table(job.name), _hourly_volume(landed)
+        if table.exists:
+            windows = windows.unionByName(table.read().join(touched, "hour_start", "anti"))
+        table.commit(windows)
 
     job.for_each_batch(job.stream("directory_feed"), apply)
     stored = job.table(job.name)
@@ -130,10 +86,3 @@ def _hourly_volume(entries: DataFrame) -> DataFrame:
             "count_if(disabled) AS disabled_accounts",
         )
     )
-
-
-def _revise(
-    table: VersionedTable, settled: Callable[[DataFrame], DataFrame], revised: DataFrame
-) -> None:
-    """Commit the ``revised`` rows together with the ``settled`` part of the stored ones."""
-    table.commit(revised.unionByName(settled(table.read())) if table.exists else revised)

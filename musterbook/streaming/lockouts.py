@@ -2,7 +2,7 @@
 
 Spark's own stream-to-stream join does not fit here. Without a bound on lateness it would keep
 both streams in the state store for ever, and it would pair every record of a busy account with
-every one of its locks. Instead each side is logged by month and meets the other in as-of lookups.
+every one of its locks. Instead each side is logged by day and meets the other in as-of lookups.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 
 from musterbook.directory.entries import valid_entries
 from musterbook.functions.accounts import DISABLED
-from musterbook.functions.dates import month_of
 from musterbook.functions.entries import stamp_time
 from musterbook.operators.joins import as_of_join, lookup
 from musterbook.plans.concurrency import meanwhile
-from musterbook.sources.appends import AppendTable
+from musterbook.sources.appends import AppendTable, DayLog
 from musterbook.streaming.runner import BatchId, Pace, StreamJob
 from musterbook.workspace import materialize
 
 _LOCK = {"author": "string", "locked_at": "timestamp_ntz"}
 _RECORD = {"source_table": "string", "id": "bigint", "author": "string", "created": "timestamp_ntz"}
 # A record is filed under its own day, and a lock under both days that its 24 hours touch.
-_FILING = {"day": "date", "month": "date"}
+_FILING = {"day": "date"}
 _AUTHOR_DAY = ("author", "day")
 
 
@@ -30,18 +29,18 @@ def stream_activity_after_disable(
 ) -> DataFrame:
     """The records made within 24 hours after a disabled entry of their author, and its time."""
     job = StreamJob(spark, "activity_after_disable", source, target, pace)
-    locks = AppendTable(spark, job.path("lock_log"), _LOCK | _FILING, "month")
-    records = AppendTable(spark, job.path("record_log"), _RECORD | _FILING, "month")
+    locks = DayLog(spark, job.path("lock_log"), _LOCK | _FILING, "day")
+    records = DayLog(spark, job.path("record_log"), _RECORD | _FILING, "day")
     matches = AppendTable(spark, job.path(job.name), _RECORD | _LOCK)
 
     def match(batch: DataFrame, _: BatchId) -> None:
         arrived = materialize(batch)
         new_locks = arrived.where("locked_at IS NOT NULL")
         new_records = arrived.where("created IS NOT NULL")
-        known_records = records.read(records.periods_of(new_locks))
+        known_records = records.read(records.days_of(new_locks))
         with meanwhile(spark, lambda: records.append(new_records)):
             locks.append(new_locks.distinct())
-            known_locks = locks.read(locks.periods_of(arrived))
+            known_locks = locks.read(locks.days_of(arrived))
             # A record meets the locks known on its arrival, and each later lock when that arrives.
             suspects = _on_days_of(new_records, known_locks)
             suspects = materialize(suspects.union(_on_days_of(known_records, new_locks)))
@@ -64,8 +63,7 @@ def _arrivals(feed: DataFrame, records: DataFrame) -> DataFrame:
     )
     attributed = records.where("author IS NOT NULL AND created IS NOT NULL")
     filed = attributed.selectExpr(*_RECORD, "CAST(created AS DATE) AS day")
-    both = locks.unionByName(filed, allowMissingColumns=True)
-    return both.selectExpr("*", f"{month_of('day')} AS month")
+    return locks.unionByName(filed, allowMissingColumns=True)
 
 
 def _on_days_of(records: DataFrame, locks: DataFrame) -> DataFrame:

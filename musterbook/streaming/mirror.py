@@ -4,6 +4,7 @@ A late entry must not overwrite what a newer one wrote, yet must fill what the n
 So each row remembers, in the bookkeeping column ``_applied``, which entry last wrote each value.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.directory.entries import valid_entries
 from musterbook.directory.managers import resolve_managers
 from musterbook.directory.mirror import upsert_accounts
-from musterbook.functions.entries import ENTRY_ORDER, SYNCED_COLUMNS
+from musterbook.functions.entries import ATTRIBUTES, ENTRY_ORDER, synced_columns
 from musterbook.functions.sql import exprs
-from musterbook.operators.joins import lookup
 from musterbook.plans.job import Job, MirrorStore
 from musterbook.streaming.runner import BatchId, Pace, StreamJob
+from musterbook.workspace import materialize
 
 # since: the account's day before the stream met it. counter: the row's, when this was written.
 # entries: the few entries whose values still stand. writers: per synced column, an index into them.
@@ -42,21 +43,23 @@ def apply_batch(job: Job, entries: DataFrame, batch: BatchId) -> None:
     if batch.number <= store.progress.get(step, -1):
         return
     with job.quarantining("directory_feed", entries):
-        rows = merge_in_any_order(store.current(), entries)
+        rows = materialize(merge_in_any_order(store.current(), entries, store.mapping))
     store.store(resolve_managers(rows), **{step: batch.number})
 
 
-def merge_in_any_order(mirror: DataFrame, entries: DataFrame) -> DataFrame:
+def merge_in_any_order(
+    mirror: DataFrame, entries: DataFrame, mapping: Mapping[str, str] = ATTRIBUTES
+) -> DataFrame:
     """Merge entries so that, ``counter`` aside, neither their batches nor their order matter.
 
     Entries from before the day an account had when the stream first met it are skipped.
     """
     if "_applied" not in mirror.columns:
         mirror = mirror.selectExpr("*", f"CAST(NULL AS {_APPLIED_TYPE}) AS _applied")
-    bookmarks = _bookmarks(mirror)
-    offered = _latest_values(valid_entries(entries), bookmarks)
-    accounts = _keep_newer(offered.join(bookmarks, "username", "left"))
-    return upsert_accounts(mirror, accounts, (*SYNCED_COLUMNS, "_applied"))
+    columns = synced_columns(mapping)
+    offered = _latest_values(valid_entries(entries, mapping), columns)
+    accounts = _keep_newer(offered.join(_bookmarks(mirror), "username", "left"), columns)
+    return upsert_accounts(mirror, accounts, (*columns, "_applied"))
 
 
 def _bookmarks(mirror: DataFrame) -> DataFrame:
@@ -71,28 +74,40 @@ def _bookmarks(mirror: DataFrame) -> DataFrame:
     )
 
 
-def _latest_values(valid: DataFrame, bookmarks: DataFrame) -> DataFrame:
-    """Per account and column: the batch's last present ``value``, behind its entry's rank."""
+def _latest_values(valid: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per account and column: the batch's last present ``value``, behind its entry's rank.
+
+    Dated and undated entries are kept apart, since only the former can be too old to count.
+    """
     order = ", ".join(ENTRY_ORDER)
     latest = (
-        f"max(struct({order}, {name} AS value)) FILTER (WHERE {name} IS NOT NULL) AS {name}"
-        for name in SYNCED_COLUMNS
+        f"max(struct({order}, changed AS day, {name} AS value)) FILTER (WHERE {name} IS NOT NULL)"
+        f" AS {name}"
+        for name in columns
     )
-    return (
-        lookup(valid, bookmarks.select("username", "since"), "username")
-        .where("(changed < since) IS NOT TRUE")
-        .groupBy("username")
-        .agg(*exprs(*latest))
+    kinds = valid.groupBy(*exprs("username", "changed IS NULL AS is_undated")).agg(*exprs(*latest))
+    values = f"first(struct({', '.join(columns)}))"
+    return kinds.groupBy("username").agg(
+        *exprs(
+            f"{values} FILTER (WHERE NOT is_undated) AS dated",
+            f"{values} FILTER (WHERE is_undated) AS undated",
+        )
     )
 
 
-def _keep_newer(offered: DataFrame) -> DataFrame:
+def _keep_newer(offered: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The offered values that outrank their column's last writer, and the new bookkeeping."""
+    counting = (
+        f"coalesce(if(dated.{name}.day < since, NULL, dated.{name}), undated.{name}) AS {name}"
+        for name in columns
+    )
+    offered = offered.selectExpr("username", "since", "counter", "writers", *counting)
+    offered = offered.where("is_active IS NOT NULL")
     values, writers = [], []
-    for at, name in enumerate(SYNCED_COLUMNS):
+    for at, name in enumerate(columns):
         rank = f"if({name} IS NULL, NULL, struct({name}.when_changed, {name}.seq))"
-        values.append(f"if({rank} <= writers[{at}], NULL, {name}.value) AS {name}")
-        writers.append(f"greatest({rank}, writers[{at}])")
+        values.append(f"if({rank} <= get(writers, {at}), NULL, {name}.value) AS {name}")
+        writers.append(f"greatest({rank}, get(writers, {at}))")
     applied = """struct(
         since,
         coalesce(counter + 1, 0) AS counter,
@@ -103,5 +118,5 @@ def _keep_newer(offered: DataFrame) -> DataFrame:
             "username", "since", "counter", *values, f"array({', '.join(writers)}) AS writers"
         )
         .selectExpr("*", "array_distinct(array_compact(writers)) AS entries")
-        .selectExpr("username", *SYNCED_COLUMNS, f"{applied} AS _applied")
+        .selectExpr("username", *columns, f"{applied} AS _applied")
     )

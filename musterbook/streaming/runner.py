@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from musterbook.plans.changelog import last_logged_version
 from musterbook.plans.job import Job
 from musterbook.settings import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_setting
 from musterbook.workspace import scratch_scope
@@ -26,10 +27,15 @@ BatchHandler = Callable[[DataFrame, BatchId], None]
 
 @dataclass(frozen=True)
 class Pace:
-    """How much a batch takes, and how often one starts (``"10 minutes"``) in a lasting run."""
+    """How much a batch takes, and how often one starts (``"10 minutes"``) in a lasting run.
+
+    Of the versions of a table that a run has stored itself, it keeps the last ``keep_versions``
+    (all if None) and any that a changelog in use has yet to read.
+    """
 
     files_per_batch: int | None = None
     every: str | None = None
+    keep_versions: int | None = 12
 
 
 class StreamJob(Job):
@@ -74,9 +80,18 @@ class StreamJob(Job):
             stream = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             with temporary_setting(batch.sparkSession, _ADAPTIVE, adaptive), scratch_scope():
                 apply(batch, BatchId(stream, number))
+            self._release_old_versions()
 
         return handle
 
+    def _release_old_versions(self) -> None:
+        keep = self._pace.keep_versions
+        for name, made in self.versions_made.items():
+            if keep is not None and len(made) > keep:
+                table = self.table(name)
+                needed = last_logged_version(self) if name == "account_mirror" else 0
+                table.release_before(min(table.version - keep + 1, needed or table.version))
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         every = self._pace.every
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -16,18 +16,23 @@ STATE_PARTITIONS = 16
 
 
 def stream_tracker_metrics(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    pace: Pace | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep the eight metrics of the large tracker tables current in ``record_metrics``.
 
-    The stream's state is one row per kind of record and per workflow name.
+    The stream's state is one row per kind of record and per workflow name. Its first run divides
+    it into at most ``state_partitions`` for good.
     """
     job = StreamJob(spark, "record_metrics", source, target, pace)
 
     def store(tallies: DataFrame, _: BatchId) -> None:
         job.table(job.name).commit(record_metrics(materialize(tallies)))
 
-    job.for_each_total(record_tallies(job.stream("tracker_records")), store, STATE_PARTITIONS)
+    job.for_each_total(record_tallies(job.stream("tracker_records")), store, state_partitions)
     stored = job.table(job.name)
     if stored.exists:
         return stored.read()

@@ -1,5 +1,6 @@
 """People who have left."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -55,8 +56,17 @@ def departures(mirror: DataFrame) -> DataFrame:
     return mirror.where(DELETED).selectExpr("*", f"{LEAVING_DATE} AS left_on")
 
 
-def former_accounts(mirror: DataFrame, users: DataFrame) -> DataFrame:
-    """The last known details of deleted accounts, and whether the tracker still names them."""
+def former_accounts(
+    mirror: DataFrame, users: DataFrame, usernames: DataFrame | Collection[str] | None = None
+) -> DataFrame:
+    """The last known details of deleted accounts, and whether the tracker still names them.
+
+    ``usernames`` narrows the search to a few names, or to a table's column ``username``.
+    """
+    if isinstance(usernames, DataFrame):
+        mirror = mirror.join(usernames.select("username").distinct(), "username", "semi")
+    elif usernames is not None:
+        mirror = mirror.where(F.col("username").isin(*usernames))
     logins = users.selectExpr("user_name AS username", "true AS in_tracker").distinct()
     return (
         departures(mirror)

@@ -1,12 +1,13 @@
 """Workforce reports over the tables in ``data_dir``."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.settings import REPORT_DATE
 from musterbook.sources.tables import Tables
-from musterbook.workforce import headcount, identity, leavers, turnover
+from musterbook.workforce import headcount, identity, leavers, offboarding, turnover
 
 
 def employees_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +47,18 @@ def terminations_by_country(
     return leavers.terminations_by_country(Tables(spark, data_dir).mirror, as_of)
 
 
-def former_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def former_accounts(
+    spark: SparkSession, data_dir: str, usernames: Collection[str] | None = None
+) -> DataFrame:
     """The last known details of removed accounts, marking those that the tracker still names."""
     tables = Tables(spark, data_dir)
-    return leavers.former_accounts(tables.mirror, tables.users)
+    return leavers.former_accounts(tables.mirror, tables.users, usernames)
+
+
+def offboarding_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per leaver, the days between last tracker activity, disabling and removal."""
+    tables = Tables(spark, data_dir)
+    return offboarding.offboarding_lag(tables.mirror, tables.feed, tables.records)
 
 
 def joiners_leavers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,6 @@ from pathlib import Path
 
 import duckdb
 
-from musterbook.schemas import TABLES
-
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -22,10 +20,9 @@ _SPARK_TYPES = {
 def run_sql(data_dir, statement):
     """The typed columns and the rows of a statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(table)
+            database.read_parquet(str(files)).create_view(path.stem)
         result = database.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()

@@ -6,13 +6,13 @@ from datetime import datetime
 
 import pytest
 
-from musterbook.directory.mirror import EmptySnapshotError
+from musterbook.directory.mirror import EmptySnapshotError, missing_accounts
 from musterbook.plans.landing import extract_attributes, land_changes, land_listing
 from musterbook.schemas import ENTRY
 from musterbook.sources.exports import directory_scan
 from musterbook.sources.tables import Tables
 from tests.support.compare import assert_same_rows
-from tests.support.rows import by_key, tuples
+from tests.support.rows import account, by_key, deliver, tuples
 
 LDIF = f"""# extended LDIF
 version: 1
@@ -78,7 +78,7 @@ def test_ldif_is_unfolded_and_decoded_wherever_the_file_is_split(
     export = tmp_path / "export.ldif"
     export.write_text(LDIF, newline=line_end)
     entries = by_key(directory_scan(spark, str(export), "ldif"), "entry_key")
-    assert entries.keys() == {"ann", "zofia", "cut", "last"}
+    assert entries.keys() == {"ann", "zofia", "cut", "last", None}
     assert (entries["ann"].seq, entries["last"].seq) == (41, 44)
     assert entries["ann"].attrs == {
         "dn": "CN=Ann,OU=Staff,DC=example,DC=com",
@@ -92,7 +92,43 @@ def test_ldif_is_unfolded_and_decoded_wherever_the_file_is_split(
     }
     assert entries["zofia"].attrs["dn"] == "CN=Žofia"
     assert "result" not in entries["last"].attrs
-    assert [name for name, row in entries.items() if row.unreadable] == ["cut"]
+    assert {name for name, row in entries.items() if row.unreadable} == {"cut", None}
+    assert "result: 0 Success" in entries[None].unreadable
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("opening", ["", "version: 1\n", "version: 1\n\n", "# made up\n"])
+def test_ldif_names_ignore_case(spark, configure, tmp_path, opening, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "61"})
+    export = tmp_path / "export.ldif"
+    records = (f"DN: CN={name}\nsamaccountname: {name}\nOwn: 1\nOWN: 2\n" for name in "abc")
+    export.write_text(opening + "\n".join(records), newline=line_end)
+    scanned = directory_scan(spark, str(export), "ldif")
+    scanned = scanned.selectExpr("*", "spark_partition_id() AS task")
+    entries = by_key(scanned.where("unreadable IS NULL"), "entry_key")
+    assert {name: row.attrs for name, row in entries.items()} == {
+        name: {"dn": f"CN={name}", "sAMAccountName": name, "Own": "1\n2"} for name in "abc"
+    }
+    assert len({row.task for row in entries.values()}) > 1
+
+
+def test_no_kind_of_damage_to_a_record_deletes_its_account(spark, tmp_path, target):
+    damaged = [
+        "sAMAccountName: lost-dn\ntitle: Dev",
+        "dn: cn=lost-key\ntitle: Dev",
+        "dn: CN=one\nsAMAccountName: one\nsAMAccountName: run-on",
+    ]
+    sound = "dn: CN=sound\nsAMAccountName: sound\ndn: CN=next\nsAMAccountName: next"
+    export = tmp_path / "export.ldif"
+    export.write_text("\n\n".join([sound, *damaged]))
+    names = ("sound", "next", "lost-dn", "lost-key", "one", "run-on", "leaver")
+    deliver(target, "account_mirror", [account(n, distinguishedname=f"CN={n}") for n in names])
+    listing = land_listing(spark, str(export), "ldif", target)
+    assert tuples(missing_accounts(Tables(spark, target).mirror, listing)) == [("leaver",)]
+    reported = spark.read.parquet(f"{target}/quarantine/unreadable_records")
+    lost_dn, lost_key = sorted(row.record for row in reported.collect())
+    assert lost_dn == damaged[0]
+    assert "cn=lost-key" in lost_key
 
 
 def test_a_damaged_record_keeps_its_account_listed(spark, tmp_path, target):

@@ -1,5 +1,7 @@
 """The properties of the plans that decide their cost on large tables."""
 
+from unittest.mock import patch
+
 import pytest
 
 from musterbook.avatars.flags import avatar_flags
@@ -7,7 +9,8 @@ from musterbook.directory.changes import directory_changes
 from musterbook.directory.entries import latest_entries, valid_entries
 from musterbook.directory.managers import resolve_managers
 from musterbook.directory.mirror import soft_delete, upsert_accounts
-from musterbook.registry import REPORTS
+from musterbook.plans.job import MirrorStore
+from musterbook.registry import EVERYTHING, REPORTS
 from musterbook.sources.tables import Tables
 from tests.support.plans import operators, physical_plan
 from tests.support.rows import AS_OF
@@ -37,6 +40,22 @@ def test_avatars_deletions_and_managers_share_one_shuffle_of_the_whole_rows(tabl
     assert len(operators(synced, "Generate")) == 1
 
 
+@pytest.mark.parametrize("name", ["sync_cycle", "sync_cycle_full", "sync_stream"])
+def test_a_whole_sync_computes_its_merge_once(spark, configure, sample_dir, name):
+    configure(NO_BROADCASTS)
+    plans = []
+
+    def note_plan(_, rows, **progress):
+        plans.append((operators(rows, "Scan parquet"), shuffles_of(rows, "info")))
+
+    with patch.object(MirrorStore, "store", note_plan):
+        EVERYTHING[name](spark, sample_dir)
+    ((scans, wide_shuffles),) = plans
+    assert len(scans) <= 4
+    assert not any(sample_dir in scan for scan in scans)
+    assert sum(" info#" in scan for scan in scans) == len(wide_shuffles) == 1
+
+
 def test_an_entry_is_parsed_once_however_many_filters_need_it(tables):
     filtered = valid_entries(tables.feed).where("is_active AND changed > created")
     assert physical_plan(filtered).count("RLIKE") == 3

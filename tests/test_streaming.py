@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from musterbook import streaming
 from musterbook.plans import sync
+from musterbook.plans.changelog import log_mirror_changes
 from musterbook.plans.job import Job
 from musterbook.streaming.runner import StreamJob
 from musterbook.streaming.tracker import STATE_PARTITIONS
@@ -71,6 +72,73 @@ def test_a_late_entry_corrects_stored_status_changes(spark, tmp_path, target):
     assert changes() == [(3, 1)]
 
 
+def spoil(target, log):
+    """Overwrite a log's files with made-up bytes, so that reading any of them again fails."""
+    files = list(Path(target, log).rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"spoiled")
+
+
+def test_status_entries_on_time_read_and_rewrite_no_old_day(spark, tmp_path, target):
+    old = [entry(1, "ann", "20240301000000.0Z"), entry(2, "ann", "20240302000000.0Z", "514")]
+    source = write_tables(tmp_path / "source", directory_feed=old)
+    streaming.stream_status_changes(spark, source, target)
+    stored = set(Path(target, "status_changes").rglob("*.parquet"))
+    spoil(target, "status_log")
+    for number, (hour, control) in enumerate([("08", "512"), ("09", "514")], 3):
+        deliver(source, "directory_feed", [entry(number, "ann", f"20240303{hour}0000.0Z", control)])
+        changes = streaming.stream_status_changes(spark, source, target)
+    assert sorted(tuples(changes, "seq", "previous_seq")) == [(2, 1), (3, 2), (4, 3)]
+    added = set(Path(target, "status_changes").rglob("*.parquet")) ^ stored
+    assert {file.parent.name for file in added} == {"period=2024-03-03"}
+
+
+@pytest.mark.parametrize("finished_writes", [0, 1])
+def test_a_correction_that_stops_between_its_writes_is_completed(
+    spark, tmp_path, target, finished_writes
+):
+    on_time = [entry(1, "ann", "20240301000000.0Z"), entry(2, "ann", "20240305000000.0Z", "514")]
+    source = write_tables(tmp_path / "source", directory_feed=on_time)
+    streaming.stream_status_changes(spark, source, target)
+    deliver(source, "directory_feed", [entry(3, "ann", "20240303000000.0Z", "514")])
+    stop = stop_at_call("musterbook.sources.appends.DayLog.append", finished_writes + 1)
+    with stop, pytest.raises(StreamingQueryException):
+        streaming.stream_status_changes(spark, source, target)
+    changes = streaming.stream_status_changes(spark, source, target)
+    assert tuples(changes, "seq", "previous_seq") == [(3, 1)]
+
+
+def test_a_new_lock_reads_no_records_of_other_days(spark, tmp_path, target):
+    def record(day):
+        created = datetime(2024, 3, day, 13)
+        return {"id": day, "source_table": "jiraaction", "author": "ann", "created": created}
+
+    source = write_tables(tmp_path / "source", tracker_records=[record(4), record(7)])
+    streaming.stream_activity_after_disable(spark, source, target)
+    spoil(target, "record_log")
+    deliver(source, "tracker_records", [record(5)])
+    deliver(source, "directory_feed", [entry(1, "ann", "20240305120000.0Z", "514")])
+    assert tuples(streaming.stream_activity_after_disable(spark, source, target), "id") == [(5,)]
+
+
+def test_a_run_drops_its_old_versions_unless_a_changelog_awaits_them(spark, tmp_path, target):
+    source, pace = write_tables(tmp_path / "source"), streaming.Pace(1, keep_versions=1)
+
+    def versions_after(*titles):
+        for title in titles:
+            deliver(source, "directory_feed", [entry(ord(title), "ann", title=title)])
+        streaming.sync_stream(spark, source, target, pace)
+        mirror = Job(spark, source, target).table("account_mirror")
+        return list(filter(mirror.holds, range(1, mirror.version + 1)))
+
+    assert versions_after("a") == [2]
+    log_mirror_changes(spark, source, target)
+    assert versions_after("b", "c") == [2, 3, 4]
+    titles = log_mirror_changes(spark, source, target).where("column_name = 'title'")
+    assert sorted(tuples(titles, "version", "new_value")) == [(2, "a"), (3, "b"), (4, "c")]
+
+
 def test_an_ingest_that_stops_between_its_two_tables_doubles_nothing(spark, tmp_path, target):
     source = write_tables(tmp_path / "source", directory_feed=[entry(1, "ann"), entry(2, "")])
     failing_quarantine = stop_at_call("musterbook.plans.job.rejected_entries")

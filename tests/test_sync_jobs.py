@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from musterbook import streaming
+from musterbook.directory import queries as directory
 from musterbook.directory.changes import directory_changes
 from musterbook.directory.entries import latest_entries
 from musterbook.directory.managers import resolve_managers
@@ -15,9 +17,10 @@ from musterbook.directory.mirror import (
     upsert_accounts,
 )
 from musterbook.operators.constraints import ConstraintError
-from musterbook.plans import feed, stats, sync
+from musterbook.plans import feed, stats, sync, upkeep
 from musterbook.plans.changelog import log_mirror_changes
 from musterbook.plans.job import Job, MirrorStore
+from musterbook.plans.landing import land_changes
 from musterbook.schemas import FEED, MIRROR
 from musterbook.sources.tables import Tables
 from musterbook.workspace import materialize
@@ -81,6 +84,83 @@ def test_a_second_sync_of_the_day_sees_a_new_listing_without_merging_again(spark
     assert (ann.is_deleted, ann.counter) == (True, 1)
 
 
+def test_a_corrected_listing_with_the_same_numbers_is_applied_once(spark, source):
+    sync.sync_cycle_full(spark, source, source)
+    corrected = [entry(1, "ann", "20200101000000.0Z", title="Chief"), entry(2, "")]
+    listing = frame(spark, "directory_snapshot", corrected)
+    Job(spark, source, source).table("directory_snapshot").commit(listing)
+    for _ in range(2):
+        ann = by_key(sync.sync_cycle_full(spark, source, source))["ann"]
+        assert (ann.title, ann.counter) == ("Chief", 2)
+
+
+def test_a_landed_feed_is_read_from_the_watermark_on_with_the_same_result(spark, tmp_path):
+    stored = [account("ann", changed=date(2024, 3, 25))]
+    entries = [entry(day, f"day {day}", f"202403{day}000000.0Z") for day in (23, 24, 25, 26)]
+    entries += [entry(1, "ann", "20240301000000.0Z", control="x"), entry(2, "ann", None)]
+    flat = write_tables(tmp_path / "flat", account_mirror=stored, directory_feed=entries)
+    landed = str(tmp_path / "landed")
+    deliver(landed, "account_mirror", stored)
+    land_changes(spark, f"{flat}/directory_feed.parquet", "parquet", landed, datetime(2024, 3, 30))
+
+    files = Tables(spark, landed).feed_from(date(2024, 3, 25)).inputFiles()
+    days = {Path(file).parent.name.removeprefix("change_day=") for file in files}
+    assert days == {"2024-03-25", "2024-03-26", "none"}
+    expected = by_key(sync.upsert_accounts(spark, flat, flat))
+    for _ in range(2):
+        assert by_key(sync.upsert_accounts(spark, landed, landed)) == expected
+    quarantine = Job(spark, landed, landed).quarantine_table("directory_feed")
+    assert tuples(quarantine.read(), "seq") == [(1,)]
+
+
+def test_a_new_mapping_is_backfilled_and_followed_by_later_syncs(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        account_mirror=[account("ann", vp="old", office="kept", changed=date(2024, 3, 25))],
+        directory_snapshot=[entry(1, "ann", None, boss=""), entry(2, "ann", control="x", room="B")],
+        directory_feed=[entry(1, "ann", boss="newer", note="first"), entry(2, "ann")],
+    )
+    streaming.sync_stream(spark, folder, folder)
+    with pytest.raises(ValueError, match="mapped to counter, desk"):
+        upkeep.mirror_remap(spark, folder, folder, {"desk": "room", "counter": "room"})
+    mapping = {"vp": "boss", "office": "room", "info": "note"}
+    remapped = upkeep.mirror_remap(spark, folder, folder, mapping)
+    assert tuples(remapped, *mapping, "counter") == [("", "kept", "first", 1)]
+
+    deliver(folder, "directory_feed", [entry(3, "ann", note="second", extensionAttribute3="no")])
+    assert tuples(directory.sync_preview(spark, folder), "column_name") == [("info",)]
+    streamed = streaming.sync_stream(spark, folder, folder)
+    assert tuples(streamed, *mapping) == [("", "kept", "second")]
+    deliver(folder, "directory_feed", [entry(4, "ann", room="C")])
+    assert tuples(sync.upsert_accounts(spark, folder, folder), *mapping) == [("", "C", "second")]
+
+
+def test_a_repair_reinstates_settles_and_clears_but_applies_nothing(spark, tmp_path):
+    left = date(2024, 1, 1)
+    folder = write_tables(
+        tmp_path,
+        account_mirror=[
+            account(
+                "back", is_deleted=True, deleted=left, distinguishedname="CN=back", title="Dev"
+            ),
+            account("unknown", is_deleted=None, deleted=left),
+            account("unlisted", managerdn="CN=back", title="Dev"),
+            account("moved", managerdn="CN=back", manager="back", title="Dev", mail="old"),
+            account("", is_deleted=None),
+        ],
+        directory_snapshot=[entry(1, "back", control="x"), entry(2, "moved", title="Lead")],
+    )
+    columns = ("username", "is_deleted", "deleted", "manager", "title", "mail")
+    for _ in range(2):
+        assert set(tuples(upkeep.mirror_repair(spark, folder, folder), *columns)) == {
+            ("back", False, None, None, "Dev", None),
+            ("unknown", True, left, None, None, None),
+            ("unlisted", False, None, "back", "Dev", None),
+            ("moved", False, None, None, "Dev", None),
+            ("", None, None, None, None, None),
+        }
+
+
 def test_a_sync_that_stops_before_its_commit_starts_over(spark, source, target):
     before = by_key(sync.upsert_accounts(spark, source, target))
     with stop_at_call("musterbook.plans.job.require_constraints"), pytest.raises(Stopped):
