@@ -113,7 +113,8 @@ class Page:
     def _element(self, tag: str, attributes: str) -> Element:
         parent, name, hidden, suspect = self._open[-1], "", False, tag == "form"
         if attributes:
-            given = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+            pairs = _ATTRIBUTE.findall(attributes.lower())
+            given = {key: value.strip("\"'") for key, value in pairs}
             names = " ".join(given.get(key, "") for key in ("class", "id", "role")).split()
             name = re.sub(r"\d+", "", names[0]) if names else ""
             suspect = suspect or any(map(_CHROME_NAME.search, names))

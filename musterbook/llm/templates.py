@@ -13,6 +13,7 @@ import json
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,7 @@ class _Member(NamedTuple):
     class_id: int
     place: int
     pages: int
+    kind: int
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
@@ -194,28 +196,36 @@ def _check_page(sequence: list[int], members: dict[int, _Member]) -> tuple[list,
         if in_order == order * (len(in_order) // len(order)):
             orders[class_id] = order
     sound = {token for order in orders.values() for token in order}
+    nesting = _nest(sequence, members, orders, sound)
+    faulty = {token for tokens in met.values() for token in tokens} - sound
+    return list(faulty), [link for link in nesting.items() if sound.issuperset(link)]
+
+
+def _nest(
+    sequence: list[int], members: dict[int, _Member], orders: dict[int, list[int]], sound: set[int]
+) -> dict[int, int]:
+    """The token after which each class begins. Classes that cross others are taken from ``sound``.
 
-    nesting, latest = {}, []
+    A class may have an element open around a token of an outer class. That token merely tells this
+    occurrence of the element from its others, like a fixed notice among an article's paragraphs.
+    """
+    nesting, latest, open_elements = {}, {}, Counter()
     for token in filter(sound.__contains__, sequence):
         own = members[token]
-        order = orders[own.class_id]
-        if token == order[0]:
-            if latest:
-                nesting[token] = latest[-1]
-        else:
-            # Of two classes that cross, the one on fewer pages gives way.
-            while (other := members[latest[-1]]).class_id != own.class_id:
-                weaker = orders[(other if other.pages <= own.pages else own).class_id]
-                sound.difference_update(weaker)
-                latest = [earlier for earlier in latest if earlier in sound]
-                if token not in sound:
-                    break
-            else:
-                latest.pop()
-        if token != order[-1] and token in sound:
-            latest.append(token)
-    faulty = {token for tokens in met.values() for token in tokens} - sound
-    return list(faulty), [link for link in nesting.items() if sound.issuperset(link)]
+        if own.class_id in latest:
+            inner = takewhile(own.class_id.__ne__, reversed(latest))
+            for crossed in [members[latest[other]] for other in inner if not open_elements[other]]:
+                weaker = min(crossed, own, key=lambda member: member.pages).class_id
+                sound.difference_update(orders[weaker])
+                latest.pop(weaker, None)
+        elif latest:
+            nesting[token] = next(reversed(latest.values()))
+        if own.kind != TEXT:
+            open_elements[own.class_id] += -1 if own.kind == END_TAG else 1
+        latest[own.class_id] = token
+        if token == orders[own.class_id][-1] or token not in sound:
+            del latest[own.class_id]
+    return nesting
 
 
 def _longest_ordered(tokens: list[int], members: dict[int, _Member]) -> list[int]:
