@@ -54,6 +54,16 @@ CHARACTER_CLASSES = (
     CharacterClass("hex", "0-9A-Fa-f", 24, 3.0, ("[0-9]", "[A-Fa-f]")),
 )
 
+# What names and paths consist of: words, perhaps after an acronym; short words; numbers; dividers.
+_NAME_PARTS = (
+    "[A-Z]{0,5}[a-z]{3,}+",
+    "[A-Z][a-z]{2}",
+    "[A-Z][a-z](?=[A-Z][a-z]{2})",
+    "(?<![A-Za-z0-9])(?:[A-Z]{1,12}+|[A-Za-z]?[a-z])[0-9]*+(?![A-Za-z])",
+    "[0-9]++(?![a-z])",
+    "[/_-]",
+)
+
 ALLOW_LIST = AllowList(
     candidates=(
         # A UUID; a placeholder; a stretch of an alphabet.
@@ -61,8 +71,7 @@ ALLOW_LIST = AllowList(
         r"(?i)example|sample|placeholder|changeme|redacted|dummy|x{6}",
         r"(?i)abcdefgh|01234567|12345678|qwertyui",
         # A name or path made of words; a subresource integrity digest.
-        r"^(?:[A-Z]{0,5}[a-z]{3,}+|[A-Z][a-z](?=[A-Z][a-z]{3})|[0-9]++(?![a-z])|[/_-]"
-        r"|(?<![A-Za-z0-9])(?:[A-Z]{1,12}+|[A-Za-z]?[a-z])[0-9]*+(?![A-Za-z]))++$",
+        rf"^(?:{'|'.join(_NAME_PARTS)})++$",
         r"^sha(1|256|384|512)-",
     ),
     before=(r"(?i)\b(commit|checksum|digest|etag|md5|sha-?(1|256|384|512))\W{1,4}", r";base64,"),
