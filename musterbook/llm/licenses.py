@@ -135,7 +135,7 @@ def _stated_licenses(
         .agg(F.max(F.struct("similarity", match.alias("match")))["match"].alias("match"))
     )
     unknown = F.expr(
-        f"struct(false AS grants, 0d AS wording, '{UNKNOWN}' AS license, double(NULL) AS similarity)"
+        f"struct(false grants, 0d AS wording, '{UNKNOWN}' AS license, double(NULL) AS similarity)"
     )
     return (
         lookup(passages.drop("passage"), nearest, "passage_id")

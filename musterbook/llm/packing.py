@@ -51,7 +51,8 @@ def pack_pieces(
     # At first each piece is alone in a sequence. A sequence has the number of its first row.
     alone = {"sequence_id": F.col(row), "offset": F.lit(0).cast("bigint"), "certified": F.lit(True)}
     short = pieces.where(length < capacity)
-    loose = short.withColumns(alone).select(F.col(row).alias("key"), length, "sequence_id", "offset")
+    loose = short.withColumns(alone)
+    loose = loose.select(F.col(row).alias("key"), length, "sequence_id", "offset")
     sequences, settled = waiting, []
     for exchange in count():
         partitions = max(1, -(-waiting // partition_pieces))
@@ -73,7 +74,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed ``token_pieces``: its ``ids``, and whose ``pieces`` they are."""
+    """One row per sequence of packed ``token_pieces``: its ``ids``, and their ``pieces``."""
     members = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     return (
         packed.groupBy("sequence_id")

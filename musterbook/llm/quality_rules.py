@@ -47,7 +47,8 @@ def apply_quality_rules(
       ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words
       in three-word windows that the text has twice or more);
     - ``base_failed``: too short or too repetitive, whatever other documents hold;
-    - ``removed_lines`` (their numbers, from 0), ``depleted``, and ``kept`` if neither fault applies.
+    - ``removed_lines`` (their numbers, from 0) and ``depleted``;
+    - ``kept``: neither failed nor depleted.
     """
     key = F.struct(F.xxhash64(F.col(host)).alias("host"), F.xxhash64(whole_text()).alias("text"))
     findings = _boilerplate(documents, key, limits)

@@ -37,7 +37,9 @@ def fewest_sequences(lengths, capacity):
     def next_fit(order):
         count = room = 0
         for length in order:
-            count, room = (count + 1, capacity - length) if length > room else (count, room - length)
+            if length > room:
+                count, room = count + 1, capacity
+            room -= length
         return count
 
     return min(map(next_fit, set(itertools.permutations(lengths))))

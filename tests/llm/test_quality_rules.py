@@ -11,7 +11,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support.plans import operators, physical_plan
-from tests.support.rows import by_key
+from tests.support.rows import by_key, tuples
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -69,7 +69,7 @@ def test_depleted_documents_go_but_exact_copies_do_not_deplete_each_other(spark)
     rows += [(10, f"{footer}\n{prose(10, 40)}", "a"), (11, footer, "a")]
     rows += [(20 + n, prose("copy", 60), "a") for n in range(30)]
     judged = apply_quality_rules(documents(spark, rows))
-    assert in_any_order(judged.where("NOT kept").select("doc_id", "depleted", "text").collect()) == [
+    assert sorted(tuples(judged.where("NOT kept"), "doc_id", "depleted", "text")) == [
         (10, True, prose(10, 40)),
         (11, True, ""),
     ]

@@ -56,7 +56,8 @@ def test_groups_equal_those_of_all_pairs_on_odd_rows(spark):
     assert max(map(len, groups.values())) > 2
 
     def least_id(value):
-        return min((n for n, other in rows if other in groups[value] and n is not None), default=None)
+        ids = (n for n, other in rows if other in groups[value] and n is not None)
+        return min(ids, default=None)
 
     found = near_duplicate_groups(with_clashing_columns(documents(spark, corpus()))).collect()
     assert in_any_order(found) == in_any_order((n, value, least_id(value)) for n, value in rows)
