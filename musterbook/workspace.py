@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.settings import SHARED_FOLDER
 from musterbook.sources.files import SharedPath
 
-_scoped_steps: ContextVar[list[SharedPath] | None] = ContextVar("scoped_steps", default=None)
+
+class _Scope(NamedTuple):
+    steps: list[SharedPath]
+    outer: "_Scope | None"
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 _step_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
@@ -48,12 +55,10 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """
     spark = rows.sparkSession
     step = SharedPath(spark, new_folder(spark, "step"))
-    scoped = _scoped_steps.get()
-    if scoped is not None:
-        scoped.append(step)
-    rows.write.options(**options).parquet(step.uri)
-    if scoped is None:
-        step.remove_at_exit()
+    try:
+        rows.write.options(**options).parquet(step.uri)
+    finally:
+        _hand_to(_scope.get(), step)
     stored = spark.read.schema(rows.schema).parquet(step.uri)
     _step_folders[stored] = step
     return stored
@@ -76,14 +81,29 @@ def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame,
     return stored, stored.selectExpr(*counts).first().asDict()
 
 
+def keep(stored: DataFrame) -> DataFrame:
+    """Let a result of ``materialize`` outlive the ``scratch_scope`` in which it was made."""
+    scope, step = _scope.get(), _step_folders[stored]
+    scope.steps.remove(step)
+    _hand_to(scope.outer, step)
+    return stored
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the steps materialized inside the block when it ends, as a long-running job must."""
-    steps: list[SharedPath] = []
-    token = _scoped_steps.set(steps)
+    scope = _Scope([], _scope.get())
+    token = _scope.set(scope)
     try:
         yield
     finally:
-        _scoped_steps.reset(token)
-        for step in steps:
+        _scope.reset(token)
+        for step in scope.steps:
             step.remove()
+
+
+def _hand_to(scope: _Scope | None, step: SharedPath) -> None:
+    if scope:
+        scope.steps.append(step)
+    else:
+        step.remove_at_exit()

@@ -8,9 +8,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from musterbook.sources.appends import AppendTable
+from musterbook.sources.appends import AppendTable, DayLog
 from musterbook.sources.versions import ConcurrentWriteError, VersionedTable
-from musterbook.workspace import materialize, shared_folder
+from musterbook.workspace import keep, materialize, release, scratch_scope, shared_folder
 from tests.support.rows import tuples
 
 
@@ -73,3 +73,27 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_steps_go_with_their_scope_or_when_released_unless_kept(spark, target):
+    def folder(step):
+        return Path(step.inputFiles()[0].removeprefix("file:")).parent
+
+    spark.range(1).write.parquet(target)
+    with scratch_scope():
+        with scratch_scope():
+            inner, kept = materialize(spark.range(1)), keep(materialize(spark.range(1)))
+        released = materialize(kept)
+        release(released, spark.read.parquet(target))
+        assert [folder(step).exists() for step in (inner, kept, released)] == [False, True, False]
+    assert not folder(kept).exists()
+    assert Path(target).exists()
+
+
+def test_a_day_log_gives_recent_days_a_folder_each_and_finds_older_ones_too(spark, target):
+    log = DayLog(spark, target, {"day": "date"}, "day")
+    log.append(spark.range(60).selectExpr("DATE '2024-01-01' + int(id) AS day"))
+    assert len(list(Path(target).glob("period=*"))) == 36
+    asked = [date(2024, 1, 2), date(2024, 1, 31)]
+    assert sorted(day for (day,) in log.read(asked).collect()) == asked
+    assert (log.read_from(date(2024, 1, 11)).count(), log.read([]).count()) == (50, 0)
