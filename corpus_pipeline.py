@@ -5,6 +5,7 @@ return the columns that they were given, with ``n_chars`` following any change o
 becomes of nulls, repeated rows and other odd input is stated by the operator that a stage calls.
 """
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.corpus import on_all_cores, read_table, store
 from musterbook.llm.decontamination import drop_contaminated
+from musterbook.llm.packing import assemble_sequences
 from musterbook.llm.quality_rules import apply_quality_rules
 from musterbook.llm.queries import packed_documents
 from musterbook.llm.secrets import redact_secrets
 from musterbook.llm.simhash import drop_near_duplicates
-from musterbook.workspace import release
+from musterbook.session import build_session
+from musterbook.workspace import keep, release, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,13 +70,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        before, docs = docs, store(stage(spark, on_all_cores(docs), sf_dir))
+        with scratch_scope():
+            before, docs = docs, keep(store(stage(spark, on_all_cores(docs), sf_dir)))
         release(before)
     return docs
 
 
 def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Take ``text`` from ``rewrite``, which also says if it ``changed``, and the rest from ``docs``.
+    """Take ``text`` from ``rewrite``, which says if it ``changed``, and the rest from ``docs``.
 
     The other columns travel in a struct, where no result column of an operator can replace them.
     """
@@ -84,3 +88,15 @@ def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> Da
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(F.col("changed"), length).otherwise(columns["n_chars"])
     return result.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--data", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--out", required=True, help="a new folder for the sequences, in Parquet")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data)).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
