@@ -113,6 +113,22 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        quality_verdicts,
+        language_model_scores,
+        packing_plan,
+        quality_sample,
+        page_texts,
+        contaminated_documents,
+        deduplicated_passages,
+        near_duplicates,
+        secret_findings,
+    )
+}
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return on_all_cores(read_table(spark, folder, "documents"))
 

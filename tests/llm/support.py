@@ -35,7 +35,13 @@ def documents(spark, rows):
 
 
 def with_clashing_columns(table):
-    return table.selectExpr("*", *(f"'mine' AS {name}" for name in CLASHING))
+    """Add the ``CLASHING`` columns, and some of awkward name or type."""
+    return table.selectExpr(
+        "*",
+        *(f"'mine' AS {name}" for name in CLASHING),
+        "map('a', array(1.5)) AS `meta.data, etc`",
+        "named_struct('at', TIMESTAMP '2024-03-10 12:00:00Z') AS Fetched",
+    )
 
 
 def in_any_order(rows):
