@@ -10,6 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,8 @@ from musterbook.llm.arrays import (
     without_empty_words,
 )
 from musterbook.llm.bm25 import Index, build_index, search
-from musterbook.llm.corpus import document_id, spare_name, whole_text
+from musterbook.llm.corpus import document_id, spare_name, store, whole_text
+from musterbook.workspace import release
 
 _PASSAGES_AT_ONCE = 2048
 _FIGURES = ("score", "question_overlap", "answer_overlap")
@@ -52,7 +54,7 @@ class MatchRules:
     telling_share: float = 0.7
     # A shorter item cannot be told from chance, and matches nothing.
     min_item_words: int = 5
-    # A larger benchmark is indexed, broadcast and searched in several shards.
+    # A larger benchmark is indexed, broadcast and searched in several shards, one after another.
     shard_bytes: int = 16 << 20
 
 
@@ -79,9 +81,12 @@ def benchmark_matches(
 
     ``benchmark`` has an integer ``item_id``, and either ``text``, whose last sentence is the answer
     if it has several, or else ``question`` and ``answer``. Repeated items count once, a null id is
-    reported as such, and null texts on either side match nothing. See ``corpus`` for other odd input.
+    reported as such, and null texts on either side match nothing. See ``corpus`` for other odd
+    input.
     """
-    return documents.select(document_id(), F.inline(_matches(benchmark, rules)))
+    searches = _searches(benchmark, rules) or [F.array().cast(_MATCHES)]
+    found = (documents.select(document_id(), F.inline(matches)) for matches in searches)
+    return reduce(DataFrame.unionByName, found)
 
 
 def drop_contaminated(
@@ -89,12 +94,19 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows without any of the ``benchmark_matches``, with all their columns."""
     mark = spare_name(documents, "leaked")
-    marked = documents.withColumn(mark, _matches(benchmark, rules))
-    return marked.where(F.size(mark) == 0).drop(mark)
-
-
-def _matches(benchmark: DataFrame, rules: MatchRules) -> Column:
-    """The list of the items that have leaked into ``text``."""
+    stored = None
+    for shard, matches in enumerate(_searches(benchmark, rules)):
+        if shard:
+            # A step between two searches keeps a task from holding both indexes.
+            before, stored = stored, store(documents)
+            release(before)
+        documents = (stored or documents).withColumn(mark, matches)
+        documents = documents.where(F.size(mark) == 0).drop(mark)
+    return documents
+
+
+def _searches(benchmark: DataFrame, rules: MatchRules) -> list[Column]:
+    """For each shard of the benchmark, the list of its items that have leaked into ``text``."""
     parts = ["text"] if "text" in benchmark.columns else ["question", "answer"]
     items = benchmark.select(
         F.col("item_id").cast("bigint"), *(whole_text(part).alias(part) for part in parts)
@@ -106,7 +118,7 @@ def _matches(benchmark: DataFrame, rules: MatchRules) -> Column:
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).toArrow()
         if indexed := _indexed(own.sort_by([(name, "ascending") for name in items.columns]), rules):
             found.append(_search_shard(benchmark.sparkSession, *indexed, rules))
-    return F.concat(F.array().cast(_MATCHES), *found)
+    return found
 
 
 def _search_shard(spark: SparkSession, items: _Items, index: Index, rules: MatchRules) -> Column:
@@ -122,7 +134,8 @@ def _search_shard(spark: SparkSession, items: _Items, index: Index, rules: Match
                 numbers.append(item)
                 figures.append(measured)
         columns = [items.ids.take(pa.array(numbers, pa.int64()))]
-        columns += (pa.array([row[n] for row in figures], pa.float64()) for n in range(len(_FIGURES)))
+        for place in range(len(_FIGURES)):
+            columns.append(pa.array([row[place] for row in figures], pa.float64()))
         return lists(pa.StructArray.from_arrays(columns, ["item_id", *_FIGURES]), counts)
 
     # Marked so, the scan is not repeated for a filter on its result.
