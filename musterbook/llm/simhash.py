@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.corpus import attach_each, document_key, spare_name, store, whole_text
+from musterbook.llm.corpus import document_key, spare_name, store, whole_text
 from musterbook.operators.components import connected_components
 from musterbook.operators.joins import lookup
 from musterbook.workspace import release
@@ -51,11 +51,12 @@ def drop_near_duplicates(
     It is the one with the least id, null last; then the least hash of the text decides. Of rows
     that are equal in both, any one stays.
     """
-    mark = spare_name(documents, "first")
-    firsts = _grouped(documents, shingle, max_distance).where("key = first").select("key")
-    firsts = store(firsts.distinct()).withColumn(mark, F.col("key"))
-    kept = attach_each(documents, firsts, document_key()).where(F.col(mark).isNotNull())
-    return kept.dropDuplicates([mark]).drop(mark)
+    key = spare_name(documents, "key")
+    firsts = _grouped(documents, shingle, max_distance).where("key = first")
+    firsts = firsts.select(F.col("key").alias(key)).distinct()
+    # Repeats go first, within each task, and the join then needs no shuffle of its own.
+    once = documents.withColumn(key, document_key()).dropDuplicates([key])
+    return once.join(firsts.hint("shuffle_hash"), key).drop(key)
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
