@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, what the stage before it kept, and the data folder. All but the last
-return the columns that they were given, with ``n_chars`` following any change of the text. What
-becomes of nulls, repeated rows and other odd input is stated by the operator that a stage calls.
+return the columns that they were given, whatever their names, with ``n_chars`` following any change
+of the text. Texts of any length are read whole, nulls in other columns pass through, and an empty
+table gives an empty result.
 """
 
 from argparse import ArgumentParser
@@ -23,7 +24,11 @@ from musterbook.workspace import keep, release, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove boilerplate lines, and the documents that the rules reject."""
+    """Remove boilerplate lines, and the documents that the rules reject.
+
+    Null and empty texts are rejected. A null source is a host of its own. Repeated rows all stay
+    or all go.
+    """
 
     def clean(rows: DataFrame) -> DataFrame:
         kept = apply_quality_rules(rows, host="original.source").where("kept")
@@ -33,17 +38,23 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: that with the least id, null last.
+
+    Repeated rows are copies, and so are all null and empty texts.
+    """
     return drop_near_duplicates(docs, shingle=3, max_distance=3)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold an item of the folder's ``benchmark``."""
+    """Remove the documents that hold an item of the folder's ``benchmark``.
+
+    Each row is judged alone. Null and empty texts stay, and an empty benchmark removes nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a marker. No document is removed."""
+    """Replace each secret by a marker. No row is removed, and a null text stays null."""
 
     def redact(rows: DataFrame) -> DataFrame:
         return redact_secrets(rows).withColumn("changed", F.size("secrets") > 0)
@@ -52,7 +63,10 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack. Returns each piece with its place in a sequence and its token ids."""
+    """Tokenize and pack. Returns each piece with its place in a sequence and its token ids.
+
+    A null or empty text is the end token alone, and each repeated row has its own pieces.
+    """
     packed = packed_documents(docs)
     return packed.select(*(name for name in packed.columns if name != "ids"), "ids")
 
