@@ -23,7 +23,7 @@ class Words(NamedTuple):
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``limit`` bytes or fewer each."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64)
     if len(ends):
         parts = -(-int(ends[-1]) // limit)
         stops = np.unique(np.searchsorted(ends, ends[-1] * np.arange(1, parts + 1) // parts)) + 1
@@ -51,15 +51,10 @@ def without_empty_words(words: Words) -> Words:
     return Words(words.vocabulary, words.numbers[filled], sums(filled, words.lengths))
 
 
-def joined(vocabulary: pa.Array) -> bytes:
-    """The words with one space between them."""
-    as_one_list = pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary.cast(pa.binary()))
-    return pc.binary_join(as_one_list, b" ")[0].as_py()
-
-
-def word_hashes(vocabulary: bytes) -> np.ndarray:
-    """Two independent rows of 64-bit hashes for the words of a ``joined`` vocabulary."""
-    digests = b"".join(map(xxhash.xxh3_128_digest, vocabulary.split(b" ")))
+def word_hashes(vocabulary: pa.Array) -> np.ndarray:
+    """Two independent rows of 64-bit hashes for these words."""
+    words = vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    digests = b"".join(map(xxhash.xxh3_128_digest, words))
     return np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy()
 
 

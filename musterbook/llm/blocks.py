@@ -6,7 +6,7 @@ the documents are stored in *blocks* of about a million words, and the same plan
 
 1. Each block aggregates its own positions and divides its keys among the groups, one row each.
 2. Each group aggregates what it gets and answers each row in the order asked, without the keys.
-3. Each block is cogrouped with its answers.
+3. Each block is cogrouped with its answers. It holds its documents whole, so no join follows.
 
 No block writes to more than ``FAN_OUT`` groups and no group hears from many more. A larger corpus
 gets further levels of groups, as in a tree aggregation: two up to 6 TB of text, three up to 6 PB.
@@ -23,7 +23,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +30,13 @@ from musterbook.llm.arrays import (
     SLICE_BYTES,
     compress,
     decompress,
-    joined,
-    lists,
     sliced,
     split_words,
     word_hashes,
 )
 from musterbook.llm.corpus import store
 from musterbook.settings import shuffle_partitions
+from musterbook.workspace import release
 
 BLOCK_BYTES = "spark.musterbook.llm.blockBytes"
 FAN_OUT = "spark.musterbook.llm.fanOut"
@@ -47,9 +45,9 @@ _MESSAGE = "sender bigint, branch int, payload binary"
 
 
 class Block(NamedTuple):
-    """Some documents: their other columns, their numbers of words, and two hashes of each word."""
+    """Some documents, their numbers of words, and two hashes of each word."""
 
-    documents: pa.StructArray
+    documents: pa.RecordBatch
     lengths: np.ndarray
     hashes: np.ndarray
 
@@ -62,39 +60,31 @@ class Keyed(NamedTuple):
     values: np.ndarray
 
 
-def word_blocks(documents: DataFrame, lower_case: bool = False) -> DataFrame:
-    """Store the words of the non-null column ``text`` in blocks, with the other columns.
-
-    ``lower_case`` applies to the letters A to Z.
-    """
-    carried = [name for name in documents.columns if name != "text"]
+def document_blocks(documents: DataFrame) -> DataFrame:
+    """Store a table with a column ``text`` as rows ``(documents, block)`` of many documents."""
     block_bytes = int(documents.sparkSession.conf.get(BLOCK_BYTES, str(SLICE_BYTES)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, block_bytes):
-            words = split_words(pc.ascii_lower(batch["text"]) if lower_case else batch["text"])
-            yield pa.record_batch(
-                {
-                    "documents": lists(batch["document"], [len(batch)]),
-                    "lengths": lists(words.lengths, [len(batch)]),
-                    "vocabulary": [zstandard.compress(joined(words.vocabulary), 1)],
-                    "words": [compress([words.numbers])],
-                }
-            )
-
-    rows = documents.select(F.struct(*carried).alias("document"), "text")
-    kind = rows.schema["document"].dataType.simpleString()
-    schema = f"documents array<{kind}>, lengths array<bigint>, vocabulary binary, words binary"
-    blocks = rows.mapInArrow(encode, schema)
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        unwrapped = (pa.RecordBatch.from_struct_array(batch["row"]) for batch in batches)
+        for batch in sliced(unwrapped, block_bytes):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                writer.write(batch)
+            yield pa.record_batch({"documents": [sink.getvalue().to_pybytes()]})
+
+    # Inside a struct, a column may have a name that mapInArrow could not resolve.
+    blocks = documents.selectExpr("struct(*) AS row").mapInArrow(encode, "documents binary")
     return store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def read_block(row: pa.RecordBatch | pa.Table) -> Block:
-    """Decode one row of ``word_blocks``."""
-    hashes = word_hashes(zstandard.decompress(row["vocabulary"][0].as_py()))
-    (numbers,) = decompress(row["words"][0].as_py())
-    lengths = row["lengths"][0].values.to_numpy()
-    return Block(row["documents"][0].values, lengths, hashes.take(numbers, axis=1))
+def read_block(documents: pa.BinaryScalar, lower_case: bool = False) -> Block:
+    """Decode a value of ``document_blocks``. ``lower_case`` applies to A to Z in the hashes."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    batch = pa.ipc.open_stream(documents.as_py(), options=options).read_next_batch()
+    words = split_words(batch["text"].fill_null(""))
+    hashes = word_hashes(pc.ascii_lower(words.vocabulary) if lower_case else words.vocabulary)
+    return Block(batch, words.lengths, hashes.take(words.numbers, axis=1))
 
 
 @dataclass(frozen=True)
@@ -188,15 +178,18 @@ def totals_over(blocks: DataFrame, *aggregates: np.ufunc) -> Totals:
 
 
 def answers_for(
-    blocks: DataFrame, totals: Totals, occurrences: Callable[[Block], Keyed]
+    blocks: DataFrame,
+    totals: Totals,
+    occurrences: Callable[[Block], Keyed],
+    lower_case: bool = False,
 ) -> DataFrame:
     """Store the rows for ``Totals.read``. Their ``sender`` is the ``block`` that they answer."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, block in enumerate(batch["block"].to_pylist()):
-                row = batch[index : index + 1]
-                yield from totals.ask(block, occurrences(read_block(row))).to_batches()
+            for number, documents in zip(batch["block"], batch["documents"], strict=True):
+                found = occurrences(read_block(documents, lower_case))
+                yield from totals.ask(number.as_py(), found).to_batches()
 
     return _answers(blocks.mapInArrow(ask, _MESSAGE), totals, level=1)
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.arrays import joined, sliced, split_words, starts, sums, word_hashes
+from musterbook.llm.arrays import sliced, split_words, starts, sums, word_hashes
 from musterbook.llm.corpus import document_id, document_key, store, whole_text
 
 MAX_BUCKETS = 1 << 22
@@ -83,7 +83,7 @@ def labelled_texts(documents: DataFrame, ids: DataFrame, most: int = 100_000) ->
 def hashed_ngrams(texts: pa.Array, order: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """By order, the bucket of the n-gram that ends at each word; and each text's word count."""
     words = split_words(texts)
-    hashes = word_hashes(joined(pc.utf8_lower(words.vocabulary)))[0][words.numbers]
+    hashes = word_hashes(pc.utf8_lower(words.vocabulary))[0][words.numbers]
     firsts = starts(words.lengths)[words.lengths > 0]
     grams = [hashes]
     for _ in range(order - 1):

@@ -24,8 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.arrays import compress, decompress, owners, starts, sums
-from musterbook.llm.blocks import Block, Keyed, answers_for, read_block, totals_over, word_blocks
+from musterbook.llm.arrays import compress, decompress, lists, owners, starts, sums
+from musterbook.llm.blocks import (
+    Block,
+    Keyed,
+    answers_for,
+    document_blocks,
+    read_block,
+    totals_over,
+)
 from musterbook.llm.corpus import document_id, store, whole_text
 from musterbook.workspace import release
 
@@ -36,7 +43,7 @@ _BUCKETS = 64
 _RATIO_BINS, _BINS_PER_DOUBLING = 2048, 16
 _TOLERANCE = 1e-7
 
-_COUNTED = """documents array<struct<doc_id:bigint,held_out:boolean,trains:boolean>>,
+_COUNTED = """doc_ids array<bigint>, held_out array<boolean>, trains array<boolean>,
     lengths array<bigint>, counts array<binary>, train_documents bigint, train_tokens bigint,
     train_types double"""
 _SCORES = """doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
@@ -71,6 +78,7 @@ def score_documents(documents: DataFrame, held_out: Column, order: int = 3) -> D
     weights = []
     for _ in range(order):
         weights.append(_next_weights(counted, training, weights))
+    counted = counted.select("lengths", "counts", "doc_ids", "held_out")
     scores = counted.mapInArrow(partial(_scores, training, weights), _SCORES)
     return scores.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
@@ -98,15 +106,13 @@ def _counted_blocks(documents: DataFrame, held_out: Column, order: int) -> DataF
     """Blocks that know, for each token and order, how often the n-gram that ends there occurs:
     in all training documents, and in the token's own document."""
     trains = F.coalesce(~held_out, F.lit(False))
-    rows = documents.select(
-        document_id(), held_out.alias("held_out"), trains.alias("trains"), whole_text().alias("text")
-    )
-    blocks = word_blocks(rows, lower_case=True)
+    marks = (held_out.alias("held_out"), trains.alias("trains"))
+    blocks = document_blocks(documents.select(document_id(), *marks, whole_text().alias("text")))
     totals = totals_over(blocks, np.add)
 
     def count(row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = read_block(row)
-        lengths, trains = block.lengths + 1, _trains(block.documents)
+        block = read_block(row["documents"][0], lower_case=True)
+        lengths, trains = block.lengths + 1, _flags(block.documents["trains"])
         counts = []
         for n in range(1, order + 1):
             own_answers = answers.filter(pc.equal(answers["n"], n))
@@ -115,13 +121,20 @@ def _counted_blocks(documents: DataFrame, held_out: Column, order: int) -> DataF
             if n == 1:
                 # Over the whole corpus, the occurrences of each type add up to exactly one.
                 types = float((1 / seen[np.repeat(trains, lengths)]).sum())
-        sizes = {"train_documents": int(trains.sum()), "train_tokens": int(lengths[trains].sum())}
-        columns = {"lengths": lengths, "counts": counts, **sizes, "train_types": types}
-        return pa.table(
-            {"documents": row["documents"], **{name: [value] for name, value in columns.items()}}
-        )
-
-    steps = {n: answers_for(blocks, totals, partial(_ngrams, n)) for n in range(1, order + 1)}
+        columns = {
+            "doc_ids": lists(block.documents["doc_id"], [len(lengths)]),
+            "held_out": lists(block.documents["held_out"], [len(lengths)]),
+            "trains": [trains],
+            "lengths": [lengths],
+            "counts": [counts],
+            "train_documents": [int(trains.sum())],
+            "train_tokens": [int(lengths[trains].sum())],
+            "train_types": [types],
+        }
+        return pa.table(columns)
+
+    orders = range(1, order + 1)
+    steps = {n: answers_for(blocks, totals, partial(_ngrams, n), lower_case=True) for n in orders}
     answers = reduce(DataFrame.unionByName, (steps[n].withColumn("n", F.lit(n)) for n in steps))
     paired = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
     counted = store(paired.applyInArrow(count, _COUNTED))
@@ -129,8 +142,8 @@ def _counted_blocks(documents: DataFrame, held_out: Column, order: int) -> DataF
     return counted
 
 
-def _trains(documents: pa.StructArray) -> np.ndarray:
-    return documents.field("trains").to_numpy(zero_copy_only=False)
+def _flags(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False)
 
 
 def _ngrams(n: int, block: Block) -> Keyed:
@@ -139,7 +152,7 @@ def _ngrams(n: int, block: Block) -> Keyed:
     grams = tokens = np.insert(block.hashes, np.cumsum(block.lengths), _END, axis=1)
     for _ in range(n - 1):
         grams = _preceding(grams, lengths, _START) * np.uint64(_BASE) + tokens
-    return Keyed(*grams, np.repeat(_trains(block.documents), lengths)[np.newaxis])
+    return Keyed(*grams, np.repeat(_flags(block.documents["trains"]), lengths)[np.newaxis])
 
 
 def _preceding(values: np.ndarray, lengths: np.ndarray, at_start: int) -> np.ndarray:
@@ -154,10 +167,11 @@ def _counts_within(lengths: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return counts[numbers]
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, np.ndarray, list]]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each counted block's ``lengths`` and ``counts``, and then its other columns as arrays."""
     for batch in batches:
-        for documents, lengths, counts in zip(*batch.columns[:3], strict=True):
-            yield documents.values, lengths.values.to_numpy(), counts.as_py()
+        for lengths, counts, *others in zip(*batch.columns, strict=True):
+            yield lengths.values.to_numpy(), counts.as_py(), *(other.values for other in others)
 
 
 def _estimates(
@@ -198,8 +212,8 @@ def _next_weights(counted: DataFrame, training: _Training, lower: list[np.ndarra
 
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         events, mass = np.zeros((2, _BUCKETS * _RATIO_BINS))
-        for documents, lengths, counts in _rows(batches):
-            estimates = _estimates(lengths, counts, training, deleted=_trains(documents))
+        for lengths, counts, trains in _rows(batches):
+            estimates = _estimates(lengths, counts, training, deleted=_flags(trains))
             below = _mixture(estimates, lower, training)
             estimate, buckets = next(estimates)
             ratios = estimate / below
@@ -211,7 +225,7 @@ def _next_weights(counted: DataFrame, training: _Training, lower: list[np.ndarra
         yield pa.record_batch({"cell": cells, "events": events[cells], "mass": mass[cells]})
 
     cells = (
-        counted.select("documents", "lengths", F.slice("counts", 1, len(lower) + 1).alias("counts"))
+        counted.select("lengths", F.slice("counts", 1, len(lower) + 1).alias("counts"), "trains")
         .mapInArrow(histogram, "cell bigint, events double, mass double")
         .where(f"cell >= {_RATIO_BINS}")
         .groupBy("cell")
@@ -226,14 +240,14 @@ def _next_weights(counted: DataFrame, training: _Training, lower: list[np.ndarra
 def _scores(
     training: _Training, weights: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for documents, lengths, counts in _rows(batches):
+    for lengths, counts, doc_ids, held_out in _rows(batches):
         seen, _ = decompress(counts[0])
         add_one = (seen + 1) / (training.tokens + training.types + 1)
         mixed = _mixture(_estimates(lengths, counts, training, None), weights, training)
         yield pa.record_batch(
             {
-                "doc_id": documents.field("doc_id"),
-                "held_out": documents.field("held_out"),
+                "doc_id": doc_ids,
+                "held_out": held_out,
                 "n_tokens": lengths,
                 "n_known": sums(seen > 0, lengths),
                 "train_tokens": np.full(len(lengths), training.tokens),

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.llm.corpus import WORD, computed_once, on_all_cores, read_table, whole_text
+from musterbook.llm.corpus import WORD, on_all_cores, read_table, whole_text
 from musterbook.llm.decontamination import benchmark_matches
 from musterbook.llm.importance import labelled_texts, resample
 from musterbook.llm.language_model import score_documents
@@ -78,12 +78,12 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the others."""
     cut = remove_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
-    cut = computed_once(cut, "kept", F.regexp_extract_all(whole_text(), F.lit(WORD), 0))
+    kept = F.concat_ws(" ", F.regexp_extract_all(whole_text(), F.lit(WORD), 0))
     return cut.select(
         "doc_id",
-        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_words",
         "n_removed",
-        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+        F.sha2(kept, 256).alias("kept_sha256"),
         F.size("removed").cast("bigint").alias("n_intervals"),
     )
 

@@ -4,22 +4,26 @@ Every window of consecutive words gets a Rabin-Karp hash. The windows are counte
 corpus, and the repeated ones merge into maximal intervals, which are cut from the texts.
 """
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from musterbook.llm.arrays import lists, owners, ranges, starts
-from musterbook.llm.blocks import Block, Keyed, answers_for, read_block, totals_over, word_blocks
-from musterbook.llm.corpus import attach, document_key, store, whole_text
-from musterbook.workspace import release
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from musterbook.llm.arrays import lists, owners, ranges, starts, sums
+from musterbook.llm.blocks import (
+    Block,
+    Keyed,
+    answers_for,
+    document_blocks,
+    read_block,
+    totals_over,
+)
 
 # Any large odd numbers serve as bases of a polynomial hash modulo 2**64.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
-_INTERVALS = "array<struct<start:bigint,end:bigint>>"
-_FINDINGS = f"key struct<doc_id:bigint,text_hash:bigint>, removed {_INTERVALS}"
+_FINDINGS = "n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>"
 
 
 def remove_repeated_passages(
@@ -30,27 +34,31 @@ def remove_repeated_passages(
     Words compare exactly, and windows are judged on the input, not on what is left. A window must
     occur ``min_occurrences`` times in the corpus. Repeats within the first document stay.
 
-    Returns every input row with its ``text`` cut, and with ``removed`` (the maximal intervals, in
-    words from 0, end exclusive) and ``n_removed``. An interval takes the white space after it
-    along; all other white space stays. A null text stays null. Rows with the same id, repeated
-    rows among them, do not cut each other. A null id is neither smaller nor larger than any: such
-    a document is left out of the count and stays whole. See ``corpus`` for other odd input.
+    Returns every input row with its ``text`` cut, and with ``n_words`` (before the cut),
+    ``n_removed`` and ``removed`` (the maximal intervals, in words from 0, end exclusive). An
+    interval takes the white space after it along; all other white space stays. A null text stays
+    null. Rows with the same id, repeated rows among them, do not cut each other. A null id is
+    neither smaller nor larger than any: such a document is left out of the count and stays whole.
+    See ``corpus`` for other odd input.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    intervals = _removal_intervals(documents, window, min_occurrences)
-    marked = attach(documents, intervals, document_key())
-    removed = F.coalesce("removed", F.array().cast(_INTERVALS))
-    affected = F.when(F.col("removed").isNotNull(), whole_text())
-    return marked.withColumns(
-        {
-            "text": F.coalesce(F.arrow_udf(_cut_texts, "string")(affected, "removed"), "text"),
-            "removed": removed,
-            "n_removed": F.aggregate(
-                removed, F.lit(0).cast("bigint"), lambda n, cut: n + cut["end"] - cut["start"]
-            ),
-        }
-    )
+    findings = StructType.fromDDL(_FINDINGS)
+    documents = documents.drop(*findings.names)
+    schema = StructType([*documents.schema, *findings])
+    blocks = document_blocks(documents)
+    totals = totals_over(blocks, np.add, np.minimum)
+
+    def cut(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = read_block(row["documents"][0])
+        windows = _windows(block, window)
+        (occurrences, first_id), _ = totals.read(windows, answers)
+        repeated = (occurrences >= min_occurrences) & (first_id < windows.values[1])
+        return _without(block, _merged(block, repeated, window)).cast(to_arrow_schema(schema))
+
+    answers = answers_for(blocks, totals, lambda block: _windows(block, window))
+    paired = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
+    return paired.applyInArrow(cut, schema)
 
 
 def rolling_hashes(words: np.ndarray, window: int, base: int) -> np.ndarray:
@@ -66,27 +74,9 @@ def rolling_hashes(words: np.ndarray, window: int, base: int) -> np.ndarray:
     return (prefixes[window:] - prefixes[:count]) * inverses
 
 
-def _removal_intervals(documents: DataFrame, window: int, min_occurrences: int) -> DataFrame:
-    known = documents.where(F.col("doc_id").isNotNull())
-    blocks = word_blocks(known.select(document_key().alias("key"), whole_text().alias("text")))
-    totals = totals_over(blocks, np.add, np.minimum)
-
-    def merge(row: pa.Table, answers: pa.Table) -> pa.Table:
-        block = read_block(row)
-        windows = _windows(block, window)
-        (occurrences, first_id), _ = totals.read(windows, answers)
-        repeated = (occurrences >= min_occurrences) & (first_id < windows.values[1])
-        return _merged(block, repeated, window)
-
-    answers = answers_for(blocks, totals, lambda block: _windows(block, window))
-    paired = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
-    intervals = store(paired.applyInArrow(merge, _FINDINGS))
-    release(blocks, answers)
-    return intervals
-
-
 def _window_counts(block: Block, window: int) -> np.ndarray:
-    return np.maximum(block.lengths - window + 1, 0)
+    has_id = block.documents["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+    return np.maximum(block.lengths - window + 1, 0) * has_id
 
 
 def _windows(block: Block, window: int) -> Keyed:
@@ -97,41 +87,40 @@ def _windows(block: Block, window: int) -> Keyed:
         rolling_hashes(words, window, base)[places]
         for words, base in zip(block.hashes, _BASES, strict=True)
     )
-    ids = np.repeat(block.documents.field("key").field("doc_id").to_numpy(), counts)
+    ids = np.repeat(block.documents["doc_id"].cast(pa.int64()).fill_null(0).to_numpy(), counts)
     return Keyed(keys, routes, np.stack([np.ones_like(ids), ids]))
 
 
-def _merged(block: Block, repeated: np.ndarray, window: int) -> pa.Table:
+def _merged(block: Block, repeated: np.ndarray, window: int) -> pa.ListArray:
     """Join the repeated windows of each document that overlap or touch."""
     counts = _window_counts(block, window)
     documents, places = owners(counts)[repeated], ranges(0, counts)[repeated]
     opens = np.ones(len(places), bool)
     opens[1:] = (np.diff(documents) != 0) | (np.diff(places) > window)
     bounds = [places[opens], places[np.roll(opens, -1)] + window]
-    affected, sizes = np.unique(documents[opens], return_counts=True)
-    keys = block.documents.field("key").take(affected)
+    sizes = np.bincount(documents[opens], minlength=len(counts))
+    return lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), sizes)
+
+
+def _without(block: Block, removed: pa.ListArray) -> pa.Table:
+    texts, sizes = block.documents["text"], removed.value_lengths().to_numpy()
+    cut = [_cut(texts[row].as_buffer(), removed[row].values) for row in np.flatnonzero(sizes)]
+    cut = pa.array(cut, pa.binary()).cast(texts.type, safe=False)
+    firsts, ends = (bounds.to_numpy() for bounds in removed.values.flatten())
     return pa.table(
         {
-            "key": pa.StructArray.from_arrays(keys.flatten(), ["doc_id", "text_hash"]),
-            "removed": lists(pa.StructArray.from_arrays(bounds, ["start", "end"]), sizes),
+            **{name: block.documents[name] for name in block.documents.column_names},
+            "text": pc.replace_with_mask(texts, sizes > 0, cut),
+            "n_words": block.lengths,
+            "n_removed": sums(ends - firsts, sizes),
+            "removed": removed,
         }
     )
 
 
-def _cut_texts(texts: pa.Array, removed: pa.Array) -> pa.Array:
-    return pa.array(
-        [
-            _cut(text.as_py(), intervals.as_py()) if text.is_valid else None
-            for text, intervals in zip(texts, removed, strict=True)
-        ],
-        pa.string(),
-    )
-
-
-def _cut(text: str, intervals: list[dict[str, int]]) -> str:
-    words = re.findall(r"\S+\s*", text, re.ASCII)
-    kept, resume = [re.match(r"\s*", text, re.ASCII)[0]], 0
-    for interval in intervals:
-        kept += words[resume : interval["start"]]
-        resume = interval["end"]
-    return "".join(kept + words[resume:])
+def _cut(text: pa.Buffer, intervals: pa.StructArray) -> bytes:
+    data = np.frombuffer(text, np.uint8)
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    word_starts = np.append(np.flatnonzero(np.diff(in_word, prepend=False))[::2], len(data))
+    bounds = np.column_stack(intervals.flatten()).ravel()
+    return b"".join(np.split(data, word_starts[bounds])[::2])
