@@ -29,23 +29,29 @@ def resample(
     target: DataFrame,
     share: float,
     order: int = 2,
-    buckets: int = 1 << 16,
+    buckets: int = 1 << 14,
+    example_words: int = 128,
     seed: int = 0,
 ) -> DataFrame:
     """Draw that ``share`` of the documents, rounded up, towards the texts of ``target``.
 
     The features are the lower-cased n-grams of words up to ``order``. The target model is smoothed
     towards the raw one, so a feature that it merely lacks the data for is not held against a text.
+    A text of more than ``example_words`` weighs as much as its average stretch of that length;
+    otherwise length would count for more than wording.
+
     Returns ``doc_id``, ``n_words``, ``log_weight`` (natural), ``sample_key`` (with the noise) and
-    ``kept`` for each input row.
+    ``kept`` for each input row. The noise is a hash of the id, the text and ``seed``, so a rerun or
+    a retried task draws alike.
 
-    The noise is a hash of the id, the text and ``seed``, so a rerun or a retried task draws alike.
     Rows that tie, as repeated rows do, are kept or left together and can thus exceed the share.
     A null or empty text has log weight 0, and so has every text if ``target`` has no words; the
     sample is then uniform. See ``corpus`` for other odd input.
     """
-    if not 0 <= share <= 1 or order < 1 or not 1 <= buckets <= MAX_BUCKETS:
-        raise ValueError(f"needs a share from 0 to 1, an order from 1 and 1 to {MAX_BUCKETS} buckets")
+    if not 0 <= share <= 1:
+        raise ValueError("the share must lie between 0 and 1")
+    if min(order, example_words, buckets) < 1 or buckets > MAX_BUCKETS:
+        raise ValueError(f"the sizes must be positive, with at most {MAX_BUCKETS} buckets")
     raw = _feature_counts(documents, order, buckets) + 1
     raw /= raw.sum()
     wanted = _feature_counts(target, order, buckets) + buckets * raw
@@ -56,6 +62,7 @@ def resample(
         for batch in sliced(batches):
             features, lengths = hashed_ngrams(batch["text"], order, buckets)
             weights = sums(log_ratios.value[features].sum(axis=0), lengths)
+            weights *= example_words / np.maximum(lengths, example_words)
             columns = [batch["doc_id"], lengths, weights, weights + batch["noise"].to_numpy()]
             yield pa.record_batch(columns, ["doc_id", "n_words", "log_weight", "sample_key"])
 
