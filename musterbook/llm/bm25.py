@@ -1,63 +1,63 @@
 """A BM25 inverted index that finds every entry above a threshold, by block-max WAND.
 
-Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). Scores are shares
-of what an entry scores against its own words, so one threshold suits entries of any length. Many
-queries advance their cursors in step, which turns the search into operations on whole arrays.
+Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011), with the blocks of
+Dimopoulos, Nepomnyachiy and Suel, "Optimizing Top-k Document Retrieval Strategies for Block-Max
+Indexes" (2013): every posting list is cut at the same entries. A query skips each block in which
+the maxima of its terms fall short of the threshold, and runs WAND on those maxima in the others.
+
+Scores are shares of what an entry scores against its own words, so one threshold suits entries of
+any length. Many queries advance their cursors in step, as operations on whole arrays.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from musterbook.llm.arrays import owners, ranges, starts
+from musterbook.llm.arrays import owners, ranges
 
-# Upper bounds are long running sums, and their rounding must not hide a match.
-_SLACK = 1e-6
+# Upper bounds are rounded and summed, and that must not hide a match.
+_SLACK = 1e-4
+_BLOCKS_AT_ONCE = 16
+_MAX_BLOCK_MAXIMA = 1 << 24
 
 
 class Index(NamedTuple):
     """Posting lists end to end. A posting's key is ``term << 32 | entry``.
 
-    Each list is cut into blocks and closed by a posting, and a block, of the entry ``size``, which
-    does not exist. A cursor that arrives there is exhausted.
+    Each list is closed by a posting of the entry ``size``, which does not exist. ``maxima`` has
+    the best weight by run of blocks, term and block; a block has ``block_entries`` entries.
     """
 
     size: int
     keys: np.ndarray
     weights: np.ndarray
-    list_starts: np.ndarray
-    list_maxima: np.ndarray
-    block_ends: np.ndarray
-    block_maxima: np.ndarray
+    block_entries: int
+    maxima: np.ndarray
 
 
 def build_index(
-    terms: np.ndarray, lengths: np.ndarray, k1: float = 1.2, b: float = 0.75, block: int = 32
+    terms: np.ndarray, lengths: np.ndarray, k1: float = 1.2, b: float = 0.75, block: int = 4
 ) -> Index:
-    """Index non-empty entries, given as runs of term numbers that leave no number out."""
+    """Index non-empty entries, given as runs of term numbers that leave no number out.
+
+    Blocks get more than ``block`` entries where their maxima would otherwise exceed about 64 MB.
+    """
     size = len(lengths)
     keys, frequency = np.unique(terms.astype(np.int64) << 32 | owners(lengths), return_counts=True)
-    term, entry = keys >> 32, _entries(keys)
+    term, entry = keys >> 32, _low(keys)
     holders = np.bincount(term)
     rarity = np.log1p((size - holders + 0.5) / (holders + 0.5))
     damping = k1 * (1 - b + b * lengths / lengths.mean())
     weights = rarity[term] * frequency * (k1 + 1) / (frequency + damping[entry])
     weights /= np.bincount(entry, weights)[entry]
 
+    block = max(block, -(-size * len(holders) // _MAX_BLOCK_MAXIMA))
+    run, place = np.divmod(entry // block, _BLOCKS_AT_ONCE)
+    maxima = np.zeros((run.max() + 1, len(holders), place.max() + 1), np.float32)
+    np.maximum.at(maxima, (run, term, place), weights)
     keys = np.insert(keys, np.cumsum(holders), np.arange(len(holders)) << 32 | size)
-    weights = np.insert(weights, np.cumsum(holders), 0)
-    list_starts = starts(holders + 1)
-    place = np.arange(len(keys)) - list_starts[keys >> 32]
-    block_starts = np.flatnonzero((place % block == 0) | (_entries(keys) == size))
-    return Index(
-        size=size,
-        keys=keys,
-        weights=weights,
-        list_starts=list_starts,
-        list_maxima=np.maximum.reduceat(weights, list_starts),
-        block_ends=keys[np.append(block_starts[1:], len(keys)) - 1],
-        block_maxima=np.maximum.reduceat(weights, block_starts),
-    )
+    return Index(size, keys, np.insert(weights, np.cumsum(holders), 0), block, maxima)
 
 
 def search(
@@ -67,71 +67,69 @@ def search(
 
     ``queries`` and ``terms`` pair each query's number with its terms; a repeated term counts once.
     """
-    # A cursor is one integer, so that a plain sort orders the cursors by query and then by entry.
-    term_bits, entry_bits = len(index.list_starts).bit_length(), index.size.bit_length()
-    if int(queries.max(initial=0)).bit_length() + entry_bits + term_bits > 63:
-        raise ValueError("too many queries at once for an index of this size")
-    first_entries = _entries(index.keys[index.list_starts[terms]])
-    cursors = np.sort((queries << entry_bits | first_entries) << term_bits | terms)
-    cursors = cursors[np.diff(cursors, prepend=-1) != 0]
+    if not len(terms):
+        return []
+    pairs = np.sort(queries << 32 | terms)
+    pairs = pairs[_run_starts(pairs)]
+    terms, firsts = _low(pairs), _run_starts(pairs >> 32)
+    sizes = np.diff(firsts, append=len(pairs))
     found = []
-    while len(cursors):
-        places, term = cursors >> term_bits, cursors & ((1 << term_bits) - 1)
-        firsts = np.flatnonzero(np.diff(places >> entry_bits, prepend=-1))
-        ends = np.append(firsts[1:], len(cursors))
-
-        # The pivot is the first entry that the best weights of the lists up to it could lift
-        # over the threshold. A query without one is finished.
-        reach = np.append(0, np.cumsum(index.list_maxima[term]))
-        pivots = np.maximum(np.searchsorted(reach, reach[firsts] + threshold - _SLACK) - 1, firsts)
-        alive = pivots < ends
-        stays = np.repeat(alive, ends - firsts)
-        if not alive.any():
-            break
-        firsts, ends, pivots = firsts[alive], ends[alive], places[pivots[alive]]
-        query, pivot = np.divmod(pivots, 1 << entry_bits)
-        beyond = np.searchsorted(places, pivots, side="right")
-        upcoming = places[np.minimum(beyond, ends - 1)] & ((1 << entry_bits) - 1)
-        upcoming[beyond == ends] = index.size
-
-        heads = ranges(firsts, beyond - firsts)
-        scores, entries = _step(index, term[heads], beyond - firsts, pivot, upcoming, threshold)
-        hits = scores >= threshold - 1e-12
-        found += zip(query[hits].tolist(), pivot[hits].tolist(), scores[hits].tolist(), strict=True)
-        moved = np.repeat(query, beyond - firsts) << entry_bits | entries
-        cursors[heads] = moved << term_bits | term[heads]
-        stays[heads] = entries < index.size
-        cursors = np.sort(cursors[stays])
+    for run, maxima in enumerate(index.maxima):
+        bounds = maxima.take(terms, axis=0)
+        query, place = np.nonzero(np.add.reduceat(bounds, firsts) >= threshold - _SLACK)
+        scan, member = owners(sizes[query]), ranges(firsts[query], sizes[query])
+        first_entries = (run * _BLOCKS_AT_ONCE + place) * index.block_entries
+        cursors = (scan, terms[member], bounds[member, place[scan]])
+        for scans, entries, scores in _wand(index, *cursors, first_entries, threshold):
+            numbers = pairs[firsts[query[scans]]] >> 32
+            found += zip(numbers.tolist(), entries.tolist(), scores.tolist(), strict=True)
     return found
 
 
-def _step(
+def _wand(
     index: Index,
-    terms: np.ndarray,
-    counts: np.ndarray,
-    pivot: np.ndarray,
-    upcoming: np.ndarray,
+    scan: np.ndarray,
+    term: np.ndarray,
+    bound: np.ndarray,
+    first_entries: np.ndarray,
     threshold: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Score or skip each query's pivot, given the ``terms`` of its cursors that are not past it.
-
-    Returns the scores, 0 where the block maxima ruled the pivot out, and those cursors' next
-    entries. A skip goes past the nearest end of a block, or to the query's ``upcoming`` cursor.
-    """
-    query, lists = owners(counts), terms << 32
-    sought = lists | pivot[query]
-    blocks = np.searchsorted(index.block_ends, sought)
-    promising = np.add.reduceat(index.block_maxima[blocks], starts(counts)) >= threshold - _SLACK
-
-    scored = promising[query]
-    postings = np.searchsorted(index.keys, sought[scored])
-    weights = index.weights[postings] * (index.keys[postings] == sought[scored])
-    scores = np.bincount(query[scored], weights, len(counts))
-
-    nearest_end = np.minimum.reduceat(_entries(index.block_ends[blocks]), starts(counts))
-    target = np.where(promising, pivot + 1, np.minimum(nearest_end + 1, upcoming))
-    return scores, _entries(index.keys[np.searchsorted(index.keys, lists | target[query])])
-
-
-def _entries(keys: np.ndarray) -> np.ndarray:
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The scans, entries and scores of the matches. A scan is one query in one block, and has a
+    cursor for each ``term``, whose weights in the block do not exceed its ``bound``."""
+    targets = first_entries.copy()
+    limits = np.minimum(first_entries + index.block_entries, index.size)
+    active = bound > 0
+    while active.any():
+        scan, term, bound = scan[active], term[active], bound[active]
+        entry = _low(index.keys[np.searchsorted(index.keys, term << 32 | targets[scan])])
+        order = np.argsort(scan << 32 | entry)
+        scan, term, entry = scan[order], term[order], entry[order]
+        bound = bound[order] * (entry < limits[scan])
+
+        # The pivot is the first entry that the bounds of the cursors up to it could lift over the
+        # threshold. Earlier entries are skipped, and a scan without a pivot is finished.
+        reach, firsts = np.cumsum(bound, dtype=float), _run_starts(scan)
+        reach -= np.repeat(reach[firsts] - bound[firsts], np.diff(firsts, append=len(scan)))
+        enough = np.flatnonzero((reach >= threshold - _SLACK) & (bound > 0))
+        pivots = enough[_run_starts(scan[enough])]
+        scans = scan[pivots]
+        pivot_of = np.full(len(targets), -1)
+        pivot_of[scans] = entry[pivots]
+
+        heads = np.flatnonzero(entry <= pivot_of[scan])
+        sought = term[heads] << 32 | pivot_of[scan[heads]]
+        postings = np.searchsorted(index.keys, sought)
+        weights = index.weights[postings] * (index.keys[postings] == sought)
+        scores = np.bincount(scan[heads], weights, len(targets))
+        hits = scans[scores[scans] >= threshold - 1e-12]
+        yield hits, pivot_of[hits], scores[hits]
+        targets[scans] = pivot_of[scans] + 1
+        active = (bound > 0) & (pivot_of[scan] >= 0)
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(values, prepend=-1))
+
+
+def _low(keys: np.ndarray) -> np.ndarray:
     return keys & 0xFFFFFFFF
