@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from musterbook.llm.corpus import document_key, spare_name, store, whole_text
 from musterbook.operators.components import connected_components
 from musterbook.operators.joins import lookup
-from musterbook.workspace import release
+from musterbook.workspace import keep, release, scratch_scope
 
 _SEED = 42
 _HASHES_AT_ONCE = 1 << 15
@@ -77,6 +77,7 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
+@scratch_scope()
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, crowd: int = 512) -> DataFrame:
     """Verified links ``(a, b)`` that connect all distinct ``fingerprint`` values within distance.
 
@@ -109,7 +110,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, crowd: int = 5
             .agg(F.count("*").alias("size"))
             .where("size > 1")
         )
-        met = store(lookup(signed, shared, "mask", "signature", how="inner"))
+        # The shared signatures grow with the corpus. Hashing them spares sorting all the others.
+        met = store(signed.join(shared.hint("shuffle_hash"), ["mask", "signature"]))
         groups = (
             met.where(F.col("size") <= crowd)
             .groupBy("mask", "signature")
@@ -119,7 +121,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, crowd: int = 5
         crowded = met.where(F.col("size") > crowd)
         release(shared, variants)
         if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, links).distinct()
+            return keep(store(reduce(DataFrame.unionByName, links).distinct()))
         varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint)").alias("varying")
         divided = crowded.groupBy("mask", "signature").agg(varying)
         divided = store(divided.withColumn("masks", longer_masks("varying")))
