@@ -100,7 +100,8 @@ class DayLog:
     def read_from(self, day: date) -> DataFrame:
         """The rows of that day and later. No folder of earlier days is opened."""
         folders = f"{_PERIOD} >= '{day}' OR {_PERIOD} = '{str(day)[:7]}'"
-        return self._table.read().where(folders).where(F.col(self.day) >= day).drop(_PERIOD)
+        wanted = f"({folders}) AND {self.day} >= {date_literal(day)}"
+        return self._table.read().where(wanted).drop(_PERIOD)
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days on which ``rows`` fall, in order: a list as short as the calendar."""
