@@ -18,6 +18,7 @@ so a key is mistaken for another with a chance of about 1e-13, at any size of co
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,8 @@ BLOCK_BYTES = "spark.musterbook.llm.blockBytes"
 FAN_OUT = "spark.musterbook.llm.fanOut"
 
 _MESSAGE = "sender bigint, branch int, payload binary"
+# Several levels shuffle the requests several times. Taking them in turns bounds the disk for that.
+_TURNS = 8
 
 
 class Block(NamedTuple):
@@ -203,13 +206,25 @@ def _answers(requests: DataFrame, totals: Totals, level: int) -> DataFrame:
     if level == totals.levels:
         groups = requests.groupBy("group")
         return store(groups.applyInArrow(lambda asked: totals.reply(asked, None), _MESSAGE))
-    requests = store(requests)
+    turns = min(_TURNS, totals.branches) if level == 1 else 1
+    requests = store(requests.withColumn("turn", F.col("branch") % turns), "turn")
+    parts = [_relayed(requests.where(f"turn = {turn}"), totals, level) for turn in range(turns)]
+    release(requests)
+    if turns == 1:
+        return parts[0]
+    answers = store(reduce(DataFrame.union, parts))
+    release(*parts)
+    return answers
+
+
+def _relayed(requests: DataFrame, totals: Totals, level: int) -> DataFrame:
+    """The answers of groups that first have to ask the next level."""
     groups = requests.groupBy("group")
     onward = groups.applyInArrow(lambda asked: totals.pass_on(asked), _MESSAGE)
     received = _answers(onward, totals, level + 1)
     paired = groups.cogroup(received.groupBy("sender"))
     answers = store(paired.applyInArrow(lambda asked, got: totals.reply(asked, got), _MESSAGE))
-    release(requests, received)
+    release(received)
     return answers
 
 

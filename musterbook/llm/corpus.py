@@ -22,6 +22,12 @@ from musterbook.workspace import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A reader holds a whole row group in memory, so the writer must end them early and on time.
+_FOR_LARGE_ROWS = {
+    "compression": "zstd",
+    "parquet.block.size": str(32 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
 _SMALL_TABLE_BYTES_PER_CORE = 16 << 20
 
 
@@ -40,14 +46,13 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if size < cores * _SMALL_TABLE_BYTES_PER_CORE else table
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, *divided_by: str) -> DataFrame:
     """``materialize`` for steps as large as the corpus, whose rows may hold megabytes.
 
     The step's shuffle files are dropped once it is written, since nothing can need them again.
     """
-    options = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
     with temporary_setting(rows.sparkSession, _DROP_FINISHED_SHUFFLES, "true"):
-        return materialize(rows, **options)
+        return materialize(rows, *divided_by, **_FOR_LARGE_ROWS)
 
 
 def whole_text(column: str = "text") -> Column:
