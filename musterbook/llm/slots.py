@@ -148,7 +148,9 @@ def _slot_volumes(
         elif role.kind == FLOW:
             volumes[role.parent] += volume
         elif role.most > 1 and not positional:
-            volumes[role.parent] += _RECORD_WEIGHT * volume
+            # Nameless containers with text of their own are paragraphs in all but name.
+            as_paragraphs = min(role.chars, volume) if role.kind == UNNAMED else 0
+            volumes[role.parent] += as_paragraphs + _RECORD_WEIGHT * (volume - as_paragraphs)
         else:
             slots[role.token] = volume
     return slots

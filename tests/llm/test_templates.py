@@ -95,6 +95,7 @@ def test_lines_that_articles_merely_share_are_no_template(spark):
         ("<title>t</title><script>'</p><p>x'</script><!-- <p>y --><p>z<!-- cut", "z"),
         ("<p>a<span hidden>b<span>c</span>d</span>e<button>f</button><p hidden>g", "ae"),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul>", "a\nb\nc\nd"),
+        ("<div class=x><div>one</div><div>two</div></div><div class=y>side</div>", "one\ntwo"),
         ("<h1>Title</h1><div class=x><p>Long enough<p>text</div><div class=y>no</div>", None),
         (
             """<header><h1>Site</h1></header><div class="page has-sidebar"><nav>Menu</nav><article>
