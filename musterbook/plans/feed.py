@@ -22,7 +22,6 @@ def normalize_accounts(spark: SparkSession, source: str, target: str | None = No
     return stored.unionByName(entries.normalize_accounts(rejected), allowMissingColumns=True)
 
 
-@scratch_scope()
 def feed_compaction(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store each account's newest valid entry as ``compacted_feed`` and say which one it is."""
     job = Job(spark, source, target)
