@@ -11,7 +11,7 @@ power of two. An unseen context has weight 0.
 
 The weights are learned by expectation-maximisation on held-out counts. Every training document is
 deleted from the counts in turn and predicted from the rest, so all training text serves both ends.
-The counts never leave the cluster; the driver sees only a histogram of fixed greatest size.
+The counts never leave the cluster; all that is collected is a histogram of fixed greatest size.
 """
 
 from collections.abc import Iterator, Sequence
