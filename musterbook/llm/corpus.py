@@ -67,7 +67,9 @@ def document_id() -> Column:
 
 def document_key() -> Column:
     """What tells documents apart. As a struct it equals itself even where the id is null."""
-    return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash"))
+    key = F.struct("doc_id", F.xxhash64(whole_text()))
+    # With nullable fields, as a stored key has, a join needs no cast that would cost it a shuffle.
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def spare_name(table: DataFrame, name: str) -> str:

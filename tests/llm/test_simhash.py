@@ -5,6 +5,7 @@ import pytest
 import xxhash
 
 from musterbook.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from musterbook.workspace import materialize
 from tests.llm.support import (
     ODD_ROWS,
     documents,
@@ -14,6 +15,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
+from tests.support.plans import operators
 
 
 def signed(value):
@@ -64,9 +66,11 @@ def test_groups_equal_those_of_all_pairs_on_odd_rows(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    table = with_clashing_columns(documents(spark, corpus()))
+    table = materialize(with_clashing_columns(documents(spark, corpus())))
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
+    # The texts are shuffled as partial aggregates, and not again for the join.
+    assert not any(" text#" in shuffle for shuffle in operators(kept, "Exchange"))
     groups = plain_components({plain_fingerprint(text) for _, text, _ in corpus()}, 3)
     rows = kept.collect()
     assert len(rows) == len({groups[plain_fingerprint(row.text)] for row in rows})
