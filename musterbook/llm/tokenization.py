@@ -17,12 +17,15 @@ from musterbook.llm.corpus import document_id, whole_text
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _BYTES_PER_CALL = 1 << 19
 _WORDS_PER_TEXT = 256
+_REMEMBERED_BYTES = 8 << 20
 
 # The bytes that may begin a white-space character in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int
+) -> DataFrame:
     """Encode each text, append ``end_id``, and cut what exceeds ``capacity`` into pieces.
 
     All pieces of a document but the first have ``capacity`` tokens. Returns ``doc_id``, ``piece``
@@ -30,8 +33,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     integers, little-endian). A null or empty text is ``end_id`` alone, and each repeated row has
     its own pieces. See ``corpus`` for other odd input.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. Only the driver reads it; what
-    is broadcast has the size of a vocabulary.
+    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library. Executors need not see it,
+    since its content, which has the size of a vocabulary, is broadcast.
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
@@ -53,7 +56,8 @@ class Encoder:
     """A tokenizer for columns of text.
 
     No token of a byte-level BPE reaches across the space in front of a word. With such a tokenizer
-    each different word of a batch is encoded once, which gives the same ids for far less work.
+    each different word is encoded once, which gives the same ids for far less work. The words that
+    came first, and so nearly all frequent ones, are remembered from one batch to the next.
     """
 
     def __init__(self, definition: str):
@@ -63,6 +67,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
+        self._words = pa.array([], pa.string())
+        self._ids, self._id_bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these non-null texts, end to end, and how many each text has."""
@@ -74,9 +80,14 @@ class Encoder:
         is_cut[spaces[~_MAY_BE_SPACE[data[spaces + 1]]]] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = _strings(data, cuts).dictionary_encode()
-        ids, id_bounds = self._encode_words(words.dictionary)
-        numbers = words.indices.to_numpy()
+        known = len(self._words)
+        words = pa.concat_arrays([self._words, _strings(data, cuts)]).dictionary_encode()
+        ids, id_bounds = self._encode_words(words.dictionary[known:])
+        id_bounds = np.append(self._id_bounds, id_bounds[1:] + len(self._ids))
+        ids = np.append(self._ids, ids)
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids, self._id_bounds = words.dictionary, ids, id_bounds
+        numbers = words.indices.to_numpy()[known:]
         counts = np.diff(id_bounds)[numbers]
         before = np.append(0, np.cumsum(counts))[np.searchsorted(cuts, bounds)]
         return ids[ranges(id_bounds[numbers], counts)], np.diff(before)
@@ -113,7 +124,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not (splitter["add_prefix_space"] or definition["normalizer"])
         and not any(map(model.get, extras))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(one["lstrip"] or one["rstrip"] or " " in one["content"] for one in added)
     )
     if not plain:
         return None
