@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.joins import lookup
-from musterbook.workspace import materialize, materialize_counting, release
+from musterbook.workspace import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,12 +19,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(
         edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     )
-    while True:
-        before = edges
-        edges, counts = materialize_counting(_small_star(_large_star(before)), moved="moved")
+    while not _are_stars(edges):
+        before, edges = edges, materialize(_small_star(_large_star(edges)))
         release(before)
-        if not counts["moved"]:
-            return edges.selectExpr("high AS node", "low AS root")
+    return edges.selectExpr("high AS node", "low AS root")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node with a lower neighbour has no other edge. Far cheaper than a pass."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").count() == 0
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -34,20 +39,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, lowest, "low").selectExpr(
-        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-    )
+    return lookup(edges, lowest, "low").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's other lower neighbours on to its lowest neighbour."""
     return (
         lookup(edges, _lowest_neighbours(edges), "high", how="inner")
-        .selectExpr(
-            "if(low = lowest, high, low) AS high",
-            "lowest AS low",
-            "moved OR low != lowest AS moved",
-        )
-        .groupBy("high", "low")
-        .agg(F.expr("bool_or(moved) AS moved"))
+        .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+        .distinct()
     )

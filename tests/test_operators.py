@@ -204,3 +204,18 @@ def test_components_equal_a_graph_search(spark):
     expected = {node: min(group) for node, group in members.items() if node != min(group)}
     found = tuples(connected_components(spark.createDataFrame(edges, "a int, b int")))
     assert sorted(found) == sorted(expected.items())
+
+
+@pytest.mark.parametrize(
+    ("edges", "expected"),
+    [
+        ([(1, 1)], []),
+        ([(1, 2), (3, 1)], [(2, 1), (3, 1)]),
+        ([(1, 2), (2, 1)], [(2, 1)]),
+        ([(3, 1), (3, 2)], [(2, 1), (3, 1)]),
+        ([(3, 2), (2, 1)], [(2, 1), (3, 1)]),
+    ],
+)
+def test_components_stop_only_at_stars_around_the_least_node(spark, edges, expected):
+    found = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    assert sorted(tuples(found)) == expected
