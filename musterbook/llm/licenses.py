@@ -24,9 +24,15 @@ UNKNOWN = "NOASSERTION"
 _CUE = "(?i)licen[cs]|rights res|redistribution|permission (is|to)|public domain|cc[ -]by|cc0"
 _TERM = r"[0-9]++(?:\.[0-9]++)*+|[a-z][a-z0-9]*+"
 _COPYRIGHT = r"(?i)(copyright\W+(c\W+)?|\(c\) *|© *)[0-9]{4}.*?(?=all rights|\. |\n|$)"
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 _COMMENT_MARK = r"[ \t]*+(?:[#*;%]|/[/*]|--)"
 
+# A licence file may name its licence and version, and ends as plain text does: not as source code.
+_FAMILY = "(apache|bsd|cc0|isc|lesser|lib|mit|mpl|[al]?gpl)"
+_LICENSE_FILE = (
+    rf"(?i)(^|/)({_FAMILY}[-_])?((un)?licen[cs]e|copying|copyright)(\.{_FAMILY})?"
+    r"([-_][^/.]*+|\.?v?[0-9][^/.]*+)*+(\.(txt|md|markdown|rst))?\z"
+)
+
 # A header is looked for in every block of comment lines, paragraph, line and sentence.
 _PASSAGE_BREAKS = (rf"\n(?!{_COMMENT_MARK})", r"\n[^\w\n]*+\n", r"\n", r"(?<=[.!?])\s")
 

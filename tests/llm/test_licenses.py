@@ -67,5 +67,15 @@ def test_a_licence_file_at_the_root_covers_every_path(spark):
     assert found == {"LICENSE": "MIT", "top": "MIT", "/a/b": "MIT", None: None}
 
 
+def test_licence_files_are_told_from_source_files_of_like_name(spark):
+    declaring = """LICENSE-APACHE-2.0 LICENSE-2.0.txt LICENSE.MIT MIT-LICENSE.md COPYING.LESSER
+        COPYING3 licence_mit.rst LICENSE.GPLv2""".split()
+    others = ["license_check.py", "copyright-tool.sh", "license-1.2.jar", "driving-license.txt"]
+    rows = [(f"{name}/{name}", MIT) for name in declaring + others]
+    rows += [(f"{name}/main.c", "") for name in declaring + others]
+    found = detect_licenses(files(spark, rows)).where("origin = 'inherited'").collect()
+    assert {row.path for row in found} == {f"{name}/main.c" for name in declaring}
+
+
 def test_an_empty_tree_has_no_licences(spark):
     assert detect_licenses(files(spark, [])).select("license").collect() == []
