@@ -4,10 +4,15 @@ Xie et al., "Data Selection for Language Models via Importance Resampling" (2023
 models, each a bag of hashed n-grams, describe the target and the raw corpus. A document's weight is
 the ratio of its likelihoods. Adding Gumbel noise to the log weights and taking the top k samples k
 documents without replacement in proportion to their weights.
+
+A small target can fill only a few thousand buckets, in which a rare but telling word, such as an
+insult, drowns among common ones. So each bucket is divided into cells, and a cell gets a
+probability of its own where the target gives clear evidence for one.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,25 +20,41 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.arrays import sliced, split_words, starts, sums, word_hashes
+from musterbook.llm.arrays import owners, sliced, split_words, starts, sums, word_hashes
 from musterbook.llm.corpus import document_id, document_key, store, whole_text
 
-MAX_BUCKETS = 1 << 22
+MAX_CELLS = 1 << 22
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BANDS = 4096
+_FOLDS = 5
+# The standard deviations by which the target's texts with a cell must differ from those expected.
+_EVIDENCE = 4
+
+
+class CellCounts(NamedTuple):
+    """For each cell, how many ``ngrams`` fall into it and how many ``texts`` have one of them."""
+
+    ngrams: np.ndarray
+    texts: np.ndarray
 
 
 def resample(
     documents: DataFrame,
     target: DataFrame,
-    share: float,
+    share: float | None = None,
     order: int = 2,
     buckets: int = 1 << 14,
     example_words: int = 128,
     seed: int = 0,
+    cells_per_bucket: int = 64,
+    recall: float = 0.995,
 ) -> DataFrame:
-    """Draw that ``share`` of the documents, rounded up, towards the texts of ``target``.
+    """Draw that ``share`` of the documents, rounded up, towards the documents of ``target``.
+
+    Without a share, a fifth of the target's texts are held out of its model, and the draw goes on
+    until it would hold the part ``recall`` of those. A weak model then costs purity, not good
+    documents. If the target is too small for any text to be held out, all documents are drawn.
 
     The features are the lower-cased n-grams of words up to ``order``. The target model is smoothed
     towards the raw one, so a feature that it merely lacks the data for is not held against a text.
@@ -48,34 +69,60 @@ def resample(
     A null or empty text has log weight 0, and so has every text if ``target`` has no words; the
     sample is then uniform. See ``corpus`` for other odd input.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("the share must lie between 0 and 1")
-    if min(order, example_words, buckets) < 1 or buckets > MAX_BUCKETS:
-        raise ValueError(f"the sizes must be positive, with at most {MAX_BUCKETS} buckets")
-    raw = _feature_counts(documents, order, buckets) + 1
-    raw /= raw.sum()
-    wanted = _feature_counts(target, order, buckets) + buckets * raw
-    # One number per bucket, whatever the size of the corpus.
-    log_ratios = documents.sparkSession.sparkContext.broadcast(np.log(wanted / wanted.sum() / raw))
+    cells, part = buckets * cells_per_bucket, recall if share is None else share
+    if not 0 <= part <= 1:
+        raise ValueError("the share and the recall must lie between 0 and 1")
+    if min(order, example_words, buckets, cells_per_bucket) < 1 or cells > MAX_CELLS:
+        raise ValueError(f"the sizes must be positive, with at most {MAX_CELLS} cells")
+    held_out = F.xxhash64(whole_text(), F.lit(seed)) % _FOLDS == 0
+    fitted = target.where(~held_out) if share is None else target
+    raw, wanted = (_cell_counts(table, order, cells) for table in (documents, fitted))
+    # One number per cell, whatever the size of the corpus.
+    ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(raw, wanted, buckets))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            features, lengths = hashed_ngrams(batch["text"], order, buckets)
-            weights = sums(log_ratios.value[features].sum(axis=0), lengths)
+            features, lengths = hashed_ngrams(batch["text"], order, cells)
+            weights = sums(ratios.value[features].sum(axis=0), lengths)
             weights *= example_words / np.maximum(lengths, example_words)
             columns = [batch["doc_id"], lengths, weights, weights + batch["noise"].to_numpy()]
             yield pa.record_batch(columns, ["doc_id", "n_words", "log_weight", "sample_key"])
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(document_key(), F.lit(seed)), 12) + 0.5) / 2.0**52
-    noise = -F.log(-F.log(uniform))
-    rows = documents.select(document_id(), whole_text().alias("text"), noise.alias("noise"))
-    schema = "doc_id bigint, n_words bigint, log_weight double, sample_key double"
-    weighed = store(rows.mapInArrow(weigh, schema))
-    size = math.ceil(round(share * weighed.count(), 6))
-    least = kth_largest(weighed, "sample_key", size) if size else math.inf
+    def keyed(table: DataFrame) -> DataFrame:
+        bits = F.shiftrightunsigned(F.xxhash64(document_key(), F.lit(seed)), 12)
+        noise = -F.log(-F.log((bits + 0.5) / 2.0**52))
+        rows = table.select(document_id(), whole_text().alias("text"), noise.alias("noise"))
+        schema = "doc_id bigint, n_words bigint, log_weight double, sample_key double"
+        return store(rows.mapInArrow(weigh, schema))
+
+    weighed = keyed(documents)
+    measured = keyed(target.where(held_out)) if share is None else weighed
+    rows = measured.count()
+    if size := math.ceil(round(part * rows, 6)):
+        least = kth_largest(measured, "sample_key", size)
+    else:
+        least = math.inf if rows else -math.inf
     return weighed.withColumn("kept", F.col("sample_key") >= least)
 
 
+def log_ratios(raw: CellCounts, target: CellCounts, buckets: int) -> np.ndarray:
+    """For each cell, the log of its probability in the target model over that in the raw model.
+
+    A cell has the ratio of its bucket, unless far more or fewer of the target's texts have it than
+    the raw corpus suggests. Texts are counted for that, since one text may repeat a word at will.
+    """
+    per_bucket = len(raw.ngrams) // buckets
+    of_cell = (raw.ngrams + 1 / per_bucket) / (raw.ngrams.sum() + buckets)
+    of_bucket = of_cell.reshape(buckets, -1).sum(axis=1)
+    wanted = target.ngrams.reshape(buckets, -1).sum(axis=1) + buckets * of_bucket
+    ratios = np.repeat(wanted / wanted.sum() / of_bucket, per_bucket)
+
+    expected = raw.texts * (target.texts.sum() / max(raw.texts.sum(), 1))
+    telling = np.abs(target.texts - expected) > _EVIDENCE * np.sqrt(expected + 1)
+    ratios[telling] = (target.texts[telling] + 0.5) / (expected[telling] + 0.5)
+    return np.log(ratios / (ratios * of_cell).sum())
+
+
 def labelled_texts(documents: DataFrame, ids: DataFrame, most: int = 100_000) -> DataFrame:
     """A target for ``resample``: the documents whose ``doc_id`` is among ``ids``.
 
@@ -120,14 +167,19 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
     return low
 
 
-def _feature_counts(documents: DataFrame, order: int, buckets: int) -> np.ndarray:
+def _cell_counts(documents: DataFrame, order: int, cells: int) -> CellCounts:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
+        ngrams, texts = np.zeros((2, cells), np.int64)
         for batch in sliced(batches):
-            features, _ = hashed_ngrams(batch["text"], order, buckets)
-            counts += np.bincount(features.ravel(), minlength=buckets)
-        yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    texts = documents.select(whole_text().alias("text"))
-    totals = texts.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").sum("n").toArrow()
-    return np.bincount(*(column.to_numpy() for column in totals.columns), buckets).astype(float)
+            features, lengths = hashed_ngrams(batch["text"], order, cells)
+            np.add.at(ngrams, features.ravel(), 1)
+            by_text = np.sort(owners(lengths) * cells + features, axis=None)
+            np.add.at(texts, by_text[np.diff(by_text, prepend=-1) > 0] % cells, 1)
+        used = np.flatnonzero(ngrams)
+        yield pa.record_batch({"cell": used, "ngrams": ngrams[used], "texts": texts[used]})
+
+    rows = documents.select(whole_text().alias("text"))
+    partial = rows.mapInArrow(count, "cell bigint, ngrams bigint, texts bigint")
+    totals = partial.groupBy("cell").sum(*CellCounts._fields).toArrow()
+    used, *counts = (column.to_numpy() for column in totals.columns)
+    return CellCounts(*(np.bincount(used, column, cells).astype(float) for column in counts))

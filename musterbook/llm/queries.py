@@ -56,12 +56,11 @@ def packing_plan(
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Resample the documents towards those labelled as good and not toxic.
 
-    The share drawn is that of good documents among the labelled ones; all, without any label.
+    So many are drawn that nearly all documents of that kind are among them; all, without labels.
     """
     documents, labels = _documents(spark, folder), read_table(spark, folder, "labels")
     target = labelled_texts(documents, labels.where("quality = 1 AND NOT toxic <=> 1"))
-    share = labels.selectExpr("coalesce(avg(double(quality = 1)), 1d)").first()[0]
-    return resample(documents, target, share)
+    return resample(documents, target)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

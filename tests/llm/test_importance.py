@@ -58,6 +58,32 @@ def test_held_out_labels_are_predicted(spark, large_dir):
     assert kept[0] < 0.08
 
 
+def test_a_word_that_the_target_avoids_tells_even_in_a_crowded_bucket(spark):
+    # The insult is made up for the test.
+    polite = "thanks for the report " * 5
+    rows = [(n, f"{polite}{n} you {'too' if n % 5 else 'blockhead'}") for n in range(2000)]
+    target = [row for row in rows[:1000] if row[0] % 5]
+    # Two buckets for all 6,000 different n-grams, but more cells than those.
+    sizes = {"buckets": 2, "cells_per_bucket": 1 << 15}
+    drawn = resample(documents(spark, rows), documents(spark, target), **sizes)
+    kept = {row.doc_id for row in drawn.where("kept").collect()}
+    assert sum(n % 5 > 0 for n in kept if n >= 1000) > 0.98 * 800
+    assert not any(n % 5 == 0 for n in kept)
+
+
+def test_a_small_target_costs_few_good_documents(spark, sample_dir):
+    table, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    good, known = labels.where("quality = 1 AND toxic = 0"), "xxhash64(doc_id, 1) % 3 != 0"
+    drawn = resample(table, labelled_texts(table, good.where(known)))
+    unseen = drawn.join(good.where(f"NOT {known}"), "doc_id")
+    assert unseen.selectExpr("avg(int(kept))").first()[0] > 0.93
+
+
+def test_without_a_share_or_a_target_all_are_drawn(spark):
+    drawn = resample(documents(spark, ODD_ROWS), documents(spark, []))
+    assert [row.kept for row in drawn.collect()] == [True] * len(ODD_ROWS)
+
+
 @pytest.mark.parametrize("k", [1, 3, 6, 8])
 def test_the_kth_largest_is_exact_despite_ties_and_outliers(spark, k):
     values = [-1e12, 0.5, 0.5, 0.5, 0.5 + 1e-15, 0.25, 1e9, 0.0]
