@@ -1,7 +1,7 @@
 """Overlapping the independent steps of a job."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 
@@ -10,16 +10,16 @@ from pyspark.sql import SparkSession
 
 
 @contextmanager
-def meanwhile(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[None]:
+def meanwhile(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[list[Future]]:
     """Run ``steps`` alongside the block, so that one's last tasks do not leave the cluster idle.
 
-    The block ends only when all of them have, and it fails if one of them did.
+    The block gets their futures. It ends only when all of them have, and fails if one of them did.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps
         ]
-        yield
+        yield running
         for step in running:
             step.result()

@@ -72,12 +72,15 @@ def run_sync(
     if max_missing is not None:
         mirror.require_coverage(before, snapshot, max_missing)
 
-    with meanwhile(spark, lambda: "stats" in skip or store_daily_stats(job, as_of)):
+    with meanwhile(
+        spark,
+        lambda: "stats" in skip or store_daily_stats(job, as_of),
+        lambda: "avatars" not in skip and _avatars_are_due(before, as_of),
+    ) as (_, due):
         step = f"{mode}_sync"
         merged, mark = _merge_once(job, store, MODES[mode], step, as_of)
-        check = "avatars" not in skip and _avatars_are_due(before, as_of)
         rows = before if merged is None else materialize(merged)
-        rows = _with_state(rows, snapshot, job.inputs.payloads if check else None, as_of)
+        rows = _with_state(rows, snapshot, job.inputs.payloads if due.result() else None, as_of)
     return store.store(rows, **{step: mark})
 
 
