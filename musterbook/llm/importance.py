@@ -11,7 +11,7 @@ probability of its own where the target gives clear evidence for one.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.arrays import owners, sliced, split_words, starts, sums, word_hashes
+from musterbook.llm.arrays import (
+    compress,
+    decompress,
+    owners,
+    sliced,
+    split_words,
+    starts,
+    sums,
+    word_hashes,
+)
 from musterbook.llm.corpus import document_id, document_key, store, whole_text
 
 MAX_CELLS = 1 << 22
@@ -28,6 +37,7 @@ MAX_CELLS = 1 << 22
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BANDS = 4096
 _FOLDS = 5
+_RUN = 1 << 12
 # The standard deviations by which the target's texts with a cell must differ from those expected.
 _EVIDENCE = 4
 
@@ -168,18 +178,37 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
 
 
 def _cell_counts(documents: DataFrame, order: int, cells: int) -> CellCounts:
+    """Tasks hand on their counts as compressed runs of cells, which are added up as they arrive."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams, texts = np.zeros((2, cells), np.int64)
+        ngrams, texts = counts = np.zeros((2, cells), np.int64)
         for batch in sliced(batches):
             features, lengths = hashed_ngrams(batch["text"], order, cells)
             np.add.at(ngrams, features.ravel(), 1)
             by_text = np.sort(owners(lengths) * cells + features, axis=None)
             np.add.at(texts, by_text[np.diff(by_text, prepend=-1) > 0] % cells, 1)
-        used = np.flatnonzero(ngrams)
-        yield pa.record_batch({"cell": used, "ngrams": ngrams[used], "texts": texts[used]})
-
-    rows = documents.select(whole_text().alias("text"))
-    partial = rows.mapInArrow(count, "cell bigint, ngrams bigint, texts bigint")
-    totals = partial.groupBy("cell").sum(*CellCounts._fields).toArrow()
-    used, *counts = (column.to_numpy() for column in totals.columns)
-    return CellCounts(*(np.bincount(used, column, cells).astype(float) for column in counts))
+        yield _packed({first: counts[:, first : first + _RUN] for first in range(0, cells, _RUN)})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _packed(_summed(batches))
+
+    schema = "first bigint, counts binary"
+    partial = documents.select(whole_text().alias("text")).mapInArrow(count, schema)
+    runs = _summed(partial.repartition("first").mapInArrow(add_up, schema).toArrow().to_batches())
+    totals = np.zeros((2, cells))
+    for first, counts in runs.items():
+        totals[:, first : first + _RUN] = counts
+    return CellCounts(*totals)
+
+
+def _packed(runs: dict[int, np.ndarray]) -> pa.RecordBatch:
+    counts = pa.array([compress(run) for run in runs.values()], pa.binary())
+    return pa.record_batch({"first": pa.array(list(runs), pa.int64()), "counts": counts})
+
+
+def _summed(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    runs = {}
+    for batch in batches:
+        for first, counts in zip(batch["first"].to_pylist(), batch["counts"], strict=True):
+            runs[first] = runs.get(first, 0) + decompress(counts.as_py())
+    return runs
