@@ -5,14 +5,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.llm.conversations import repair_conversations
 from musterbook.llm.corpus import WORD, on_all_cores, read_table, whole_text
 from musterbook.llm.decontamination import benchmark_matches
+from musterbook.llm.filter_audit import audit_filters
 from musterbook.llm.importance import labelled_texts, resample
 from musterbook.llm.language_model import score_documents
 from musterbook.llm.packing import pack_pieces
+from musterbook.llm.personal_data import KINDS, redact_personal_data
+from musterbook.llm.personal_examples import labelled_examples
 from musterbook.llm.quality_rules import apply_quality_rules
 from musterbook.llm.secrets import PATTERN_KINDS, redact_secrets
 from musterbook.llm.simhash import near_duplicate_groups
+from musterbook.llm.span_tagger import train_tagger
 from musterbook.llm.substring_dedup import remove_repeated_passages
 from musterbook.llm.templates import extract_main_text
 from musterbook.llm.tokenization import token_pieces
@@ -99,19 +104,55 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        fields = ("kind", "start", "end")
-        each = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
-        return F.array_join(each, ",")
-
     return redact_secrets(_documents(spark, folder).select("doc_id", "text")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
-        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
     )
 
 
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the pattern matches, and all spans."""
+    documents = _documents(spark, folder).select("doc_id", "text")
+    tagger = train_tagger(labelled_examples(documents), KINDS)
+    matched = F.filter("personal_data", lambda span: ~span["learned"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("bigint")
+
+    return redact_personal_data(documents, tagger).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_listed(matched), 256).alias("base_sha256"),
+        _listed(F.col("personal_data")).alias("spans"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each turn of ``conversations`` with its edit, and the turns that have to be inserted."""
+    return repair_conversations(read_table(spark, folder, "conversations"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common filters remove from each source, in each of their 120 orders.
+
+    They reject texts that are short (A), repetitive (B), shouted (C), marked up (D) or copies (E).
+    """
+
+    def is_repetitive(words: Column) -> Column:
+        return F.size(F.array_distinct(words)) * 100.0 < F.size(words) * 65.0
+
+    documents, text = _documents(spark, folder), whole_text()
+    failures = {
+        "A": ~text.rlike(rf"\A(?:[\x20\x09-\x0D]*+{WORD}+){{50}}"),
+        "B": F.exists(F.array(F.regexp_extract_all(text, F.lit(WORD), 0)), is_repetitive),
+        "C": F.regexp_count(text, F.lit("[A-Z]")) * 100.0 > F.length(text) * 5.0,
+        "D": text.rlike("[#$%&*|]"),
+    }
+    return audit_filters(documents, failures, "E", read_table(spark, folder, "labels"))
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -124,6 +165,9 @@ QUERIES = {
         deduplicated_passages,
         near_duplicates,
         secret_findings,
+        personal_data_findings,
+        repaired_conversations,
+        filter_interactions,
     )
 }
 
@@ -132,6 +176,12 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return on_all_cores(read_table(spark, folder, "documents"))
 
 
+def _listed(spans: Column) -> Column:
+    fields = ("kind", "start", "end")
+    each = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(each, ",")
+
+
 def _pieces(documents: DataFrame, tokenizer_folder: str | None) -> DataFrame:
     file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     pieces = token_pieces(documents, file, SEQUENCE_TOKENS, END_OF_DOCUMENT)

@@ -11,7 +11,8 @@ _COLUMNS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.st
 # Names that the operators use for their results and along the way.
 CLASHING = """key _key _key_ _hash _words _lines _windows _first _leaked _found _row _own _above
     _template kept n_words removed removed_lines secrets fingerprint score length block host
-    license original changed""".split()
+    license original changed personal_data spans sign mask part layer words text_hash position
+    initial edit fault""".split()
 
 
 def prose(seed, words):

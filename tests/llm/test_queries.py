@@ -16,7 +16,9 @@ from tests.support.compare import assert_matches_sql, run_sql
 from tests.support.parallel import side_by_side
 
 
-@pytest.mark.parametrize("query", [queries.quality_verdicts, queries.deduplicated_passages])
+@pytest.mark.parametrize(
+    "query", [queries.quality_verdicts, queries.deduplicated_passages, queries.filter_interactions]
+)
 def test_result_meets_its_definition(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), sample_dir, sql_definition(query.__name__))
 
@@ -26,7 +28,7 @@ def runs_on_nulls(request, spark, sample_dir, tmp_path_factory):
     def run(name, rows):
         # The space is a character that file addresses have to escape.
         folder = tmp_path_factory.mktemp(f"{name} {rows}", numbered=False)
-        for table in ("documents", "labels", "benchmark", "pages"):
+        for table in ("documents", "labels", "benchmark", "pages", "conversations"):
             schema = pq.read_schema(f"{sample_dir}/{table}.parquet")
             pq.write_table(pa.Table.from_pylist([{}] * rows, schema), folder / f"{table}.parquet")
         return queries.QUERIES[name](spark.newSession(), str(folder)).collect()
@@ -37,7 +39,7 @@ def runs_on_nulls(request, spark, sample_dir, tmp_path_factory):
 @pytest.mark.parametrize("rows", [0, 2])
 @pytest.mark.parametrize("name", queries.QUERIES)
 def test_empty_tables_and_rows_of_nulls_have_results(runs_on_nulls, name, rows):
-    expected = 0 if name == "contaminated_documents" else rows
+    expected = {"contaminated_documents": 0, "filter_interactions": rows and 600}.get(name, rows)
     assert len(runs_on_nulls[name, rows].result()) == expected
 
 
