@@ -86,8 +86,11 @@ def _land(spark: SparkSession, options: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    database, names = _database(spark, options), _sql_names(options)
-    exchange.publish(options.data, database, names, options.data, options.repair)
+    exchange.publish(options.data, _database(spark, options), _sql_names(options), options.data)
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> None:
+    _emit(exchange.reconcile(options.data, _database(spark, options), _sql_names(options)), options)
 
 
 def _publish_views(spark: SparkSession, options: Namespace) -> None:
@@ -121,7 +124,8 @@ def _database(spark: SparkSession, options: Namespace) -> SqlDatabase:
     given = {
         name: os.environ[source] for name, source in CREDENTIALS.items() if source in os.environ
     }
-    return SqlDatabase(spark, options.url, given, options.namespace, options.connections)
+    sizes = (options.connections, options.rows_per_range)
+    return SqlDatabase(spark, options.url, given, options.namespace, *sizes)
 
 
 def _sql_names(options: Namespace) -> exchange.SqlNames | None:
@@ -147,7 +151,8 @@ def _parser() -> ArgumentParser:
     output.add_argument("--rows", type=int, default=40, help="the length of the preview")
     database.add_argument("--url", required=True, help="the database's JDBC URL")
     database.add_argument("--namespace", help="the SQL schema that holds the tables")
-    database.add_argument("--connections", type=int, default=8)
+    database.add_argument("--connections", type=int, default=SqlDatabase.connections)
+    database.add_argument("--rows-per-range", type=int, default=SqlDatabase.rows_per_range)
     names.add_argument("--mirror", metavar="TABLE", help="the mirror's name in the database")
     names.add_argument("--stats", metavar="TABLE", help="the daily stats' name in the database")
     names.add_argument("--stats-day", metavar="COLUMN", help="the name of the stats' date column")
@@ -203,8 +208,8 @@ def _parser() -> ArgumentParser:
     land.add_argument("--key-attribute", default=KEY_ATTRIBUTE, help="names the account in LDIF")
 
     exchanging = (data, database, names)
-    publish = command("publish", _publish, "upsert mirror and stats into a database", *exchanging)
-    publish.add_argument("--repair", action="store_true", help="compare with the database itself")
+    command("publish", _publish, "upsert mirror and stats into a database", *exchanging)
+    command("reconcile", _reconcile, "list and undo what others changed there", *exchanging, output)
 
     views = command("publish-views", _publish_views, "send the tracker's views", data, database)
     views.add_argument("--rename", nargs="+", type=_pair, metavar="VIEW=TABLE", default=())

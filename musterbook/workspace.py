@@ -7,7 +7,7 @@ the optimizer its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
@@ -47,17 +47,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/musterbook/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, *divided_by: str, **options: str) -> DataFrame:
+def materialize(
+    rows: DataFrame, *divided_by: str, then: Iterable[DataFrame] = (), **options: str
+) -> DataFrame:
     """Compute ``rows`` once and return them as read back from the shared folder.
 
     The files last until ``release`` is called, or the enclosing ``scratch_scope`` or the
-    application ends. A filter on the columns ``divided_by`` reads only its own files. ``options``
-    go to the Parquet writer.
+    application ends. A filter on the columns ``divided_by`` reads only its own files. Further parts
+    in ``then`` are computed and added one after another. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     step = SharedPath(spark, new_folder(spark, "step"))
     try:
         rows.write.options(**options).parquet(step.uri, partitionBy=divided_by or None)
+        for part in then:
+            part.write.options(**options).parquet(step.uri, "append", divided_by or None)
     finally:
         _hand_to(_scope.get(), step)
     stored = spark.read.schema(rows.schema).parquet(step.uri)
