@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.settings import REPORT_DATE
 from musterbook.sources.tables import Tables
-from musterbook.tracker import access, activity, integrity, metrics, projects, stats, storage, views
+from musterbook.tracker import (
+    access,
+    activity,
+    integrity,
+    metrics,
+    projects,
+    searches,
+    stats,
+    storage,
+    views,
+)
 
 
 def _as_view(name: str, rows: DataFrame) -> DataFrame:
@@ -136,6 +146,14 @@ def orphaned_shared_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The projects, statuses, people and issues that saved searches name, and if they exist."""
+    tables = Tables(spark, data_dir)
+    return searches.filter_dependencies(
+        tables.filters, tables.catalog, tables.issues, tables.users, tables.mirror
+    )
+
+
 def department_issue_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which departments send issues to which, and how long these take."""
     tables = Tables(spark, data_dir)
