@@ -46,14 +46,14 @@ def payload_matches(payloads: DataFrame) -> DataFrame:
 
 
 def picture_verdicts(payloads: DataFrame, placeholder: Column) -> DataFrame:
-    """``(url, is_personal)``: fetched, with no chunk of the ``placeholder`` digests or repeated."""
+    """``is_personal`` in place of ``content``: fetched, with no ``placeholder`` chunk or repeat."""
     chunked = computed_once(
         payloads, fetched="content IS NOT NULL", digests=chunk_digests("content")
     )
     # array_except also drops repeats, so one comparison covers both kinds of match.
     unmatched = "size(array_except(digests, placeholder)) = size(digests)"
     return chunked.withColumn("placeholder", placeholder).selectExpr(
-        "url", f"fetched AND {unmatched} AS is_personal"
+        *payloads.drop("content").columns, f"fetched AND {unmatched} AS is_personal"
     )
 
 

@@ -40,6 +40,11 @@ def avatar_fetch_list(mirror: DataFrame, payloads: DataFrame) -> DataFrame:
 def avatar_flags(mirror: DataFrame, payloads: DataFrame, as_of: date) -> DataFrame:
     """Set the picture flag and check date of live accounts. No mail or no fetch means none."""
     verdicts = picture_verdicts(payloads, placeholder_digests(payloads))
+    return flags_by_verdict(mirror, verdicts, as_of)
+
+
+def flags_by_verdict(mirror: DataFrame, verdicts: DataFrame, as_of: date) -> DataFrame:
+    """``avatar_flags`` from pictures that have been judged already."""
     personal = verdicts.where("is_personal")
     pictured = lookup(avatar_urls(mirror), personal, "url", how="semi")
     # Known to be distinct, this side drops out of any plan that does not read the flag.

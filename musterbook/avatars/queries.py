@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.avatars import fingerprints, flags
 from musterbook.settings import REPORT_DATE
+from musterbook.sources.footers import column_maximum
 from musterbook.sources.tables import Tables
 
 
 def avatar_check_due(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """When pictures were last checked, and whether the next sync checks them again."""
-    return flags.avatar_check_due(Tables(spark, data_dir).mirror, as_of)
+    latest = column_maximum(Tables(spark, data_dir), "account_mirror", "gravatar_check_date")
+    return flags.avatar_check_due(latest, as_of)
 
 
 def avatar_urls(spark: SparkSession, data_dir: str) -> DataFrame:

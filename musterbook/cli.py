@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook import registry
-from musterbook.plans import changelog, exchange, landing, sync
+from musterbook.plans import changelog, erasure, exchange, landing, sync
 from musterbook.session import build_session
 from musterbook.sources.database import SqlDatabase
 from musterbook.sources.exports import FORMATS
@@ -63,8 +63,13 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _job(spark: SparkSession, options: Namespace) -> None:
     job = registry.JOBS[options.name]
-    mapping = options.map and dict(options.map)
-    _call(job, spark, options.source, target=options.target, as_of=options.as_of, mapping=mapping)
+    offered = {name: getattr(options, name) for name in ("target", "as_of", "retention_days")}
+    _call(job, spark, options.source, mapping=options.map and dict(options.map), **offered)
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    for path in erasure.superseded_paths(spark, options.data):
+        print(path)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -190,6 +195,8 @@ def _parser() -> ArgumentParser:
         metavar="COLUMN=ATTRIBUTE",
         help="for mirror_initial_load and mirror_remap: what fills these columns",
     )
+    job.add_argument("--retention-days", type=int, help="for former_account_erasure; default: 30")
+    command("superseded", _superseded, "list the paths to delete after an erasure", data)
 
     stream = command("stream", _stream, "run or resume a streaming job", folders)
     stream.add_argument("name", choices=registry.STREAMS, metavar="NAME")

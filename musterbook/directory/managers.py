@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.directory.mirror import apply_changes
 from musterbook.functions.accounts import LIVE, WORKING
 from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
+from musterbook.workspace import materialize
+
+_LINKS = ("username", "distinguishedname", "managerdn", "is_deleted", "manager")
+_HELD_DN = f"if({LIVE}, distinguishedname, NULL)"
 
 
 def manager_changes(mirror: DataFrame, fill_missing: bool = False) -> DataFrame:
@@ -13,17 +18,32 @@ def manager_changes(mirror: DataFrame, fill_missing: bool = False) -> DataFrame:
 
     The ``newmanager`` is the least live username that holds the account's manager DN.
     """
-    holders = (
-        mirror.where(LIVE)
-        .groupBy(F.expr("distinguishedname AS managerdn"))
-        .agg(F.expr("min(username) AS newmanager"))
-    )
-    differs = "manager IS DISTINCT FROM newmanager" if fill_missing else "manager != newmanager"
-    return (
-        lookup(mirror, holders, "managerdn", how="inner")
-        .where(differs)
-        .selectExpr("username", "manager AS oldmanager", "newmanager")
-    )
+    return _changes(mirror, mirror, fill_missing)
+
+
+def manager_updates(mirror: DataFrame, changes: DataFrame, was_resolved: bool) -> DataFrame:
+    """The change set ``(username, manager)`` that resolves the mirror once it has the ``changes``.
+
+    If the mirror ``was_resolved``, only two kinds of account can need another manager: those whose
+    manager DN changes, and those whose manager DN gains or loses a live holder. Only they are
+    looked up. While they are few, the mirror is merely scanned for them and for their managers.
+    """
+    links = mirror.select(*_LINKS)
+    changes = changes.select(*(name for name in _LINKS if name in changes.columns))
+    askers = candidates = after = apply_changes(links, changes)
+    if was_resolved:
+        touched = links.join(changes, "username", "semi")
+        touched = touched.selectExpr("*", f"{_HELD_DN} AS held", "managerdn AS asked")
+        touched = materialize(apply_changes(touched, changes))
+        moved = touched.where(f"held IS DISTINCT FROM {_HELD_DN}").selectExpr(
+            f"explode(array(held, {_HELD_DN})) AS managerdn"
+        )
+        redirected = touched.where("asked IS DISTINCT FROM managerdn").select(*_LINKS)
+        affected = lookup(after, moved.distinct(), "managerdn", how="semi")
+        askers = materialize(redirected.unionByName(affected).distinct())
+        sought = askers.selectExpr("managerdn AS distinguishedname").distinct()
+        candidates = lookup(after, sought, "distinguishedname", how="semi")
+    return _changes(askers, candidates, True).selectExpr("username", "newmanager AS manager")
 
 
 def resolve_managers(mirror: DataFrame, fill_missing: bool = True) -> DataFrame:
@@ -53,3 +73,17 @@ def manager_link_audit(mirror: DataFrame) -> DataFrame:
         .selectExpr("username", "managerdn", problem, "coalesce(live_holders, 0) AS live_holders")
         .where("problem IS NOT NULL")
     )
+
+
+def _changes(accounts: DataFrame, candidates: DataFrame, fill_missing: bool) -> DataFrame:
+    holders = (
+        candidates.where(LIVE)
+        .groupBy(F.expr("distinguishedname AS managerdn"))
+        .agg(F.expr("min(username) AS newmanager"))
+    )
+    differs = "manager IS DISTINCT FROM newmanager" if fill_missing else "manager != newmanager"
+    return (
+        lookup(accounts, holders, "managerdn", how="inner")
+        .where(differs)
+        .selectExpr("username", "manager AS oldmanager", "newmanager")
+    )

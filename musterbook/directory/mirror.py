@@ -73,6 +73,27 @@ def upsert_accounts(
     return updated.unionByName(added, allowMissingColumns=True)
 
 
+def apply_changes(mirror: DataFrame, changes: DataFrame) -> DataFrame:
+    """The mirror, or some of its columns, after a change set: one row for each username concerned.
+
+    A value of ``changes`` overwrites, a null keeps what is stored, and ``sightings`` add to the
+    counter. An unknown username is added as a live account. Columns that only ``changes`` has are
+    passed along. This is a single join, so a mirror in buckets is not shuffled.
+    """
+    sightings = "coalesce(sightings, 0)" if "sightings" in changes.columns else "0"
+    before = {
+        "username": "username",
+        "is_deleted": "if(_is_stored, stored.is_deleted, false)",
+        "counter": f"if(_is_stored, stored.counter + {sightings}, greatest({sightings} - 1, 0))",
+    }
+    values = {name: before.get(name, f"stored.{name}") for name in mirror.columns}
+    for name in changes.drop("username", "sightings").columns:
+        values[name] = f"coalesce(change.{name}, {values.get(name, 'NULL')})"
+    stored = mirror.selectExpr("*", "true AS _is_stored").alias("stored")
+    joined = stored.join(changes.alias("change"), "username", "full")
+    return joined.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
+
+
 def live_accounts(mirror: DataFrame) -> DataFrame:
     """The usernames that a full listing is expected to have."""
     return mirror.where(_TRACKED).select("username")

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook.directory import audits, changes, entries, history, managers, mirror, profiling
 from musterbook.functions.entries import synced_columns
 from musterbook.settings import REPORT_DATE
+from musterbook.sources.footers import column_maximum
 from musterbook.sources.tables import Tables
 from musterbook.workspace import materialize
 
 
 def sync_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day the next incremental export has to start from, also as a directory stamp."""
-    return changes.sync_watermark(Tables(spark, data_dir).mirror)
+    latest = column_maximum(Tables(spark, data_dir), "account_mirror", "changed")
+    return changes.sync_watermark(latest)
 
 
 def sync_status(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

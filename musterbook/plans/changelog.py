@@ -27,7 +27,7 @@ def log_mirror_changes(spark: SparkSession, source: str, target: str) -> DataFra
     was deleted earlier are logged with the next that is still there.
     """
     job = Job(spark, source, target)
-    mirror, changelog = job.table("account_mirror"), _changelog(job)
+    mirror, changelog = job.table("account_mirror"), changelog_table(job)
     logged = last_logged_version(job)
     for version in filter(mirror.holds, range(logged + 1, mirror.version + 1)):
         before = mirror.read(logged) if logged else _first_mirror(job)
@@ -40,7 +40,7 @@ def log_mirror_changes(spark: SparkSession, source: str, target: str) -> DataFra
 
 def last_logged_version(job: Job) -> int:
     """The version of the mirror that the changelog will go on from; 0 if it has never run."""
-    changelog = _changelog(job)
+    changelog = changelog_table(job)
     if not SharedPath(job.spark, changelog.path).exists():
         return 0
     logged = job.table("account_mirror").version
@@ -49,7 +49,8 @@ def last_logged_version(job: Job) -> int:
     return logged
 
 
-def _changelog(job: Job) -> AppendTable:
+def changelog_table(job: Job) -> AppendTable:
+    """The log in the job's target, with a folder for each version."""
     return AppendTable(job.spark, job.path("mirror_changelog"), _CHANGELOG, "version")
 
 

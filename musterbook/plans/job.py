@@ -4,17 +4,22 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.directory.entries import rejected_entries
+from musterbook.directory.mirror import apply_changes
 from musterbook.functions.entries import ATTRIBUTES
 from musterbook.operators.constraints import require_constraints
 from musterbook.plans.concurrency import meanwhile
 from musterbook.schemas import MIRROR, TABLES, bookkeeping
+from musterbook.settings import bucket_bytes, shuffle_partitions
 from musterbook.sources.appends import AppendTable
+from musterbook.sources.buckets import Buckets
 from musterbook.sources.files import SharedPath
+from musterbook.sources.footers import column_maximum
 from musterbook.sources.tables import Tables, without_bookkeeping
 from musterbook.sources.versions import VersionedTable
 from musterbook.workspace import new_folder
@@ -55,11 +60,15 @@ class Job:
 
 
 class MirrorStore:
-    """A job's account mirror: the one in its target, or the source's until one is stored there."""
+    """A job's account mirror: the one in its target, or the source's until one is stored there.
+
+    It is stored in buckets by username, so that no job has to shuffle its wide rows again.
+    """
 
     def __init__(self, job: Job):
-        self._inputs = job.inputs
+        self._inputs, self._outputs = job.inputs, Tables(job.spark, job.target)
         self._table = job.table("account_mirror")
+        self._rows: DataFrame | None = None
 
     @property
     def is_stored(self) -> bool:
@@ -74,19 +83,59 @@ class MirrorStore:
         """The attribute behind each column. It is committed with the mirror, like progress."""
         return self.progress.get("mapping", ATTRIBUTES) if self.is_stored else self._inputs.mapping
 
+    @property
+    def managers_resolved(self) -> bool:
+        """Whether the last job left every account with the manager that its DN leads to."""
+        return self.progress.get("managers_resolved", False)
+
     def current(self) -> DataFrame:
         """The rows to build on, with any bookkeeping columns, which a job must pass along."""
-        return self._table.read() if self.is_stored else self._inputs.mirror
+        if self._rows is None:
+            stored = self.is_stored
+            self._rows = self._table.read(in_buckets=True) if stored else self._inputs.mirror
+        return self._rows
 
     def read(self) -> DataFrame:
         """The mirror as its readers see it."""
         return without_bookkeeping(self.current())
 
+    def latest(self, column: str) -> date | None:
+        """The last day in a column of dates, taken from the files' footers."""
+        return column_maximum(self._home, "account_mirror", column).collect()[0][column]
+
     def store(self, rows: DataFrame, **progress: Any) -> DataFrame:
         """Replace the mirror, provided its usernames are unique and filled and counters filled."""
-        stored = self._table.commit(
+        buckets = self._buckets()
+        return self._commit(buckets.arrange(rows), buckets, progress)
+
+    def apply(self, changes: DataFrame, **progress: Any) -> DataFrame:
+        """``store`` the mirror with a change set applied. A task merges and writes one bucket."""
+        buckets = self._buckets()
+        rows = apply_changes(buckets.arrange(self.current()), buckets.arrange(changes))
+        return self._commit(rows, buckets, progress)
+
+    def _commit(self, rows: DataFrame, buckets: Buckets, progress: Mapping[str, Any]) -> DataFrame:
+        self._rows = self._table.commit(
             rows.selectExpr(*MIRROR, *bookkeeping(rows.columns)),
-            progress={"mapping": self.mapping, **progress},
+            progress={"mapping": self.mapping, "managers_resolved": False, **progress},
             check=lambda staged: require_constraints(staged, "username", ["counter"]),
+            buckets=buckets,
         )
-        return without_bookkeeping(stored)
+        return self.read()
+
+    def _buckets(self) -> Buckets:
+        """As many as before, unless the mirror has outgrown them; it is then shuffled once.
+
+        Spark would reshuffle fewer buckets than it has shuffle partitions to join them.
+        """
+        spark, before = self._inputs.spark, self._table.buckets
+        files = SharedPath(spark, self._home.location("account_mirror"))
+        count = max(before.count if before else 1, shuffle_partitions(spark))
+        size = files.size() if files.exists() else 0
+        while size > count * bucket_bytes(spark):
+            count *= 2
+        return Buckets("username", count)
+
+    @property
+    def _home(self) -> Tables:
+        return self._outputs if self.is_stored else self._inputs

@@ -21,7 +21,7 @@ from musterbook.schemas import ENTRY, FEED
 from musterbook.sources.appends import AppendTable
 from musterbook.sources.exports import directory_scan
 from musterbook.sources.ldif import KEY_ATTRIBUTE
-from musterbook.sources.tables import CHANGE_DAY, NO_CHANGE_DAY, Tables
+from musterbook.sources.tables import CHANGE_DAY, FILING_DAY, Tables
 from musterbook.workspace import materialize_counting, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -67,8 +67,7 @@ def land_changes(
     filed = parse_entries(entries.dropDuplicates(["seq"])).selectExpr(
         *ENTRY,
         f"TIMESTAMP_NTZ '{exported_at:%Y-%m-%d %H:%M:%S}' AS exported_at",
-        f"""if(reject_reason IS NULL AND changed IS NOT NULL, string(changed), '{NO_CHANGE_DAY}')
-            AS {CHANGE_DAY}""",
+        f"{FILING_DAY} AS {CHANGE_DAY}",
     )
     columns = {**FEED, CHANGE_DAY: "string"}
     AppendTable(spark, job.path("directory_feed.parquet"), columns, CHANGE_DAY).append(filed)

@@ -1,20 +1,22 @@
 """Keeping the account mirror in step with the directory: the whole refresh, or a step of it."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.avatars.flags import avatar_check_due, avatar_flags
+from musterbook.avatars.flags import flags_by_verdict
 from musterbook.directory import managers, mirror
-from musterbook.directory.changes import replayed_changes, sync_watermark
+from musterbook.directory.changes import replayed_changes
 from musterbook.directory.entries import latest_entries, parse_entries, valid_entries
 from musterbook.functions.entries import EXPORT_DAY, remapped, synced_columns
 from musterbook.functions.sql import date_literal
 from musterbook.plans.concurrency import meanwhile
 from musterbook.plans.job import Job, MirrorStore
+from musterbook.plans.pictures import current_verdicts
 from musterbook.plans.stats import store_daily_stats
 from musterbook.schemas import TABLES
 from musterbook.settings import REPORT_DATE
@@ -33,7 +35,7 @@ OPTIONAL_STEPS = {
 
 # The columns that the steps after the merge write, and the others that they read.
 _STATE = ("has_gravatar", "gravatar_check_date", "is_deleted", "deleted", "manager")
-_STATE_INPUTS = ("username", "mail", "distinguishedname", "managerdn")
+_STATE_INPUTS = ("mail", "distinguishedname", "managerdn")
 
 
 @scratch_scope()
@@ -57,7 +59,8 @@ def run_sync(
     Nothing is stored if an input is absent, if the full listing is empty, or if it lacks a larger
     share of the live accounts than a given ``max_missing``.
 
-    The mirror is committed last, together with a mark of the entries it has merged. A run that
+    All four steps make up one change set, so the mirror's wide rows are read and written once.
+    It is committed last, together with a mark of the entries it has merged. A run that
     stopped earlier starts over. One that finds its mark leaves out the merge, the only step that
     would change anything a second time.
     """
@@ -75,13 +78,12 @@ def run_sync(
     with meanwhile(
         spark,
         lambda: "stats" in skip or store_daily_stats(job, as_of),
-        lambda: "avatars" not in skip and _avatars_are_due(before, as_of),
-    ) as (_, due):
-        step = f"{mode}_sync"
-        merged, mark = _merge_once(job, store, MODES[mode], step, as_of)
-        rows = before if merged is None else materialize(merged)
-        rows = _with_state(rows, snapshot, job.inputs.payloads if due.result() else None, as_of)
-    return store.store(rows, **{step: mark})
+        lambda: None if "avatars" in skip else _verdicts_if_due(job, store, as_of),
+    ) as (_, verdicts):
+        with _unmerged(job, store, MODES[mode], f"{mode}_sync", as_of) as (accounts, progress):
+            state = materialize(_merged_state(before, accounts))
+            changes = _change_set(state, snapshot, verdicts.result(), as_of)
+    return store.apply(changes, managers_resolved=True, **progress)
 
 
 def sync_cycle(
@@ -121,7 +123,7 @@ def mirror_initial_load(
     with job.quarantining("directory_snapshot", snapshot):
         accounts = latest_entries(valid_entries(snapshot, mapping), synced_columns(mapping))
         rows = mirror.as_mirror_rows(materialize(accounts))
-    return store.store(managers.resolve_managers(rows), mapping=mapping)
+    return store.store(managers.resolve_managers(rows), mapping=mapping, managers_resolved=True)
 
 
 @scratch_scope()
@@ -163,8 +165,9 @@ def upsert_accounts(spark: SparkSession, source: str, target: str | None = None)
     """Merge the changes since the watermark into the mirror, keeping what they leave out."""
     job = Job(spark, source, target)
     store = MirrorStore(job)
-    merged, mark = _merge_once(job, store, "directory_feed", "upsert", as_of=None)
-    return store.read() if merged is None else store.store(merged, upsert=mark)
+    with _unmerged(job, store, "directory_feed", "upsert", as_of=None) as (accounts, progress):
+        before = store.read()
+    return store.apply(accounts, **progress) if progress else before
 
 
 def soft_delete_accounts(
@@ -180,7 +183,7 @@ def soft_delete_accounts(
 def resolve_managers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the username behind each account's manager DN."""
     store = MirrorStore(Job(spark, source, target))
-    stored = store.store(managers.resolve_managers(store.current()))
+    stored = store.store(managers.resolve_managers(store.current()), managers_resolved=True)
     return stored.select("username", "managerdn", "manager")
 
 
@@ -190,9 +193,9 @@ def avatar_check(
     """Store which accounts have a picture of their own, unless that was checked on ``as_of``."""
     job = Job(spark, source, target)
     store = MirrorStore(job)
-    rows = store.current()
-    if _avatars_are_due(rows, as_of):
-        rows = store.store(avatar_flags(rows, job.inputs.payloads, as_of))
+    rows, verdicts = store.current(), _verdicts_if_due(job, store, as_of)
+    if verdicts is not None:
+        rows = store.store(flags_by_verdict(rows, verdicts, as_of))
     return rows.select("username", "has_gravatar", "gravatar_check_date")
 
 
@@ -212,16 +215,18 @@ def _require_inputs(job: Job, skip: Collection[str]) -> None:
             )
 
 
-def _merge_once(
+@contextmanager
+def _unmerged(
     job: Job, store: MirrorStore, origin: str, step: str, as_of: date | None
-) -> tuple[DataFrame | None, dict]:
-    """The mirror with the pending entries of ``origin`` merged, and a mark of those entries.
+) -> Iterator[tuple[DataFrame, dict]]:
+    """A block with the pending entries of ``origin`` as a change set, and the progress to commit.
 
-    There is no merged mirror if the entries that the step's last mark covers are still the same.
+    While it runs, malformed entries are quarantined and the progress gets its mark of the entries.
+    Both stay empty if the entries that the step's last mark covers are still the same.
     """
-    before, last, day = store.current(), store.progress.get(step, {}), as_of and str(as_of)
+    last, day = store.progress.get(step, {}), as_of and str(as_of)
     is_feed = origin == "directory_feed"
-    watermark = sync_watermark(before).first().max_changed if is_feed else None
+    watermark = store.latest("changed") if is_feed else None
     # The last run has moved the watermark, so a rerun is recognised from where that one started.
     starts = [watermark]
     if "since" in last and last["as_of"] == day:
@@ -236,38 +241,59 @@ def _merge_once(
         .withColumn("attrs", F.expr("if(reject_reason IS NULL, NULL, attrs)"))
     )
     rejected = parsed.where("reject_reason IS NOT NULL").select(*TABLES[origin])
-    with job.quarantining(origin, rejected):
-        marks = [{"as_of": day, **_fingerprint(parsed, start)} for start in starts]
-        if last == marks[-1]:
-            log.info("%s has already applied %s", step, last)
-            return None, last
-        columns = synced_columns(store.mapping)
+    columns, progress = synced_columns(store.mapping), {}
+    with meanwhile(
+        job.spark, lambda: job.quarantine(origin, rejected), lambda: _marks(parsed, starts, day)
+    ) as (_, marks):
         accounts = latest_entries(parsed.where(_pending(watermark)), columns)
-        return mirror.upsert_accounts(before, accounts, columns), marks[0]
+        accounts = accounts.selectExpr("*", "1L AS sightings")
+        if len(starts) > 1 and last == marks.result()[-1]:
+            log.info("%s has already applied %s", step, last)
+            yield accounts.limit(0), progress
+        else:
+            yield accounts, progress
+            progress[step] = marks.result()[0]
 
 
 def _pending(since: date | None) -> str:
     return "(reject_reason IS NULL" + (f" AND changed >= {date_literal(since)})" if since else ")")
 
 
-def _fingerprint(parsed: DataFrame, since: date | None) -> dict[str, int | str | None]:
-    """A summary of the entries' content. Their order does not change it, but a repeat does."""
-    summary = parsed.where(_pending(since)).selectExpr(
-        "count(*) AS entries", "string(sum(CAST(digest AS DECIMAL(28)))) AS checksum"
+def _marks(parsed: DataFrame, starts: list[date | None], as_of: str | None) -> list[dict]:
+    """A summary of the entries from each start on. A repeat changes it, but not their order."""
+    summaries = (
+        f"""struct(count_if({pending}) AS entries,
+            string(sum(CAST(digest AS DECIMAL(28))) FILTER (WHERE {pending})) AS checksum)"""
+        for pending in map(_pending, starts)
     )
-    return {"since": since and str(since), **summary.first().asDict()}
+    return [
+        {"as_of": as_of, "since": since and str(since), **summary.asDict()}
+        for since, summary in zip(starts, parsed.selectExpr(*summaries).first(), strict=True)
+    ]
+
+
+def _merged_state(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The few columns that the later steps need, as the merge leaves them.
+
+    Each row also has its state ``before`` those steps, and the changes that were ``seen``, if any.
+    """
+    before = f"struct({', '.join(_STATE)}) AS before"
+    narrow = rows.selectExpr("username", *_STATE_INPUTS, *_STATE, before)
+    seen = accounts.selectExpr("username", *_STATE_INPUTS, "struct(* EXCEPT (username)) AS seen")
+    return mirror.apply_changes(narrow, seen)
 
 
-def _with_state(
-    rows: DataFrame, snapshot: DataFrame, payloads: DataFrame | None, as_of: date
+def _change_set(
+    state: DataFrame, snapshot: DataFrame, verdicts: DataFrame | None, as_of: date
 ) -> DataFrame:
-    """Settle avatars, deletions and managers on a few columns, and join them back once."""
-    state = rows.select(*_STATE_INPUTS, *_STATE)
-    if payloads is not None:
-        state = avatar_flags(state, payloads, as_of)
-    state = managers.resolve_managers(materialize(mirror.soft_delete(state, snapshot, as_of)))
-    return rows.drop(*_STATE).join(state.select("username", *_STATE), "username", "left")
+    """Settle avatars, deletions and managers, and keep the accounts that any step has touched."""
+    if verdicts is not None:
+        state = flags_by_verdict(state, verdicts, as_of)
+    state = managers.resolve_managers(mirror.soft_delete(state, snapshot, as_of))
+    touched = f"seen IS NOT NULL OR before IS DISTINCT FROM struct({', '.join(_STATE)})"
+    return state.where(touched).select("username", "seen.*", *_STATE)
 
 
-def _avatars_are_due(rows: DataFrame, as_of: date) -> bool:
-    return avatar_check_due(rows, as_of).select("due").first().due
+def _verdicts_if_due(job: Job, store: MirrorStore, as_of: date) -> DataFrame | None:
+    last_check = store.latest("gravatar_check_date")
+    return current_verdicts(job) if last_check is None or last_check < as_of else None

@@ -11,7 +11,7 @@ from musterbook.avatars import queries as avatars
 from musterbook.directory import queries as directory
 from musterbook.models import queries as models
 from musterbook.org import queries as org
-from musterbook.plans import exchange, feed, stats, sync, upkeep
+from musterbook.plans import erasure, exchange, feed, stats, sync, upkeep
 from musterbook.tracker import queries as tracker
 from musterbook.workforce import queries as workforce
 
@@ -46,6 +46,7 @@ JOBS = _by_name(
     sync.resolve_managers,
     upkeep.mirror_remap,
     upkeep.mirror_repair,
+    erasure.former_account_erasure,
     stats.daily_stats_refresh,
     feed.normalize_accounts,
     feed.feed_compaction,

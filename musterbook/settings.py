@@ -12,6 +12,7 @@ REPORT_DATE = date(2024, 3, 30)
 SHARED_FOLDER = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 AVATAR_SERVICE = "spark.musterbook.avatarService"
+BUCKET_BYTES = "spark.musterbook.bucketBytes"
 HEAVY_KEY_ROWS = "spark.musterbook.heavyKeyRows"
 
 
@@ -20,6 +21,11 @@ def avatar_service(spark: SparkSession) -> str:
     return spark.conf.get(AVATAR_SERVICE, "https://avatars.example/avatar/")
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """How large the files of the mirror's buckets may get before their number is doubled."""
+    return max(int(spark.conf.get(BUCKET_BYTES, str(128 << 20))), 1)
+
+
 def heavy_key_rows(spark: SparkSession) -> int:
     """How many rows one key may have before its work is divided among several tasks."""
     return int(spark.conf.get(HEAVY_KEY_ROWS, "100000"))

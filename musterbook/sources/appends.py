@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from musterbook.functions.sql import date_literal, exprs, text_literal
 from musterbook.schemas import ddl
 from musterbook.sources.files import SharedPath
+from musterbook.sources.rewrites import GrowingTable
 from musterbook.sources.tables import empty_table
+from musterbook.sources.versions import VersionedTable
 from musterbook.workspace import materialize
 
 _PERIOD = "period"
@@ -29,12 +31,19 @@ class AppendTable:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The landed rows, optionally only those of some periods; none before the first append."""
-        if not SharedPath(self.spark, self.path).exists():
+        table = self.growing()
+        if not (table.landed or table.stored.exists):
             return empty_table(self.spark, self.columns)
-        rows = self.spark.read.schema(ddl(self.columns)).parquet(self.path)
+        rows = table.read(*self.columns)
         if periods is not None:
             rows = rows.where(F.col(self.period).cast("string").isin(*periods))
-        return rows.selectExpr(*self.columns)
+        return rows
+
+    def growing(self) -> GrowingTable:
+        """The folder's files, and the table beside it that stands in for rewritten ones."""
+        reader = self.spark.read.schema(ddl(self.columns))
+        landed = [reader.parquet(self.path)] if SharedPath(self.spark, self.path).exists() else []
+        return GrowingTable(VersionedTable(self.spark, f"{self.path}.rewritten"), landed)
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods in which ``rows`` fall: a list as short as the calendar."""

@@ -7,6 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def file_identity(name: str) -> str:
+    """A scanned row's ``file_name`` or ``file_path``, with the size and time of that file."""
+    time = "unix_millis(_metadata.file_modification_time)"
+    return f"concat_ws(' ', _metadata.{name}, _metadata.file_size, {time})"
+
+
 class SharedPath:
     """A path on HDFS, an object store or a mounted disk, reached through Hadoop's client."""
 
@@ -19,6 +25,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self.uri}/{name}")
 
+    def absolute(self) -> str:
+        """The path with its file system and all its folders."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -3,22 +3,28 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.functions.entries import ATTRIBUTES
 from musterbook.schemas import FEED, TABLES, bookkeeping, ddl, require_columns
 from musterbook.sources.files import SharedPath
+from musterbook.sources.rewrites import GrowingTable, stands_in_for_files
 from musterbook.sources.versions import VersionedTable
 
 # A landed feed is divided by this column. Invalid and undated entries have a folder of their own,
 # whose name sorts after every day.
 CHANGE_DAY, NO_CHANGE_DAY = "change_day", "none"
+FILING_DAY = f"coalesce(if(reject_reason IS NULL, string(changed), NULL), '{NO_CHANGE_DAY}')"
+# A feed that was rewritten has the day as a bookkeeping column instead.
+STORED_CHANGE_DAY = f"_{CHANGE_DAY}"
 
 
 def without_bookkeeping(stored: DataFrame) -> DataFrame:
     """A stored table as its readers see it."""
-    return stored.drop(*bookkeeping(stored.columns))
+    hidden = bookkeeping(stored.columns)
+    return stored.drop(*hidden) if hidden else stored
 
 
 def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -60,25 +66,39 @@ class Tables:
         return self._stored("account_mirror").progress.get("mapping", ATTRIBUTES)
 
     def feed_from(self, day: date | None) -> DataFrame:
-        """The feed without the folders of earlier change days. Other files are read whole."""
-        if day is None or self._stored("directory_feed").exists:
+        """The feed without what is filed under earlier change days. Other files are read whole."""
+        stored = self._stored("directory_feed")
+        if day is None or (stored.exists and not stands_in_for_files(stored)):
             return self.feed
-        root, prefix = SharedPath(self.spark, self._path("directory_feed")), f"{CHANGE_DAY}="
-        names = root.names()
-        recent = [name for name in names if not prefix <= name < f"{prefix}{day}"]
-        if recent == names:
-            return self.feed
-        paths = [f"{root.uri}/{name}" for name in recent]
-        return self._files("directory_feed", *paths) if paths else empty_table(self.spark, FEED)
+        has_files = not stored.exists or self.was_delivered("directory_feed")
+        parts = GrowingTable(stored, self._landed_from(day) if has_files else []).parts()
+        if stored.exists:
+            parts[0] = parts[0].where(f"{STORED_CHANGE_DAY} >= '{day}'").drop(STORED_CHANGE_DAY)
+        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, FEED)
 
     def has(self, name: str) -> bool:
         """Whether the folder has a table in either form."""
-        return self.was_delivered(name) or self._stored(name).exists
+        return self.was_delivered(name) or self.was_stored(name)
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema."""
+        first, *later = self.growing(name).parts()
+        return reduce(DataFrame.union, later, without_bookkeeping(first))
+
+    def growing(self, name: str) -> GrowingTable:
+        """A table as the scans that it consists of."""
+        stored = self._stored(name)
+        has_files = not stored.exists or (stands_in_for_files(stored) and self.was_delivered(name))
+        return GrowingTable(stored, [self.delivered(name)] if has_files else [])
+
+    def location(self, name: str) -> str:
+        """The file or folder with the rows of a table that is replaced whole."""
         stored = self._stored(name)
-        return without_bookkeeping(stored.read()) if stored.exists else self.delivered(name)
+        return stored.location() if stored.exists else self._path(name)
+
+    def was_stored(self, name: str) -> bool:
+        """Whether a job has stored a version of the table in the folder."""
+        return self._stored(name).exists
 
     def was_delivered(self, name: str) -> bool:
         """Whether the folder has ``NAME.parquet``."""
@@ -103,6 +123,13 @@ class Tables:
         # A file stream takes a lone file only through a pattern; this one also matches a folder.
         return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
 
+    def _landed_from(self, day: date) -> list[DataFrame]:
+        root, prefix = SharedPath(self.spark, self._path("directory_feed")), f"{CHANGE_DAY}="
+        names = root.names()
+        recent = [name for name in names if not prefix <= name < f"{prefix}{day}"]
+        paths = [root.uri] if recent == names else [f"{root.uri}/{name}" for name in recent]
+        return [self._files("directory_feed", *paths)] if paths else []
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -9,11 +9,13 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
+from itertools import count, takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from musterbook.sources.buckets import Buckets
 from musterbook.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
@@ -41,20 +43,54 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def root(self) -> str:
+        return self._root.absolute()
+
+    @property
+    def buckets(self) -> Buckets | None:
+        """How the latest version is bucketed, if it is."""
+        return Buckets(*self._commit["buckets"]) if self._commit.get("buckets") else None
+
     @property
     def progress(self) -> dict[str, Any]:
         """What each job has applied so far. It is committed with the rows, so the two agree."""
         return self._commit.get("progress", {})
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The committed rows, or those of an earlier version."""
+    def read(self, version: int | None = None, in_buckets: bool = False) -> DataFrame:
+        """The committed rows, or those of an earlier version.
+
+        Reading them ``in_buckets``, if they have any, needs the right to add to Spark's catalog.
+        """
         if not self.exists:
             raise FileNotFoundError(f"nothing has been committed to {self._root.uri}")
-        return self._read(self._commit if version is None else self._load_commit(version))
+        commit = self._commit if version is None else self._load_commit(version)
+        return self._read(commit, in_buckets)
+
+    def location(self, version: int | None = None) -> str:
+        """The folder of the committed rows, or of an earlier version's."""
+        commit = self._commit if version is None else self._load_commit(version)
+        return f"{self._root.uri}/{commit['folder']}"
 
     def holds(self, version: int) -> bool:
         """Whether the rows of a committed version are still there."""
-        return (self._root / self._load_commit(version)["folder"]).exists()
+        return SharedPath(self._spark, self.location(version)).exists()
+
+    def revise(self, version: int, rows: DataFrame) -> None:
+        """Give an earlier version other rows. Its former ones are ``superseded`` from then on."""
+        if not 0 < version < self.version:
+            raise ValueError(f"{self._root.uri} has no earlier version {version}")
+        commit = {**self._load_commit(version), "folder": _new_folder(version), "buckets": None}
+        rows.write.parquet(f"{self._root.uri}/{commit['folder']}")
+        self._commit_file(version, len(self._revisions(version))).create_text(json.dumps(commit))
+
+    def superseded(self) -> list[str]:
+        """The folders that no version names, because they were revised or never committed."""
+        if not self.exists:
+            return []
+        in_use = set(map(self.location, range(1, self.version + 1)))
+        names = (name for name in self._root.names() if name.startswith("version-"))
+        return [path for name in names if (path := f"{self._root.uri}/{name}") not in in_use]
 
     def release_before(self, version: int) -> None:
         """Remove the rows of the earlier versions among those ``made``; never the latest."""
@@ -68,24 +104,30 @@ class VersionedTable:
         then: Iterable[DataFrame] = (),
         progress: Mapping[str, Any] | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        buckets: Buckets | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table and return them as stored.
 
         Further parts in ``then`` are written one after another and committed together with them.
         ``check`` gets the staged files before any reader can see them, and vetoes by raising.
+        With ``buckets``, which go with no further parts, the rows should be arranged in them.
         """
         version = self.version + 1
         commit = {
-            "folder": f"version-{version:08d}-{uuid.uuid4().hex[:12]}",
+            "folder": _new_folder(version),
             "schema": rows.schema.jsonValue(),
+            "buckets": buckets,
             "progress": {**self.progress, **(progress or {})},
         }
         stage = self._root / commit["folder"]
         try:
-            rows.write.parquet(stage.uri)
+            if buckets:
+                buckets.write(rows, stage)
+            else:
+                rows.write.parquet(stage.uri)
             for part in then:
                 part.select(*rows.columns).write.parquet(stage.uri, "append")
-            staged = self._read(commit)
+            staged = self._read(commit, in_buckets=True)
             if check:
                 check(staged)
         except Exception:
@@ -99,15 +141,22 @@ class VersionedTable:
         log.info("committed version %d of %s", version, self._root.uri)
         return staged
 
-    def _read(self, commit: Mapping[str, Any]) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"])
-        return self._spark.read.schema(schema).parquet(f"{self._root.uri}/{commit['folder']}")
+    def _read(self, commit: Mapping[str, Any], in_buckets: bool) -> DataFrame:
+        schema, folder = StructType.fromJson(commit["schema"]), self._root / commit["folder"]
+        if in_buckets and commit.get("buckets"):
+            return Buckets(*commit["buckets"]).read(self._spark, schema, folder)
+        return self._spark.read.schema(schema).parquet(folder.uri)
 
     def _load_commit(self, version: int) -> dict[str, Any]:
-        return json.loads(self._commit_file(version).read_text())
+        return json.loads(self._revisions(version)[-1].read_text())
+
+    def _revisions(self, version: int) -> list[SharedPath]:
+        later = (self._commit_file(version, revision) for revision in count(1))
+        return [self._commit_file(version), *takewhile(SharedPath.exists, later)]
 
-    def _commit_file(self, version: int) -> SharedPath:
-        return self._root / f"_commits/{version:08d}.json"
+    def _commit_file(self, version: int, revision: int = 0) -> SharedPath:
+        suffix = f"-{revision}" if revision else ""
+        return self._root / f"_commits/{version:08d}{suffix}.json"
 
     def _latest_version(self) -> int:
         """Versions count from 1 without gaps, so a few probes find the last without a listing."""
@@ -119,3 +168,7 @@ class VersionedTable:
         while not missing(beyond):
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+
+
+def _new_folder(version: int) -> str:
+    return f"version-{version:08d}-{uuid.uuid4().hex[:12]}"

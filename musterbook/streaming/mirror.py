@@ -10,8 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.directory.entries import valid_entries
-from musterbook.directory.managers import resolve_managers
-from musterbook.directory.mirror import upsert_accounts
+from musterbook.directory.managers import manager_updates
 from musterbook.functions.entries import ATTRIBUTES, ENTRY_ORDER, synced_columns
 from musterbook.functions.sql import exprs
 from musterbook.plans.job import Job, MirrorStore
@@ -42,15 +41,18 @@ def apply_batch(job: Job, entries: DataFrame, batch: BatchId) -> None:
     step = f"stream {batch.stream}"
     if batch.number <= store.progress.get(step, -1):
         return
+    before = store.current()
     with job.quarantining("directory_feed", entries):
-        rows = materialize(merge_in_any_order(store.current(), entries, store.mapping))
-    store.store(resolve_managers(rows), **{step: batch.number})
+        changes = materialize(changes_in_any_order(before, entries, store.mapping))
+        managers = manager_updates(before, changes, store.managers_resolved)
+    changes = changes.join(managers, "username", "full")
+    store.apply(changes, managers_resolved=True, **{step: batch.number})
 
 
-def merge_in_any_order(
+def changes_in_any_order(
     mirror: DataFrame, entries: DataFrame, mapping: Mapping[str, str] = ATTRIBUTES
 ) -> DataFrame:
-    """Merge entries so that, ``counter`` aside, neither their batches nor their order matter.
+    """The entries as a change set. ``counter`` aside, neither their batches nor their order matter.
 
     Entries from before the day an account had when the stream first met it are skipped.
     """
@@ -59,7 +61,7 @@ def merge_in_any_order(
     columns = synced_columns(mapping)
     offered = _latest_values(valid_entries(entries, mapping), columns)
     accounts = _keep_newer(offered.join(_bookmarks(mirror), "username", "left"), columns)
-    return upsert_accounts(mirror, accounts, (*columns, "_applied"))
+    return accounts.selectExpr("*", "1L AS sightings")
 
 
 def _bookmarks(mirror: DataFrame) -> DataFrame:

@@ -45,14 +45,14 @@ def test_a_whole_sync_computes_its_merge_once(spark, configure, sample_dir, name
     configure(NO_BROADCASTS)
     plans = []
 
-    def note_plan(_, rows, **progress):
+    def note_plan(_, rows, *layout_and_progress):
         plans.append((operators(rows, "Scan parquet"), shuffles_of(rows, "info")))
 
-    with patch.object(MirrorStore, "store", note_plan):
+    with patch.object(MirrorStore, "_commit", note_plan):
         EVERYTHING[name](spark, sample_dir)
     ((scans, wide_shuffles),) = plans
-    assert len(scans) <= 4
-    assert not any(sample_dir in scan for scan in scans)
+    assert len(scans) <= 8
+    assert not any(" attrs#" in scan or " content#" in scan for scan in scans)
     assert sum(" info#" in scan for scan in scans) == len(wide_shuffles) == 1
 
 
