@@ -30,6 +30,8 @@ from musterbook.workspace import keep, materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 _QUARANTINES = ("directory_feed", "directory_snapshot")
+# Table that a job derives from the feed -> whose each of its rows is.
+_DERIVED = {"accounts": "username", "compacted_feed": USERNAME}
 
 
 @scratch_scope()
@@ -42,9 +44,9 @@ def former_account_erasure(
 ) -> DataFrame:
     """Erase the contact details, exports and pictures of accounts that left long enough ago.
 
-    That covers the mirror with its earlier versions and its changelog, the feed, the quarantines
-    and the payloads. A picture stays while an account that has not expired shares its address.
-    An empty listing is refused, since it could not show who has come back.
+    That covers the mirror with its earlier versions and its changelog, the feed with the tables
+    derived from it, the quarantines and the payloads. A picture stays while an account that has not
+    expired shares its address. An empty listing is refused: it could not show who has come back.
 
     The mirror, whose mails lead to the pictures, is stored after them. So a stopped run can be run
     again, and one that finds nothing left to erase stores nothing. Returns each account with
@@ -62,6 +64,7 @@ def former_account_erasure(
         spark, lambda: _erase_feed(job, expired), lambda: _erase_pictures(job, before, expired)
     ) as (feed, payloads):
         _erase_quarantines(job, expired)
+        _erase_derived_tables(job, expired)
         _erase_changelog(job, expired)
     if not (store.is_stored and retention.with_details(before, expired).isEmpty()):
         store.store(retention.without_details(before, expired))
@@ -73,15 +76,19 @@ def former_account_erasure(
 def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
     """The files and folders of a data folder that may hold erased details and that no job reads."""
     job, tables = Job(spark, folder, folder), Tables(spark, folder)
-    mirror, verdicts = job.table("account_mirror"), job.table("avatar_verdicts")
     logs = [*map(job.quarantine_table, _QUARANTINES), changelog_table(job)]
     inputs = filter(tables.has, ("directory_feed", "directory_snapshot", "avatar_payloads"))
-    growing = [*map(tables.growing, inputs), *(table.growing() for table in logs)]
-    growing.append(GrowingTable(verdicts, []))
-    paths = [path for table in growing for path in table.superseded()]
-    if mirror.exists and tables.was_delivered("account_mirror"):
-        paths.append(f"{folder}/account_mirror.parquet")
-    return paths + mirror.superseded()
+    replaceable = [
+        *map(tables.growing, inputs),
+        *(table.growing() for table in logs),
+        *(GrowingTable(job.table(name), []) for name in ("avatar_verdicts", *_DERIVED)),
+    ]
+    deliveries = filter(tables.was_delivered, ("account_mirror", "directory_snapshot"))
+    return [
+        *(path for table in replaceable for path in table.superseded()),
+        *(f"{folder}/{name}.parquet" for name in deliveries if tables.was_stored(name)),
+        *job.table("account_mirror").superseded(),
+    ]
 
 
 def _continued(job: Job, name: str) -> GrowingTable:
@@ -121,6 +128,14 @@ def _erase_quarantines(job: Job, expired: DataFrame) -> None:
             table.growing().replace_by(entries.where("NOT expired").drop("expired"))
 
 
+def _erase_derived_tables(job: Job, expired: DataFrame) -> None:
+    for name, owner in _DERIVED.items():
+        if (table := job.table(name)).exists:
+            rows = retention.marked(table.read(), expired, owner)
+            if not rows.where("expired").isEmpty():
+                table.commit(rows.where("NOT expired").drop("expired"))
+
+
 def _erase_changelog(job: Job, expired: DataFrame) -> None:
     """The log goes on saying that a personal value changed, but no longer what it was."""
     table = changelog_table(job)

@@ -6,6 +6,7 @@ see that version and whatever has landed since. The replaced files can be delete
 
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ class GrowingTable:
     def superseded(self) -> list[str]:
         """The replaced files, and the earlier versions, that are still there."""
         replaced = set(self.stored.progress.get(_REPLACES, ()))
-        files = (path for scan in self.landed for file, path in _files(scan) if file in replaced)
+        landed = (file for scan in self.landed for file in _files(scan))
+        files = (unquote(path) for identity, path in landed if identity in replaced)
         earlier = filter(self.stored.holds, range(1, self.stored.version))
         return [*sorted(files), *map(self.stored.location, earlier)]
 

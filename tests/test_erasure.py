@@ -10,7 +10,7 @@ import pytest
 
 from musterbook.cli import main
 from musterbook.directory.mirror import EmptySnapshotError
-from musterbook.plans import sync
+from musterbook.plans import feed, sync
 from musterbook.plans.changelog import log_mirror_changes
 from musterbook.plans.erasure import former_account_erasure
 from musterbook.plans.job import Job
@@ -87,6 +87,7 @@ def test_no_trace_is_left_outside_the_superseded_paths(spark, folder, tmp_path,
     sync.sync_cycle(spark, folder, folder)
     deliver(folder, "directory_feed", [entry(5, "gone", mobile=SECRET)])
     sync.upsert_accounts(spark, folder, folder)
+    feed.feed_compaction(spark, folder, folder)
     logged = log_mirror_changes(spark, folder, folder).count()
     with stop_at_call(f"musterbook.{stop}"), pytest.raises(Stopped):
         former_account_erasure(spark, folder, folder)
