@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.directory.entries import rejected_entries
+from musterbook.directory.managers import manager_updates
 from musterbook.directory.mirror import apply_changes
 from musterbook.functions.entries import ATTRIBUTES
 from musterbook.operators.constraints import require_constraints
@@ -114,6 +115,12 @@ class MirrorStore:
         rows = apply_changes(buckets.arrange(self.current()), buckets.arrange(changes))
         return self._commit(rows, buckets, progress)
 
+    def apply_and_resolve(self, changes: DataFrame, **progress: Any) -> DataFrame:
+        """``apply`` a stored change set together with the changes of manager that it leads to."""
+        managers = manager_updates(self.current(), changes, self.managers_resolved)
+        both = changes.join(managers, "username", "full")
+        return self.apply(both, managers_resolved=True, **progress)
+
     def _commit(self, rows: DataFrame, buckets: Buckets, progress: Mapping[str, Any]) -> DataFrame:
         self._rows = self._table.commit(
             rows.selectExpr(*MIRROR, *bookkeeping(rows.columns)),

@@ -152,12 +152,10 @@ def sync_catch_up(
         applied = sorted([*applied, *days])
         exports = feed.where(F.expr(export_day).isin(days))
         with job.quarantining("directory_feed", exports):
-            before, mapping = store.current(), store.mapping
-            changes = replayed_changes(exports, before, mapping)
-            rows = mirror.upsert_accounts(before, changes, synced_columns(mapping))
+            changes = materialize(replayed_changes(exports, store.current(), store.mapping))
         if not pending:
-            return store.store(managers.resolve_managers(materialize(rows)), export_days=applied)
-        store.store(rows, export_days=applied)
+            return store.apply_and_resolve(changes, export_days=applied)
+        store.apply(changes, export_days=applied)
 
 
 @scratch_scope()
@@ -166,8 +164,8 @@ def upsert_accounts(spark: SparkSession, source: str, target: str | None = None)
     job = Job(spark, source, target)
     store = MirrorStore(job)
     with _unmerged(job, store, "directory_feed", "upsert", as_of=None) as (accounts, progress):
-        before = store.read()
-    return store.apply(accounts, **progress) if progress else before
+        changes = materialize(accounts)
+    return store.apply(changes, **progress) if progress else store.read()
 
 
 def soft_delete_accounts(

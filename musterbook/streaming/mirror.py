@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.directory.entries import valid_entries
-from musterbook.directory.managers import manager_updates
 from musterbook.functions.entries import ATTRIBUTES, ENTRY_ORDER, synced_columns
 from musterbook.functions.sql import exprs
 from musterbook.plans.job import Job, MirrorStore
@@ -41,12 +40,9 @@ def apply_batch(job: Job, entries: DataFrame, batch: BatchId) -> None:
     step = f"stream {batch.stream}"
     if batch.number <= store.progress.get(step, -1):
         return
-    before = store.current()
     with job.quarantining("directory_feed", entries):
-        changes = materialize(changes_in_any_order(before, entries, store.mapping))
-        managers = manager_updates(before, changes, store.managers_resolved)
-    changes = changes.join(managers, "username", "full")
-    store.apply(changes, managers_resolved=True, **{step: batch.number})
+        changes = materialize(changes_in_any_order(store.current(), entries, store.mapping))
+    store.apply_and_resolve(changes, **{step: batch.number})
 
 
 def changes_in_any_order(
