@@ -21,13 +21,18 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
     The keys must have the same names and types on both sides.
     """
-    if not (rows.isStreaming or splits_hot_keys(rows.sparkSession)):
-        warnings.warn("adaptive skew joins are off, so a hot key goes to one task", stacklevel=1)
+    warn_of_unsplit_keys(rows)
     key_hash = F.expr(f"xxhash64({', '.join(keys)})")
     rows, table = rows.withColumn("_hash", key_hash), table.withColumn("_hash", key_hash)
     return rows.join(table, ["_hash", *keys], how).drop("_hash")
 
 
+def warn_of_unsplit_keys(rows: DataFrame) -> None:
+    """Warn if the session would leave a hot join key of these rows to a single task."""
+    if not (rows.isStreaming or splits_hot_keys(rows.sparkSession)):
+        warnings.warn("adaptive skew joins are off, so a hot key goes to one task", stacklevel=1)
+
+
 def as_of_join(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, value: str
 ) -> DataFrame:
