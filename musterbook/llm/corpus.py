@@ -12,12 +12,14 @@ A document is a row with an integer ``doc_id`` and a ``text``. Unless an operato
 
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.operators.joins import warn_of_unsplit_keys
 from musterbook.settings import temporary_setting
 from musterbook.sources.files import SharedPath
-from musterbook.workspace import materialize
+from musterbook.workspace import materialize, release
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -55,6 +57,18 @@ def store(rows: DataFrame, *divided_by: str) -> DataFrame:
         return materialize(rows, *divided_by, **_FOR_LARGE_ROWS)
 
 
+def bounded_sample(rows: DataFrame, lot: Column, most: int) -> pa.Table:
+    """Collect the ``most`` rows with the least ``lot``, a hash, in its order.
+
+    A plain top-k would fetch that many rows from every task, so hopeless lots are dropped first.
+    """
+    stored = store(rows.withColumn("lot", F.shiftrightunsigned(lot, 1) / 2.0**63))
+    hopeful = stored.where(F.col("lot") * stored.count() <= 2 * most + 100)
+    sample = hopeful.orderBy("lot", *rows.columns).limit(most).drop("lot").toArrow()
+    release(stored)
+    return sample
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, empty where it is null."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -87,6 +101,7 @@ def attach(documents: DataFrame, findings: DataFrame, key: Column) -> DataFrame:
     Documents without a finding get nulls. ``findings`` should be a stored step: Spark then
     broadcasts it if it is small, and otherwise splits the partition of a hot key.
     """
+    warn_of_unsplit_keys(documents)
     name = spare_name(documents, "key")
     findings = findings.withColumnRenamed("key", name)
     replaced = [column for column in findings.columns if column != name]
