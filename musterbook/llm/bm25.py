@@ -1,130 +1,128 @@
 """A BM25 inverted index that finds every entry above a threshold, by block-max WAND.
 
-Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011), with the blocks of
-Dimopoulos, Nepomnyachiy and Suel, "Optimizing Top-k Document Retrieval Strategies for Block-Max
-Indexes" (2013): every posting list is cut at the same entries. A query skips each block in which
-the maxima of its terms fall short of the threshold, and runs WAND on those maxima in the others.
+Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). The best weight in
+each term's whole list picks a pivot: the first entry that could reach the threshold. The best
+weights in the blocks around it then decide whether it is scored or those blocks are skipped.
 
-Scores are shares of what an entry scores against its own words, so one threshold suits entries of
-any length. Many queries advance their cursors in step, as operations on whole arrays.
+Spark weighs the postings. Scores are shares of what an entry scores against its own terms, so one
+threshold suits entries of any length. Many queries advance their cursors in step, as operations on
+whole arrays.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from musterbook.llm.arrays import owners, ranges
+from musterbook.llm.arrays import owners, ranges, starts
+from musterbook.operators.joins import lookup
 
-# Upper bounds are rounded and summed, and that must not hide a match.
-_SLACK = 1e-4
-_BLOCKS_AT_ONCE = 16
-_MAX_BLOCK_MAXIMA = 1 << 24
+# Weights are rounded and summed, and that must not hide a match.
+_SLACK = 1e-6
+_END = 0xFFFFFFFF
 
 
 class Index(NamedTuple):
-    """Posting lists end to end. A posting's key is ``term << 32 | entry``.
+    """The sorted ``terms`` with their ``bounds``, and their posting lists end to end.
 
-    Each list is closed by a posting of the entry ``size``, which does not exist. ``maxima`` has
-    the best weight by run of blocks, term and block; a block has ``block_entries`` entries.
+    A posting's key is ``number of its term << 32 | entry``, and a block's is that of its last one.
     """
 
-    size: int
+    terms: np.ndarray
+    bounds: np.ndarray
     keys: np.ndarray
     weights: np.ndarray
-    block_entries: int
-    maxima: np.ndarray
+    block_keys: np.ndarray
+    block_bounds: np.ndarray
+
+
+def weighed_postings(entries: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """``(entry, term, weight)`` for rows of a unique ``entry`` and its list of ``terms``."""
+    size, mean_length = entries.selectExpr("count(*)", "coalesce(avg(size(terms)), 1)").first()
+    counts = (
+        entries.selectExpr("entry", "size(terms) AS length", "explode(terms) AS term")
+        .groupBy("entry", "length", "term")
+        .agg(F.count("*").alias("frequency"))
+    )
+    holders = entries.selectExpr("explode(array_distinct(terms)) AS term").groupBy("term").count()
+    rarity = F.log1p((size - F.col("count") + 0.5) / (F.col("count") + 0.5))
+    damping = k1 * (1 - b + b * F.col("length") / mean_length)
+    weight = rarity * F.col("frequency") * (k1 + 1) / (F.col("frequency") + damping)
+    share = weight / F.sum(weight).over(Window.partitionBy("entry"))
+    return lookup(counts, holders, "term").select("entry", "term", share.alias("weight"))
 
 
 def build_index(
-    terms: np.ndarray, lengths: np.ndarray, k1: float = 1.2, b: float = 0.75, block: int = 4
+    entries: np.ndarray, terms: np.ndarray, weights: np.ndarray, block: int = 16
 ) -> Index:
-    """Index non-empty entries, given as runs of term numbers that leave no number out.
+    """Lay out at least one posting, in blocks of so many. Entries are numbers below 2**32 - 1."""
+    order = np.lexsort((entries, terms))
+    different, lengths = np.unique(terms, return_counts=True)
+    keys, weights = owners(lengths) << 32 | entries[order], weights[order].astype(np.float32)
+    firsts = np.flatnonzero(ranges(0, lengths) % block == 0)
+    bounds, block_bounds = (np.maximum.reduceat(weights, at) for at in (starts(lengths), firsts))
+    return Index(different, bounds, keys, weights, keys[np.roll(firsts, -1) - 1], block_bounds)
 
-    Blocks get more than ``block`` entries where their maxima would otherwise exceed about 64 MB.
-    """
-    size = len(lengths)
-    keys, frequency = np.unique(terms.astype(np.int64) << 32 | owners(lengths), return_counts=True)
-    term, entry = keys >> 32, _low(keys)
-    holders = np.bincount(term)
-    rarity = np.log1p((size - holders + 0.5) / (holders + 0.5))
-    damping = k1 * (1 - b + b * lengths / lengths.mean())
-    weights = rarity[term] * frequency * (k1 + 1) / (frequency + damping[entry])
-    weights /= np.bincount(entry, weights)[entry]
-
-    block = max(block, -(-size * len(holders) // _MAX_BLOCK_MAXIMA))
-    run, place = np.divmod(entry // block, _BLOCKS_AT_ONCE)
-    maxima = np.zeros((run.max() + 1, len(holders), place.max() + 1), np.float32)
-    np.maximum.at(maxima, (run, term, place), weights)
-    keys = np.insert(keys, np.cumsum(holders), np.arange(len(holders)) << 32 | size)
-    return Index(size, keys, np.insert(weights, np.cumsum(holders), 0), block, maxima)
+
+def term_numbers(index: Index, terms: np.ndarray) -> np.ndarray:
+    """The number of each term in the index, or -1."""
+    numbers = np.searchsorted(index.terms, terms)
+    return np.where(index.terms.take(numbers, mode="clip") == terms, numbers, -1)
 
 
 def search(
-    index: Index, queries: np.ndarray, terms: np.ndarray, threshold: float
+    index: Index, queries: np.ndarray, numbers: np.ndarray, threshold: float
 ) -> list[tuple[int, int, float]]:
     """Every ``(query, entry, score)`` with a score of at least the positive ``threshold``.
 
-    ``queries`` and ``terms`` pair each query's number with its terms; a repeated term counts once.
+    ``queries`` and ``numbers`` pair each query with its terms; a repeated term counts once.
     """
-    if not len(terms):
-        return []
-    pairs = np.sort(queries << 32 | terms)
+    pairs = np.sort(queries << 32 | numbers)
     pairs = pairs[_run_starts(pairs)]
-    terms, firsts = _low(pairs), _run_starts(pairs >> 32)
-    sizes = np.diff(firsts, append=len(pairs))
-    found = []
-    for run, maxima in enumerate(index.maxima):
-        bounds = maxima.take(terms, axis=0)
-        query, place = np.nonzero(np.add.reduceat(bounds, firsts) >= threshold - _SLACK)
-        scan, member = owners(sizes[query]), ranges(firsts[query], sizes[query])
-        first_entries = (run * _BLOCKS_AT_ONCE + place) * index.block_entries
-        cursors = (scan, terms[member], bounds[member, place[scan]])
-        for scans, entries, scores in _wand(index, *cursors, first_entries, threshold):
-            numbers = pairs[firsts[query[scans]]] >> 32
-            found += zip(numbers.tolist(), entries.tolist(), scores.tolist(), strict=True)
+    query, term, found, least = pairs >> 32, _low(pairs), [], threshold - _SLACK
+    entry = _next_at(index.keys, term, 0)[1]
+    while len(query):
+        order = np.argsort(query << 32 | entry, kind="stable")
+        query, term, entry = query[order], term[order], entry[order]
+        firsts = _run_starts(query)
+        own = owners(np.diff(firsts, append=len(query)))
+
+        reach = np.cumsum(index.bounds[term], dtype=float)
+        reach -= np.append(0, reach)[firsts][own]
+        pivots = np.minimum.reduceat(np.where(reach >= least, entry, _END), firsts)
+        is_head = entry <= pivots[own]
+        heads = np.flatnonzero(is_head & (pivots < _END)[own])
+
+        blocks, block_ends = _next_at(index.block_keys, term[heads], pivots[own[heads]])
+        in_blocks = index.block_bounds[blocks] * (block_ends < _END)
+        is_promising = np.bincount(own[heads], in_blocks, len(firsts)) >= least
+
+        scored = heads[is_promising[own[heads]]]
+        postings, at = _next_at(index.keys, term[scored], pivots[own[scored]])
+        weights = index.weights[postings] * (at == pivots[own[scored]])
+        scores = np.bincount(own[scored], weights, len(firsts))
+        hits = (column[scores >= least].tolist() for column in (query[firsts], pivots, scores))
+        found += zip(*hits, strict=True)
+
+        # Otherwise nothing can match before one of those blocks ends or another list begins.
+        changes = np.where(is_head, _END, entry)
+        changes[heads] = np.minimum(block_ends + 1, _END)
+        targets = np.where(is_promising, pivots + 1, np.minimum.reduceat(changes, firsts))
+        entry[is_head] = _END
+        entry[heads] = _next_at(index.keys, term[heads], targets[own[heads]])[1]
+        query, term, entry = (column[entry < _END] for column in (query, term, entry))
     return found
 
 
-def _wand(
-    index: Index,
-    scan: np.ndarray,
-    term: np.ndarray,
-    bound: np.ndarray,
-    first_entries: np.ndarray,
-    threshold: float,
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The scans, entries and scores of the matches. A scan is one query in one block, and has a
-    cursor for each ``term``, whose weights in the block do not exceed its ``bound``."""
-    targets = first_entries.copy()
-    limits = np.minimum(first_entries + index.block_entries, index.size)
-    active = bound > 0
-    while active.any():
-        scan, term, bound = scan[active], term[active], bound[active]
-        entry = _low(index.keys[np.searchsorted(index.keys, term << 32 | targets[scan])])
-        order = np.argsort(scan << 32 | entry)
-        scan, term, entry = scan[order], term[order], entry[order]
-        bound = bound[order] * (entry < limits[scan])
-
-        # The pivot is the first entry that the bounds of the cursors up to it could lift over the
-        # threshold. Earlier entries are skipped, and a scan without a pivot is finished.
-        reach, firsts = np.cumsum(bound, dtype=float), _run_starts(scan)
-        reach -= np.repeat(reach[firsts] - bound[firsts], np.diff(firsts, append=len(scan)))
-        enough = np.flatnonzero((reach >= threshold - _SLACK) & (bound > 0))
-        pivots = enough[_run_starts(scan[enough])]
-        scans = scan[pivots]
-        pivot_of = np.full(len(targets), -1)
-        pivot_of[scans] = entry[pivots]
-
-        heads = np.flatnonzero(entry <= pivot_of[scan])
-        sought = term[heads] << 32 | pivot_of[scan[heads]]
-        postings = np.searchsorted(index.keys, sought)
-        weights = index.weights[postings] * (index.keys[postings] == sought)
-        scores = np.bincount(scan[heads], weights, len(targets))
-        hits = scans[scores[scans] >= threshold - 1e-12]
-        yield hits, pivot_of[hits], scores[hits]
-        targets[scans] = pivot_of[scans] + 1
-        active = (bound > 0) & (pivot_of[scan] >= 0)
+def _next_at(
+    keys: np.ndarray, term: np.ndarray, target: np.ndarray | int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The place and entry of each term's first key from a target on; ``_END`` if it has none."""
+    sought = term << 32 | target
+    places = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
+    found = keys[places]
+    return places, np.where((found >= sought) & (found >> 32 == term), _low(found), _END)
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:

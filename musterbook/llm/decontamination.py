@@ -1,9 +1,12 @@
 """Find the documents that hold items of a benchmark.
 
-The items are cut into entries of a BM25 index. Every passage of every document queries it, and
-each item that is retrieved is verified by how much of its question and of its answer the document
-repeats there. Passages overlap by the length of an entry, so a quoted entry lies whole in one.
-The index goes to the documents, which are never shuffled.
+The items are cut into overlapping entries of a BM25 index. Every passage of every document queries
+it, and each item that is retrieved is verified by how much of its question and of its answer the
+document repeats there. Passages overlap by the length of an entry, so a quoted entry lies whole in
+one. The index goes to the documents, which are not shuffled.
+
+The terms are runs of three words, the same that verification counts. Their posting lists stay short
+as a benchmark grows, where those of single words would have every passage meet every item.
 """
 
 import re
@@ -16,11 +19,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import (
-    Words,
     lists,
     owners,
     ranges,
@@ -28,14 +31,16 @@ from musterbook.llm.arrays import (
     split_words,
     starts,
     without_empty_words,
+    word_hashes,
 )
-from musterbook.llm.bm25 import Index, build_index, search
+from musterbook.llm.bm25 import Index, build_index, search, term_numbers, weighed_postings
 from musterbook.llm.corpus import document_id, spare_name, store, whole_text
 from musterbook.workspace import release
 
-_PASSAGES_AT_ONCE = 2048
+_BASE = np.int64(0x2545F4914F6CDD1D)
 _FIGURES = ("score", "question_overlap", "answer_overlap")
 _MATCHES = f"array<struct<item_id: bigint, {', '.join(f'{name}: double' for name in _FIGURES)}>>"
+_CUT_ITEMS = "item_id long, words array<long>, question_words long, entries array<array<long>>"
 
 
 @dataclass(frozen=True)
@@ -45,29 +50,34 @@ class MatchRules:
     # The most words of an index entry. A passage has twice as many.
     entry_words: int = 32
     # The share of its own BM25 score that an entry must get from a passage to be retrieved.
-    min_score: float = 0.5
+    min_score: float = 0.3
     # A question or answer is repeated if this share of its words lie in shared runs this long.
     min_overlap: float = 0.6
     run_words: int = 3
     # An item has leaked if both parts are repeated, or so many words of one, or this share of all.
+    # So many words in a row are a leak too, and entries overlap so that one has them all.
     telling_words: int = 13
     telling_share: float = 0.7
-    # A shorter item cannot be told from chance, and matches nothing.
-    min_item_words: int = 5
-    # A larger benchmark is indexed, broadcast and searched in several shards, one after another.
-    shard_bytes: int = 16 << 20
+    # A shorter item has leaked only where it stands word for word.
+    min_edited_words: int = 5
+    # A larger benchmark is broadcast and searched in several shards, which changes no result.
+    shard_words: int = 2_500_000
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.run_words <= self.telling_words <= self.entry_words:
+            raise ValueError("a run, a telling run and an entry must be of rising length")
 
 
 class _Items(NamedTuple):
-    """The words of some items as term numbers, and the item that each index entry belongs to."""
+    """The hashed words of some items, the item of each index entry, and the terms' lengths."""
 
     ids: pa.Array
-    vocabulary: pa.Array
-    terms: np.ndarray
+    words: np.ndarray
     firsts: np.ndarray
     lengths: np.ndarray
     question_lengths: np.ndarray
     of_entry: np.ndarray
+    term_words: list[int]
 
 
 def benchmark_matches(
@@ -77,52 +87,112 @@ def benchmark_matches(
 
     The columns are ``doc_id``, ``item_id``, ``score`` (the best BM25 share), ``question_overlap``
     and ``answer_overlap`` (null for a part without words). Words are divided by white space and
-    compare by their lower-cased letters and digits.
+    compare by their lower-cased letters and digits. Wording that many items share scores little,
+    so an instruction that they all begin with retrieves none of them.
 
     ``benchmark`` has an integer ``item_id``, and either ``text``, whose last sentence is the answer
-    if it has several, or else ``question`` and ``answer``. Repeated items count once, a null id is
-    reported as such, and null texts on either side match nothing. See ``corpus`` for other odd
-    input.
+    if it has several, or else ``question`` and ``answer``. Every item with a word is sought.
+    Repeated items count once, a null id is reported as such, and null texts on either side match
+    nothing. See ``corpus`` for other odd input.
     """
-    searches = _searches(benchmark, rules) or [F.array().cast(_MATCHES)]
-    found = (documents.select(document_id(), F.inline(matches)) for matches in searches)
-    return reduce(DataFrame.unionByName, found)
+    earlier, matches = _search_shards(documents, document_id(), benchmark, rules)
+    return reduce(DataFrame.union, earlier, documents.select(document_id(), F.inline(matches)))
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """The rows without any of the ``benchmark_matches``, with all their columns."""
-    mark = spare_name(documents, "leaked")
-    stored = None
-    for shard, matches in enumerate(_searches(benchmark, rules)):
-        if shard:
-            # A step between two searches keeps a task from holding both indexes.
-            before, stored = stored, store(documents)
-            release(before)
-        documents = (stored or documents).withColumn(mark, matches)
-        documents = documents.where(F.size(mark) == 0).drop(mark)
-    return documents
-
-
-def _searches(benchmark: DataFrame, rules: MatchRules) -> list[Column]:
-    """For each shard of the benchmark, the list of its items that have leaked into ``text``."""
+    mark, digest = spare_name(documents, "leaked"), F.unhex(F.md5(whole_text()))
+    earlier, matches = _search_shards(documents, digest.alias(mark), benchmark, rules)
+    if earlier:
+        leaked = reduce(DataFrame.union, earlier).select(mark).distinct()
+        documents = documents.withColumn(mark, digest).join(store(leaked), mark, "anti").drop(mark)
+    return documents.withColumn(mark, matches).where(F.size(mark) == 0).drop(mark)
+
+
+def _search_shards(
+    documents: DataFrame, name: Column, benchmark: DataFrame, rules: MatchRules
+) -> tuple[list[DataFrame], Column]:
+    """The stored matches of each shard but the last, by a document's ``name``; and its search.
+
+    All shards share one set of weights, and only one of them is in memory at a time.
+    """
+    items = store(_cut_items(benchmark, rules))
+    entries = items.selectExpr("item", "posexplode(entries) AS (number, terms)")
+    postings = weighed_postings(entries.selectExpr("struct(item, number) AS entry", "terms"))
+    shards = -(-(items.selectExpr("sum(size(words))").first()[0] or 0) // rules.shard_words)
+    postings = store(postings) if shards > 1 else postings
+
+    earlier, shared, matches = [], None, F.array().cast(_MATCHES)
+    for shard in range(shards):
+        own = items.where(f"pmod(xxhash64(item), {shards}) = {shard}")
+        own = own.withColumn("entries", F.size("entries")).toArrow()
+        if not len(own):
+            continue
+        if shared:
+            earlier.append(store(documents.select(name, F.inline(matches))))
+            shared.destroy()
+        weights = postings.where(f"pmod(xxhash64(entry.item), {shards}) = {shard}")
+        indexed = _indexed(own, weights.select("entry.*", "term", "weight").toArrow(), rules)
+        shared = benchmark.sparkSession.sparkContext.broadcast(list(map(tuple, indexed)))
+        matches = _search(shared, rules)
+    release(items, postings)
+    return earlier, matches
+
+
+def _cut_items(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each different ``item`` that has words, with those and with the terms of its entries."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [part for item in batch.to_pylist() for part in _question_and_answer(item)]
+            words, sizes = _plain_words(pa.array(parts, pa.string()))
+            lengths = sizes[0::2] + sizes[1::2]
+            columns = (lists(words, lengths), sizes[0::2], _entries(words, lengths, rules))
+            names = ["item_id", "words", "question_words", "entries"]
+            yield pa.record_batch([batch["item_id"], *columns], names).filter(lengths > 0)
+
     parts = ["text"] if "text" in benchmark.columns else ["question", "answer"]
     items = benchmark.select(
         F.col("item_id").cast("bigint"), *(whole_text(part).alias(part) for part in parts)
     ).distinct()
-    size = items.select(F.sum(F.octet_length(F.concat(*parts)) + 8)).first()[0] or 0
-    shards = -(-size // rules.shard_bytes)
-    found = []
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).toArrow()
-        if indexed := _indexed(own.sort_by([(name, "ascending") for name in items.columns]), rules):
-            found.append(_search_shard(benchmark.sparkSession, *indexed, rules))
-    return found
-
-
-def _search_shard(spark: SparkSession, items: _Items, index: Index, rules: MatchRules) -> Column:
-    shared = spark.sparkContext.broadcast((tuple(items), tuple(index)))
+    return items.mapInArrow(cut, _CUT_ITEMS).withColumn("item", F.monotonically_increasing_id())
+
+
+def _entries(words: np.ndarray, lengths: np.ndarray, rules: MatchRules) -> pa.ListArray:
+    """For each item, the terms of its entries, which are as few and as even as can be."""
+    overlap = rules.telling_words - 1
+    counts = np.maximum(-(-(lengths - overlap) // (rules.entry_words - overlap)), 1)
+    item, number = owners(counts), ranges(0, counts)
+    first, end = ((number + step) * (lengths - overlap)[item] // counts[item] for step in (0, 1))
+    term_words = np.clip(lengths, 1, rules.run_words)[item]
+    sizes = end + overlap - first - term_words + 1
+    places = ranges(starts(lengths)[item] + first, sizes)
+    terms = np.stack(_run_hashes(words, rules.run_words))[np.repeat(term_words - 1, sizes), places]
+    return lists(lists(terms, sizes), counts)
+
+
+def _indexed(items: pa.Table, postings: pa.Table, rules: MatchRules) -> tuple[_Items, Index]:
+    items = items.sort_by("item")
+    words, counts = items["words"].combine_chunks(), items["entries"].to_numpy()
+    item, number, terms, weights = (column.to_numpy() for column in postings.columns)
+    entries = starts(counts)[np.searchsorted(items["item"].to_numpy(), item)] + number
+    lengths = words.value_lengths().to_numpy()
+    described = _Items(
+        items["item_id"].combine_chunks(),
+        words.flatten().to_numpy(),
+        starts(lengths),
+        lengths,
+        items["question_words"].to_numpy(),
+        owners(counts),
+        np.unique(np.minimum(lengths, rules.run_words)).tolist(),
+    )
+    return described, build_index(entries, terms, weights)
+
+
+def _search(shared: Broadcast, rules: MatchRules) -> Column:
+    """The list of a shard's items that have leaked into ``text``."""
 
     @F.arrow_udf(_MATCHES)
     def scan(texts: pa.Array) -> pa.Array:
@@ -142,14 +212,23 @@ def _search_shard(spark: SparkSession, items: _Items, index: Index, rules: Match
     return scan.asNondeterministic()(whole_text())
 
 
-def _plain_words(texts: pa.Array) -> Words:
-    """Words without case and punctuation. The vocabulary may list one several times."""
+def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word without its case and punctuation, and each text's number of words."""
     words = split_words(texts)
     plain = pc.utf8_lower(words.vocabulary)
     marked = pc.invert(pc.utf8_is_alnum(plain))
     stripped = pc.replace_substring_regex(plain.filter(marked), r"[^\pL\pN]+", "")
     plain = pc.replace_with_mask(plain, marked, stripped)
-    return without_empty_words(words._replace(vocabulary=plain))
+    words = without_empty_words(words._replace(vocabulary=plain))
+    return word_hashes(plain)[0].view(np.int64)[words.numbers], words.lengths
+
+
+def _run_hashes(words: np.ndarray, longest: int) -> list[np.ndarray]:
+    """For each length from 1, a hash of the run that starts at each word."""
+    runs = [words]
+    for _ in range(longest - 1):
+        runs.append(np.roll(runs[-1], -1) * _BASE + words)
+    return runs
 
 
 def _question_and_answer(item: dict) -> tuple[str, str]:
@@ -160,75 +239,64 @@ def _question_and_answer(item: dict) -> tuple[str, str]:
     return text[:cut], text[cut:]
 
 
-def _indexed(shard: pa.Table, rules: MatchRules) -> tuple[_Items, Index] | None:
-    parts = [part for item in shard.to_pylist() for part in _question_and_answer(item)]
-    words = _plain_words(pa.array(parts, pa.string()))
-    lengths = words.lengths[0::2] + words.lengths[1::2]
-    usable = lengths >= max(rules.min_item_words, 1)
-    if not usable.any():
-        return None
-    coded = words.vocabulary.take(words.numbers[np.repeat(usable, lengths)]).dictionary_encode()
-    terms, lengths = coded.indices.to_numpy(), lengths[usable]
-
-    counts = -(-lengths // rules.entry_words)
-    item = owners(counts)
-    entry_lengths = (lengths[item] + ranges(0, counts)) // counts[item]
-    ids = shard["item_id"].combine_chunks().filter(usable)
-    questions = words.lengths[0::2][usable]
-    items = _Items(ids, coded.dictionary, terms, starts(lengths), lengths, questions, item)
-    return items, build_index(terms, entry_lengths)
-
-
 def _leaks(texts: pa.Array, items: _Items, index: Index, rules: MatchRules) -> Iterator[tuple]:
     """``(document, item, score, question overlap, answer overlap)``, by numbers in the batch."""
-    words = _plain_words(texts)
-    known = pc.index_in(words.vocabulary, value_set=items.vocabulary)
-    terms = known.fill_null(-1).to_numpy()[words.numbers]
-
-    counts = np.maximum(-(-words.lengths // rules.entry_words) - 1, 1)
+    words, lengths = _plain_words(texts)
+    counts = np.maximum(-(-lengths // rules.entry_words) - 1, 1)
     document = owners(counts)
-    text_starts, text_ends = starts(words.lengths)[document], np.cumsum(words.lengths)[document]
+    text_starts, text_ends = starts(lengths)[document], np.cumsum(lengths)[document]
     firsts = text_starts + ranges(0, counts) * rules.entry_words
     ends = np.minimum(firsts + 2 * rules.entry_words, text_ends)
 
-    retrieved = defaultdict(dict)
-    for offset in range(0, len(firsts), _PASSAGES_AT_ONCE):
-        some = slice(offset, offset + _PASSAGES_AT_ONCE)
-        sizes = ends[some] - firsts[some]
-        asked = terms[ranges(firsts[some], sizes)]
-        queries, asked = owners(sizes)[asked >= 0], asked[asked >= 0]
-        for query, entry, score in search(index, queries, asked, rules.min_score):
-            passages = retrieved[int(document[offset + query]), int(items.of_entry[entry])]
-            passages[offset + query] = max(score, passages.get(offset + query, 0))
+    runs, queries, asked = _run_hashes(words, rules.run_words), [], []
+    for length in items.term_words:
+        numbers = term_numbers(index, runs[length - 1])
+        known = np.flatnonzero(numbers >= 0)
+        low, high = np.searchsorted(known, [firsts, np.maximum(ends - length + 1, firsts)])
+        queries.append(owners(high - low))
+        asked.append(numbers[known[ranges(low, high - low)]])
+    found = search(index, np.concatenate(queries), np.concatenate(asked), rules.min_score)
 
+    retrieved = defaultdict(dict)
+    for query, entry, score in found:
+        passages = retrieved[int(document[query]), int(items.of_entry[entry])]
+        passages[query] = max(score, passages.get(query, 0))
     for (number, item), passages in sorted(retrieved.items()):
-        length = items.lengths[item]
-        surroundings = [
-            terms[max(firsts[p] - length, text_starts[p]) : min(ends[p] + length, text_ends[p])]
-            for p in passages
-        ]
-        sought = items.terms[items.firsts[item] :][:length].tolist()
+        length, stretches = items.lengths[item], []
+        for p in sorted(passages):
+            first = max(firsts[p] - length, text_starts[p])
+            if stretches and first <= stretches[-1].stop:
+                first = stretches.pop().start
+            stretches.append(slice(first, min(ends[p] + length, text_ends[p])))
+        surroundings = [words[stretch].tolist() for stretch in stretches]
+        sought = items.words[items.firsts[item] :][:length].tolist()
         if overlaps := _verified(sought, int(items.question_lengths[item]), surroundings, rules):
-            yield number, item, min(max(passages.values()), 1.0), *overlaps
+            yield number, item, round(max(passages.values()), 6), *overlaps
+
+
+def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[first:] for first in range(length)), strict=False)
 
 
-def _runs(terms: list[int], length: int) -> Iterator[tuple[int, ...]]:
-    return zip(*(terms[first:] for first in range(length)), strict=False)
+def _covered(words: list[int], surroundings: list[list[int]], run_words: int) -> int:
+    """How many of the words lie in a run that long, or of them all, that the surroundings have."""
+    length = min(run_words, len(words))
+    present = {run for stretch in surroundings for run in _runs(stretch, length)}
+    places = (first for first, run in enumerate(_runs(words, length)) if run in present)
+    return len({first + step for first in places for step in range(length)})
 
 
 def _verified(
-    item: list[int], question_length: int, surroundings: list[np.ndarray], rules: MatchRules
+    item: list[int], question_length: int, surroundings: list[list[int]], rules: MatchRules
 ) -> list[float | None] | None:
     """The overlaps of the question and the answer with the surroundings, if they show a leak."""
     overlaps, repeated_words = [], 0
     for part in (item[:question_length], item[question_length:]):
-        length = min(rules.run_words, len(part))
-        present = {run for words in surroundings for run in _runs(words.tolist(), length)}
-        places = (first for first, run in enumerate(_runs(part, length)) if run in present)
-        covered = len({first + step for first in places for step in range(length)})
+        covered = _covered(part, surroundings, rules.run_words)
         overlaps.append(covered / len(part) if part else None)
         if covered >= rules.min_overlap * len(part):
             repeated_words += covered
     both = all(overlap is None or overlap >= rules.min_overlap for overlap in overlaps)
     telling = repeated_words >= min(rules.telling_words, rules.telling_share * len(item))
-    return overlaps if both or telling else None
+    edited = len(item) >= rules.min_edited_words and (both or telling)
+    return overlaps if edited or _covered(item, surroundings, rules.telling_words) else None
