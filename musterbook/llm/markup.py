@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from typing import NamedTuple
 
 import xxhash
@@ -27,12 +28,18 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in a class, id or role that name the surroundings of an article.
-_CHROME_NAME = re.compile(
-    r"""(?<![a-z])(?:ad|advert(?:isement|ising)?|alert|banner|breadcrumb|comment|complementary
+# Words in a class, id or role that name the surroundings of an article, and words for mere layout.
+_CHROME_WORD = re.compile(
+    r"""(?:ad|advert(?:isement|ising)?|alert|banner|breadcrumb|comment(?:list)?|complementary
     |consent|contentinfo|cookie|dialog|footer|masthead|menu|modal|nav|navbar|navigation|newsletter
     |notice|pagination|popup|promo|related|replies|reply|share|sidebar|social|sponsor(?:ed)?
-    |subscribe|widget)s?(?![a-z])""",
+    |subscribe|widget)s?""",
+    re.VERBOSE,
+)
+_LAYOUT_WORD = re.compile(
+    r"""(?:area|article|author|bar|block|body|bottom|box|button|container|content|entry|form|icon
+    |inline|inner|item|js|left|link|list|main|meta|page|panel|post|primary|reader|right|secondary
+    |section|signup|site|slot|stories|text|thread|title|tool|top|unit|user|wrap|wrapper)s?""",
     re.VERBOSE,
 )
 _MARKUP = re.compile(
@@ -45,6 +52,12 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 
 
+class Hint(IntEnum):
+    """What speaks of surroundings: nothing, a word as in ``market-share``, or a whole name."""
+
+    NONE, WORD, NAME = range(3)
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """An element that matters to the text. ``role`` hashes its path of names from the root."""
@@ -55,7 +68,7 @@ class Element:
     depth: int
     named: bool = False
     is_chrome: bool = False
-    looks_like_chrome: bool = False
+    hint: Hint = Hint.NONE
 
 
 class TextBlock(NamedTuple):
@@ -111,17 +124,22 @@ class Page:
                     self._push(element)
 
     def _element(self, tag: str, attributes: str) -> Element:
-        parent, name, hidden, suspect = self._open[-1], "", False, tag == "form"
+        parent, name, hidden = self._open[-1], "", False
+        hint = Hint.NAME if tag == "form" else Hint.NONE
         if attributes:
-            pairs = _ATTRIBUTE.findall(attributes.lower())
-            given = {key: value.strip("\"'") for key, value in pairs}
+            pairs = _ATTRIBUTE.findall(attributes)
+            given = {key.lower(): value.strip("\"'") for key, value in pairs}
             names = " ".join(given.get(key, "") for key in ("class", "id", "role")).split()
-            name = re.sub(r"\d+", "", names[0]) if names else ""
-            suspect = suspect or any(map(_CHROME_NAME.search, names))
-            hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+            name = re.sub(r"\d+", "", names[0].lower()) if names else ""
+            if tag not in HEADINGS:
+                # A section's id is mostly the author's own heading.
+                anchor = given.get("id") if tag == "section" else None
+                hint = max([hint, *(_hint(one, one == anchor) for one in names)])
+            style = given.get("style", "").replace(" ", "").lower()
+            hidden = "hidden" in given or "display:none" in style
         role = _hash(f"<{tag}.{name}", parent.role)
         is_chrome = hidden or tag in _CHROME
-        return Element(tag, parent, role, parent.depth + 1, bool(name), is_chrome, suspect)
+        return Element(tag, parent, role, parent.depth + 1, bool(name), is_chrome, hint)
 
     def _push(self, element: Element) -> None:
         self.elements.append(element)
@@ -156,5 +174,14 @@ class Page:
         self._parts, self._linked_chars = [], 0
 
 
+def _hint(name: str, is_anchor: bool) -> Hint:
+    words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", name)]
+    others = [word for word in words if not _CHROME_WORD.fullmatch(word)]
+    if others == words:
+        return Hint.NONE
+    is_whole = all(map(_LAYOUT_WORD.fullmatch, others))
+    return Hint.NAME if is_whole and (not is_anchor or "comments" in words) else Hint.WORD
+
+
 def _hash(text: str, seed: int) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1

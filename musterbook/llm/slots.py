@@ -1,21 +1,35 @@
-"""Choose, among the slots that a host's template leaves open, the one with the article."""
+"""Choose, among the slots that a host's template leaves open, the one with the article.
+
+The template says which text is constant, how much variable text each slot has across the host, and
+which classes repeat inside others. Tags and names only decide among slots of comparable size.
+"""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
-from musterbook.llm.markup import CONTAINERS, HEADINGS, Element, Page, TextBlock
+from musterbook.llm.markup import CONTAINERS, HEADINGS, Element, Hint, Page, TextBlock
 
 # The kinds of token: text, an end tag, and the start tags of other elements and of containers.
 TEXT, END_TAG, FLOW, NAMED, UNNAMED = range(5)
 
 # Records that repeat, such as comments and teasers, count for less than running text.
 _RECORD_WEIGHT = 0.25
+# A record is an element with at least two fields.
+_RECORD_ELEMENTS = 3
+# A slot with this share of the largest one's text ties with it.
+_TIE_SHARE = 1 / 8
 _MIN_UNLINKED_SHARE = 0.2
+_MAX_BYLINE_CHARS = 60
+# Elements whose text, however constant, names what follows it. A lesser one can stand under it.
+_LABELS = ("h2", "h3", "h4", "h5", "h6", "caption", "dt", "th")
 
 
 class TemplateToken(NamedTuple):
-    """A token of a host's template. ``chars`` is its unlinked text per page of the host."""
+    """A token of a host's template. ``chars`` is its unlinked text per page of the host.
+
+    For the first token of a class, ``after`` is the token of the enclosing class that it follows.
+    """
 
     token: int
     class_id: int
@@ -25,6 +39,7 @@ class TemplateToken(NamedTuple):
     chars: float
     fewest: int
     most: int
+    after: int | None = None
 
 
 Template = Mapping[int, TemplateToken]
@@ -38,106 +53,141 @@ def kind_of(element: Element) -> int:
 
 
 def content_blocks(page: Page) -> tuple[list[TextBlock], list[Element]]:
-    """The blocks and elements that the page's own markup does not mark as surroundings.
-
-    A class such as ``has-sidebar`` may also name a wrapper, so it is overruled around ``main``,
-    around an article with a headline, and around a headline with most of the page's text.
-    """
+    """The blocks and elements that are not hidden, mere links, or in tags such as ``nav``."""
     chars = _subtree_totals(page, ((block.owner, block.unlinked_chars) for block in page.blocks))
     all_chars = _subtree_totals(page, ((block.owner, len(block.text)) for block in page.blocks))
-    headlines = _subtree_totals(page, ((e, 1) for e in page.elements if e.tag == "h1"))
-    is_main = (e.tag == "main" or e.tag == "article" and headlines[e] > 0 for e in page.elements)
-    mains = _subtree_totals(page, zip(page.elements, is_main, strict=True))
+    landmarks = _subtree_totals(page, ((e, e.tag in ("h1", "main")) for e in page.elements))
     root, *others = page.elements
-    content, in_article, in_header = {root: None}, set(), set()
-    for element in others:
-        tag, parent = element.tag, element.parent
-        wraps = mains[element] or headlines[element] and 2 * chars[element] > chars[root]
-        if (
-            parent not in content
-            or element.is_chrome
-            or (element.looks_like_chrome and not wraps)
-            or (tag == "header" and parent not in in_article)
-            or tag in ("div", "ol", "ul")
-            and not (wraps or headlines[element])
-            and chars[element] < _MIN_UNLINKED_SHARE * all_chars[element]
-        ):
-            continue
-        content[element] = None
-        if tag in ("article", "main") or parent in in_article:
-            in_article.add(element)
-        if tag == "header" or parent in in_header:
-            in_header.add(element)
-    kept = {element for element in content if element not in in_header or element.tag in HEADINGS}
-    return [block for block in page.blocks if block.owner in kept], list(content)
+    content = {root: None}
+    for e in others:
+        is_links = e.tag in ("div", "ol", "ul") and chars[e] < _MIN_UNLINKED_SHARE * all_chars[e]
+        if e.parent in content and not e.is_chrome and (landmarks[e] or not is_links):
+            content[e] = None
+    return [block for block in page.blocks if block.owner in content], list(content)
 
 
 def main_text(page: Page, template: Template) -> str:
     """The text in the article's slot, without the template's own, one line for each block."""
     blocks, elements = content_blocks(page)
-    # If the template would leave nothing, the host's pages are copies of one article.
-    blocks = [block for block in blocks if not _is_constant(block, template)] or blocks
-    slot = _article_slot(page, blocks, elements, template)
+    variable = [block for block in blocks if not _is_constant(block, template)]
+    roles = _with_stand_ins(template, variable, elements)
+    foreign = _surroundings(page, blocks, elements, roles)
+    outside = _with_descendants(foreign, elements)
+    if template and all(block.owner in outside for block in variable):
+        # The template leaves nothing, so the host's pages are copies of one article.
+        return main_text(page, {})
+    records = _with_descendants(_records(page, variable, elements, template), elements)
+    slot = _article_slot(page, variable, elements, roles, outside, records, bool(template))
+
     inside = {slot}
     for element in elements:
-        if element.parent in inside:
+        belongs = element not in foreign or (slot.parent and element.tag in ("header", "td"))
+        if element.parent in inside and belongs:
             inside.add(element)
-    lines, headline = [], []
-    for block in blocks:
-        if block.owner in inside:
-            lines.append(block.text)
-            headline = [] if block.owner.tag == "h1" else headline
-        elif block.owner.tag == "h1" and block.unlinked_chars and not lines:
-            headline = [block.text]
-    return "\n".join(headline + lines)
+    own = [block for block in variable if block.owner in inside and not _is_byline(block, slot)]
+    if any(_is_running_text(block, records) for block in own):
+        while own[-1].owner in records:
+            own.pop()
+    own = set(own)
+    lines = [*_with_labels([block for block in blocks if block.owner in inside], own)][::-1]
+
+    if not any(block.owner.tag == "h1" for block in lines):
+        before = variable[: variable.index(next(filter(own.__contains__, variable)))] if own else []
+        headlines = [b for b in before if b.owner.tag == "h1" and b.owner not in outside]
+        lines[:0] = [block for block in headlines if block.unlinked_chars][-1:]
+    return "\n".join(block.text for block in lines)
 
 
 def _is_constant(block: TextBlock, template: Template) -> bool:
     """Whether the text comes with an element around it wherever that occurs."""
-    if known := template.get(block.token):
-        element = block.owner
-        while element:
-            if element.role in template and template[element.role].class_id == known.class_id:
-                return True
-            element = element.parent
-    return False
+    known = template.get(block.token)
+    around = (template.get(element.role) for element in _ancestry(block.owner))
+    return bool(known) and any(role and role.class_id == known.class_id for role in around)
+
+
+def _with_stand_ins(
+    template: Template, blocks: list[TextBlock], elements: list[Element]
+) -> Template:
+    """For a role that the template lacks, the page itself has to stand in for its host."""
+    counts, chars = Counter(element.role for element in elements), Counter()
+    for block in blocks:
+        chars[block.owner.role] += block.unlinked_chars
+    roles = dict(template)
+    for e in elements:
+        if e.role not in roles:
+            place = (e.parent.role if e.parent else 0, kind_of(e), e.depth)
+            roles[e.role] = TemplateToken(e.role, 0, *place, chars[e.role], 0, counts[e.role])
+    return roles
+
+
+def _repeats(role: TemplateToken, roles: Template) -> bool:
+    """Whether a role occurs more often than the class, or else the element, that encloses it."""
+    enclosing = roles.get(role.after) or roles.get(role.parent, role)
+    return role.most > enclosing.most
+
+
+def _surroundings(
+    page: Page, blocks: list[TextBlock], elements: list[Element], roles: Template
+) -> set[Element]:
+    """The elements that are named like surroundings and do not wrap the article.
+
+    A single word of a name counts only if the element is also one of a series, or half links.
+    """
+    chars = _subtree_totals(page, ((block.owner, block.unlinked_chars) for block in blocks))
+    all_chars = _subtree_totals(page, ((block.owner, len(block.text)) for block in blocks))
+    headlines = _subtree_totals(page, ((b.owner, 1) for b in blocks if b.owner.tag == "h1"))
+    is_main = (e.tag == "main" or e.tag == "article" and headlines[e] > 0 for e in elements)
+    mains = _subtree_totals(page, zip(elements, is_main, strict=True))
+    unsuspected, found = {e.role for e in elements if not e.hint}, set()
+    for e in elements:
+        share = chars[e] / max(chars[elements[0]], 1)
+        if mains[e] or share == 1 or ((headlines[e] or e.tag == "form") and share > 0.5):
+            continue
+        in_series = e.role not in unsuspected and _repeats(roles[e.role], roles)
+        if (
+            e.hint == Hint.NAME
+            or (e.hint == Hint.WORD and (in_series or 2 * chars[e] < all_chars[e]))
+            or (e.tag == "header" and not any(up.tag in ("article", "main") for up in _ancestry(e)))
+        ):
+            found.add(e)
+    return found
 
 
 def _article_slot(
-    page: Page, blocks: list[TextBlock], elements: list[Element], template: Template
+    page: Page,
+    blocks: list[TextBlock],
+    elements: list[Element],
+    roles: Template,
+    outside: set[Element],
+    records: set[Element],
+    is_deduced: bool,
 ) -> Element:
-    """The container whose role has the most variable text across the host, or its ``article``."""
-    volumes = _slot_volumes(blocks, elements, template)
+    """The container whose role has the most variable text across the host, or its whole."""
+    volumes = _slot_volumes(roles)
     own = _subtree_totals(page, ((block.owner, block.unlinked_chars) for block in blocks))
-    articles, marked = {}, set()
+    slots = [e for e in elements if e.role in volumes and own[e]] or elements[:1]
+    least = is_deduced * _TIE_SHARE * max(volumes[e.role] for e in slots)
+
+    articles = {}
     for element in elements:
         if element.parent in articles or element.tag == "article" and element.role in volumes:
             articles[element] = articles.get(element.parent, element)
-        if element.parent in marked or element.tag == "main":
-            marked.add(element)
     headed = {articles.get(block.owner) for block in blocks if block.owner.tag == "h1"} - {None}
-    slot = max(
-        (element for element in elements if element.role in volumes),
-        key=lambda e: (articles.get(e) in headed, e in marked, volumes[e.role], own[e]),
-    )
-    return articles.get(slot, slot)
+    in_main = _with_descendants({e for e in elements if e.tag == "main"}, elements)
+    running = _subtree_totals(page, ((b.owner, _is_running_text(b, records)) for b in blocks))
 
+    def merit(e: Element) -> tuple:
+        marks = (e not in outside, articles.get(e) in headed, e in in_main, running[e] > 0)
+        return *marks, volumes[e.role], own[e]
 
-def _slot_volumes(
-    blocks: list[TextBlock], elements: list[Element], template: Template
-) -> dict[int, float]:
-    """The text of each slot, with that of the paragraphs and records in it.
+    slot = max((e for e in slots if volumes[e.role] >= least), key=merit)
+    while slot.tag == "section" and slot.parent.parent:
+        slot = slot.parent
+    return articles.get(slot, slot)
 
-    For a role that the template lacks, the page itself has to stand in for its host.
-    """
-    counts, chars = Counter(element.role for element in elements), Counter()
-    for block in blocks:
-        chars[block.owner.role] += block.unlinked_chars
-    roles = dict(template)
-    for e in elements:
-        if e.role not in roles:
-            place = (e.parent.role if e.parent else 0, kind_of(e), e.depth)
-            roles[e.role] = TemplateToken(e.role, 0, *place, chars[e.role], 0, counts[e.role])
+
+def _slot_volumes(roles: Template) -> dict[int, float]:
+    """The text of each slot, with that of the paragraphs and records in it."""
     volumes, slots = Counter(), {}
     for role in sorted(roles.values(), key=lambda role: -role.depth):
         volume = max(volumes[role.token] + role.chars, 0)
@@ -145,17 +195,69 @@ def _slot_volumes(
         positional = role.kind == UNNAMED and role.fewest == role.most
         if role.kind == TEXT:
             volumes[role.parent] -= role.chars
-        elif role.kind == FLOW:
-            volumes[role.parent] += volume
-        elif role.most > 1 and not positional:
+        elif role.kind != FLOW and (role.most == 1 or positional):
+            slots[role.token] = volume
+        elif role.kind != FLOW and _repeats(role, roles):
             # Nameless containers with text of their own are paragraphs in all but name.
             as_paragraphs = min(role.chars, volume) if role.kind == UNNAMED else 0
-            volumes[role.parent] += as_paragraphs + _RECORD_WEIGHT * (volume - as_paragraphs)
+            weight = min(_RECORD_WEIGHT, 2 / role.most)
+            volumes[role.parent] += as_paragraphs + weight * (volume - as_paragraphs)
         else:
-            slots[role.token] = volume
+            volumes[role.parent] += volume
     return slots
 
 
+def _records(
+    page: Page, blocks: list[TextBlock], elements: list[Element], template: Template
+) -> set[Element]:
+    """What is built like readers' comments: a class with several fields and no heading, which
+    repeats inside another class and has a container to itself."""
+    fields = Counter(role.class_id for role in template.values() if role.kind >= FLOW)
+    headings = _subtree_totals(page, ((b.owner, b.owner.tag in HEADINGS) for b in blocks))
+    headed = {element.role for element in elements if headings[element]}
+    with_paragraphs = {block.owner.parent for block in blocks if block.owner.tag == "p"}
+    return {
+        e
+        for e in elements
+        if e.tag in ("article", "div") and e.role not in headed and e.parent not in with_paragraphs
+        if (role := template.get(e.role)) and role.after is not None
+        if fields[role.class_id] >= _RECORD_ELEMENTS and _repeats(role, template)
+    }
+
+
+def _is_running_text(block: TextBlock, records: set[Element]) -> bool:
+    return block.owner not in records and block.owner.tag not in HEADINGS
+
+
+def _with_labels(blocks: list[TextBlock], own: set[TextBlock]) -> Iterator[TextBlock]:
+    """From last to first, the article's ``own`` blocks and the constant labels that head any."""
+    reach = 0
+    for block in reversed(blocks):
+        level = _LABELS.index(block.owner.tag) if block.owner.tag in _LABELS else len(_LABELS)
+        if block in own or level < reach:
+            yield block
+            reach = level if block.owner.tag in HEADINGS else len(_LABELS)
+
+
+def _is_byline(block: TextBlock, slot: Element) -> bool:
+    is_brief = block.owner.tag not in ("p", *HEADINGS) and len(block.text) <= _MAX_BYLINE_CHARS
+    return is_brief and any(element.tag == "header" for element in _ancestry(block.owner, slot))
+
+
+def _ancestry(element: Element | None, below: Element | None = None) -> Iterator[Element]:
+    while element is not below:
+        yield element
+        element = element.parent
+
+
+def _with_descendants(roots: set[Element], elements: list[Element]) -> set[Element]:
+    found = set(roots)
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
 def _subtree_totals(page: Page, amounts: Iterable[tuple[Element, int]]) -> dict[Element, int]:
     totals = dict.fromkeys(page.elements, 0)
     for element, amount in amounts:

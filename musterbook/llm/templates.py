@@ -48,8 +48,10 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
     """Return every row of ``pages``, which has ``url`` and ``html``, with its article as ``text``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by one line feed; ``<br>`` ends a block. The template's own text, the other slots and
-    what the markup names as menus, adverts, forms or comments are left out.
+    joined by one line feed; ``<br>`` ends a block. The other slots are left out, and so is the
+    template's own text, except for subheadings above the article's. Inside the slot, an element
+    goes if it is a form, if a whole name such as ``ad-slot`` calls it surroundings, or if it is one
+    of a series of records, such as comments, after the article. Of tied slots the first wins.
 
     Where a host has too few pages for a template, each page's own elements are its slots. Pages
     without a host in their address form one host. Null or empty html gives an empty text, and
@@ -72,9 +74,8 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4, min_share: float = 0
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.1) -> DataFrame:
-    """The tokens of each ``host``'s template: the fields of ``TemplateToken``, and ``after``.
+    """The tokens of each ``host``'s template: the fields of ``TemplateToken``.
 
-    For the first token of a class, ``after`` is the token of the enclosing class that it follows.
     A class needs two tokens, ``min_pages`` pages and ``min_share`` of its host's pages. The share
     bounds a template at ``1 / min_share`` average pages, however many the host has.
     """
@@ -100,7 +101,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4, min_share: float = 0.
     )
     valid = F.coalesce("faults", F.lit(0)) <= _MAX_FAULTY_SHARE * F.col("pages")
     tokens = lookup(classes, verdicts, "host", "token").where(valid)
-    tokens = store(tokens.select("host", *TemplateToken._fields, "after"))
+    tokens = store(tokens.select("host", *TemplateToken._fields))
     release(parsed, classes, members)
     return tokens
 

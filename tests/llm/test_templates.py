@@ -1,5 +1,7 @@
 """The sites and their pages are made up for the tests."""
 
+from collections import Counter, defaultdict
+
 import pytest
 
 from musterbook.llm.markup import Page
@@ -45,6 +47,52 @@ def test_a_hosts_pages_reveal_the_template_and_the_articles_slot(spark):
     assert all(main_text(Page(html), {}) != text for _, html, text in made)
 
 
+def test_the_classes_are_those_of_plain_occurrence_vectors(spark):
+    made = [site_page(host, number) for host in LAYOUTS for number in range(8)]
+    expected, found = defaultdict(set), defaultdict(set)
+    for host in LAYOUTS:
+        counts = [Counter(Page(html).tokens) for url, html, _ in made if host in url]
+        for token in set().union(*counts):
+            vector = tuple(page[token] for page in counts)
+            if sum(map(bool, vector)) >= 4:
+                expected[host, vector].add(token)
+    for row in deduce_templates(pages(spark, [(0, url, html) for url, html, _ in made])).collect():
+        found[row.host, row.class_id].add(row.token)
+    classes = (tokens for tokens in expected.values() if len(tokens) > 1)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, classes))
+
+
+# Each layout holds the article's lines {0} to {4} in order, and perhaps comments or fixed headings.
+ARTICLES = {
+    "category": '<article class="post category-social"><h2>{0}</h2><p>{1}<p>{2}<p>{3}<p>{4}',
+    "sections": """<article><h1>{0}</h1><p>{1}<section id=related-work><p>{2}</section>
+        <h2 id=market-share>{3}</h2><p>{4}""",
+    "parts": "<div class=t><h2>{0}</h2><p>{1}<section id=cookies><p>{2}<p>{3}<p>{4}</section>",
+    "lead": "<article><header><h1>{0}</h1><p>{1}</header><p>{2}<p>{3}<p>{4}",
+    "recipe": """<article><h1>{0}</h1><p>{1}<h2>Ingredients</h2><ul><li>{2}<li>{3}</ul>
+        <h2>Method</h2><p>{4}<h2>Share this</h2><p>Tell your friends!""",
+    "named": "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}<div id=userComments>{named}",
+    "beside": "<div class=t><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}</div><div id=userComments>{named}",
+    "nameless": "<div class=t><h1>{0}</h1><p>{1}<p>{2}<p>{3}<p>{4}<h2>Talk</h2><div id=u>{records}",
+}
+
+
+def test_whole_articles_come_without_comments_whatever_their_elements_are_called(spark):
+    rows, expected = [], {}
+    for host, layout in ARTICLES.items():
+        for number in range(8):
+            lines = [prose(f"{host} {number} {n}", 20 if n else 5) for n in range(5)]
+            said = [prose(f"reader {number} {n}", 90) for n in range(number % 4 * 3)]
+            named = "".join(f"<div class=commentBody><p>{text}</div>" for text in said)
+            records = "".join(f"<div class=v><div>{text[:9]}</div><p>{text}</div>" for text in said)
+            body = layout.format(*lines, named=named, records=records)
+            rows.append((number, f"//{host}.test/{number}", f"<div><h1>Site</h1></div>{body}"))
+            if host == "recipe":
+                lines[2:] = ["Ingredients", *lines[2:4], "Method", lines[4]]
+            expected[rows[-1][1]] = "\n".join(lines)
+    assert dict(extract_main_text(pages(spark, rows)).select("url", "text").collect()) == expected
+
+
 def test_only_ordered_classes_form_the_template_and_they_nest(spark):
     def html(number):
         items = "".join(f"<li><h2>Price</h2>{number}.{n}</li>" for n in range(1 + number % 3))
@@ -96,6 +144,7 @@ def test_lines_that_articles_merely_share_are_no_template(spark):
         ("<p>a<span hidden>b<span>c</span>d</span>e<button>f</button><p hidden>g", "ae"),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul>", "a\nb\nc\nd"),
         ("<div class=x><div>one</div><div>two</div></div><div class=y>side</div>", "one\ntwo"),
+        ("<div class=x>first</div><div class=y>later</div>", "first"),
         ("<h1>Title</h1><div class=x><p>Long enough<p>text</div><div class=y>no</div>", None),
         (
             """<header><h1>Site</h1></header><div class="page has-sidebar"><nav>Menu</nav><article>
