@@ -1,8 +1,11 @@
 """The wording by which well-known licences are granted, under their SPDX identifiers.
 
 These are the licences' public names and the notices that their stewards recommend for file headers.
+Whole licence texts are not shipped; ``license_texts`` takes them from a folder.
 """
 
+from pathlib import Path
+
 # What a text says when it grants nothing. It is no SPDX identifier.
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -22,12 +25,17 @@ _NAMES = {
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "CC0-1.0": ("CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"),
     "EPL-2.0": ("the Eclipse Public License 2.0",),
+    "GFDL-1.2": ("the GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("the GNU Free Documentation License, Version 1.3",),
+    "GPL-1.0": ("the GNU General Public License, version 1",),
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
     "ISC": ("the ISC License",),
+    "LGPL-2.0": ("the GNU Library General Public License, version 2",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "MIT": ("the MIT License",),
+    "MPL-1.1": ("the Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
     "Unlicense": ("the Unlicense",),
 }
@@ -41,8 +49,12 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 _NAMES |= {
-    f"CC-{code}-4.0": (f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License")
+    f"CC-{code}-{version}": (
+        f"CC {code} {version}",
+        f"a Creative Commons {terms} {version} {scope} License",
+    )
     for code, terms in _CREATIVE_COMMONS.items()
+    for version, scope in (("3.0", "Unported"), ("4.0", "International"))
 }
 
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms
@@ -64,11 +76,14 @@ _NOTICES = {
     "BSD-3-Clause": f"""{_BSD} Neither the name of the copyright holder nor the names of its
         contributors may be used to endorse or promote products derived from this software without
         specific prior written permission.""",
+    "CC0-1.0": "Creative Commons Legal Code: CC0 1.0",
+    "GPL-1.0": _GNU.format("General", "1"),
     "GPL-2.0": _GNU.format("General", "2"),
     "GPL-3.0": _GNU.format("General", "3"),
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with
         or without fee is hereby granted, provided that the above copyright notice and this
         permission notice appear in all copies.""",
+    "LGPL-2.0": _GNU.format("Library General", "2"),
     "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU.format("Lesser General", "3"),
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -85,6 +100,12 @@ _NOTICES = {
 
 TEMPLATES = (
     *_NOTICES.items(),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *((spdx, grant.format(name)) for spdx in _NAMES for name in _NAMES[spdx] for grant in _GRANTS),
 )
+
+
+def license_texts(folder: str) -> list[tuple[str, str]]:
+    """Further templates: the whole texts in a local folder, each named after its file."""
+    entries = sorted(Path(folder).iterdir())
+    files = (entry for entry in entries if entry.is_file() and not entry.is_symlink())
+    return [(file.name.removesuffix(".txt"), file.read_text(errors="replace")) for file in files]

@@ -1,8 +1,8 @@
 """The licence of every file in a tree: from its own notice, or from the nearest licence file.
 
 Passages that speak of licensing are compared with templates by the cosine of their TF-IDF vectors.
-The vectors are sparse rows, so the products are a join on the term. A file without a notice then
-inherits along its path.
+The vectors are sparse rows, so the products are a join on the term. The nearest wording names the
+licence, provided that the version agrees. A file without a notice then inherits along its path.
 """
 
 import math
@@ -18,11 +18,21 @@ from musterbook.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from musterbook.operators.joins import lookup
 from musterbook.workspace import release
 
-# The verdict on a licence file that resembles no template.
+# The verdict where a text speaks of its licence but leaves in doubt which it is.
 UNKNOWN = "NOASSERTION"
 
 _CUE = "(?i)licen[cs]|rights res|redistribution|permission (is|to)|public domain|cc[ -]by|cc0"
-_TERM = r"[0-9]++(?:\.[0-9]++)*+|[a-z][a-z0-9]*+"
+_TERM = "[a-z][a-z0-9]*+"
+_GAP = r"[\s#*/;%-]++"
+_DENIAL = (
+    rf"(?i)(?:\bnot|n't|\bnever|\bno{_GAP}longer){_GAP}(?:be(?:en)?{_GAP})?"
+    rf"(?:licen[cs]ed|released|distributed|available|covered){_GAP}(?:under|by)\b[^.]*+"
+)
+_SPDX_NAME = r"\(*+[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?\)*+"
+_SPDX_TAG = rf"SPDX-License-Identifier:\h*+({_SPDX_NAME}(?:\h++(?i:OR|AND|WITH)\h++{_SPDX_NAME})*+)"
+_TITLE = r"(?is)\A\s*+(.{0,100}?(?:version\s++|cc0\s++)[0-9]++(?:\.[0-9]++)*+)"
+# A licence file that says "license" more often than this holds a licence's own terms.
+_MAX_NOTICE_MENTIONS = 20
 _COPYRIGHT = r"(?i)(copyright\W+(c\W+)?|\(c\) *|© *)[0-9]{4}.*?(?=all rights|\. |\n|$)"
 _COMMENT_MARK = r"[ \t]*+(?:[#*;%]|/[/*]|--)"
 
@@ -45,8 +55,12 @@ def detect_licenses(
     The added columns are ``license`` (a name from ``templates``), its cosine ``similarity``, the
     ``origin`` (``header``, ``license_file`` or ``inherited``) and the ``license_path`` of the file
     that states it; all are null for a file without one. A header may stand anywhere in the text.
-    Of several matches a grant beats "all rights reserved", and then the most matched wording wins.
-    A licence file that matches nothing gives ``UNKNOWN``, which its folder inherits like any other.
+    An SPDX tag gives its expression as written. Otherwise a grant beats "all rights reserved", and
+    then the most matched wording wins. A file with a licence's full terms is judged only as a whole
+    and by its title, since its sentences name other licences too.
+
+    The licence is ``UNKNOWN`` for a known wording with another version, for a mere denial ("not
+    licensed under"), and for a licence file that matches nothing. That is inherited like any other.
 
     Folders are divided by ``/``. A file with a null path has only its header to go by, a null text
     has no header, and repeated rows and paths are each judged by their own text. Ties go to the
@@ -56,9 +70,11 @@ def detect_licenses(
     content = F.struct(F.xxhash64(whole_text()).alias("text"), is_license_file.alias("whole"))
     stating = files.where(is_license_file | whole_text().rlike(_CUE))
     passages = _passages(is_license_file).alias("passages")
-    stating = store(stating.select("path", content.alias("key"), passages))
+    outright = _outright_match().alias("match")
+    stating = store(stating.select("path", content.alias("key"), passages, outright))
     stated = store(_stated_licenses(stating, templates, min_similarity))
-    inherited = store(_inherited_licenses(files, lookup(stating.where("key.whole"), stated, "key")))
+    license_files = lookup(stating.where("key.whole").select("path", "key"), stated, "key")
+    inherited = store(_inherited_licenses(files, license_files))
     release(stating)
 
     own, above = (spare_name(files, name) for name in ("own", "above"))
@@ -77,8 +93,8 @@ def similarities(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> D
     """``(passage_id, template, license, norm, similarity)`` wherever they share a term.
 
     ``passages`` has a unique ``passage_id`` and ``passage``. A term's weight is ``1 + ln(count)``
-    times ``1 + ln((1 + licences) / (1 + licences whose templates have it))``. Copyright statements
-    are left out, since no template can foresee their names.
+    times ``1 + ln((1 + licences) / (1 + licences whose templates have it))``. Numbers are no terms,
+    and copyright statements are left out, since no template can foresee their names.
     """
     postings, unknown_rarity = _postings(passages.sparkSession, templates)
     wording = F.lower(F.regexp_replace("passage", _COPYRIGHT, ""))
@@ -117,38 +133,72 @@ def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tupl
 
 
 def _passages(is_license_file: Column) -> Column:
-    parts = F.concat(*(F.split(whole_text(), pattern) for pattern in _PASSAGE_BREAKS))
-    whole = F.when(is_license_file, F.array(whole_text())).otherwise(F.array())
-    return F.array_union(F.filter(parts, lambda part: part.rlike(_CUE)), whole)
+    text = F.regexp_replace(whole_text(), _DENIAL, "")
+    parts = F.concat(*(F.split(text, pattern) for pattern in _PASSAGE_BREAKS))
+    notices = F.filter(parts, lambda part: part.rlike(_CUE))
+    whole = F.array(text, F.regexp_extract(text, _TITLE, 1))
+    has_terms = F.regexp_count(text, F.lit("(?i)licen[cs]e")) > _MAX_NOTICE_MENTIONS
+    return F.array_distinct(
+        F.when(~is_license_file, notices).when(has_terms, whole).otherwise(F.concat(notices, whole))
+    )
+
+
+def _match(rank: Column, wording: Column, license: Column, similarity: Column) -> Column:
+    """The better match is the greater. Ranks: 3 a tag, 2 a grant, 1 doubt, 0 reserved rights."""
+    fields = {"rank": rank, "wording": wording, "license": license, "similarity": similarity}
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
+
+
+def _unknown(rank: int) -> Column:
+    return _match(F.lit(rank), F.lit(0.0), F.lit(UNKNOWN), F.lit(None).cast("double"))
+
+
+def _outright_match() -> Column:
+    """What a text's SPDX tags say, or else the doubt that a denial leaves."""
+    tags = F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(_SPDX_TAG), 1))
+    each = F.transform(tags, lambda tag: F.format_string("(%s)", tag))
+    expression = F.array_join(F.when(F.size(tags) > 1, each).otherwise(tags), " AND ")
+    tagged = _match(F.lit(3), F.lit(0.0), expression, F.lit(1.0))
+    return F.when(F.size(tags) > 0, tagged).when(whole_text().rlike(_DENIAL), _unknown(1))
+
+
+def _version_pattern(name: str, wording: str) -> str:
+    """What finds the version that both a template's name and wording have; else anything."""
+    number = re.search(r"-([0-9]+(?:\.[1-9][0-9]*)?)", name)
+    pattern = number and rf"(?<![0-9])(?<![0-9]\.){re.escape(number[1])}(?:\.0)?(?!\.?[0-9])"
+    return pattern if pattern and re.search(pattern, wording) else ""
 
 
 def _stated_licenses(
     stating: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
-    """``(key, match)`` for each text that states a licence. The better match is the greater."""
+    """``(key, match)`` for each text that states a licence."""
     passages = stating.select("key", F.explode("passages").alias("passage"))
     passages = passages.withColumn("passage_id", F.xxhash64("passage"))
-    match = F.struct(
-        (F.col("license") != ALL_RIGHTS_RESERVED).alias("grants"),
-        (F.col("similarity") * F.col("norm")).alias("wording"),
-        "license",
-        "similarity",
+    different = passages.select("passage_id", "passage").distinct()
+    near = similarities(different, templates).where(F.col("similarity") >= min_similarity)
+    near = near.groupBy("passage_id").agg(
+        F.collect_list(F.struct("similarity", "template", "license", "norm")).alias("near")
     )
-    nearest = (
-        similarities(passages.select("passage_id", "passage").distinct(), templates)
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("passage_id")
-        .agg(F.max(F.struct("similarity", match.alias("match")))["match"].alias("match"))
-    )
-    unknown = F.expr(
-        f"struct(false grants, 0d AS wording, '{UNKNOWN}' AS license, double(NULL) AS similarity)"
+    versions = F.split(F.lit(" ".join(_version_pattern(*template) for template in templates)), " ")
+
+    def judged(near: Column) -> Column:
+        rank = F.when(near["license"] == ALL_RIGHTS_RESERVED, 0).otherwise(2)
+        named = _match(rank, near["similarity"] * near["norm"], near["license"], near["similarity"])
+        match = F.when(F.rlike("passage", versions[near["template"]]), named).otherwise(_unknown(1))
+        return F.struct(near["similarity"].alias("similarity"), match.alias("match"))
+
+    nearest = different.join(near, "passage_id").select(
+        "passage_id", F.array_max(F.transform("near", judged))["match"].alias("match")
     )
     return (
-        lookup(passages.drop("passage"), nearest, "passage_id")
+        lookup(passages.drop("passage"), nearest, "passage_id", how="inner")
+        .select("key", "match")
+        .union(stating.select("key", "match"))
         .groupBy("key")
         .agg(F.max("match").alias("match"))
         .where("match IS NOT NULL OR key.whole")
-        .withColumn("match", F.coalesce("match", unknown))
+        .withColumn("match", F.coalesce("match", _unknown(-1)))
     )
 
 

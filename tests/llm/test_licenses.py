@@ -1,15 +1,20 @@
 """The files and their copyright holders are made up for the tests."""
 
 import math
+import random
+import re
 import textwrap
+from collections import Counter
+from pathlib import Path, PurePosixPath
 
 import pytest
 
-from musterbook.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
+from musterbook.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, license_texts
 from musterbook.llm.licenses import UNKNOWN, detect_licenses, similarities
 from tests.llm.support import in_any_order, prose, with_clashing_columns
 
 MIT, GPL = "Released under the MIT License.", "SPDX-License-Identifier: GPL-2.0"
+SYSTEM_TEXTS = "/usr/share/common-licenses"
 
 
 def files(spark, rows):
@@ -77,5 +82,70 @@ def test_licence_files_are_told_from_source_files_of_like_name(spark):
     assert {row.path for row in found} == {f"{name}/main.c" for name in declaring}
 
 
+def test_tags_versions_and_denials_give_the_right_name_or_none(spark):
+    expected = {
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0-only",
+        "/* SPDX-License-Identifier: MIT OR Apache-2.0 */": "MIT OR Apache-2.0",
+        "<!-- SPDX-License-Identifier: (GPL-2.0+ WITH note)-->": "(GPL-2.0+ WITH note)",
+        f"{GPL}\nSPDX-License-Identifier: ISC.": "(GPL-2.0) AND (ISC)",
+        "This file is not licensed under the MIT License.": UNKNOWN,
+        "# This file is not\n# licensed under the MIT License.": UNKNOWN,
+        f"It is no longer licensed under the ISC License. {MIT}": "MIT",
+        "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0",
+        "Licensed under CC BY-NC 2.5.": UNKNOWN,
+        "Licensed under a Creative Commons Attribution 3.0 International License.": UNKNOWN,
+        "Licensed under the GNU Affero General Public License, version 1.": UNKNOWN,
+        "Licensed under the Apache License, Version 1.1.": UNKNOWN,
+    }
+    table = files(spark, [("LICENSE", MIT), *(("a.c", text) for text in expected)])
+    found = detect_licenses(table).where("origin = 'header'")
+    assert dict(found.select("text", "license").collect()) == expected
+
+
+@pytest.mark.skipif(not Path(SYSTEM_TEXTS).is_dir(), reason="the system has no licence texts")
+def test_real_licence_files_are_known_by_their_title_or_their_whole_text(spark):
+    texts = license_texts(SYSTEM_TEXTS)
+    table = files(spark, [(f"{name}/COPYING", " ".join(text.split())) for name, text in texts])
+    spdx = {name: re.sub(r"(-\d)$", r"\1.0", name) for name, _ in texts}
+    spdx |= {"BSD": "BSD-3-Clause", "Artistic": UNKNOWN}
+    as_shipped = files(spark, [(f"{name}/COPYING", text) for name, text in texts])
+    for row in detect_licenses(as_shipped).collect():
+        assert row.license == spdx[row.path.partition("/")[0]]
+    for row in detect_licenses(table, texts).collect():
+        assert row.license == row.path.partition("/")[0]
+
+
+def test_a_random_tree_equals_plain_cosines_and_a_walk_up_the_folders(spark):
+    dice, templates = random.Random(1), [(name, f"license {prose(name, 6)}") for name in "ABCD"]
+    holders = Counter(term for _, text in templates for term in set(re.findall("[a-z]+", text)))
+
+    def vector(text):
+        counts = Counter(re.findall("[a-z]+", text))
+        rarity = {term: 1 + math.log(5 / (1 + holders[term])) for term in counts}
+        weights = {term: (1 + math.log(count)) * rarity[term] for term, count in counts.items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def stated(text):
+        own = vector(text)
+        cosine, name = max(
+            (sum(weight * own.get(term, 0) for term, weight in vector(wording).items()), name)
+            for name, wording in templates
+        )
+        return name if cosine >= 0.75 else None
+
+    texts = {}
+    for n in range(400):
+        path = "/".join([*dice.choices("abc", k=1 + n % 4), "LICENSE" if n % 15 == 3 else str(n)])
+        words = [*dice.choice(templates)[1].split()[: dice.randint(1, 7)], prose(n, n % 3)]
+        texts[path] = " ".join(words)
+    expected = {}
+    for path, text in texts.items():
+        above = (f"{folder}/LICENSE" for folder in PurePosixPath(path).parents)
+        source = path if stated(text) else next(filter(texts.__contains__, above), None)
+        expected[path] = (source and (stated(texts[source]) or UNKNOWN), source)
+    found = detect_licenses(files(spark, list(texts.items())), templates).collect()
+    assert {row.path: (row.license, row.license_path) for row in found} == expected
+
+
 def test_an_empty_tree_has_no_licences(spark):
     assert detect_licenses(files(spark, [])).select("license").collect() == []
