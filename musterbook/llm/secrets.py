@@ -8,8 +8,10 @@ the same class. An allow-list suppresses strings that look random but are harmle
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,7 +34,10 @@ class CharacterClass(NamedTuple):
 
 
 class AllowList(NamedTuple):
-    """Patterns for harmless strings: found in the ``candidates``, or ending just ``before`` one."""
+    """Patterns for harmless stretches of ``candidates``, and for text ``before`` a harmless one.
+
+    What is left of a candidate on either side of such a stretch is judged as a candidate itself.
+    """
 
     candidates: tuple[str, ...] = ()
     before: tuple[str, ...] = ()
@@ -64,15 +69,19 @@ _NAME_PARTS = (
     "[/_-]",
 )
 
+_ALPHABETS = (string.ascii_lowercase, string.digits + "0", "qwertyuiopasdfghjklzxcvbnm")
+_IN_ALPHABET = "|".join(f"{a}(?={b})" for alphabet in _ALPHABETS for a, b in pairwise(alphabet))
+
 ALLOW_LIST = AllowList(
     candidates=(
-        # A UUID; a placeholder; a stretch of an alphabet.
+        # A UUID; a key from a manual; a placeholder; a stretch of an alphabet.
         r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-        r"(?i)example|sample|placeholder|changeme|redacted|dummy|x{6}",
-        r"(?i)abcdefgh|01234567|12345678|qwertyui",
+        r"^[A-Za-z0-9+/]{,33}EXAMPLE(KEY)?$",
+        r"(?i)example|sample|placeholder|changeme|redacted|dummy|x{6,}",
+        f"(?i)(?:{_IN_ALPHABET}){{7,}}.",
         # A name or path made of words; a subresource integrity digest.
         rf"^(?:{'|'.join(_NAME_PARTS)})++$",
-        r"^sha(1|256|384|512)-",
+        r"^sha(1|256|384|512)-[A-Za-z0-9+/]+$",
     ),
     before=(r"(?i)\b(commit|checksum|digest|etag|md5|sha-?(1|256|384|512))\W{1,4}", r";base64,"),
 )
@@ -166,16 +175,30 @@ def _candidate(classes: Sequence[CharacterClass]) -> str:
     return f"(?:{alternatives}){{{min(kind.window for kind in classes)},}}"
 
 
+def _suspects(text: str, shape: re.Pattern, allowed: AllowList) -> Iterator[re.Match]:
+    """The candidates, or the parts of them, that the allow-list does not excuse."""
+    waiting = list(shape.finditer(text))
+    while waiting:
+        candidate = waiting.pop()
+        first, end = candidate.span()
+        before = text[max(first - _CONTEXT_CHARS, 0) : first]
+        if any(re.search(rf"{pattern}\Z", before) for pattern in allowed.before):
+            continue
+        found = (one for rule in allowed.candidates for one in re.finditer(rule, candidate[0]))
+        harmless = sorted((first + one.start(), first + one.end()) for one in found if one[0])
+        if not harmless:
+            yield candidate
+            continue
+        for start, stop in [*harmless, (end, end)]:
+            waiting += shape.finditer(text, first, start)
+            first = max(first, stop)
+
+
 def _random_spans(
     text: str, classes: Sequence[CharacterClass], allowed: AllowList
 ) -> Iterator[Span]:
-    for candidate in re.finditer(_candidate(classes), text):
+    for candidate in _suspects(text, re.compile(_candidate(classes)), allowed):
         first = candidate.start()
-        before = text[max(first - _CONTEXT_CHARS, 0) : first]
-        if any(re.search(pattern, candidate[0]) for pattern in allowed.candidates):
-            continue
-        if any(re.search(rf"{pattern}\Z", before) for pattern in allowed.before):
-            continue
         for kind in classes:
             for run in re.finditer(f"[{kind.characters}]{{{kind.window},}}", candidate[0]):
                 if all(re.search(need, run[0]) for need in kind.needs) and any(

@@ -2,11 +2,13 @@
 
 import math
 import random
+import re
 import string
 from collections import Counter
 
 import pytest
 
+from musterbook.llm.corpus import read_table
 from musterbook.llm.secrets import AllowList, find_secrets, redact_secrets, window_entropies
 from tests.llm.support import ODD_ROWS, documents, in_any_order, prose, with_clashing_columns
 
@@ -48,6 +50,7 @@ def test_a_window_finds_a_key_in_padding_that_would_hide_it():
         "AbstractSingletonProxyFactoryBean getHTTPResponseByJobQueue",
         "src/main/java/org/v2/Quickly_Fixed-Problem",
         "THEQUICKBROWNFOXJUMPSOVERTHELAZYDOG 31415926535897932384626",
+        f"{string.ascii_letters}{string.digits}+/ exampleQuickBrownFoxJumpingFactory",
         "3F2504E0-4f89-41D3-9a0c-0305E82C3301",
         f"sha256: {HEX.upper()} data:image/png;base64,{RANDOM} {RANDOM}EXAMPLE",
     ],
@@ -56,8 +59,36 @@ def test_harmless_strings_are_left_alone(text):
     assert found(text) == []
 
 
+@pytest.mark.parametrize("path", ["/services/T12345678/", "/samples/", "resampler_", "xxxxxxxx-"])
+def test_a_harmless_stretch_excuses_no_key_beside_it(path):
+    for text in (f"https://hooks.test{path}{RANDOM}", f"{RANDOM}{path}"):
+        assert any(RANDOM in value for _, value in found(text))
+
+
+def test_the_known_shapes_equal_their_plain_patterns(spark, sample_dir):
+    patterns = {
+        "assign": r"""(?ai)(?:passw(?:or)?d|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        "access": "(AKIA[A-Z0-9]+)",
+        "hex": "([0-9a-f]+)",
+    }
+    dice, shortest = random.Random(3), {"assign": 6, "access": 20, "hex": 24}
+    parts = [*" \n:=\"'é𠮷.", "Token", "api_key", "PASSWD=", "AKIA", "Q7Q7Q7Q7", "a1b", HEX[:12]]
+    rows = [*ODD_ROWS, *((n, "".join(dice.choices(parts, k=40))) for n in range(4000))]
+    sample = read_table(spark, sample_dir, "documents").select("doc_id", "text", "source")
+    table = documents(spark, rows).union(sample).selectExpr("*", "text AS original")
+    for row in redact_secrets(table).collect():
+        expected = (
+            (kind, *match.span(1))
+            for kind, pattern in patterns.items()
+            for match in re.finditer(pattern, row.original or "")
+            if len(match[1]) >= shortest[kind]
+        )
+        known = [span for span in row.secrets if span.kind in patterns]
+        assert known == sorted(expected, key=lambda span: span[1])
+
+
 def test_the_allow_list_is_the_callers():
-    assert found(RANDOM, allowed=AllowList(candidates=("^q7Z",))) == []
+    assert found(RANDOM, allowed=AllowList(candidates=("^q7Z.*",))) == []
     assert found(f"sha256: {RANDOM}", allowed=AllowList()) == [("entropy_base64", RANDOM)]
 
 
