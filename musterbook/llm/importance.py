@@ -5,14 +5,15 @@ models, each a bag of hashed n-grams, describe the target and the raw corpus. A
 the ratio of its likelihoods. Adding Gumbel noise to the log weights and taking the top k samples k
 documents without replacement in proportion to their weights.
 
-A small target can fill only a few thousand buckets, in which a rare but telling word, such as an
-insult, drowns among common ones. So each bucket is divided into cells, and a cell gets a
-probability of its own where the target gives clear evidence for one.
+A target is far too small to estimate a million probabilities, and over a long text the noise would
+outweigh everything else. So its model is a sparse deviation from the raw one, as in Eisenstein et
+al., "Sparse Additive Generative Models of Text" (2011): a bucket keeps its raw rate unless the
+target gives clear evidence for another.
 """
 
 import math
+import warnings
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,114 +24,82 @@ from pyspark.sql import functions as F
 from musterbook.llm.arrays import (
     compress,
     decompress,
-    owners,
     sliced,
     split_words,
     starts,
     sums,
     word_hashes,
 )
-from musterbook.llm.corpus import document_id, document_key, store, whole_text
+from musterbook.llm.corpus import bounded_sample, document_id, document_key, store, whole_text
 
-MAX_CELLS = 1 << 22
+MAX_BUCKETS = 1 << 22
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BANDS = 4096
-_FOLDS = 5
 _RUN = 1 << 12
-# The standard deviations by which the target's texts with a cell must differ from those expected.
+# The standard deviations by which the target's count of a bucket must differ from that expected.
 _EVIDENCE = 4
 
 
-class CellCounts(NamedTuple):
-    """For each cell, how many ``ngrams`` fall into it and how many ``texts`` have one of them."""
-
-    ngrams: np.ndarray
-    texts: np.ndarray
-
-
 def resample(
     documents: DataFrame,
     target: DataFrame,
-    share: float | None = None,
+    share: float,
     order: int = 2,
-    buckets: int = 1 << 14,
-    example_words: int = 128,
+    buckets: int = 1 << 20,
     seed: int = 0,
-    cells_per_bucket: int = 64,
-    recall: float = 0.995,
 ) -> DataFrame:
     """Draw that ``share`` of the documents, rounded up, towards the documents of ``target``.
 
-    Without a share, a fifth of the target's texts are held out of its model, and the draw goes on
-    until it would hold the part ``recall`` of those. A weak model then costs purity, not good
-    documents. If the target is too small for any text to be held out, all documents are drawn.
-
-    The features are the lower-cased n-grams of words up to ``order``. The target model is smoothed
-    towards the raw one, so a feature that it merely lacks the data for is not held against a text.
-    A text of more than ``example_words`` weighs as much as its average stretch of that length;
-    otherwise length would count for more than wording.
+    The features are the lower-cased n-grams of words up to ``order``. A text of any length weighs
+    the ratio of the two models' likelihoods of all its features.
 
     Returns ``doc_id``, ``n_words``, ``log_weight`` (natural), ``sample_key`` (with the noise) and
     ``kept`` for each input row. The noise is a hash of the id, the text and ``seed``, so a rerun or
     a retried task draws alike.
 
-    Rows that tie, as repeated rows do, are kept or left together and can thus exceed the share.
-    A null or empty text has log weight 0, and so has every text if ``target`` has no words; the
-    sample is then uniform. See ``corpus`` for other odd input.
+    Rows that tie, as repeated rows do, are kept or left together and can thus exceed the share. A
+    null or empty text has log weight 0. A target without words is refused with a warning: nothing
+    is drawn, and the last three columns are null. See ``corpus`` for other odd input.
     """
-    cells, part = buckets * cells_per_bucket, recall if share is None else share
-    if not 0 <= part <= 1:
-        raise ValueError("the share and the recall must lie between 0 and 1")
-    if min(order, example_words, buckets, cells_per_bucket) < 1 or cells > MAX_CELLS:
-        raise ValueError(f"the sizes must be positive, with at most {MAX_CELLS} cells")
-    held_out = F.xxhash64(whole_text(), F.lit(seed)) % _FOLDS == 0
-    fitted = target.where(~held_out) if share is None else target
-    raw, wanted = (_cell_counts(table, order, cells) for table in (documents, fitted))
-    # One number per cell, whatever the size of the corpus.
-    ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(raw, wanted, buckets))
+    if not 0 <= share <= 1:
+        raise ValueError("the share must lie between 0 and 1")
+    if order < 1 or not 1 <= buckets <= MAX_BUCKETS:
+        raise ValueError(f"the sizes must be positive, with at most {MAX_BUCKETS} buckets")
+    raw, wanted = (_bucket_counts(table, order, buckets) for table in (documents, target))
+    background = (raw + 1 / buckets) / (raw.sum() + 1)
+    log_ratios = np.log(target_model(wanted, background) / background)
+    # One number per bucket, whatever the size of the corpus.
+    shared = documents.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            features, lengths = hashed_ngrams(batch["text"], order, cells)
-            weights = sums(ratios.value[features].sum(axis=0), lengths)
-            weights *= example_words / np.maximum(lengths, example_words)
+            features, lengths = hashed_ngrams(batch["text"], order, buckets)
+            weights = sums(shared.value[features].sum(axis=0), lengths)
             columns = [batch["doc_id"], lengths, weights, weights + batch["noise"].to_numpy()]
             yield pa.record_batch(columns, ["doc_id", "n_words", "log_weight", "sample_key"])
 
-    def keyed(table: DataFrame) -> DataFrame:
-        bits = F.shiftrightunsigned(F.xxhash64(document_key(), F.lit(seed)), 12)
-        noise = -F.log(-F.log((bits + 0.5) / 2.0**52))
-        rows = table.select(document_id(), whole_text().alias("text"), noise.alias("noise"))
-        schema = "doc_id bigint, n_words bigint, log_weight double, sample_key double"
-        return store(rows.mapInArrow(weigh, schema))
-
-    weighed = keyed(documents)
-    measured = keyed(target.where(held_out)) if share is None else weighed
-    rows = measured.count()
-    if size := math.ceil(round(part * rows, 6)):
-        least = kth_largest(measured, "sample_key", size)
-    else:
-        least = math.inf if rows else -math.inf
+    bits = F.shiftrightunsigned(F.xxhash64(document_key(), F.lit(seed)), 12)
+    noise = -F.log(-F.log((bits + 0.5) / 2.0**52))
+    rows = documents.select(document_id(), whole_text().alias("text"), noise.alias("noise"))
+    schema = "doc_id bigint, n_words bigint, log_weight double, sample_key double"
+    weighed = store(rows.mapInArrow(weigh, schema))
+    if not wanted.any():
+        warnings.warn("the target has no words, so no sample is drawn", stacklevel=2)
+        undecided = ("double(NULL) AS log_weight", "double(NULL) sample_key", "boolean(NULL) kept")
+        return weighed.selectExpr("doc_id", "n_words", *undecided)
+    size = math.ceil(round(share * weighed.count(), 6))
+    least = kth_largest(weighed, "sample_key", size) if size else math.inf
     return weighed.withColumn("kept", F.col("sample_key") >= least)
 
 
-def log_ratios(raw: CellCounts, target: CellCounts, buckets: int) -> np.ndarray:
-    """For each cell, the log of its probability in the target model over that in the raw model.
-
-    A cell has the ratio of its bucket, unless far more or fewer of the target's texts have it than
-    the raw corpus suggests. Texts are counted for that, since one text may repeat a word at will.
-    """
-    per_bucket = len(raw.ngrams) // buckets
-    of_cell = (raw.ngrams + 1 / per_bucket) / (raw.ngrams.sum() + buckets)
-    of_bucket = of_cell.reshape(buckets, -1).sum(axis=1)
-    wanted = target.ngrams.reshape(buckets, -1).sum(axis=1) + buckets * of_bucket
-    ratios = np.repeat(wanted / wanted.sum() / of_bucket, per_bucket)
-
-    expected = raw.texts * (target.texts.sum() / max(raw.texts.sum(), 1))
-    telling = np.abs(target.texts - expected) > _EVIDENCE * np.sqrt(expected + 1)
-    ratios[telling] = (target.texts[telling] + 0.5) / (expected[telling] + 0.5)
-    return np.log(ratios / (ratios * of_cell).sum())
+def target_model(counts: np.ndarray, background: np.ndarray) -> np.ndarray:
+    """The probability of each bucket, from the target's counts and the raw model."""
+    expected = background * max(counts.sum(), 1)
+    seen, due = counts + 0.5, expected + 0.5
+    deviance = 2 * (seen * np.log(seen / due) - seen + due)
+    rates = np.where(deviance > _EVIDENCE**2, seen, expected)
+    return rates / rates.sum()
 
 
 def labelled_texts(documents: DataFrame, ids: DataFrame, most: int = 100_000) -> DataFrame:
@@ -139,8 +108,8 @@ def labelled_texts(documents: DataFrame, ids: DataFrame, most: int = 100_000) ->
     Of more than ``most`` different ids, that many are chosen by hash. The bound lets them be
     broadcast, so no text is shuffled. Null ids match nothing.
     """
-    chosen = ids.select(document_id()).dropna().distinct()
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    known = ids.select(document_id()).dropna().distinct()
+    chosen = ids.sparkSession.createDataFrame(bounded_sample(known, F.xxhash64("doc_id"), most))
     return documents.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
@@ -177,17 +146,14 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
     return low
 
 
-def _cell_counts(documents: DataFrame, order: int, cells: int) -> CellCounts:
-    """Tasks hand on their counts as compressed runs of cells, which are added up as they arrive."""
+def _bucket_counts(documents: DataFrame, order: int, buckets: int) -> np.ndarray:
+    """Tasks hand on their counts as compressed runs of buckets, which are added up on arrival."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams, texts = counts = np.zeros((2, cells), np.int64)
+        counts = np.zeros((1, buckets), np.int64)
         for batch in sliced(batches):
-            features, lengths = hashed_ngrams(batch["text"], order, cells)
-            np.add.at(ngrams, features.ravel(), 1)
-            by_text = np.sort(owners(lengths) * cells + features, axis=None)
-            np.add.at(texts, by_text[np.diff(by_text, prepend=-1) > 0] % cells, 1)
-        yield _packed({first: counts[:, first : first + _RUN] for first in range(0, cells, _RUN)})
+            np.add.at(counts[0], hashed_ngrams(batch["text"], order, buckets)[0].ravel(), 1)
+        yield _packed({first: counts[:, first : first + _RUN] for first in range(0, buckets, _RUN)})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _packed(_summed(batches))
@@ -195,10 +161,10 @@ def _cell_counts(documents: DataFrame, order: int, cells: int) -> CellCounts:
     schema = "first bigint, counts binary"
     partial = documents.select(whole_text().alias("text")).mapInArrow(count, schema)
     runs = _summed(partial.repartition("first").mapInArrow(add_up, schema).toArrow().to_batches())
-    totals = np.zeros((2, cells))
+    totals = np.zeros(buckets)
     for first, counts in runs.items():
-        totals[:, first : first + _RUN] = counts
-    return CellCounts(*totals)
+        totals[first : first + _RUN] = counts[0]
+    return totals
 
 
 def _packed(runs: dict[int, np.ndarray]) -> pa.RecordBatch:

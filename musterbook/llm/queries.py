@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm.conversations import repair_conversations
-from musterbook.llm.corpus import WORD, on_all_cores, read_table, whole_text
+from musterbook.llm.corpus import WORD, on_all_cores, read_table, store, whole_text
 from musterbook.llm.decontamination import benchmark_matches
 from musterbook.llm.filter_audit import audit_filters
 from musterbook.llm.importance import labelled_texts, resample
 from musterbook.llm.language_model import score_documents
+from musterbook.llm.licenses import detect_licenses
 from musterbook.llm.packing import pack_pieces
 from musterbook.llm.personal_data import KINDS, redact_personal_data
 from musterbook.llm.personal_examples import labelled_examples
@@ -21,6 +22,7 @@ from musterbook.llm.span_tagger import train_tagger
 from musterbook.llm.substring_dedup import remove_repeated_passages
 from musterbook.llm.templates import extract_main_text
 from musterbook.llm.tokenization import token_pieces
+from musterbook.workspace import keep, scratch_scope
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -58,14 +60,11 @@ def packing_plan(
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Resample the documents towards those labelled as good and not toxic.
-
-    So many are drawn that nearly all documents of that kind are among them; all, without labels.
-    """
+def quality_sample(spark: SparkSession, folder: str, share: float = 0.85) -> DataFrame:
+    """Draw that share of the documents towards those labelled as good and not toxic."""
     documents, labels = _documents(spark, folder), read_table(spark, folder, "labels")
     target = labelled_texts(documents, labels.where("quality = 1 AND NOT toxic <=> 1"))
-    return resample(documents, target)
+    return resample(documents, target, share)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,17 +78,19 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_matches(_documents(spark, folder), read_table(spark, folder, "benchmark"))
 
 
+@scratch_scope()
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the others."""
     cut = remove_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
     kept = F.concat_ws(" ", F.regexp_extract_all(whole_text(), F.lit(WORD), 0))
-    return cut.select(
+    summary = cut.select(
         "doc_id",
         "n_words",
         "n_removed",
         F.sha2(kept, 256).alias("kept_sha256"),
         F.size("removed").cast("bigint").alias("n_intervals"),
     )
+    return keep(store(summary))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,6 +113,11 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def file_licenses(spark: SparkSession, folder: str, table: str = "files") -> DataFrame:
+    """The licence of each row of a table with ``path`` and ``text``."""
+    return detect_licenses(on_all_cores(read_table(spark, folder, table))).drop("text")
+
+
 def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the pattern matches, and all spans."""
     documents = _documents(spark, folder).select("doc_id", "text")
@@ -165,6 +171,7 @@ QUERIES = {
         deduplicated_passages,
         near_duplicates,
         secret_findings,
+        file_licenses,
         personal_data_findings,
         repaired_conversations,
         filter_interactions,

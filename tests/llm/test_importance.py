@@ -1,37 +1,71 @@
 import math
+from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from musterbook.llm.corpus import read_table
-from musterbook.llm.importance import hashed_ngrams, kth_largest, labelled_texts, resample
-from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support.compare import assert_same_rows
+from musterbook.llm.importance import kth_largest, labelled_texts, resample
+from musterbook.llm.queries import quality_sample
+from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns, words_of
+from tests.support.compare import assert_same_rows, run_sql
+
+
+def plain_sample(rows, target, share, buckets=1 << 20):
+    """``(doc_id, n_words, log_weight, sample_key, kept)``, one word and one text at a time."""
+
+    def features(text):
+        before = 1
+        for word in words_of(text):
+            digest = xxhash.xxh3_128_digest("".join(letter.lower()[0] for letter in word).encode())
+            own = int.from_bytes(digest[:8], "little")
+            for gram in (own, (before * 0x9E3779B97F4A7C15 + own) % 2**64):
+                yield (gram >> 32) * buckets >> 32
+            before = own
+
+    def noise(doc_id, text):
+        state = 42
+        for value in (doc_id, xxhash.xxh64_intdigest((text or "").encode(), 42)):
+            if value is not None:
+                state = xxhash.xxh64_intdigest((value % 2**64).to_bytes(8, "little"), state)
+        return -math.log(-math.log(((xxhash.xxh64_intdigest(bytes(4), state) >> 12) + 0.5) / 2**52))
+
+    def deviance(seen, due):
+        return 2 * (seen * math.log(seen / due) - seen + due)
+
+    raw = Counter(bucket for _, text in rows for bucket in features(text))
+    wanted = Counter(bucket for text in target for bucket in features(text))
+    n_raw, n_wanted = raw.total(), wanted.total()
+    raw_model = [(raw[bucket] + 1 / buckets) / (n_raw + 1) for bucket in range(buckets)]
+    rates = [
+        wanted[bucket] + 0.5 if deviance(wanted[bucket] + 0.5, due + 0.5) > 16 else due
+        for bucket, due in enumerate(chance * n_wanted for chance in raw_model)
+    ]
+    total, drawn = sum(rates), []
+    for doc_id, text in rows:
+        weight = math.fsum(math.log(rates[at] / total / raw_model[at]) for at in features(text))
+        drawn.append((doc_id, len(words_of(text)), weight, weight + noise(doc_id, text)))
+    least = sorted(row[-1] for row in drawn)[-math.ceil(share * len(rows))]
+    return [(*row, row[-1] >= least) for row in drawn]
 
 
 def test_weights_are_likelihood_ratios_and_the_top_keys_are_kept(spark):
-    def counts(texts):
-        each = (hashed_ngrams(pa.array([text or ""]), 2, 256)[0].ravel() for text in texts)
-        return np.bincount(np.concatenate(list(each)), minlength=256)
-
     rows, target = [*ODD_ROWS, (1, "good words " * 9)], [(1, "Good Words " * 500), (2, None)]
-    raw = counts(row[1] for row in rows) + 1
-    wanted = counts(text for _, text in target) + 256 * raw / raw.sum()
-    ratios = np.log(wanted / wanted.sum()) - np.log(raw / raw.sum())
-
-    def weight(text):
-        return float(counts([text]) @ ratios * 128 / max(counts([text]).sum() / 2, 128))
-
     table = with_clashing_columns(documents(spark, rows))
     drawn = resample(table, documents(spark, target), 0.3, buckets=256).collect()
-    expected = [(doc_id, weight(text)) for doc_id, text, *_ in rows]
-    assert_same_rows([(row.doc_id, row.log_weight) for row in drawn], expected)
-    least = sorted(row.sample_key for row in drawn)[-math.ceil(0.3 * len(rows))]
-    assert all(row.kept == (row.sample_key >= least) for row in drawn)
+    texts = [text for _, text in target]
+    assert_same_rows(drawn, plain_sample([row[:2] for row in rows], texts, 0.3, 256))
     assert max(drawn, key=lambda row: row.sample_key).doc_id == 1
 
 
+def test_the_production_sample_equals_a_plain_one(spark, sample_dir):
+    _, rows = run_sql(sample_dir, "SELECT doc_id, text FROM documents")
+    good = "SELECT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND toxic = 0"
+    target = [text for (text,) in run_sql(sample_dir, good)[1]]
+    assert_same_rows(quality_sample(spark, sample_dir).collect(), plain_sample(rows, target, 0.85))
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     table = spark.range(40_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'a', 'b') AS text")
     target = documents(spark, [(1, "a a a b " * 100_000)])
@@ -40,9 +74,9 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     assert sum(row.doc_id % 2 == 0 for row in kept) / 2000 == pytest.approx(0.75, abs=0.03)
 
 
-def test_an_empty_target_gives_a_uniform_sample(spark):
+def test_a_target_like_the_corpus_gives_a_uniform_sample(spark):
     table = documents(spark, [(n, prose(n, 20)) for n in range(10)])
-    drawn = resample(table, documents(spark, []), 0.3).collect()
+    drawn = resample(table, table, 0.3).collect()
     assert [row.log_weight for row in drawn] == pytest.approx([0] * 10, abs=1e-9)
     assert sum(row.kept for row in drawn) == 3
 
@@ -58,14 +92,12 @@ def test_held_out_labels_are_predicted(spark, large_dir):
     assert kept[0] < 0.08
 
 
-def test_a_word_that_the_target_avoids_tells_even_in_a_crowded_bucket(spark):
+def test_a_word_that_the_target_avoids_tells_against_a_text(spark):
     # The insult is made up for the test.
     polite = "thanks for the report " * 5
     rows = [(n, f"{polite}{n} you {'too' if n % 5 else 'blockhead'}") for n in range(2000)]
     target = [row for row in rows[:1000] if row[0] % 5]
-    # Two buckets for all 6,000 different n-grams, but more cells than those.
-    sizes = {"buckets": 2, "cells_per_bucket": 1 << 15}
-    drawn = resample(documents(spark, rows), documents(spark, target), **sizes)
+    drawn = resample(documents(spark, rows), documents(spark, target), 0.8)
     kept = {row.doc_id for row in drawn.where("kept").collect()}
     assert sum(n % 5 > 0 for n in kept if n >= 1000) > 0.98 * 800
     assert not any(n % 5 == 0 for n in kept)
@@ -74,14 +106,15 @@ def test_a_word_that_the_target_avoids_tells_even_in_a_crowded_bucket(spark):
 def test_a_small_target_costs_few_good_documents(spark, sample_dir):
     table, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     good, known = labels.where("quality = 1 AND toxic = 0"), "xxhash64(doc_id, 1) % 3 != 0"
-    drawn = resample(table, labelled_texts(table, good.where(known)))
+    drawn = resample(table, labelled_texts(table, good.where(known)), 0.85)
     unseen = drawn.join(good.where(f"NOT {known}"), "doc_id")
     assert unseen.selectExpr("avg(int(kept))").first()[0] > 0.93
 
 
-def test_without_a_share_or_a_target_all_are_drawn(spark):
-    drawn = resample(documents(spark, ODD_ROWS), documents(spark, []))
-    assert [row.kept for row in drawn.collect()] == [True] * len(ODD_ROWS)
+def test_a_target_without_words_is_refused(spark):
+    with pytest.warns(UserWarning, match="no sample is drawn"):
+        drawn = resample(documents(spark, ODD_ROWS), documents(spark, [(1, " ")]), 0.5)
+    assert [row[2:] for row in drawn.collect()] == [(None, None, None)] * len(ODD_ROWS)
 
 
 @pytest.mark.parametrize("k", [1, 3, 6, 8])

@@ -31,6 +31,8 @@ def runs_on_nulls(request, spark, sample_dir, tmp_path_factory):
         for table in ("documents", "labels", "benchmark", "pages", "conversations"):
             schema = pq.read_schema(f"{sample_dir}/{table}.parquet")
             pq.write_table(pa.Table.from_pylist([{}] * rows, schema), folder / f"{table}.parquet")
+        nulls = pa.nulls(rows, pa.string())
+        pq.write_table(pa.table({"path": nulls, "text": nulls}), folder / "files.parquet")
         return queries.QUERIES[name](spark.newSession(), str(folder)).collect()
 
     yield from side_by_side(request, run)
