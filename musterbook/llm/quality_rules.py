@@ -6,7 +6,7 @@ this module is DataFrame functions, so no Python runs on the executors.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.llm.corpus import WORD, attach_each, computed_once, spare_name, store, whole_text
@@ -40,8 +40,10 @@ def apply_quality_rules(
 
     Lines end at ``\\n`` and compare by their lower-cased letters and digits; one without any is
     never removed. Documents of a host with the same text count once, so exact copies and repeated
-    rows do not deplete each other. The documents without a host form one host. A null text stays
-    null and fails for want of words. See ``corpus`` for other odd input. The added columns are:
+    rows do not deplete each other. Near copies do, so a line whose every holder would be depleted
+    stays in one of them, that with the least MD5. The documents without a host form one host. A
+    null text stays null and fails for want of words. See ``corpus`` for other odd input. The added
+    columns are:
 
     - of the original text: ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
       ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words
@@ -50,7 +52,8 @@ def apply_quality_rules(
     - ``removed_lines`` (their numbers, from 0) and ``depleted``;
     - ``kept``: neither failed nor depleted.
     """
-    key = F.struct(F.xxhash64(F.col(host)).alias("host"), F.xxhash64(whole_text()).alias("text"))
+    digest = F.conv(F.substring(F.md5(whole_text()), 1, 15), 16, 10).cast("bigint")
+    key = F.struct(F.xxhash64(F.col(host)).alias("host"), digest.alias("text"))
     findings = _boilerplate(documents, key, limits)
     judged = attach_each(_with_text_measures(documents, limits), findings, key)
     depleted = F.coalesce("depleted", F.lit(False))
@@ -90,18 +93,33 @@ def _boilerplate(documents: DataFrame, key: Column, limits: QualityLimits) -> Da
     lines = computed_once(texts, "all_chars", F.expr("aggregate(chars, 0L, (a, b) -> a + b)"))
     lines = lines.selectExpr("key", "all_chars", "posexplode(arrays_zip(line, chars))")
     lines = lines.select("key", "key.host", "all_chars", "pos", "col.*")
-    left = F.col("all_chars") - F.sum("chars")
-    depleted = (left < limits.min_kept_chars) | (left < limits.min_kept_share * F.col("all_chars"))
+    lost = F.sum("chars").over(Window.partitionBy("key"))
+    hits = lookup(lines, frequent, "host", "line", how="left_semi")
+    hits = store(hits.withColumn("depleted", _is_depleted(lost, limits)))
+    keepers = (
+        hits.groupBy("host", "line")
+        .agg(F.bool_and("depleted").alias("is_lost"), F.min("key.text").alias("holder"))
+        .where("is_lost")
+    )
+    hits_by_holder = hits.withColumn("holder", F.col("key.text"))
     findings = store(
-        lookup(lines, frequent, "host", "line", how="left_semi")
+        lookup(hits_by_holder, keepers, "host", "line", "holder", how="left_anti")
         .groupBy("key", "all_chars")
-        .agg(F.sort_array(F.collect_list("pos")).alias("removed_lines"), depleted.alias("depleted"))
+        .agg(
+            F.sort_array(F.collect_list("pos")).alias("removed_lines"),
+            _is_depleted(F.sum("chars"), limits).alias("depleted"),
+        )
         .drop("all_chars")
     )
-    release(texts, frequent)
+    release(texts, frequent, hits)
     return findings
 
 
+def _is_depleted(lost_chars: Column, limits: QualityLimits) -> Column:
+    left = F.col("all_chars") - lost_chars
+    return (left < limits.min_kept_chars) | (left < limits.min_kept_share * F.col("all_chars"))
+
+
 def _without_lines(numbers: Column) -> Column:
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

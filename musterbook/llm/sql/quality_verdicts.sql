@@ -16,12 +16,22 @@ WITH texts AS (
 ), lines AS (
     SELECT *, regexp_replace(lower(line), '[^\pL\pN]', '', 'g') AS plain
     FROM (SELECT doc_id, source, md5(body) AS content, unnest(lines) AS line FROM texts)
-), marked AS (
-    SELECT doc_id, length(line) AS chars,
+), counted AS (
+    SELECT *, length(line) AS chars,
            count(DISTINCT content) OVER (PARTITION BY source, plain) AS holders,
            plain != '' AND holders > 5
-               AND holders > 0.01 * count(DISTINCT content) OVER (PARTITION BY source) AS goes
+               AND holders > 0.01 * count(DISTINCT content) OVER (PARTITION BY source) AS frequent
     FROM lines
+), tried AS (
+    SELECT *, sum(if(frequent, 0, chars)) OVER (PARTITION BY doc_id) AS rest,
+           rest < 100 OR 2 * rest < sum(chars) OVER (PARTITION BY doc_id) AS too_thin
+    FROM counted
+), marked AS (
+    SELECT doc_id, chars,
+           frequent AND NOT (bool_and(too_thin) OVER same AND content = min(content) OVER same)
+               AS goes
+    FROM tried
+    WINDOW same AS (PARTITION BY source, plain)
 ), losses AS (
     SELECT doc_id, count(*) FILTER (goes) AS n_removed_lines,
            sum(if(goes, 0, chars)) AS kept_chars,

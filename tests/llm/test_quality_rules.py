@@ -1,5 +1,7 @@
+import hashlib
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from musterbook.llm.quality_rules import QualityLimits, apply_quality_rules
 from tests.llm.support import (
@@ -75,6 +77,51 @@ def test_depleted_documents_go_but_exact_copies_do_not_deplete_each_other(spark)
     ]
 
 
+def test_one_of_a_group_of_near_copies_keeps_its_lines(spark):
+    article = "\n".join(prose(f"line {n}", 20) for n in range(5))
+    rows = [(n, f"{article}\nSeen {n} times", "a") for n in range(6)]
+    (kept,) = apply_quality_rules(documents(spark, rows)).where("kept").collect()
+    assert kept.text == rows[kept.doc_id][1]
+
+
+def test_line_removal_equals_a_plain_count(spark):
+    dice, pool = random.Random(1), ["", "--", *(prose(n, 3 + n % 5 * 9) for n in range(45))]
+
+    def drawn():
+        lines = dice.choices(pool, range(len(pool), 0, -1), k=dice.randrange(6))
+        return "\n".join(dice.choice([line, f" {line.upper()}!"]) for line in lines)
+
+    def plain(line):
+        return "".join(filter(str.isalnum, line.lower()))
+
+    def is_depleted(text, gone):
+        sizes = [len(line) for line in text.split("\n")]
+        left = sum(sizes) - sum(sizes[at] for at in gone)
+        return bool(gone) and (left < 100 or 2 * left < sum(sizes))
+
+    rows = [(n, drawn(), dice.choice(["a", "a", None])) for n in range(150)] * 2
+    holders = defaultdict(set)
+    for _, text, host in rows:
+        for line in filter(None, map(plain, text.split("\n"))):
+            holders[host, line].add(text)
+
+    def frequent(text, host):
+        found = enumerate(holders[host, plain(line)] for line in text.split("\n"))
+        return {at: texts for at, texts in found if len(texts) > 5}
+
+    def keeper(texts, host):
+        if all(is_depleted(text, frequent(text, host)) for text in texts):
+            return min(texts, key=lambda text: hashlib.md5(text.encode()).digest())
+
+    expected = []
+    for doc_id, text, host in rows:
+        gone = [at for at, texts in frequent(text, host).items() if keeper(texts, host) != text]
+        left = "\n".join(line for at, line in enumerate(text.split("\n")) if at not in gone)
+        expected.append((doc_id, left, gone, is_depleted(text, gone)))
+    judged = apply_quality_rules(documents(spark, rows))
+    assert sorted(tuples(judged, "doc_id", "text", "removed_lines", "depleted")) == sorted(expected)
+
+
 def test_the_plan_has_no_python_and_verdicts_shuffle_no_text(spark, configure, sample_dir):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     judged = apply_quality_rules(spark.read.parquet(f"{sample_dir}/documents.parquet"))
