@@ -24,8 +24,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from musterbook.llm.arrays import (
     SLICE_BYTES,
@@ -45,6 +46,7 @@ FAN_OUT = "spark.musterbook.llm.fanOut"
 _MESSAGE = "sender bigint, branch int, payload binary"
 # Several levels shuffle the requests several times. Taking them in turns bounds the disk for that.
 _TURNS = 8
+_GROUPS_PER_TASK = 3
 
 
 class Block(NamedTuple):
@@ -98,6 +100,15 @@ class Totals:
     branches: int
     levels: int
 
+    @property
+    def groups(self) -> int:
+        """The number of groups in each level, which is at least that of the blocks."""
+        return self.branches**self.levels
+
+    @property
+    def turns(self) -> int:
+        return min(_TURNS, self.branches) if self.levels > 1 else 1
+
     def ask(self, block: int, occurrences: Keyed) -> pa.Table:
         """A block's requests."""
         return self._requests(block, self._reduce(self._routed(occurrences))[0])
@@ -124,7 +135,7 @@ class Totals:
         return self._received(reduced, answers).take(numbers, axis=1), numbers
 
     def _routed(self, found: Keyed) -> Keyed:
-        routes = (found.routes >> 24).astype(np.int64) % self.branches**self.levels
+        routes = (found.routes >> 24).astype(np.int64) % self.groups
         return found._replace(routes=routes)
 
     def _reduce(self, found: Keyed) -> tuple[Keyed, np.ndarray]:
@@ -197,6 +208,12 @@ def answers_for(
     return _answers(blocks.mapInArrow(ask, _MESSAGE), totals, level=1)
 
 
+def with_answers(blocks: DataFrame, answers: DataFrame, totals: Totals) -> PandasCogroupedOps:
+    """Each block together with its rows of ``answers_for``."""
+    by_block = _spread(blocks, "block", totals.groups)
+    return by_block.cogroup(_spread(answers, "sender", totals.groups))
+
+
 def _answers(requests: DataFrame, totals: Totals, level: int) -> DataFrame:
     # A group's number has one digit per level. Each level trades a digit that stems from the
     # sender for one that stems from the key, so the last level has all of a key in one group.
@@ -204,9 +221,9 @@ def _answers(requests: DataFrame, totals: Totals, level: int) -> DataFrame:
     rest = f"pmod(xxhash64(sender), {high})" if level == 1 else f"sender div {totals.branches}"
     requests = requests.withColumn("group", F.expr(f"branch * {high}L + {rest}"))
     if level == totals.levels:
-        groups = requests.groupBy("group")
+        groups = _spread(requests, "group", totals.groups // totals.turns)
         return store(groups.applyInArrow(lambda asked: totals.reply(asked, None), _MESSAGE))
-    turns = min(_TURNS, totals.branches) if level == 1 else 1
+    turns = totals.turns if level == 1 else 1
     requests = store(requests.withColumn("turn", F.col("branch") % turns), "turn")
     parts = [_relayed(requests.where(f"turn = {turn}"), totals, level) for turn in range(turns)]
     release(requests)
@@ -219,15 +236,22 @@ def _answers(requests: DataFrame, totals: Totals, level: int) -> DataFrame:
 
 def _relayed(requests: DataFrame, totals: Totals, level: int) -> DataFrame:
     """The answers of groups that first have to ask the next level."""
-    groups = requests.groupBy("group")
+    count = totals.groups // totals.turns
+    groups = _spread(requests, "group", count)
     onward = groups.applyInArrow(lambda asked: totals.pass_on(asked), _MESSAGE)
     received = _answers(onward, totals, level + 1)
-    paired = groups.cogroup(received.groupBy("sender"))
+    paired = groups.cogroup(_spread(received, "sender", count))
     answers = store(paired.applyInArrow(lambda asked, got: totals.reply(asked, got), _MESSAGE))
     release(received)
     return answers
 
 
+def _spread(rows: DataFrame, column: str, groups: int) -> GroupedData:
+    """Group by a column with so many values, in tasks whose number grows with theirs."""
+    tasks = max(groups // _GROUPS_PER_TASK, shuffle_partitions(rows.sparkSession))
+    return rows.repartition(tasks, column).groupBy(column)
+
+
 def _opened(asked: pa.Table) -> tuple[Keyed, list[int]]:
     parts = [decompress(payload.as_py()) for payload in asked["payload"]]
     for part in parts:

@@ -32,6 +32,7 @@ from musterbook.llm.blocks import (
     document_blocks,
     read_block,
     totals_over,
+    with_answers,
 )
 from musterbook.llm.corpus import document_id, store, whole_text
 from musterbook.workspace import release
@@ -136,8 +137,7 @@ def _counted_blocks(documents: DataFrame, held_out: Column, order: int) -> DataF
     orders = range(1, order + 1)
     steps = {n: answers_for(blocks, totals, partial(_ngrams, n), lower_case=True) for n in orders}
     answers = reduce(DataFrame.unionByName, (steps[n].withColumn("n", F.lit(n)) for n in steps))
-    paired = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
-    counted = store(paired.applyInArrow(count, _COUNTED))
+    counted = store(with_answers(blocks, answers, totals).applyInArrow(count, _COUNTED))
     release(blocks, *steps.values())
     return counted
 

@@ -19,6 +19,7 @@ from musterbook.llm.blocks import (
     document_blocks,
     read_block,
     totals_over,
+    with_answers,
 )
 
 # Any large odd numbers serve as bases of a polynomial hash modulo 2**64.
@@ -57,8 +58,7 @@ def remove_repeated_passages(
         return _without(block, _merged(block, repeated, window)).cast(to_arrow_schema(schema))
 
     answers = answers_for(blocks, totals, lambda block: _windows(block, window))
-    paired = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
-    return paired.applyInArrow(cut, schema)
+    return with_answers(blocks, answers, totals).applyInArrow(cut, schema)
 
 
 def rolling_hashes(words: np.ndarray, window: int, base: int) -> np.ndarray:
