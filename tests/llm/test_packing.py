@@ -88,6 +88,16 @@ def test_the_bound_never_exceeds_the_optimum_and_beats_the_plain_total():
     assert sequence_lower_bound(np.array([70, 70, 31, 31, 31]), 100) == 3
 
 
+@pytest.mark.parametrize(
+    "lengths", [[4, 4, 3, 3, 3, 3], [7, 7, 4, 4, 4, 10], [5, 4, 3, 2, 2, 2, 2], [6, 6, 6, 1, 3]]
+)
+def test_a_certified_packing_is_the_optimum(spark, lengths):
+    pieces = spark.createDataFrame(pa.table({"length": lengths}))
+    sequences = sequences_of(pack_pieces(pieces, 10), 10)
+    is_certified = all(row.certified for rows in sequences.values() for row in rows)
+    assert len(sequences) - fewest_sequences(lengths, 10) == (0 if is_certified else 1)
+
+
 def test_a_piece_goes_where_it_leaves_the_least_room():
     openers, offsets = best_fit_decreasing(np.array([1, 7, 5, 4]), 10)
     assert (openers.tolist(), offsets.tolist()) == ([2, 1, 2, 2], [9, 0, 0, 5])

@@ -1,6 +1,7 @@
 """The whole pipeline on a corpus with one planted case for each stage."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -45,6 +46,23 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_the_columns(spark, folder)
     assert lost == [{10, *range(100, 105)}, {11, 2**63 - 1}, {12}, set()]
 
 
+@pytest.mark.parametrize(
+    ("name", "lost"),
+    [
+        ("quality_rules", [100, 101, 102, 103, 104, None]),
+        ("simhash_near_dedup", [101, 102, None, 105, 2**63 - 1]),
+        ("benchmark_decontamination", []),
+        ("secret_scan", []),
+        ("best_fit_packing", []),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, folder, name, lost):
+    table = with_clashing_columns(documents(spark, ODD_ROWS))
+    result = dict(corpus_pipeline.STAGES)[name](spark, table, folder)
+    ids = [row.doc_id for row in result.collect() if not row.asDict().get("piece")]
+    assert Counter(ids + lost) == Counter(row[0] for row in ODD_ROWS)
+
+
 def test_the_packed_tokens_decode_to_the_cleaned_texts(spark, folder):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
     pieces = corpus_pipeline.run(spark, folder).where("doc_id BETWEEN 0 AND 99").collect()
