@@ -90,17 +90,18 @@ def repair_report(edits: DataFrame, conversations: DataFrame | None = None) -> D
     ``cost``; the ``audit`` of all edits; and ``repaired_sha256``, over the lines ``role:text``.
     Given ``conversations``, each of its ids gets a row, with zeros if it has no turns.
 
-    A digest cannot be computed in parts, so a conversation's blocks pass through one task, in turn.
+    Blocks of edits are summed up in parallel. A digest cannot be computed in parts, so the blocks
+    of a long conversation then stream through one task, which holds a batch of them at a time.
     """
     in_order = "sort_array(collect_list(struct(step, {} AS value))).value"
     line = "if(edit = 'D', NULL, concat(role, ':', text))"
-    together = edits.repartition("conv_id")
-    blocks = together.groupBy("conv_id", F.expr(f"step div {BLOCK_TURNS} AS block")).agg(
+    blocks = edits.groupBy("conv_id", F.expr(f"step div {BLOCK_TURNS} AS block")).agg(
         *exprs(
             "if(count(gap) = count(*), try_sum(gap), NULL) AS gaps",
             *(f"count_if(fault = '{fault}') AS {fault}" for fault in FAULTS),
             "count_if(illegal) AS illegal",
             "sum(cost) AS cost",
+            f"max(step) < {BLOCK_TURNS - 1} AS is_whole",
             f"array_join({in_order.format('edit')}, '') AS audit",
             rf"binary(array_join({in_order.format(line)}, '\n')) AS lines",
         )
@@ -116,7 +117,10 @@ def repair_report(edits: DataFrame, conversations: DataFrame | None = None) -> D
         for some in batched(summaries, 10_000):
             yield pa.RecordBatch.from_pylist(list(some), to_arrow_schema(schema))
 
-    report = blocks.sortWithinPartitions("conv_id", "block").mapInArrow(summarise, schema)
+    whole = blocks.where("is_whole").withColumn("repaired_sha256", F.sha2("lines", 256))
+    parts = blocks.where("NOT is_whole").repartition("conv_id")
+    long = parts.sortWithinPartitions("conv_id", "block").mapInArrow(summarise, schema)
+    report = whole.select(*schema.names).union(long)
     if conversations is None:
         return report
     ids = conversations.selectExpr("conv_id AS wanted").distinct()
@@ -182,7 +186,7 @@ def _edit_in_blocks(rows: DataFrame, costs: EditCosts, block_turns: int) -> Data
 
 
 def _blocks(placed: DataFrame, block_turns: int) -> DataFrame:
-    """``(conv_id, block, turns, codes)``: consecutive turns with their faults, and their letters."""
+    """``(conv_id, block, turns, codes)``: consecutive turns with their faults and letters."""
     ending = r"right(rtrim(' \t\n\u000B\u000C\r', text), 1)"
     fault = """CASE WHEN coalesce(ending, '') = '' THEN 'blank'
                     WHEN position > first_position THEN 'duplicate'
