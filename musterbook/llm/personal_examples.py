@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.corpus import whole_text
+from musterbook.llm.corpus import bounded_sample, document_key, whole_text
 from musterbook.llm.personal_data import is_plausible, luhn_sum, pattern_matches
 from musterbook.llm.span_tagger import SPANS
 
@@ -54,16 +54,17 @@ def labelled_examples(documents: DataFrame, examples: int = 6000, seed: int = 0)
     """
     sign = "regexp_instr(text, '[0-9@]')"
     first = f"if(sign > 0, sign - {_EXCERPT_CHARS // 3}, pmod(xxhash64(text), length(text) + 1))"
-    drawn = (
-        documents.select(whole_text().alias("text"))
-        .selectExpr("text", f"{sign} AS sign")
-        .selectExpr(f"substr(text, greatest({first}, 1), {_EXCERPT_CHARS}) AS excerpt", "sign")
-        .orderBy(F.expr("shiftrightunsigned(xxhash64(excerpt), if(sign > 0, 3, 1))"), "excerpt")
-        .take(examples)
+    candidates = (
+        documents.select(whole_text().alias("text"), F.xxhash64(document_key()).alias("hash"))
+        .selectExpr("*", f"{sign} AS sign")
+        .selectExpr(
+            f"substr(text, greatest({first}, 1), {_EXCERPT_CHARS}) AS excerpt",
+            "shiftrightunsigned(hash, if(sign > 0, 2, 0)) AS hash",
+        )
     )
-    dice = random.Random(seed)
+    drawn, dice = bounded_sample(candidates, F.col("hash"), examples), random.Random(seed)
     # The words at either end may be cut.
-    excerpts = [row.excerpt.partition(" ")[2].rpartition(" ")[0] for row in drawn]
+    excerpts = [text.partition(" ")[2].rpartition(" ")[0] for text in drawn["excerpt"].to_pylist()]
     excerpts += [written("W W W, W W W W. W W W W W W W", dice) for _ in range(examples // 10 + 1)]
     rows = [_example(excerpt, dice) for excerpt in islice(cycle(excerpts), examples)]
     table = pa.Table.from_pylist(rows)

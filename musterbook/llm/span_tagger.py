@@ -29,7 +29,7 @@ from musterbook.llm.bilstm_crf import (
     train,
     viterbi,
 )
-from musterbook.llm.corpus import whole_text
+from musterbook.llm.corpus import bounded_sample, whole_text
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -172,10 +172,8 @@ def train_tagger(
             f"filter(spans, s -> s.end > first AND s.start < first + {width}) AS spans",
             "first",
         )
-        .orderBy(F.xxhash64("text", "spans", "first"))
-        .limit(max_examples)
-        .toArrow()
     )
+    examples = bounded_sample(examples, F.xxhash64("text", "spans", "first"), max_examples)
     if not len(examples):
         raise ValueError("there is no labelled text to learn from")
     flat, lengths = as_symbols(examples["text"].combine_chunks())
