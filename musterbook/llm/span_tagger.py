@@ -9,6 +9,7 @@ Kind ``k`` has the tags ``2k + 1``, which begins a span, and ``2k + 2``, which c
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,13 @@ _DECODED_AT_ONCE = 1 << 18
 _SLACK = 1e-2
 
 
+class _Scored(NamedTuple):
+    """The numbers of some windows, and their scores by time, tag and window."""
+
+    numbers: np.ndarray
+    scores: np.ndarray
+
+
 class _Windows(NamedTuple):
     """Where windows lie among the symbols, and the core for which each one's scores count."""
 
@@ -80,10 +88,11 @@ class Tagger:
         Where no run could, the path is known, and Viterbi has to fill in just the rest.
         """
         windows, tags = self._windows(lengths), np.zeros(len(symbols), np.uint8)
-        totals = np.append(0, np.cumsum(self._gains(symbols, windows), dtype=float))
+        gains, gaining = self._gains(symbols, windows)
+        totals = np.append(0, np.cumsum(gains, dtype=float))
         best_after = np.maximum.accumulate(totals[:0:-1])[::-1]
         places = np.flatnonzero(best_after - np.minimum.accumulate(totals[:-1]) > -_SLACK)
-        scores = self.scores_at(symbols, lengths, places)
+        scores = self._scores_at(places, symbols, windows, gaining)
 
         opens = (np.diff(places, prepend=-2) > 1) | np.isin(places, starts(lengths))
         firsts = np.flatnonzero(opens)
@@ -98,13 +107,17 @@ class Tagger:
             tags[places[members[inside]]] = path[inside]
         return tags
 
-    def scores_at(self, symbols: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The score of each tag at some places, given in order, of texts that lie end to end."""
-        windows = self._windows(lengths)
+    def _scores_at(
+        self, places: np.ndarray, symbols: np.ndarray, windows: _Windows, known: list[_Scored]
+    ) -> np.ndarray:
+        """The score of each tag at some places in order. Windows not ``known`` are read again."""
         firsts = np.searchsorted(places, windows.core_firsts)
         counts = np.diff(firsts, append=len(places))
+        is_needed = counts > 0
+        for some, _ in known:
+            is_needed[some] = False
         found = np.empty((len(places), len(self.network.transitions)), np.float32)
-        for some, scores in self._scored(symbols, windows, np.flatnonzero(counts)):
+        for some, scores in chain(known, self._scored(symbols, windows, np.flatnonzero(is_needed))):
             wanted, column = ranges(firsts[some], counts[some]), owners(counts[some])
             found[wanted] = scores[places[wanted] - windows.firsts[some][column], :, column]
         return found
@@ -119,8 +132,8 @@ class Tagger:
 
     def _scored(
         self, symbols: np.ndarray, windows: _Windows, chosen: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The numbers and scores of the chosen windows, in batches of similar length."""
+    ) -> Iterator[_Scored]:
+        """The chosen windows, in batches of similar length."""
         widest = self.core + 2 * self.margin
         rows = sliding_window_view(np.pad(symbols, (0, widest)), widest)
         chosen = chosen[np.argsort(-windows.lengths[chosen], kind="stable")]
@@ -129,20 +142,25 @@ class Tagger:
             lengths = windows.lengths[some]
             batch = rows[windows.firsts[some], : lengths[0]].T.copy()
             batch[np.arange(lengths[0])[:, None] >= lengths] = PADDING
-            yield some, tag_scores(self.network, batch)
+            yield _Scored(some, tag_scores(self.network, batch))
 
-    def _gains(self, symbols: np.ndarray, windows: _Windows) -> np.ndarray:
-        """For each character, the most that any tag could add to a path in place of ``OUTSIDE``."""
+    def _gains(self, symbols: np.ndarray, windows: _Windows) -> tuple[np.ndarray, list[_Scored]]:
+        """For each character, the most that any tag could add to a path in place of ``OUTSIDE``.
+
+        Scores are returned too, but only those of the few windows in which something gains.
+        """
         moves = self.network.transitions - self.network.transitions[OUTSIDE, OUTSIDE]
         bonus = moves.max(axis=0) + np.maximum(moves[:, OUTSIDE], 0)
-        gains = np.empty(len(symbols), np.float32)
+        gains, gaining = np.empty(len(symbols), np.float32), []
         for some, scores in self._scored(symbols, windows, np.arange(len(windows.firsts))):
-            scores[:, 1:] += bonus[1:, None]
-            best = (scores[:, 1:].max(axis=1) - scores[:, OUTSIDE]).T
+            best = ((scores[:, 1:] + bonus[1:, None]).max(axis=1) - scores[:, OUTSIDE]).T
             firsts, sizes = windows.core_firsts[some], windows.core_lengths[some]
-            in_core = np.arange(len(scores)) - (firsts - windows.firsts[some])[:, None]
-            gains[ranges(firsts, sizes)] = best[(in_core >= 0) & (in_core < sizes[:, None])]
-        return gains
+            offsets = np.arange(len(scores)) - (firsts - windows.firsts[some])[:, None]
+            in_core = (offsets >= 0) & (offsets < sizes[:, None])
+            gains[ranges(firsts, sizes)] = best[in_core]
+            kept = (in_core & (best > -_SLACK)).any(axis=1)
+            gaining.append(_Scored(some[kept], scores[:, :, kept]))
+        return gains, gaining
 
 
 def train_tagger(
