@@ -73,11 +73,17 @@ def main_text(page: Page, template: Template) -> str:
     roles = _with_stand_ins(template, variable, elements)
     foreign = _surroundings(page, blocks, elements, roles)
     outside = _with_descendants(foreign, elements)
-    if template and all(block.owner in outside for block in variable):
-        # The template leaves nothing, so the host's pages are copies of one article.
+    volumes = _slot_volumes(roles)
+    if template and all(volumes.get(e.role, 0) < 1 for e in elements if e not in outside):
+        # The template leaves no slot, so the host's pages are copies of one article.
         return main_text(page, {})
+
+    least = _TIE_SHARE * max(volumes.values()) if template else 0
+    slots = [element for element in elements if element.role in volumes]
+    tied = [slot for slot in slots if volumes[slot.role] >= least] or slots
+    preferred = [slot for slot in tied if slot not in outside] or tied
     records = _with_descendants(_records(page, variable, elements, template), elements)
-    slot = _article_slot(page, variable, elements, roles, outside, records, bool(template))
+    slot = _article_slot(page, variable, elements, preferred, volumes, records)
 
     inside = {slot}
     for element in elements:
@@ -88,11 +94,10 @@ def main_text(page: Page, template: Template) -> str:
     if any(_is_running_text(block, records) for block in own):
         while own[-1].owner in records:
             own.pop()
-    own = set(own)
-    lines = [*_with_labels([block for block in blocks if block.owner in inside], own)][::-1]
+    lines = [*_with_labels([block for block in blocks if block.owner in inside], set(own))][::-1]
 
-    if not any(block.owner.tag == "h1" for block in lines):
-        before = variable[: variable.index(next(filter(own.__contains__, variable)))] if own else []
+    if own and not any(block.owner.tag == "h1" for block in own):
+        before = variable[: variable.index(own[0])]
         headlines = [b for b in before if b.owner.tag == "h1" and b.owner not in outside]
         lines[:0] = [block for block in headlines if block.unlinked_chars][-1:]
     return "\n".join(block.text for block in lines)
@@ -140,8 +145,7 @@ def _surroundings(
     mains = _subtree_totals(page, zip(elements, is_main, strict=True))
     unsuspected, found = {e.role for e in elements if not e.hint}, set()
     for e in elements:
-        share = chars[e] / max(chars[elements[0]], 1)
-        if mains[e] or share == 1 or ((headlines[e] or e.tag == "form") and share > 0.5):
+        if mains[e] or ((headlines[e] or e.tag == "form") and 2 * chars[e] > chars[elements[0]]):
             continue
         in_series = e.role not in unsuspected and _repeats(roles[e.role], roles)
         if (
@@ -157,17 +161,12 @@ def _article_slot(
     page: Page,
     blocks: list[TextBlock],
     elements: list[Element],
-    roles: Template,
-    outside: set[Element],
+    tied: list[Element],
+    volumes: Mapping[int, float],
     records: set[Element],
-    is_deduced: bool,
 ) -> Element:
-    """The container whose role has the most variable text across the host, or its whole."""
-    volumes = _slot_volumes(roles)
+    """Of slots with comparable text, that which looks most like an article; or the whole of it."""
     own = _subtree_totals(page, ((block.owner, block.unlinked_chars) for block in blocks))
-    slots = [e for e in elements if e.role in volumes and own[e]] or elements[:1]
-    least = is_deduced * _TIE_SHARE * max(volumes[e.role] for e in slots)
-
     articles = {}
     for element in elements:
         if element.parent in articles or element.tag == "article" and element.role in volumes:
@@ -177,10 +176,9 @@ def _article_slot(
     running = _subtree_totals(page, ((b.owner, _is_running_text(b, records)) for b in blocks))
 
     def merit(e: Element) -> tuple:
-        marks = (e not in outside, articles.get(e) in headed, e in in_main, running[e] > 0)
-        return *marks, volumes[e.role], own[e]
+        return articles.get(e) in headed, e in in_main, running[e] > 0, volumes[e.role], own[e]
 
-    slot = max((e for e in slots if volumes[e.role] >= least), key=merit)
+    slot = max(tied, key=merit)
     while slot.tag == "section" and slot.parent.parent:
         slot = slot.parent
     return articles.get(slot, slot)
@@ -210,8 +208,10 @@ def _slot_volumes(roles: Template) -> dict[int, float]:
 def _records(
     page: Page, blocks: list[TextBlock], elements: list[Element], template: Template
 ) -> set[Element]:
-    """What is built like readers' comments: a class with several fields and no heading, which
-    repeats inside another class and has a container to itself."""
+    """The elements that are built like readers' comments.
+
+    Their class has several fields and no heading, and repeats in a container of another class.
+    """
     fields = Counter(role.class_id for role in template.values() if role.kind >= FLOW)
     headings = _subtree_totals(page, ((b.owner, b.owner.tag in HEADINGS) for b in blocks))
     headed = {element.role for element in elements if headings[element]}

@@ -93,6 +93,16 @@ def test_whole_articles_come_without_comments_whatever_their_elements_are_called
     assert dict(extract_main_text(pages(spark, rows)).select("url", "text").collect()) == expected
 
 
+def test_a_page_without_an_article_has_no_text(spark):
+    def html(number, article):
+        return f"<div class=ad>{prose(number, 9)}</div>{article}<footer>{number}</footer>"
+
+    articles = ["", *(f"<article>{prose(f'a{n}', 9 * n)}</article>" for n in range(7))]
+    rows = [(n, "//empty.test", html(n, article)) for n, article in enumerate(articles)]
+    texts = extract_main_text(pages(spark, [*rows, (8, "//lone.test", html(8, ""))]))
+    assert sorted(row.page_id for row in texts.collect() if not row.text) == [0, 1, 8]
+
+
 def test_only_ordered_classes_form_the_template_and_they_nest(spark):
     def html(number):
         items = "".join(f"<li><h2>Price</h2>{number}.{n}</li>" for n in range(1 + number % 3))
