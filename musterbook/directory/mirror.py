@@ -55,7 +55,7 @@ def upsert_accounts(
     unless it has a column ``sightings``. A deleted account stays deleted.
 
     The accounts are materialized first. If Spark then measures them as few, it broadcasts them
-    and the mirror is not shuffled at all.
+    and the mirror is not shuffled at all. For a mirror in buckets, ``apply_changes`` does better.
     """
     if "sightings" not in accounts.columns:
         accounts = accounts.selectExpr("*", "1L AS sightings")

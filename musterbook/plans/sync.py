@@ -60,9 +60,9 @@ def run_sync(
     share of the live accounts than a given ``max_missing``.
 
     All four steps make up one change set, so the mirror's wide rows are read and written once.
-    It is committed last, together with a mark of the entries it has merged. A run that
-    stopped earlier starts over. One that finds its mark leaves out the merge, the only step that
-    would change anything a second time.
+    It is committed last, together with a mark of the entries it has merged. A run that stopped
+    earlier starts over. One that finds its mark leaves out the merge, the only step that would
+    change anything a second time.
     """
     _require_settings(source=source, target=target, as_of=as_of, mode=mode)
     if mode not in MODES:
