@@ -117,6 +117,7 @@ def repair_report(edits: DataFrame, conversations: DataFrame | None = None) -> D
         for some in batched(summaries, 10_000):
             yield pa.RecordBatch.from_pylist(list(some), to_arrow_schema(schema))
 
+    blocks = store(blocks)
     whole = blocks.where("is_whole").withColumn("repaired_sha256", F.sha2("lines", 256))
     parts = blocks.where("NOT is_whole").repartition("conv_id")
     long = parts.sortWithinPartitions("conv_id", "block").mapInArrow(summarise, schema)
