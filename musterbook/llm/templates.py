@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,17 +136,21 @@ def _equivalence_classes(parsed: DataFrame, min_pages: int, min_share: float) ->
 
 
 def _per_host(tokens: DataFrame, record: type, name: str) -> DataFrame:
-    """Each host's tokens as one JSON text, which a task need decode only once per batch."""
+    """Each host's tokens as one compressed value, which a task need decode only once per batch."""
+
+    @F.arrow_udf("binary")
+    def compressed(texts: pa.Array) -> pa.Array:
+        return pa.array([zstandard.compress(text.as_buffer()) for text in texts], pa.binary())
+
     listed = F.to_json(F.sort_array(F.collect_list(F.struct(*record._fields))))
-    return store(tokens.groupBy(F.col("host").alias("key")).agg(listed.alias(name)))
+    hosts = tokens.groupBy(F.col("host").alias("key")).agg(listed.alias(name))
+    return store(hosts.withColumn(name, compressed(name)))
 
 
-def _parsed(texts: pa.Array, record: Callable) -> Iterator[dict]:
-    coded = texts.fill_null("[]").dictionary_encode()
-    known = [
-        {fields["token"]: record(**fields) for fields in json.loads(text.as_py())}
-        for text in coded.dictionary
-    ]
+def _parsed(values: pa.Array, record: Callable) -> Iterator[dict]:
+    coded = values.fill_null(zstandard.compress(b"[]")).dictionary_encode()
+    listed = (json.loads(zstandard.decompress(value.as_py())) for value in coded.dictionary)
+    known = [{fields["token"]: record(**fields) for fields in tokens} for tokens in listed]
     return map(known.__getitem__, coded.indices.to_pylist())
 
 
