@@ -30,6 +30,8 @@ def manager_updates(mirror: DataFrame, changes: DataFrame, was_resolved: bool) -
     """
     links = mirror.select(*_LINKS)
     changes = changes.select(*(name for name in _LINKS if name in changes.columns))
+    # A row with nothing but its username, such as an avatar check leaves, changes no link.
+    changes = changes.dropna(thresh=2)
     askers = candidates = after = apply_changes(links, changes)
     if was_resolved:
         touched = links.join(changes, "username", "semi")

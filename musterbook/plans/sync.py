@@ -63,6 +63,9 @@ def run_sync(
     It is committed last, together with a mark of the entries it has merged. A run that stopped
     earlier starts over. One that finds its mark leaves out the merge, the only step that would
     change anything a second time.
+
+    If the last job left the managers resolved, an incremental run looks up only the accounts whose
+    manager can have changed. A full run always resolves them all.
     """
     _require_settings(source=source, target=target, as_of=as_of, mode=mode)
     if mode not in MODES:
@@ -82,7 +85,10 @@ def run_sync(
     ) as (_, verdicts):
         with _unmerged(job, store, MODES[mode], f"{mode}_sync", as_of) as (accounts, progress):
             state = materialize(_merged_state(before, accounts))
-            changes = _change_set(state, snapshot, verdicts.result(), as_of)
+            state = _flagged(state, snapshot, verdicts.result(), as_of)
+    if mode == "incremental" and store.managers_resolved:
+        return store.apply_and_resolve(materialize(_change_set(state).drop("manager")), **progress)
+    changes = _change_set(managers.resolve_managers(state))
     return store.apply(changes, managers_resolved=True, **progress)
 
 
@@ -281,15 +287,20 @@ def _merged_state(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return mirror.apply_changes(narrow, seen)
 
 
-def _change_set(
+def _flagged(
     state: DataFrame, snapshot: DataFrame, verdicts: DataFrame | None, as_of: date
 ) -> DataFrame:
-    """Settle avatars, deletions and managers, and keep the accounts that any step has touched."""
+    """The state with avatars and deletions settled."""
     if verdicts is not None:
         state = flags_by_verdict(state, verdicts, as_of)
-    state = managers.resolve_managers(mirror.soft_delete(state, snapshot, as_of))
+    return mirror.soft_delete(state, snapshot, as_of)
+
+
+def _change_set(state: DataFrame) -> DataFrame:
+    """The accounts that any step has touched, with nulls where their state is as before."""
     touched = f"seen IS NOT NULL OR before IS DISTINCT FROM struct({', '.join(_STATE)})"
-    return state.where(touched).select("username", "seen.*", *_STATE)
+    news = (f"nullif({name}, before.{name}) AS {name}" for name in _STATE)
+    return state.where(touched).selectExpr("username", "seen.*", *news)
 
 
 def _verdicts_if_due(job: Job, store: MirrorStore, as_of: date) -> DataFrame | None:

@@ -122,6 +122,41 @@ def test_a_stream_joins_the_whole_mirror_only_after_another_job_has_changed_it(s
     assert manager_after(entry(3, "colleague")) == "acting"
 
 
+def test_a_later_incremental_sync_resolves_by_the_delta_what_the_whole_join_would(
+    spark, sample_dir, tmp_path
+):
+    resolved = materialize(resolve_managers(Tables(spark, sample_dir).mirror))
+
+    def synced(is_marked):
+        target = str(tmp_path / f"marked {is_marked}")
+        MirrorStore(Job(spark, sample_dir, target)).store(resolved, managers_resolved=is_marked)
+        with patch.object(sync.managers, "resolve_managers", wraps=resolve_managers) as whole_join:
+            with noting_writes() as written:
+                mirror = by_key(sync.sync_cycle(spark, sample_dir, target))
+        assert whole_join.called != is_marked
+        (wide,) = (rows for rows in written if " info#" in physical_plan(rows))
+        assert not any(" info#" in shuffle for shuffle in operators(wide, "Exchange"))
+        assert by_key(sync.sync_cycle(spark, sample_dir, target)) == mirror
+        return mirror
+
+    by_delta = synced(True)
+    assert by_delta == synced(False)
+    assert any(by_delta[name].manager != row.manager for name, row in by_key(resolved).items())
+
+
+def test_a_sync_passes_on_a_leavers_reports_and_only_a_full_one_looks_at_everyone(spark, tmp_path):
+    accounts = [account(name, distinguishedname="CN=boss") for name in ("boss", "deputy")]
+    accounts += [account("ann", managerdn="CN=boss", manager="boss", distinguishedname="CN=ann")]
+    accounts += [account("bob", managerdn="CN=ann", manager="stale")]
+    listing = [entry(seq, name) for seq, name in enumerate(["deputy", "ann", "bob"])]
+    folder = write_tables(tmp_path, account_mirror=accounts, directory_snapshot=listing)
+    store = MirrorStore(Job(spark, folder, folder))
+    store.store(store.current(), managers_resolved=True)
+    for job, of_bob in ((sync.sync_cycle, "stale"), (sync.sync_cycle_full, "ann")):
+        mirror = by_key(job(spark, folder, folder))
+        assert (mirror["ann"].manager, mirror["bob"].manager) == ("deputy", of_bob)
+
+
 def test_a_later_check_hashes_only_the_payloads_that_have_no_verdict(spark, tmp_path):
     def pictures(**contents):
         urls = {name: picture_url(name) for name in contents} | {"stock": PLACEHOLDER_URL}
