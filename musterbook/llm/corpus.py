@@ -10,6 +10,7 @@ A document is a row with an integer ``doc_id`` and a ``text``. Unless an operato
   result column gives way to it.
 """
 
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -48,13 +49,13 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if size < cores * _SMALL_TABLE_BYTES_PER_CORE else table
 
 
-def store(rows: DataFrame, *divided_by: str) -> DataFrame:
+def store(rows: DataFrame, *divided_by: str, then: Iterable[DataFrame] = ()) -> DataFrame:
     """``materialize`` for steps as large as the corpus, whose rows may hold megabytes.
 
     The step's shuffle files are dropped once it is written, since nothing can need them again.
     """
     with temporary_setting(rows.sparkSession, _DROP_FINISHED_SHUFFLES, "true"):
-        return materialize(rows, *divided_by, **_FOR_LARGE_ROWS)
+        return materialize(rows, *divided_by, then=then, **_FOR_LARGE_ROWS)
 
 
 def bounded_sample(rows: DataFrame, lot: Column, most: int) -> pa.Table:

@@ -4,13 +4,15 @@ Each value raises three counters of one shard. If any of them ends at 1, no othe
 Every task sketches its own rows, and the sketches add up shard by shard, so a value that fills a
 third of the table costs each task three counters. The shards grow in number with the table.
 
-Of a merged counter, probes need only the bit that says "2 or more". Where those bits exceed what
-may be broadcast, shards are laid over each other. Fewer rows are then cleared, but never a repeat.
+Of a merged counter, probes need only the bit that says "2 or more". Those bits are broadcast while
+they are few enough. Beyond that, the hashes are shuffled to their shards instead, and the wide rows
+behind the uncleared ones are picked out in waves, each with a small filter of its own. So a table
+of any size has the same share of its unique rows cleared.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from operator import and_, itemgetter
 
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import compress, decompress
 from musterbook.llm.corpus import store
+from musterbook.workspace import release
 
 _CELL_BITS = 20
 _CELLS = 1 << _CELL_BITS
@@ -36,41 +39,79 @@ class SketchSize:
     counters_per_row: float = 16
     max_broadcast_bytes: int = 64 << 20
 
+    def shards(self, rows: int) -> int:
+        return int(rows * self.counters_per_row // _CELLS) + 1
+
+    @property
+    def broadcast_shards(self) -> int:
+        return max(self.max_broadcast_bytes // SHARD_BYTES, 1)
+
 
 @dataclass(frozen=True)
 class RepeatSketch:
-    """The stored ``bits`` of the counters at 2 or more, as one row for each of the ``layers``."""
+    """The stored ``bits`` of the high counters, as one row for each of the ``layers``.
+
+    Where there are fewer layers than shards, shards lie over each other. Fewer rows are then
+    cleared, but never a repeat.
+    """
 
     bits: DataFrame
     shards: int
     layers: int
+    is_broadcast: bool
 
     def possible_repeats(self, rows: DataFrame, value_hash: Column) -> DataFrame:
-        """The rows that the sketch does not clear. None is shuffled."""
+        """The rows that the sketch does not clear. If it ``is_broadcast``, none is shuffled."""
 
         def is_high(shift: int) -> Column:
             cell = F.shiftrightunsigned(value_hash, shift).bitwiseAND(_CELLS - 1).cast("int")
             return F.getbit(self.bits["words"][F.shiftright(cell, 6)], cell % 64) == 1
 
         same_layer = _shard(value_hash, self.shards) % self.layers == self.bits["layer"]
-        # The layers have at most SketchSize.max_broadcast_bytes.
-        bits = F.broadcast(self.bits)
+        # Broadcast layers have at most SketchSize.max_broadcast_bytes.
+        bits = self.bits.hint("broadcast" if self.is_broadcast else "shuffle_hash")
         return rows.join(bits, reduce(and_, map(is_high, _SHIFTS), same_layer), "left_semi")
 
 
-def sketch_repeats(rows: DataFrame, value_hash: Column, size: SketchSize) -> RepeatSketch:
-    """Count a 64-bit hash over ``rows``, which are read twice and so should be a stored step."""
-    shards = int(rows.count() * size.counters_per_row // _CELLS) + 1
-    layers = min(shards, max(size.max_broadcast_bytes // SHARD_BYTES, 1))
+def sketch_repeats(
+    rows: DataFrame, value_hash: Column, size: SketchSize, fold: bool = True, least: int = 2
+) -> RepeatSketch:
+    """Count a 64-bit hash over ``rows``, which are read twice and so should be a stored step.
+
+    A counter is high from ``least`` on, which is 1 or 2. To ``fold`` a sketch is to lay its shards
+    over each other until it may be broadcast.
+    """
+    shards = size.shards(rows.count())
+    layers = min(shards, size.broadcast_shards) if fold else shards
     hashes = rows.select(_shard(value_hash, shards).alias("shard"), value_hash.alias("hash"))
     sketches = hashes.mapInArrow(_sketch, "shard bigint, counters binary")
     merged = (
         sketches.withColumn("layer", F.col("shard") % layers)
         .repartition("layer")
-        .sortWithinPartitions("shard")
-        .mapInArrow(_merge, "layer bigint, words array<bigint>")
+        .sortWithinPartitions("layer", "shard")
+        .mapInArrow(partial(_merge, least), "layer bigint, words array<bigint>")
     )
-    return RepeatSketch(store(merged), shards, layers)
+    return RepeatSketch(store(merged), shards, layers, layers <= size.broadcast_shards)
+
+
+def pick_in_waves(
+    rows: DataFrame, wanted: DataFrame, value_hash: Column, origin: Column, size: SketchSize
+) -> Iterator[DataFrame]:
+    """In parts, the ``rows`` with the hash and ``origin`` of a ``wanted`` one, and few others.
+
+    The origins, which are hashes too, are dealt into so many waves that a filter of each one's
+    wanted hashes may be broadcast. A wave reads only its own origins' rows, and shuffles none.
+    Each part has to be computed before the next is taken.
+    """
+    pairs = store(wanted.select(value_hash.alias("hash"), origin.alias("origin")).distinct())
+    waves = -(-size.shards(pairs.count()) // size.broadcast_shards)
+    dealt = pairs.select("hash", F.pmod("origin", F.lit(waves)).alias("wave"))
+    hashes = store(dealt.hint("rebalance", "wave"), "wave")
+    for wave in range(waves):
+        members = sketch_repeats(hashes.where(F.col("wave") == wave), F.col("hash"), size, least=1)
+        yield members.possible_repeats(rows.where(F.pmod(origin, F.lit(waves)) == wave), value_hash)
+        release(members.bits)
+    release(pairs, hashes)
 
 
 def _shard(value_hash: Column, shards: int) -> Column:
@@ -99,15 +140,15 @@ def _sparse_counters(raised: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards, "counters": pa.array(packed, pa.binary())})
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up sketches that arrive in order of shard, holding one shard's counters at a time."""
-    layers = {}
+def _merge(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up sketches that arrive by layer and shard, holding one shard's counters at a time."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    for (layer, _), sketches in groupby(rows, itemgetter("layer", "shard")):
-        counters = np.zeros(_CELLS, np.int64)
-        for sketch in sketches:
-            gaps, values = decompress(sketch["counters"])
-            counters[np.cumsum(gaps)] += values
-        layers[layer] = layers.get(layer, 0) | np.packbits(counters > 1, bitorder="little")
-    for layer, bits in layers.items():
+    for layer, of_layer in groupby(rows, itemgetter("layer")):
+        bits = np.zeros(SHARD_BYTES, np.uint8)
+        for _, sketches in groupby(of_layer, itemgetter("shard")):
+            counters = np.zeros(_CELLS, np.int64)
+            for sketch in sketches:
+                gaps, values = decompress(sketch["counters"])
+                counters[np.cumsum(gaps)] += values
+            bits |= np.packbits(counters >= least, bitorder="little")
         yield pa.record_batch({"layer": [layer], "words": [bits.view("<i8")]})

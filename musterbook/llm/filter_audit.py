@@ -23,7 +23,7 @@ from musterbook.llm.corpus import (
     store,
     whole_text,
 )
-from musterbook.llm.counting_bloom import SketchSize, sketch_repeats
+from musterbook.llm.counting_bloom import SketchSize, pick_in_waves, sketch_repeats
 from musterbook.workspace import release
 
 # Six filters have 720 orders, which make 4,320 rows for each part.
@@ -37,6 +37,7 @@ def audit_filters(
     labels: DataFrame | None = None,
     part: str = "source",
     sketch: SketchSize = SketchSize(),
+    origin: Column | None = None,
 ) -> DataFrame:
     """One row for each ``part``, ``filter_order`` and ``step`` (from 1), zeros included.
 
@@ -51,6 +52,10 @@ def audit_filters(
     - ``shapley``: removed by its filter, summed over all orders. Divided by their number, this is
       the filter's Shapley value.
 
+    ``origin`` is a value by which a scan can skip documents, such as the path of their file. It
+    changes no result, but without it the prepass clears ever fewer texts once its sketch is too
+    large to broadcast.
+
     A null part counts as the empty one, and a null text equals an empty one. Every row counts,
     repeated or not, but rows with the same id are no duplicates of each other. A null id is neither
     smaller nor larger than any, and has no label. Of several labels for an id, any 1 counts. An
@@ -60,7 +65,7 @@ def audit_filters(
     letters = {name for name in names if len(name) == 1 and name.isalpha()}
     if not len(letters) == len(names) <= MAX_FILTERS:
         raise ValueError(f"name at most {MAX_FILTERS} filters, each by a letter of its own")
-    masks = failure_masks(documents, list(failures.values()), part, sketch)
+    masks = failure_masks(documents, list(failures.values()), part, sketch, origin)
     return order_table(mask_counts(masks, labels), "".join(names))
 
 
@@ -69,17 +74,21 @@ def failure_masks(
     failures: list[Column],
     part: str = "source",
     sketch: SketchSize = SketchSize(),
+    origin: Column | None = None,
 ) -> DataFrame:
     """``(doc_id, part, mask)`` for each row: a bit for each failure, then one for a duplicate."""
     bits = (F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(failures))
+    origins = [] if origin is None else [F.xxhash64(origin).alias("origin")]
     profiles = store(
         documents.select(
             document_key().alias("key"),
             whole_text(part).alias("part"),
             sum(bits, F.lit(0)).alias("mask"),
+            *origins,
         )
     )
-    flagged = attach_each(profiles, _duplicates(documents, profiles, sketch), F.col("key"))
+    texts = documents.select(document_id(), whole_text().alias("text"), *origins)
+    flagged = attach_each(profiles, _duplicates(texts, profiles, sketch), F.col("key"))
     mask = F.col("mask") + F.when(F.col("is_duplicate"), 1 << len(failures)).otherwise(0)
     return flagged.select("key.doc_id", "part", mask.alias("mask"))
 
@@ -134,22 +143,26 @@ def order_table(counts: DataFrame, names: str) -> DataFrame:
     )
 
 
-def _duplicates(documents: DataFrame, profiles: DataFrame, size: SketchSize) -> DataFrame:
+def _duplicates(texts: DataFrame, profiles: DataFrame, size: SketchSize) -> DataFrame:
     """``(key, is_duplicate)`` of the documents whose text one with a smaller id has."""
-    text_hash, has_id = F.col("key.text_hash"), "key.doc_id IS NOT NULL"
-    keys = profiles.where(has_id).select("key")
-    sketch = sketch_repeats(keys, text_hash, size)
-    texts = documents.select(document_id(), whole_text().alias("text")).dropna(subset="doc_id")
-    texts = computed_once(texts, "text_hash", F.xxhash64("text"))
-    # Each task keeps one row of a text, however many copies it has read.
-    firsts = (
-        sketch.possible_repeats(texts, F.col("text_hash"))
-        .groupBy("text_hash", "text")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .select(document_key().alias("key"))
-    )
-    later = sketch.possible_repeats(keys, text_hash).distinct()
-    later = later.join(firsts.hint("shuffle_hash"), "key", "anti")
+    text_hash = F.col("text_hash")
+    texts = computed_once(texts.dropna(subset="doc_id"), "text_hash", F.xxhash64("text"))
+    keys = profiles.where("key.doc_id IS NOT NULL").withColumn("text_hash", F.col("key.text_hash"))
+    sketch = sketch_repeats(keys, text_hash, size, fold="origin" not in texts.columns)
+    suspects = sketch.possible_repeats(keys.drop("part", "mask"), text_hash)
+    if sketch.is_broadcast:
+        candidates = sketch.possible_repeats(texts, text_hash)
+    else:
+        suspects = store(suspects)
+        waves = map(_least_ids, pick_in_waves(texts, suspects, text_hash, F.col("origin"), size))
+        candidates = store(next(waves), then=waves)
+    firsts = _least_ids(candidates).select(document_key().alias("key"))
+    later = suspects.select("key").distinct().join(firsts.hint("shuffle_hash"), "key", "anti")
     duplicates = store(later.withColumn("is_duplicate", F.lit(True)))
-    release(sketch.bits)
+    release(sketch.bits, suspects, candidates)
     return duplicates
+
+
+def _least_ids(texts: DataFrame) -> DataFrame:
+    """Each task sends one row of a text, however many copies it has read."""
+    return texts.groupBy("text_hash", "text").agg(F.min("doc_id").alias("doc_id"))

@@ -156,7 +156,8 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
         "C": F.regexp_count(text, F.lit("[A-Z]")) * 100.0 > F.length(text) * 5.0,
         "D": text.rlike("[#$%&*|]"),
     }
-    return audit_filters(documents, failures, "E", read_table(spark, folder, "labels"))
+    labels, file = read_table(spark, folder, "labels"), documents.metadataColumn("_metadata")
+    return audit_filters(documents, failures, "E", labels, origin=file["file_path"])
 
 
 QUERIES = {

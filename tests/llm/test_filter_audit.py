@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook.definitions import sql_definition
-from musterbook.llm.counting_bloom import SHARD_BYTES, SketchSize, sketch_repeats
+from musterbook.llm.counting_bloom import SHARD_BYTES, SketchSize, pick_in_waves, sketch_repeats
 from musterbook.llm.filter_audit import audit_filters
 from musterbook.llm.queries import filter_interactions
 from tests.llm.support import ODD_ROWS, documents, in_any_order, with_clashing_columns
 from tests.support.compare import assert_matches_sql
 from tests.support.plans import operators
 
+# Some forty rows make this sketch too large to broadcast.
+OVERSIZED = SketchSize(1 << 16, 2 * SHARD_BYTES)
+
 
 def run_every_order(rows, labels):
     """Apply the filters one after another: S fails short texts, X those with an x, E copies."""
@@ -45,18 +48,21 @@ def run_every_order(rows, labels):
         yield from ((part, *step, shapley[step[0][step[1] - 1]]) for step in steps)
 
 
-@pytest.mark.parametrize("size", [SketchSize(), SketchSize(1 << 16, 2 * SHARD_BYTES)])
-def test_the_audit_equals_running_every_order_on_odd_rows(spark, size):
+@pytest.mark.parametrize(
+    ("size", "origin"), [(SketchSize(), None), (OVERSIZED, None), (OVERSIZED, "source")]
+)
+def test_the_audit_equals_running_every_order_on_odd_rows(spark, size, origin):
     dice = random.Random(1)
     texts = ("".join(dice.choices("abx", k=dice.randrange(5))) for _ in range(80))
     rows = [*ODD_ROWS, *((n, text, dice.choice(["a", "", None])) for n, text in enumerate(texts))]
     labels = [(dice.choice([None, *range(108)]), *dice.choices([0, 1, None], k=2)) for _ in rows]
     audit = audit_filters(
-        with_clashing_columns(documents(spark, rows)),
+        with_clashing_columns(documents(spark, rows)).withColumn("origin", F.lit("mine")),
         {"S": F.length("text") < 3, "X": F.col("text").contains("x")},
         "E",
         spark.createDataFrame(labels, "doc_id int, quality int, toxic int"),
         sketch=size,
+        origin=origin and F.col(origin),
     )
     assert in_any_order(audit.collect()) == in_any_order(run_every_order(rows, labels))
 
@@ -68,7 +74,7 @@ def test_the_five_filters_meet_their_definition_at_their_limits(spark, tmp_path)
     texts = [words(49, 49), f" {words(50, 50)}", words(100, 64), words(100, 65), "a|b", None, ""]
     texts += ["A" + "é" * 19, "A" + "𠮷" * 18, "x" * 100_000, "a\xa0" * 60, "A" + "é" * 19]
     table = {"doc_id": range(len(texts)), "text": texts, "source": map(str, range(len(texts)))}
-    pq.write_table(pa.table(table), tmp_path / "documents.parquet")
+    pq.write_table(pa.table(table | {"_metadata": texts}), tmp_path / "documents.parquet")
     labels = pa.table({"doc_id": [0, 4], "quality": [1, 0], "toxic": [0, 1]})
     pq.write_table(labels, tmp_path / "labels.parquet")
     audit = filter_interactions(spark, str(tmp_path))
@@ -93,6 +99,35 @@ def test_the_sketch_clears_most_unique_rows_and_never_a_repeat(spark, limit, mos
     assert after == before
 
 
+def test_a_sketch_too_large_to_broadcast_clears_as_many_rows(spark):
+    rows = spark.range(0, 1_200_000, 1, 5).selectExpr("if(id % 3 = 0, 0, id) AS value")
+    size = SketchSize(max_broadcast_bytes=SHARD_BYTES)
+
+    def uncleared(fold):
+        sketch = sketch_repeats(rows, F.xxhash64("value"), size, fold)
+        possible = sketch.possible_repeats(rows, F.xxhash64("value"))
+        assert bool(operators(possible, "BroadcastExchange")) == fold
+        counts = dict(possible.groupBy(F.col("value") == 0).count().collect())
+        assert counts[True] == 400_000
+        return counts[False] / 800_000
+
+    assert uncleared(fold=False) < 0.005 < uncleared(fold=True)
+
+
+def test_waves_pick_all_wanted_rows_and_open_each_file_once(spark, tmp_path):
+    spark.range(0, 40_000, 1, 20).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    rows = rows.select("id", F.xxhash64("_metadata.file_path").alias("file"))
+    size, picked, opened = SketchSize(1024, SHARD_BYTES), [], []
+    for wave in pick_in_waves(rows, rows.where("id % 10 = 0"), F.xxhash64("id"), rows.file, size):
+        assert not operators(wave, "Exchange")
+        scan = wave._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        opened.append(sum(len(task.files()) for task in scan.inputRDD().partitions()))
+        picked += [row.id for row in wave.collect()]
+    assert (len(opened), sum(opened)) == (4, 20)
+    assert set(picked) >= set(range(0, 40_000, 10)) and len(picked) < 4100
+
+
 @pytest.mark.parametrize("names", [["E"], ["AB"], list("ABCDFG")])
 def test_filters_need_few_and_different_letters(spark, names):
     with pytest.raises(ValueError, match="letter of its own"):
