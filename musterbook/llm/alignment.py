@@ -59,6 +59,13 @@ class Passage(NamedTuple):
     edits: int
 
 
+class Chain(NamedTuple):
+    """Which passage to take through each of some blocks, and the ``whole`` that they make."""
+
+    choices: tuple[int, ...]
+    whole: Passage
+
+
 class Aligner:
     """Aligns coded turns. It remembers recent stretches, since most conversations are alike."""
 
@@ -140,20 +147,24 @@ def banded_alignment(turns: str, target: str, spare: int, costs: EditCosts) -> A
     return Alignment(cost, "".join(audit))
 
 
-def cheapest_chain(blocks: Sequence[Sequence[Passage]], costs: EditCosts) -> Iterator[int]:
-    """Which passage to take through each block of a conversation, each listing its own by audit."""
-    remaining = [{phase: costs.insert * len(CLOSING[phase]) for phase in PHASES}]
-    for passages in reversed(blocks):
-        before = dict.fromkeys(PHASES, inf)
-        for way in passages:
-            before[way.entry] = min(before[way.entry], way.cost + remaining[-1][way.exit])
-        remaining.append(before)
-    phase = START
-    for passages, after in zip(blocks, remaining[-2::-1], strict=True):
-        totals = [way.cost + after[way.exit] if way.entry == phase else inf for way in passages]
-        choice = totals.index(min(totals))
-        phase = passages[choice].exit
-        yield choice
+def cheapest_chains(blocks: Sequence[Sequence[Passage]]) -> list[Chain]:
+    """The best passage through consecutive blocks, from each phase to each that it can reach.
+
+    Each block lists its passages by audit. The chains are in that order too, so they can stand for
+    one longer block.
+    """
+    best = {(phase, phase): (0, (), 0) for phase in PHASES}
+    for passages in blocks:
+        before, best = best, {}
+        for (entry, phase), (cost, choices, edits) in before.items():
+            for choice, way in enumerate(passages):
+                if way.entry == phase:
+                    longer = (cost + way.cost, (*choices, choice), edits + way.edits)
+                    best[entry, way.exit] = min(longer, best.get((entry, way.exit), longer))
+    return sorted(
+        Chain(choices, Passage(*phases, cost, edits))
+        for phases, (cost, choices, edits) in best.items()
+    )
 
 
 def _targets(entry: str, longest: int) -> Iterator[str]:

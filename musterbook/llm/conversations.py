@@ -4,13 +4,13 @@ Spark orders the turns, finds their faults and gathers them in blocks of bounded
 one letter per turn (see ``alignment``), and Spark applies the edits to the texts.
 
 An ordinary conversation is one block and is shuffled once. A longer one is ordered by ranges, and
-its blocks are aligned in parallel from each phase of the grammar. Only their costs meet in one
-place, to choose the phase at each cut.
+its blocks are aligned in parallel from each phase of the grammar. Their costs are joined up a tree
+of bounded fan-in, and the phase at each cut is handed down it, so no group grows with the length.
 """
 
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import batched, groupby
+from itertools import accumulate, batched, groupby
 from math import inf
 from operator import itemgetter
 
@@ -28,7 +28,7 @@ from musterbook.llm.alignment import (
     Aligner,
     EditCosts,
     Passage,
-    cheapest_chain,
+    cheapest_chains,
 )
 from musterbook.llm.corpus import store
 from musterbook.operators.joins import lookup
@@ -43,8 +43,10 @@ _COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _ROLES = {"u": "user", "a": "assistant"}
 
 _EDITS = "array<struct<edit: string, source: int, role: string>>"
-_PASSAGES = "array<struct<entry: string, exit: string, cost: bigint, edits: bigint, audit: string>>"
-_CHOICES = "array<struct<block: bigint, choice: int, first_step: bigint, closing: string>>"
+_PASSAGE = "entry: string, exit: string, cost: bigint, edits: bigint"
+_PASSAGES = f"array<struct<{_PASSAGE}, audit: string>>"
+_CHAINS = f"array<struct<{_PASSAGE}, links: array<struct<choice: int, steps_before: bigint>>>>"
+_MAX_FAN_IN = 256
 
 
 def repair_conversations(
@@ -75,11 +77,12 @@ def repair_conversations(
         "string(text) AS text",
         "coalesce(nullif(left(role, 1), ''), ' ') AS initial",
     )
-    long = store(rows.groupBy("key").count().where(F.col("count") > block_turns).select("key"))
-    if long.isEmpty():
+    sizes = store(rows.groupBy("key").count().where(F.col("count") > block_turns))
+    long, (longest,) = sizes.select("key"), sizes.agg(F.max("count")).first()
+    if longest is None:
         return _applied(_edit_whole(rows, costs, block_turns), costs)
     short = _edit_whole(lookup(rows, long, "key", how="anti"), costs, block_turns)
-    divided = _edit_in_blocks(lookup(rows, long, "key", how="semi"), costs, block_turns)
+    divided = _edit_in_blocks(lookup(rows, long, "key", how="semi"), costs, block_turns, longest)
     return _applied(short.unionByName(divided), costs)
 
 
@@ -151,8 +154,8 @@ def _edit_whole(rows: DataFrame, costs: EditCosts, block_turns: int) -> DataFram
     return blocks.select("conv_id", "turns", F.expr("0L AS first_step"), edits)
 
 
-def _edit_in_blocks(rows: DataFrame, costs: EditCosts, block_turns: int) -> DataFrame:
-    """The blocks of conversations of any length."""
+def _edit_in_blocks(rows: DataFrame, costs: EditCosts, block_turns: int, longest: int) -> DataFrame:
+    """The blocks of conversations, the ``longest`` of which has so many turns."""
     placed = store(scan_in_order(rows, "key", _ORDER, previous=_PREVIOUS, position="position"))
     said = placed.selectExpr("*", "key.conv_id", "struct(key, role, text) AS saying")
     firsts = said.groupBy("saying").agg(F.min("position").alias("first_position"))
@@ -166,24 +169,61 @@ def _edit_in_blocks(rows: DataFrame, costs: EditCosts, block_turns: int) -> Data
         )
         return sorted(ways, key=itemgetter(-1))
 
-    def choose(_: Aligner, listed: list[list[dict]]) -> list[tuple]:
-        ways, chosen, step = [[Passage(**way) for way in block] for block in listed], [], 0
-        for block, choice in enumerate(cheapest_chain(ways, costs)):
-            way = ways[block][choice]
-            chosen.append((block, choice, step, CLOSING[way.exit] * (block == len(ways) - 1)))
-            step += way.edits
-        return chosen
-
     ways = _per_row(passages, _PASSAGES, costs, "codes")
     blocks = store(blocks.withColumns({"key": F.struct("conv_id"), "ways": ways}))
-    bare = F.transform("ways", lambda way: way.dropFields("audit")).alias("ways")
-    listed = blocks.groupBy("key").agg(F.collect_list(F.struct("block", bare)).alias("blocks"))
-    choices = _per_row(choose, _CHOICES, costs, F.sort_array("blocks")["ways"])
+    fan_in = min(max(block_turns, 2), _MAX_FAN_IN)
+    blocks = _with_choices(blocks, costs, -(-longest // block_turns), fan_in)
     way = F.col("ways")[F.col("choice")]
     chosen = ("codes", way["entry"], F.concat(way["audit"], "closing"))
     edits = _per_row(lambda _, *values: _edits(*values), _EDITS, costs, *chosen).alias("edits")
-    joined = blocks.join(listed.select("key", F.inline(choices)), ["key", "block"])
-    return joined.select("conv_id", "turns", "first_step", edits)
+    return blocks.select("conv_id", "turns", "first_step", edits)
+
+
+def _with_choices(blocks: DataFrame, costs: EditCosts, most: int, fan_in: int) -> DataFrame:
+    """Add each block's ``choice`` among its ``ways``, its ``first_step`` and its ``closing`` edits.
+
+    No conversation has more than ``most`` blocks. Every ``fan_in`` of them are joined into a longer
+    one, and what is chosen for that settles theirs.
+    """
+    if most == 1:
+        closing = " ".join(f"WHEN '{phase}' THEN '{edits}'" for phase, edits in CLOSING.items())
+        closing = f"CASE way.exit {closing} END"
+        best = f"""array_min(transform(ways, (way, choice) -> struct(
+            way.entry != '{START}' AS is_barred,
+            way.cost + {costs.insert}L * length({closing}) AS cost,
+            named_struct('choice', choice, 'first_step', 0L, 'closing', {closing}) AS chosen)))"""
+        return blocks.selectExpr("*", f"inline(array({best}.chosen))")
+
+    bare = F.transform("ways", lambda way: way.dropFields("audit", "links")).alias("ways")
+    listed = (
+        blocks.select("key", F.struct("block", bare).alias("member"))
+        .groupBy("key", F.expr(f"member.block div {fan_in} AS block"))
+        .agg(F.sort_array(F.collect_list("member"))["ways"].alias("members"))
+    )
+    chains = _per_row(lambda _, members: _chains(members), _CHAINS, costs, "members")
+    longer = store(listed.select("key", "block", chains.alias("ways")))
+    choices = (
+        _with_choices(longer, costs, -(-most // fan_in), fan_in)
+        .selectExpr("key", "block", "first_step", "closing", "ways[choice].links AS links")
+        .selectExpr("*", "size(links) AS members", "posexplode(links) AS (place, link)")
+        .selectExpr(
+            "key",
+            f"block * {fan_in} + place AS block",
+            "link.choice",
+            "first_step + link.steps_before AS first_step",
+            "if(place = members - 1, closing, '') AS closing",
+        )
+    )
+    return blocks.join(choices.hint("shuffle_hash"), ["key", "block"])
+
+
+def _chains(members: list[list[dict]]) -> list[tuple]:
+    """The ways through some blocks, each with the choice and the first step that it gives them."""
+    blocks, ways = [[Passage(**way) for way in member] for member in members], []
+    for choices, whole in cheapest_chains(blocks):
+        edits = (block[choice].edits for block, choice in zip(blocks, choices, strict=True))
+        ways.append((*whole, list(zip(choices, accumulate(edits, initial=0), strict=False))))
+    return ways
 
 
 def _blocks(placed: DataFrame, block_turns: int) -> DataFrame:

@@ -4,11 +4,18 @@ import hashlib
 import heapq
 import random
 import re
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 
 import pytest
 
-from musterbook.llm.alignment import Aligner, EditCosts, banded_alignment
+from musterbook.llm.alignment import (
+    PHASES,
+    Aligner,
+    EditCosts,
+    Passage,
+    banded_alignment,
+    cheapest_chains,
+)
 from musterbook.llm.conversations import repair_conversations, repair_report
 from tests.llm.support import in_any_order, with_clashing_columns
 from tests.support.rows import tuples
@@ -94,6 +101,27 @@ def test_a_band_leaves_out_the_alignments_beyond_it():
     assert banded_alignment(shifted, target, 1, EditCosts()) == (7, "I" + "K" * 9 + "D")
 
 
+@pytest.mark.parametrize("costs", [EditCosts(), EditCosts(1, 1, 1, 0)])
+def test_joined_blocks_have_the_passages_of_one_long_block_in_the_same_order(costs):
+    dice, aligner = random.Random(3), Aligner(costs)
+
+    def passages(codes):
+        ways = (
+            (audit, Passage(entry, after, cost, len(audit)))
+            for entry in PHASES
+            for after, (cost, audit) in aligner.through("".join(codes), entry).items()
+        )
+        return [way for _, way in sorted(ways)]
+
+    def by_entry(ways):
+        return sorted(ways, key=lambda way: way.entry)
+
+    for _ in range(80):
+        codes = dice.choices("suaoSUAxx", k=dice.randrange(1, 20))
+        chains = cheapest_chains([passages(block) for block in batched(codes, dice.randint(1, 4))])
+        assert by_entry(chain.whole for chain in chains) == by_entry(passages(codes))
+
+
 def test_the_edits_carry_the_repaired_turns(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 3, "assistant", "Hello! "), (1, 4, "assistant", " ")]
     rows += [(1, 5, "tool", "Why?"), (1, 6, "agent", "Because")]
@@ -137,11 +165,11 @@ def test_a_conversation_of_many_blocks_is_repaired_as_if_it_were_one(spark):
         "if(id % 2 = 0 OR xxhash64(id) % 9 = 0, 'user', 'assistant') AS role",
         "concat(id, if(xxhash64(id) % 7 = 0, '', '.')) AS text",
     )
-    divided, whole = (
+    in_levels, divided, whole = (
         repair_report(repair_conversations(table, EditCosts(2, 3, 2), block_turns)).collect()
-        for block_turns in (1000, 12_000)
+        for block_turns in (20, 1000, 12_000)
     )
-    assert divided == whole and set(whole[0].audit) == set("DIKR")
+    assert in_levels == divided == whole and set(whole[0].audit) == set("DIKR")
 
 
 def test_edits_cannot_be_free():
