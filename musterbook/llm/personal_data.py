@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 
 from musterbook.llm.arrays import slices
 from musterbook.llm.corpus import spare_name, whole_text
-from musterbook.llm.span_tagger import SPANS, Tagger
+from musterbook.llm.span_tagger import SPANS, TAGGED_BYTES, Tagger
 
 Span = tuple[str, int, int]
 
@@ -36,9 +36,6 @@ KINDS = tuple(_PATTERNS)
 _OPENING_RUNS = {"email": f"(?<!{_MAILBOX})", "ip": "(?<![0-9])"}
 _IN_NUMBER = re.compile("(?<=[0-9])[0-9]")
 
-# The tagger holds some forty bytes for each character.
-_SLICE_BYTES = 3 << 20
-
 
 def redact_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Return every input row with a marker such as ``[EMAIL]`` for each finding in ``text``.
@@ -55,7 +52,7 @@ def redact_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     @F.arrow_udf(findings)
     def scan(texts: pa.Array) -> pa.Array:
         tagged = defaultdict(list)
-        for rows in slices(texts, _SLICE_BYTES):
+        for rows in slices(texts, TAGGED_BYTES):
             for row, *span in tagger.spans(texts[rows]):
                 tagged[rows.start + row].append(span)
         # Each pattern needs one of these characters.

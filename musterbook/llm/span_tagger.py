@@ -18,8 +18,10 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from musterbook.llm.arrays import owners, ranges, starts
+from musterbook.llm.arrays import owners, ranges, slices, starts
 from musterbook.llm.bilstm_crf import (
     NOT_ASCII,
     OUTSIDE,
@@ -34,6 +36,9 @@ from musterbook.llm.corpus import bounded_sample, whole_text
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
+# A tagger holds some forty bytes for each character, so it gets this much text at a time.
+TAGGED_BYTES = 3 << 20
+
 # So many windows keep the network's state in the processor's cache.
 _WINDOWS_AT_ONCE = 512
 _DECODED_AT_ONCE = 1 << 18
@@ -208,6 +213,39 @@ def train_tagger(
     return Tagger(tuple(kinds), train(symbols.T, tags.T, 2 * len(kinds) + 1, plan))
 
 
+def tagger_accuracy(labelled: DataFrame, tagger: Tagger) -> DataFrame:
+    """How well a tagger finds the ``spans`` of every ``text``, which it should not have seen.
+
+    For each of its kinds that occurs: how many spans are ``labelled``, ``found`` and ``right`` (the
+    same in kind, start and end), and ``precision`` and ``recall``, null where nothing divides.
+    A null text is empty, null spans and other kinds do not count, and a span that a row lists twice
+    counts once. Repeated rows all count, and an empty table gives no rows.
+    """
+    spans = DataType.fromDDL(SPANS)
+
+    @F.arrow_udf(spans)
+    def tag(texts: pa.Array) -> pa.Array:
+        found = [[] for _ in texts]
+        for rows in slices(texts, TAGGED_BYTES):
+            for row, *span in tagger.spans(texts[rows]):
+                found[rows.start + row].append(tuple(span))
+        return pa.array(found, to_arrow_type(spans))
+
+    wanted = F.expr(f"array_distinct(CAST(coalesce(spans, array()) AS {SPANS})) AS labelled")
+    counts = ("labelled", "found", "right")
+    marked = (f"transform({name}, s -> struct(s.kind, '{name}' AS counted))" for name in counts)
+    return (
+        labelled.select(wanted, tag(whole_text()).alias("found"))
+        .withColumn("right", F.array_intersect("labelled", "found"))
+        .selectExpr(f"inline(concat({', '.join(marked)}))")
+        .where(F.col("kind").isin(*tagger.kinds))
+        .groupBy("kind")
+        .agg(*(F.count_if(F.col("counted") == name).alias(name) for name in counts))
+        .withColumn("precision", F.try_divide("right", "found"))
+        .withColumn("recall", F.try_divide("right", "labelled"))
+    )
+
+
 def as_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One symbol for each code point of non-null texts, end to end; and the texts' lengths."""
     _, offsets, data = (wide := texts.cast(pa.large_string())).buffers()
