@@ -1,6 +1,23 @@
 """Reading Spark's physical plans."""
 
 import re
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
+
+
+@contextmanager
+def noting_writes():
+    """A block with the list of all DataFrames that are written in it."""
+    written, start = [], DataFrameWriter.__init__
+
+    def noted(writer, rows):
+        written.append(rows)
+        start(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", noted):
+        yield written
 
 
 def physical_plan(rows):

@@ -2,13 +2,11 @@
 
 import random
 import re
-from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from musterbook.avatars.fingerprints import picture_verdicts
 from musterbook.avatars.flags import avatar_flags
@@ -22,25 +20,12 @@ from musterbook.sources.tables import Tables
 from musterbook.streaming import sync_stream
 from musterbook.workspace import materialize
 from tests.support.awkward import PLACEHOLDER_URL, picture_url
-from tests.support.plans import operators, physical_plan
+from tests.support.plans import noting_writes, operators, physical_plan
 from tests.support.rows import AS_OF, account, by_key, deliver, entry, frame, tuples, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-@contextmanager
-def noting_writes():
-    """A block with the list of all DataFrames that are written in it."""
-    written, start = [], DataFrameWriter.__init__
-
-    def noted(writer, rows):
-        written.append(rows)
-        start(writer, rows)
-
-    with patch.object(DataFrameWriter, "__init__", noted):
-        yield written
-
-
 def test_a_change_set_overwrites_keeps_counts_and_adds(spark):
     stored = [account("ann", title="Dev", counter=3), account("bob", title="Ops", is_deleted=None)]
     changes = spark.createDataFrame(
