@@ -32,11 +32,13 @@ def manager_updates(mirror: DataFrame, changes: DataFrame, was_resolved: bool) -
     changes = changes.select(*(name for name in _LINKS if name in changes.columns))
     # A row with nothing but its username, such as an avatar check leaves, changes no link.
     changes = changes.dropna(thresh=2)
-    askers = candidates = after = apply_changes(links, changes)
+    askers = candidates = apply_changes(links, changes)
     if was_resolved:
         touched = links.join(changes, "username", "semi")
         touched = touched.selectExpr("*", f"{_HELD_DN} AS held", "managerdn AS asked")
         touched = materialize(apply_changes(touched, changes))
+        # Unlike the outer join of ``apply_changes``, this one can broadcast and then sorts nothing.
+        after = links.join(touched, "username", "anti").union(touched.select(*_LINKS))
         moved = touched.where(f"held IS DISTINCT FROM {_HELD_DN}").selectExpr(
             f"explode(array(held, {_HELD_DN})) AS managerdn"
         )

@@ -20,7 +20,7 @@ from musterbook.settings import bucket_bytes, shuffle_partitions
 from musterbook.sources.appends import AppendTable
 from musterbook.sources.buckets import Buckets
 from musterbook.sources.files import SharedPath
-from musterbook.sources.footers import column_maximum
+from musterbook.sources.footers import greatest_value
 from musterbook.sources.tables import Tables, without_bookkeeping
 from musterbook.sources.versions import VersionedTable
 from musterbook.workspace import new_folder
@@ -102,7 +102,7 @@ class MirrorStore:
 
     def latest(self, column: str) -> date | None:
         """The last day in a column of dates, taken from the files' footers."""
-        return column_maximum(self._home, "account_mirror", column).collect()[0][column]
+        return greatest_value(self._home, "account_mirror", column)
 
     def store(self, rows: DataFrame, **progress: Any) -> DataFrame:
         """Replace the mirror, provided its usernames are unique and filled and counters filled."""

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from musterbook.functions.sql import text_literal
+from musterbook.settings import temporary_setting
 from musterbook.sources.files import SharedPath
 
+# Without this, Spark sorts a bucket for a join even where its one file is sorted already.
+_TRUST_SORTED_FILES = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+
 
 class Buckets(NamedTuple):
     """A division of rows into ``count`` parts by the hash of a ``key`` that is not hot."""
@@ -27,9 +31,13 @@ class Buckets(NamedTuple):
         return rows.repartition(self.count, self.key)
 
     def write(self, rows: DataFrame, folder: SharedPath) -> None:
-        """Each task writes a file for each bucket that it has rows of, so arrange them first."""
+        """Each task writes a file for each bucket that it has rows of, so arrange them first.
+
+        The files are sorted. Where ``rows`` come from such files, they stream into a merge join.
+        """
+        spark = rows.sparkSession
         writer = rows.write.bucketBy(self.count, self.key).sortBy(self.key)
-        with _catalog_name(rows.sparkSession) as name:
+        with _catalog_name(spark) as name, temporary_setting(spark, _TRUST_SORTED_FILES, "true"):
             writer.saveAsTable(name, "parquet", path=folder.absolute())
 
     def read(self, spark: SparkSession, schema: StructType, folder: SharedPath) -> DataFrame:

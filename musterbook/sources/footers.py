@@ -1,6 +1,7 @@
 """The greatest values of a Parquet table's columns, from the statistics in its files' footers."""
 
 import logging
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,7 +22,23 @@ def column_maximum(tables: Tables, name: str, column: str) -> DataFrame:
     position, so the files must all have the declared order: they are one file, or a job wrote them.
     And every row group needs statistics and a value, which shows only when the footers are tried.
     """
-    maximum, declared = f"max({column}) AS {column}", TABLES[name]
+    pushed = _from_footers(tables, name, column)
+    return pushed[0] if pushed else _maximum(tables.read(name), column)
+
+
+def greatest_value(tables: Tables, name: str, column: str) -> Any:
+    """The value of ``column_maximum``, for which each footer is opened only once."""
+    pushed = _from_footers(tables, name, column)
+    return pushed[1] if pushed else _maximum(tables.read(name), column).first()[column]
+
+
+def _maximum(rows: DataFrame, column: str) -> DataFrame:
+    return rows.selectExpr(f"max({column}) AS {column}")
+
+
+def _from_footers(tables: Tables, name: str, column: str) -> tuple[DataFrame, Any] | None:
+    """The plan that reads only footers and the value that it gave, unless they cannot be used."""
+    declared = TABLES[name]
     files = _pushing_session(tables.spark).read.option("recursiveFileLookup", True)
     try:
         rows = files.parquet(tables.location(name))
@@ -29,12 +46,11 @@ def column_maximum(tables: Tables, name: str, column: str) -> DataFrame:
         if are_alike and rows.dtypes[: len(declared)] == list(declared.items()):
             # A union belongs to the session of its first part, but a scan keeps its own settings.
             own = empty_table(tables.spark, {column: declared[column]})
-            from_footers = own.union(rows.selectExpr(maximum))
-            from_footers.collect()
-            return from_footers
+            from_footers = own.union(_maximum(rows, column))
+            return from_footers, from_footers.collect()[0][column]
     except (Py4JJavaError, PySparkException):
         log.info("the footers of %s lack statistics on %s, so the column is read", name, column)
-    return tables.read(name).selectExpr(maximum)
+    return None
 
 
 def _pushing_session(spark: SparkSession) -> SparkSession:

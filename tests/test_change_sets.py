@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from musterbook.avatars.fingerprints import picture_verdicts
 from musterbook.avatars.flags import avatar_flags
@@ -62,6 +63,23 @@ def test_a_job_reads_and_writes_the_wide_rows_once_and_never_shuffles_them(
     assert all(table.isTemporary for table in spark.catalog.listTables())
 
 
+def test_stored_buckets_stream_into_the_merge_without_a_sort(spark, configure, sample_dir, target):
+    job, sorts, save = Job(spark, sample_dir, target), [], DataFrameWriter.saveAsTable
+    MirrorStore(job).store(job.inputs.mirror)
+    names = "explode(array(username, concat('𠮷 ', username))) AS username"
+    changes = job.inputs.mirror.where("is_active").selectExpr(names, "'Lead' AS title")
+
+    def noting_sorts(writer, *arguments, **options):
+        sorts.extend(operators(writer._df, "Sort"))
+        save(writer, *arguments, **options)
+
+    configure(NO_BROADCASTS)
+    with patch.object(DataFrameWriter, "saveAsTable", noting_sorts):
+        merged = MirrorStore(job).apply(changes)
+    assert sorts and not any(" info#" in sort for sort in sorts)
+    assert by_key(merged) == by_key(apply_changes(job.inputs.mirror, changes))
+
+
 def test_buckets_double_when_the_mirror_outgrows_them(spark, configure, sample_dir, tmp_path):
     job = Job(spark, sample_dir, str(tmp_path / "Ann's 100% folder"))
     expected = by_key(job.inputs.mirror)
@@ -89,6 +107,19 @@ def test_looking_up_only_what_changed_resolves_as_the_whole_join_does(spark):
         mirror = expected
 
 
+def test_a_few_changes_of_manager_neither_sort_nor_shuffle_the_mirror(spark, configure, large_dir):
+    mirror = Tables(spark, large_dir).mirror
+    leavers = mirror.where("NOT is_deleted").orderBy("username").limit(3)
+    changes = materialize(leavers.selectExpr("username", "true AS is_deleted"))
+    # Any column of the mirror is larger than this.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "12k"})
+    with noting_writes() as written:
+        materialize(manager_updates(mirror, changes, was_resolved=True))
+    plans = " ".join(map(physical_plan, written))
+    assert set(re.findall(r"(\w+Join) Left(?:Semi|Anti)", plans)) == {"BroadcastHashJoin"}
+    assert len(re.findall(r"Join FullOuter", plans)) == 1
+
+
 def test_a_stream_joins_the_whole_mirror_only_after_another_job_has_changed_it(spark, tmp_path):
     accounts = [account("boss", distinguishedname="CN=boss"), account("ann", managerdn="CN=boss")]
     folder = write_tables(tmp_path, account_mirror=accounts)
@@ -184,6 +215,16 @@ def test_the_latest_days_come_from_the_footers(spark, sample_dir, target, name):
     assert tuples(stored) == tuples(delivered)
 
 
+def test_a_job_opens_the_footers_once_for_its_watermark(spark, sample_dir, target):
+    store = MirrorStore(Job(spark, sample_dir, target))
+    (expected,) = store.store(store.current()).selectExpr("max(changed)").first()
+    kind = type(store.current())
+    with patch.object(kind, "collect", autospec=True, side_effect=kind.collect) as collect:
+        assert store.latest("changed") == expected
+    ((read,),) = (call.args for call in collect.call_args_list)
+    assert "PushedAggregation: [MAX(changed)]" in physical_plan(read)
+
+
 def test_footers_with_only_nulls_or_another_column_order_are_not_trusted(spark, tmp_path, target):
     folder = write_tables(tmp_path / "source", account_mirror=[account("bob")])
     ann = frame(spark, "account_mirror", [account("ann", changed=AS_OF, created=date(2030, 1, 1))])
