@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -44,6 +44,8 @@ _WINDOWS_AT_ONCE = 512
 _DECODED_AT_ONCE = 1 << 18
 # Scores are rounded and summed, and that must not hide a span.
 _SLACK = 1e-2
+_SAVED = """kinds array<string>, weights array<struct<shape: array<int>, values: array<float>>>,
+    core int, margin int"""
 
 
 class _Scored(NamedTuple):
@@ -213,6 +215,20 @@ def train_tagger(
     return Tagger(tuple(kinds), train(symbols.T, tags.T, 2 * len(kinds) + 1, plan))
 
 
+def save_tagger(spark: SparkSession, tagger: Tagger, path: str) -> None:
+    """Write a tagger to a new Parquet folder, so that every later corpus is marked alike."""
+    weights = [(list(array.shape), array.ravel().tolist()) for array in tagger.network]
+    row = (list(tagger.kinds), weights, tagger.core, tagger.margin)
+    spark.createDataFrame([row], _SAVED).repartition(1).write.parquet(path)
+
+
+def load_tagger(spark: SparkSession, path: str) -> Tagger:
+    """The tagger that ``save_tagger`` has written there."""
+    ((kinds, weights, core, margin),) = spark.read.schema(_SAVED).parquet(path).take(2)
+    arrays = (np.array(values, np.float32).reshape(shape) for shape, values in weights)
+    return Tagger(tuple(kinds), Network(*arrays), core, margin)
+
+
 def tagger_accuracy(labelled: DataFrame, tagger: Tagger) -> DataFrame:
     """How well a tagger finds the ``spans`` of every ``text``, which it should not have seen.
 
