@@ -3,6 +3,9 @@
 Lample et al., "Neural Architectures for Named Entity Recognition" (2016). Tag 0 is outside any
 span, and a text is taken to lie between two such tags. Arrays have the time first and the batch
 last, so each step works on long contiguous rows and runs both directions at once.
+
+Gates and cells are squashed by ``x / sqrt(1 + x * x)``. It has the range of tanh and the same slope
+at zero, but needs no exponential, which would be nearly half of the network's work.
 """
 
 import string
@@ -135,13 +138,13 @@ def loss_and_gradients(
     past = _Step(*map(np.stack, zip(*steps, strict=True)))
     size = past.hidden.shape[2]
     entry, forget, output, candidate = np.split(past.gates, 4, axis=2)
-    through_output = output * (1 - past.squashed**2)
+    through_output = output * _squash_slope(past.squashed)
     by_gate = np.stack(
         [
-            2 * entry * (1 - entry) * candidate,
-            2 * forget * (1 - forget) * past.cell_before,
-            2 * output * (1 - output) * past.squashed,
-            (1 - candidate**2) * entry,
+            _squash_slope(2 * entry - 1) / 2 * candidate,
+            _squash_slope(2 * forget - 1) / 2 * past.cell_before,
+            _squash_slope(2 * output - 1) / 2 * past.squashed,
+            _squash_slope(candidate) * entry,
         ],
         axis=2,
     ).reshape(past.gates.shape)
@@ -174,19 +177,29 @@ def _steps(
         inputs[:, :size] = hidden
         for direction, read in enumerate(pair):
             table.take(read, axis=1, out=inputs[direction, size:], mode="wrap")
-        gates = network.gates @ inputs
-        # The logistic function is a shifted tanh, which NumPy computes much faster.
-        np.tanh(gates, out=gates)
-        logistic = gates[:, : 3 * size]
-        logistic += 1
-        logistic *= 0.5
+        gates = _squash(network.gates @ inputs)
+        shares = gates[:, : 3 * size]
+        shares += 1
+        shares *= 0.5
         before, cell = cell, gates[:, size : 2 * size] * cell
         cell += gates[:, :size] * gates[:, 3 * size :]
-        squashed = np.tanh(cell)
+        squashed = _squash(cell)
         hidden = gates[:, 2 * size : 3 * size] * squashed
         yield _Step(inputs, gates, before, cell, squashed, hidden)
 
 
+def _squash(values: np.ndarray) -> np.ndarray:
+    norms = np.square(values)
+    norms += 1
+    return np.divide(values, np.sqrt(norms, out=norms), out=norms)
+
+
+def _squash_slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of ``_squash`` where it has these values."""
+    rest = np.maximum(1 - squashed**2, 0)
+    return rest * np.sqrt(rest)
+
+
 def _emitted(network: Network, steps: Iterator[_Step], shape: tuple[int, int]) -> np.ndarray:
     scores = np.zeros((shape[0], len(network.transitions), shape[1]), network.gates.dtype)
     for time, step in enumerate(steps):
