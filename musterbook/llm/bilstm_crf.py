@@ -64,8 +64,34 @@ class _Step(NamedTuple):
 
 
 def tag_scores(network: Network, symbols: np.ndarray) -> np.ndarray:
-    """The score by time, tag and window, for symbols by time and window."""
-    return _emitted(network, _steps(network, symbols), symbols.shape)
+    """The score by time, tag and window, for symbols by time and window.
+
+    Unlike training, this needs no past step, so all steps share a few arrays that stay in the
+    cache. The gates run from 0 to 2 here; the weights halve the hidden state that results.
+    """
+    size, table = network.emissions.shape[2], network.embeddings @ _FEATURES.T
+    weights, emissions = network.gates.copy(), network.emissions / 2
+    weights[:, :, :size] /= 2
+    heights = (size + len(table), 4 * size, 4 * size, size, len(network.transitions))
+    inputs, sums, gates, cell, emitted = (
+        np.zeros((height, 2, symbols.shape[1]), table.dtype) for height in heights
+    )
+    shares, (entry, forget, output, candidate) = gates[: 3 * size], np.split(gates, 4)
+    hidden, embedded = inputs[:size], inputs[size:]
+    scores = np.zeros((len(symbols), len(emitted), symbols.shape[1]), table.dtype)
+    for time, pair in enumerate(np.stack([symbols, symbols[::-1]], axis=1)):
+        table.take(pair, axis=1, out=embedded, mode="wrap")
+        np.matmul(weights, inputs.swapaxes(0, 1), out=sums.swapaxes(0, 1))
+        _squash(sums, out=gates)
+        shares += 1
+        cell *= forget
+        cell += np.multiply(entry, candidate, out=candidate)
+        cell *= 0.5
+        np.multiply(output, _squash(cell, out=candidate), out=hidden)
+        np.matmul(emissions, hidden.swapaxes(0, 1), out=emitted.swapaxes(0, 1))
+        scores[time] += emitted[:, 0]
+        scores[-1 - time] += emitted[:, 1]
+    return scores
 
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -188,8 +214,8 @@ def _steps(
         yield _Step(inputs, gates, before, cell, squashed, hidden)
 
 
-def _squash(values: np.ndarray) -> np.ndarray:
-    norms = np.square(values)
+def _squash(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    norms = np.square(values, out=out)
     norms += 1
     return np.divide(values, np.sqrt(norms, out=norms), out=norms)
 

@@ -40,7 +40,7 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 TAGGED_BYTES = 3 << 20
 
 # So many windows keep the network's state in the processor's cache.
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 384
 _DECODED_AT_ONCE = 1 << 18
 # Scores are rounded and summed, and that must not hide a span.
 _SLACK = 1e-2
