@@ -100,12 +100,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those of known shape, and all spans."""
+    """Each document's secrets: counts and a digest of those of known shape, and all spans.
+
+    The span of a known shape is its whole match, so an assignment's starts at the name.
+    """
+    documents = _documents(spark, folder).select("doc_id", "text")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    return redact_secrets(_documents(spark, folder).select("doc_id", "text")).select(
+    return redact_secrets(documents, whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(_listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),

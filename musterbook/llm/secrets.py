@@ -103,6 +103,7 @@ def redact_secrets(
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allowed: AllowList = ALLOW_LIST,
     marker: str = "[REDACTED]",
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Return every input row with ``marker`` in place of each secret in ``text``.
 
@@ -112,6 +113,8 @@ def redact_secrets(
     An entropy span is added only where it covers something new, and only those can be ``allowed``.
     Overlapping spans share a marker. A null text stays null and has no secrets. Each row is judged
     alone, without a shuffle; see ``corpus`` for other odd input.
+
+    With ``whole_assignments``, an ``assign`` span, and so its marker, starts at the name.
     """
     any_sign = "|".join([_candidate(classes), *_SHAPES.values(), _ASSIGNMENT])
 
@@ -121,7 +124,7 @@ def redact_secrets(
         # One pass of an automaton rules out most texts far faster than the exact patterns could.
         for index in pc.indices_nonzero(pc.match_substring_regex(texts, any_sign)).to_pylist():
             text = texts[index].as_py()
-            if found := find_secrets(text, classes, allowed):
+            if found := find_secrets(text, classes, allowed, whole_assignments):
                 spans[index], redacted[index] = found, _redacted(text, found, marker)
         columns = [pa.array(spans, _SPANS), pa.array(redacted, pa.string())]
         return pa.StructArray.from_arrays(columns, ["spans", "redacted"])
@@ -138,10 +141,11 @@ def find_secrets(
     text: str,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allowed: AllowList = ALLOW_LIST,
+    whole_assignments: bool = False,
 ) -> list[Span]:
     """The spans that ``redact_secrets`` lists for one text."""
     spans = [
-        Span("assign", *match.span(2))
+        Span("assign", *match.span(0 if whole_assignments else 2))
         for match in re.finditer(_ASSIGNMENT, text, re.ASCII)
         if len(match[2]) >= _MIN_ASSIGNED
     ]

@@ -83,8 +83,23 @@ def test_digests_have_their_stated_form(spark, tmp_path):
     texts = {"doc_id": [1, 2], "text": ["é token=" + "a1" * 12, None]}
     pq.write_table(pa.table(texts), tmp_path / "documents.parquet")
     secret, nothing = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
-    spans = "assign:8:32,hex:8:32"
+    spans = "assign:2:32,hex:8:32"
     assert secret == (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
     assert nothing == (2, 0, 0, 0, hashlib.sha256().hexdigest(), "")
     prints = dict(queries.near_duplicates(spark, str(tmp_path)).drop("component_id").collect())
     assert prints == {1: xxhash.xxh64_hexdigest(texts["text"][0].encode(), 42), 2: "0" * 16}
+
+
+def test_an_assignment_is_reported_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # The keys and passwords are made up for the test.
+    expected = {
+        "𠮷 API_Key' :  'hunter2' passwd=short": "assign:2:22",
+        "my_secret=AKIA" + "Q7" * 8: "assign:3:30,access:10:30",
+        "a1" * 12 + "apikey:hunter2": "hex:0:25,assign:24:38",
+    }
+    texts = {"doc_id": range(len(expected)), "text": list(expected)}
+    pq.write_table(pa.table(texts), tmp_path / "documents.parquet")
+    found = queries.secret_findings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.spans, row.base_sha256) for row in found] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
