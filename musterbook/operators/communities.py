@@ -4,17 +4,24 @@ Blondel et al., "Fast unfolding of communities in large networks" (2008). Nodes
 neighbouring community that raises modularity most; then each community becomes one node and the
 same is done again. Modularity alone would merge any two touching groups in a large enough graph,
 so a move must also be backed by a fair share of the mover's own ties.
+
+A level takes dozens of sweeps, so its ties are stored once, in blocks, and stay there. A sweep only
+tells each block the communities of the nodes that it has ties to. Nodes travel as numbers.
 """
 
 import math
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.sql import exprs
 from musterbook.operators.joins import lookup
-from musterbook.workspace import materialize, release
+from musterbook.operators.ordered import scan_in_order
+from musterbook.settings import heavy_key_rows, temporary_setting
+from musterbook.sources.buckets import Buckets
+from musterbook.workspace import keep, materialize, materialize_in, release, scratch_scope
 
 # A node or group only joins a community that has at least this share of its ties.
 MIN_ATTACHMENT = 0.05
@@ -23,7 +30,33 @@ RESOLUTION = 1.5
 # Sweeps, and then levels, go on for as long as they raise modularity by more than this.
 TOLERANCE = 1e-4
 
+# Within these sizes, each core gets one block.
+_MIN_BLOCK_TIES = 10_000
+_MAX_BLOCK_TIES = 2_000_000
+# Unless this is off, a join on block and peer shuffles rows that already lie together by block.
+_SHUFFLE_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
+
+class _Names(NamedTuple):
+    """The ``(community, name)`` of each number, stored in ``buckets``."""
+
+    rows: DataFrame
+    buckets: Buckets
+
+
+class _Graph(NamedTuple):
+    """The ``ties`` of one level, stored in ``blocks``, each with the ``strength`` of its node.
 
+    Every node has one tie to itself, without weight. It lists as ``readers`` the blocks that need
+    to know the node's community.
+    """
+
+    ties: DataFrame
+    blocks: Buckets
+    has_hubs: bool
+
+
+@scratch_scope()
 def communities(ties: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``(node, community)`` from ``(node, peer, weight)``, which lists each tie in both directions.
 
@@ -31,16 +64,16 @@ def communities(ties: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     always gives the same result. ``ties`` is read many times, so pass it materialized.
     """
     total = ties.selectExpr("coalesce(sum(weight), 1)").first()[0]
-    assigned, gain = _settle(ties, total, tolerance)
-    groups, coarser = assigned, None
+    names = _numbered_nodes(ties)
+    level = materialize(_relabelled(ties, names.rows.select("name", "community"), "node", "peer"))
+    assigned, gain = _settle(level, names, total, tolerance)
+    groups = assigned
     while gain > tolerance:
-        finer, coarser = coarser, materialize(_between_groups(coarser or ties, groups))
+        finer, level = level, materialize(_between_groups(level, groups))
         release(finer)
-        groups, gain = _settle(coarser, total, tolerance)
-        merged = lookup(assigned, groups.toDF("community", "merged"), "community")
-        assigned = merged.selectExpr("node", "merged AS community")
-    release(coarser)
-    return materialize(assigned)
+        groups, gain = _settle(level, names, total, tolerance)
+        assigned = _relabelled(assigned, groups, "community")
+    return keep(materialize(_relabelled(assigned, names.rows, "node", "community")))
 
 
 def with_communities(ties: DataFrame, members: DataFrame) -> DataFrame:
@@ -50,12 +83,58 @@ def with_communities(ties: DataFrame, members: DataFrame) -> DataFrame:
     return ties
 
 
-def _settle(ties: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, float]:
+def _numbered_nodes(ties: DataFrame) -> _Names:
+    """Number the nodes in their order, so that numbers settle a draw as the names would."""
+    nodes = ties.where("node IS NOT NULL").selectExpr("0 AS graph", "node AS name").distinct()
+    numbered = scan_in_order(nodes, "graph", ["name"], position="community")
+    buckets = Buckets("community", _block_count(ties.sparkSession, ties.count()))
+    return _Names(materialize_in(buckets, numbered.select("community", "name")), buckets)
+
+
+def _block_count(spark: SparkSession, ties: int) -> int:
+    busy_cores = min(spark.sparkContext.defaultParallelism, ties // _MIN_BLOCK_TIES)
+    return max(busy_cores, math.ceil(ties / _MAX_BLOCK_TIES), 1)
+
+
+def _dealt(spark: SparkSession, number: str, blocks: Buckets) -> Column:
+    """Deal numbers out to blocks in turn. The blocks are so labelled that none share a bucket."""
+    labels = spark.range(32 * blocks.count).groupBy(F.pmod(F.hash("id"), blocks.count)).min("id")
+    labels = sorted(label for _, label in labels.collect())
+    return F.lit(labels)[F.expr(f"int({number} % {len(labels)})")].cast("bigint")
+
+
+def _in_blocks(ties: DataFrame) -> _Graph:
+    """Store each tie in its node's block. A hub's would overfill that, so they go to the peers'."""
+    spark = ties.sparkSession
+    measures = exprs("sum(weight) AS strength", f"count(*) > {heavy_key_rows(spark)} AS is_hub")
+    nodes = materialize(ties.where("node IS NOT NULL").groupBy("node").agg(*measures))
+    blocks = Buckets("block", _block_count(spark, ties.count()))
+    block = _dealt(spark, "if(is_hub, peer, node)", blocks)
+    others = lookup(ties.where("node != peer"), nodes, "node").withColumn("block", block)
+    readers = others.groupBy(F.expr("peer AS node")).agg(F.collect_set("block").alias("readers"))
+    own = (
+        nodes.join(readers, "node", "left")
+        .selectExpr("*", "node AS peer", "0L AS weight")
+        .withColumn("block", block)
+        .withColumn("readers", F.expr("array_union(array(block), coalesce(readers, array()))"))
+    )
+    stored = materialize_in(blocks, own.unionByName(others, allowMissingColumns=True))
+    has_hubs = not nodes.where("is_hub").isEmpty()
+    release(nodes)
+    return _Graph(stored, blocks, has_hubs)
+
+
+def _settle(
+    ties: DataFrame, names: _Names, total: int, tolerance: float
+) -> tuple[DataFrame, float]:
     """The communities of one level, and how much modularity they gain over lone nodes."""
-    members = ties.groupBy("node").agg(*exprs("sum(weight) AS strength", "node AS community"))
+    graph = _in_blocks(ties)
+    members = graph.ties.where("node = peer").selectExpr("*", "node AS community")
     best, reached = None, []
     for sweep in count():
-        before, members = members, materialize(_sweep(ties, members, total, sweep))
+        with temporary_setting(ties.sparkSession, _SHUFFLE_BY_ALL_KEYS, "false"):
+            moved = _sweep(graph, names, members, total, sweep)
+            before, members = members, materialize(moved, compression="zstd")
         if before is not best:
             release(before)
         # Only after two sweeps has every move had its turn.
@@ -69,50 +148,72 @@ def _settle(ties: DataFrame, total: int, tolerance: float) -> tuple[DataFrame, f
             release(best)
             best, reached = members, [*reached, modularity]
         if gain <= tolerance or not restless:
+            release(graph.ties)
             return best.selectExpr("node", "home AS community"), reached[-1] - reached[0]
 
 
-def _sweep(ties: DataFrame, members: DataFrame, total: int, sweep: int) -> DataFrame:
+def _sweep(graph: _Graph, names: _Names, members: DataFrame, total: int, sweep: int) -> DataFrame:
     """Let nodes join the neighbouring community that they are tied to most beyond chance.
 
     ``home`` is where a node was before. Up to a constant, the ``home_gain`` of all nodes adds up to
     the modularity of that division.
     """
-    peers = members.selectExpr("node AS peer", "community")
-    options = (
-        lookup(ties.where("node != peer"), peers, "peer", how="inner")
-        .select("node", "community", "weight")
-        .unionByName(members.selectExpr("node", "community", "0L AS weight"))
-        .groupBy("node", "community")
-        .agg(F.expr("sum(weight) AS pull"))
-    )
     volumes = members.groupBy("community").agg(F.expr("sum(strength) AS volume"))
-    movers = members.selectExpr("node", "strength", "community AS home")
-    by_chance = f"strength / {total} * (volume - if(community = home, strength, 0))"
-    gain = f"pull - {RESOLUTION}D * {by_chance}"
+    named = names.rows.join(names.buckets.arrange(volumes).hint("shuffle_hash"), "community")
     # If all moved at once, neighbours would swap places for ever. So the communities are ranked
     # at random, and a sweep allows only moves down the ranking, the next only moves up.
-    downwards = f"xxhash64(choice, {sweep // 2}) < xxhash64(home, {sweep // 2})"
+    ranked = named.selectExpr("community", "volume", f"xxhash64(name, {sweep // 2}) AS rank")
+    # After a merge join a community's members follow each other, and so their news compresses well.
+    news = lookup(members, ranked.hint("merge"), "community").selectExpr(
+        "node AS peer", "explode(readers) AS block", "community", "volume", "rank"
+    )
+    told = graph.ties.join(graph.blocks.arrange(news).hint("shuffle_hash"), ["block", "peer"])
+    choices = _choices(told.where("NOT is_hub"), total, "block")
+    if graph.has_hubs:
+        choices = choices.unionByName(_choices(told.where("is_hub"), total))
+    return choices.selectExpr(
+        "node",
+        "strength",
+        "readers",
+        "home",
+        "home_gain",
+        f"if((choice.rank < home_rank) = {sweep % 2 == 0}, choice.community, home) AS community",
+        "choice.community != home AS restless",
+    )
+
+
+def _choices(ties: DataFrame, total: int, *together_by: str) -> DataFrame:
+    """Each node's best community. No shuffle is needed if its ties lie ``together_by`` a column."""
+    options = ties.groupBy(*together_by, "node", "strength", "community", "volume", "rank").agg(
+        *exprs("sum(weight) AS pull", "any(node = peer) AS is_home", "max(readers) AS readers")
+    )
+    by_chance = f"strength / {total} * (volume - if(is_home, strength, 0))"
     return (
-        lookup(lookup(options, volumes, "community"), movers, "node")
-        .where(f"community = home OR pull >= {MIN_ATTACHMENT}D * strength")
-        .groupBy("node", "strength", "home")
+        options.where(f"is_home OR pull >= {MIN_ATTACHMENT}D * strength")
+        .selectExpr("*", f"pull - {RESOLUTION}D * {by_chance} AS gain")
+        .groupBy(*together_by, "node", "strength")
         .agg(
-            F.expr(f"max_by(community, struct({gain}, community = home, community)) AS choice"),
-            F.expr(f"max({gain}) FILTER (WHERE community = home) AS home_gain"),
-        )
-        .selectExpr(
-            "node",
-            "strength",
-            "home",
-            "home_gain",
-            f"if(({downwards}) = {sweep % 2 == 0}, choice, home) AS community",
-            "choice != home AS restless",
+            *exprs(
+                "max(struct(gain, is_home, community, rank)) AS choice",
+                "max(community) FILTER (WHERE is_home) AS home",
+                "max(gain) FILTER (WHERE is_home) AS home_gain",
+                "max(rank) FILTER (WHERE is_home) AS home_rank",
+                "max(readers) AS readers",
+            )
         )
+        .drop(*together_by)
     )
 
 
 def _between_groups(ties: DataFrame, groups: DataFrame) -> DataFrame:
     """The graph of the groups. Ties inside a group stay, as a tie of the group to itself."""
-    ends = exprs("node_community AS node", "peer_community AS peer")
-    return with_communities(ties, groups).groupBy(*ends).agg(F.expr("sum(weight) AS weight"))
+    regrouped = _relabelled(ties, groups, "node", "peer")
+    return regrouped.groupBy("node", "peer").agg(F.expr("sum(weight) AS weight"))
+
+
+def _relabelled(rows: DataFrame, labels: DataFrame, *ends: str) -> DataFrame:
+    """Replace the nodes in the columns ``ends``, by pairs of an old label and a new one."""
+    for end in ends:
+        found = lookup(rows, labels.toDF(end, "_label"), end)
+        rows = found.withColumn(end, F.col("_label")).select(rows.columns)
+    return rows

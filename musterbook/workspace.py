@@ -16,6 +16,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.settings import SHARED_FOLDER
+from musterbook.sources.buckets import Buckets
 from musterbook.sources.files import SharedPath
 
 
@@ -69,6 +70,19 @@ def materialize(
     return stored
 
 
+def materialize_in(buckets: Buckets, rows: DataFrame) -> DataFrame:
+    """``materialize`` a step that is joined again and again, so that no join has to shuffle it."""
+    spark = rows.sparkSession
+    step = SharedPath(spark, new_folder(spark, "step"))
+    try:
+        buckets.write(buckets.arrange(rows), step)
+    finally:
+        _hand_to(_scope.get(), step)
+    stored = buckets.read(spark, rows.schema, step)
+    _step_folders[stored] = step
+    return stored
+
+
 def release(*steps: DataFrame | None) -> None:
     """Remove the files behind results of ``materialize`` that nothing will read again.
 

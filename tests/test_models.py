@@ -20,8 +20,10 @@ from musterbook.models.resolution_time import resolution_time_model
 from musterbook.models.segments import USES, usage_segments
 from musterbook.models.teams import informal_teams
 from musterbook.operators import communities
+from musterbook.settings import HEAVY_KEY_ROWS
 from musterbook.workspace import materialize
 from tests.support.compare import assert_matches_sql, run_sql
+from tests.support.plans import operators
 from tests.support.rows import AS_OF, account, by_key, entry, frame, tuples
 
 LEARNED = (
@@ -184,6 +186,40 @@ def test_the_community_search_goes_on_until_no_merger_gains_anything(spark):
     )
 
 
+def ties_of(spark, pairs):
+    both_ways = [(*ends, 1) for pair in pairs for ends in (pair, pair[::-1])]
+    return materialize(spark.createDataFrame(both_ways, "node string, peer string, weight long"))
+
+
+def test_no_sweep_of_the_community_search_shuffles_the_ties(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pairs = [pair for team in ("abcd", "efgh") for pair in itertools.combinations(team, 2)]
+    sweep, shuffles = communities._sweep, []
+
+    def noted(*arguments):
+        moved = sweep(*arguments)
+        shuffles.extend(operators(moved, "Exchange"))
+        return moved
+
+    with patch.object(communities, "_sweep", noted):
+        group = dict(tuples(communities.communities(ties_of(spark, pairs))))
+    assert all(group[one] == group[other] for one, other in pairs)
+    assert group["a"] != group["e"]
+    assert shuffles
+    assert not [shuffle for shuffle in shuffles if " weight#" in shuffle or " pull#" in shuffle]
+
+
+def test_communities_are_the_same_in_many_blocks_and_with_divided_hubs(spark, configure):
+    dice, people = random.Random(7), [f"p{number}" for number in range(24)]
+    pairs = [dice.sample(people, 2) for _ in range(30)] + [("robot", name) for name in people[:12]]
+    ties = ties_of(spark, pairs)
+    in_one_block = dict(tuples(communities.communities(ties)))
+    configure({HEAVY_KEY_ROWS: "4"})
+    with patch.object(communities, "_MAX_BLOCK_TIES", 20):
+        assert dict(tuples(communities.communities(ties))) == in_one_block
+    assert 1 < len(set(in_one_block.values())) < len(in_one_block) / 2
+
+
 @pytest.mark.parametrize(
     "model", [models.leaver_risk_model, models.resolution_time_model, models.usage_segments]
 )
