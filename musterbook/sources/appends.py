Shuffle only repeated entries in stream_feed_ingest

Symptom: stream_feed_ingest shuffled 157 MB to land a feed of 20 MB.
Evidence: Every accepted entry went through two shuffles with all its attributes, 76 MB to drop copies and 75 MB to group by export day, though only 2% of the rows are copies.
Fix: Count entry numbers alone to find the repeated or already landed ones, and broadcast their hashes, of which there are never more than 2^20. Only those entries are deduplicated and regrouped; the others are written by the task that reads them.
Effect: at 1 GB of input CPU 298 -> 313 s, shuffle 1.60 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.83 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 210 -> 179 MB; at 6 GB of input CPU 752 -> 805 s, shuffle 9.64 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 4.94 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 587 -> 467 MB; with hot keys, at 1 GB of input CPU 265 -> 325 s, shuffle 1.60 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.83 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 210 -> 179 MB.

@@ -18,6 +18,8 @@ from musterbook.workspace import materialize
 
 _PERIOD = "period"
 _DAY_FOLDERS_PER_APPEND = 35
+# Repeated keys are broadcast as hashes below this number, however many of them there are.
+_KEY_HASHES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -65,17 +67,35 @@ class AppendTable:
             fresh = fresh.join(self._near(fresh, key[0]).alias("landed"), exprs(*same), "anti")
         self.append(fresh)
 
-    def append(self, rows: DataFrame) -> None:
-        """Land all rows, for a log whose readers do not mind the copies that a replay leaves."""
+    def split_off_copies(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """Rows whose ``key`` is certainly new and unique, and the rest, which need ``append_new``.
+
+        Only keys are shuffled, so this pays for wide rows that are cheap to read again. A unique
+        row whose hash equals that of a repeated key is among the rest.
+        """
+        keys = rows.select(key)
+        if SharedPath(self.spark, self.path).exists():
+            keys = keys.union(self._near(rows, key).select(key))
+        key_hash = F.pmod(F.xxhash64(key), F.lit(_KEY_HASHES))
+        repeated = keys.groupBy(key).count().where("count > 1")
+        hashes = F.broadcast(materialize(repeated.select(key_hash.alias("_hash"))).distinct())
+        is_listed = key_hash == F.col("_hash")
+        return rows.join(hashes, is_listed, "anti"), rows.join(hashes, is_listed, "semi")
+
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Land all rows, for a log whose readers do not mind the copies that a replay leaves.
+
+        Rows that arrive period by period need no ``rebalance``. Each task then writes a file for
+        each period that it holds.
+        """
         rows = rows.selectExpr(*self.columns)
-        if self.period:
+        if self.period and rebalance:
             # Rebalancing joins small periods in one task and divides a large one among many.
-            writer = rows.hint("rebalance", self.period).write.partitionBy(self.period)
-        else:
-            writer = rows.write
+            rows = rows.hint("rebalance", self.period)
         # Under the usual number 0, Hadoop would also commit the task files of a killed append.
         attempt = secrets.randbelow(2**31)
-        writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")
+        writer = rows.write.option("mapreduce.job.application.attempt.id", attempt)
+        writer.parquet(self.path, "append", self.period)
 
     def _near(self, rows: DataFrame, column: str) -> DataFrame:
         """Where copies of ``rows`` can be. Other periods and Parquet row groups are not read."""

@@ -23,15 +23,20 @@ _HOURLY_LOG = {
 def stream_feed_ingest(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace | None = None
 ) -> DataFrame:
-    """Land each entry once, in ``accepted_entries`` or the quarantine, and count them per day."""
+    """Land each entry once, in ``accepted_entries`` or the quarantine, and count them per day.
+
+    Exports arrive day by day, so an entry without a copy is written by the task that reads it.
+    """
     job = StreamJob(spark, "feed_ingest", source, target, pace)
     columns = {**FEED, "username": "string", "export_day": "date"}
     accepted = AppendTable(spark, job.path("accepted_entries"), columns, "export_day")
 
     def land(batch: DataFrame, _: BatchId) -> None:
-        valid = valid_entries(batch).selectExpr("*", f"{EXPORT_DAY} AS export_day")
+        dated = batch.selectExpr("*", f"{EXPORT_DAY} AS export_day")
         with job.quarantining("directory_feed", batch):
-            accepted.append_new(valid, ["seq"])
+            unique, copies = accepted.split_off_copies(dated, "seq")
+            accepted.append_new(valid_entries(copies), ["seq"])
+            accepted.append(valid_entries(unique), rebalance=False)
 
     job.for_each_batch(job.stream("directory_feed"), land)
     rejected = job.quarantine_table("directory_feed").read()

@@ -29,3 +29,17 @@ def physical_plan(rows):
 def operators(rows, name):
     """The descriptions of the plan's operators of one kind."""
     return re.findall(rf"^\(\d+\) {name}\b.*?(?=\n\n)", physical_plan(rows), re.M | re.S)
+
+
+def shuffled_rows(rows):
+    """Run a plan that is not adaptive, and give the columns and row count of each shuffle."""
+    execution = rows.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    shuffles, nodes = [], [execution.executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            count = node.metrics().apply("shuffleRecordsWritten").value()
+            shuffles.append((list(node.schema().fieldNames()), count))
+        nodes += (node.children().apply(at) for at in range(node.children().size()))
+    return shuffles

@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +18,7 @@ from musterbook.streaming.runner import StreamJob
 from musterbook.streaming.tracker import STATE_PARTITIONS
 from musterbook.workspace import materialize
 from tests.support.failures import stop_at_call
+from tests.support.plans import noting_writes, shuffled_rows
 from tests.support.rows import account, deliver, entry, tuples, write_tables
 
 
@@ -149,6 +151,50 @@ def test_an_ingest_that_stops_between_its_two_tables_doubles_nothing(spark, tmp_
     assert Path(Job(spark, source, target).path("accepted_entries/export_day=2024-03-30")).is_dir()
 
 
+def test_an_ingest_shuffles_only_entries_that_have_a_copy(spark, configure, tmp_path, target):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = [entry(seq, f"user{seq}") for seq in range(200)]
+    source = write_tables(tmp_path / "source", directory_feed=[*entries[:100], entries[7]])
+    deliver(source, "directory_feed", [*entries[100:], entries[8]])
+
+    def in_one_batch(job, _, land):
+        land(job.inputs.feed, None)
+
+    with patch.object(StreamJob, "for_each_batch", in_one_batch), noting_writes() as written:
+        landed = streaming.stream_feed_ingest(spark, source, target)
+    assert tuples(landed, "entries", "accounts") == [(200, 200)]
+    shuffles = [shuffle for rows in written for shuffle in shuffled_rows(rows)]
+    assert 0 < sum(count for columns, count in shuffles if len(columns) > 2) < 10
+
+
+@pytest.mark.parametrize("key_hashes", [2, 1 << 20])
+def test_null_repeated_and_late_numbers_land_once(spark, tmp_path, target, key_hashes):
+    yesterday = datetime(2024, 3, 29)
+    first = [entry(1, "ann"), entry(2, "bob"), entry(2, "bob", exported=yesterday), entry(3, "")]
+    first += [entry(None, "cy"), entry(None, "cy", exported=yesterday), entry(3, "dee")]
+    source = write_tables(tmp_path / "source", directory_feed=first)
+    with patch("musterbook.sources.appends._KEY_HASHES", key_hashes):
+        streaming.stream_feed_ingest(spark, source, target)
+        deliver(source, "directory_feed", [entry(1, "ann"), entry(4, "eve"), entry(3, "")])
+        deliver(source, "directory_feed", [])
+        streaming.stream_feed_ingest(spark, source, target, streaming.Pace(files_per_batch=1))
+    job = Job(spark, source, target)
+    accepted = spark.read.parquet(job.path("accepted_entries")).orderBy("username")
+    expected = [(1, "ann"), (2, "bob"), (None, "cy"), (3, "dee"), (4, "eve")]
+    assert tuples(accepted, "seq", "username") == expected
+    assert tuples(job.quarantine_table("directory_feed").read(), "seq") == [(3,)]
+
+
+def test_an_ingest_that_stops_after_the_copies_lands_the_rest_once(spark, tmp_path, target):
+    feed = [entry(1, "ann"), entry(1, "ann"), entry(2, "bob")]
+    source = write_tables(tmp_path / "source", directory_feed=feed)
+    failing_write = stop_at_call("musterbook.streaming.feed.valid_entries", 2)
+    with failing_write, pytest.raises(StreamingQueryException):
+        streaming.stream_feed_ingest(spark, source, target)
+    landed = streaming.stream_feed_ingest(spark, source, target)
+    assert tuples(landed, "outcome", "entries", "accounts") == [("accepted", 2, 2)]
+
+
 def test_a_lock_catches_earlier_arrivals_up_to_exactly_a_day_later(spark, tmp_path, target):
     locked = datetime(2024, 2, 29, 12)
     tick, day = timedelta(microseconds=1), timedelta(days=1)
