Compare name variants without shuffling them in rehire_candidates

Symptom: rehire_candidates shuffled 44 MB to read a mirror of 16 MB.
Evidence: The search for possible partners shuffled one hash per character of every name, 2.3 million rows and 33 MB, after a 6 MB grouping of all accounts, of which 3% go on to be matched.
Fix: Names one edit apart share a half, so each name is shuffled by its halves, about three rows, and its variants are made and compared in the receiving task. Only a half too common for one task is still divided by variant. Only the surviving accounts are grouped and joined.
Effect: at 1 GB of input CPU 256 -> 267 s, shuffle 0.53 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 108 MB; at 6 GB of input CPU 1142 -> 660 s, shuffle 12.91 -> 3.76 GB, spill 2.74 -> 0.00 GB, read 0.99 -> 0.80 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 772 -> 239 MB; with hot keys, at 1 GB of input CPU 271 -> 250 s, shuffle 0.53 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.11 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 108 MB.

@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from musterbook.functions.accounts import DELETED, LEAVING_DATE, LIVE
 from musterbook.operators.components import connected_components
 from musterbook.operators.joins import as_of_join, lookup
+from musterbook.settings import heavy_key_rows, shuffle_partitions
 from musterbook.workspace import materialize
 
 # Longer name patterns travel as their SHA-256, so a huge name costs no more per pattern.
 _LONGEST_PLAIN_PATTERN = 63
 _NAME_WITHOUT_SLOT = "concat(left(name, slot), substr(name, slot + 2))"
+_NAME_HASH = "xxhash64(country, name) AS name_hash"
+# Any half of a name that is not among so many commonest has under a thousandth of the rows.
+_COMMONEST_HALVES = 1000
+# A half of an ordinary name stands for up to about so many variants.
+_VARIANTS_PER_HALF = 10
 
 
 def identity_clusters(mirror: DataFrame) -> DataFrame:
@@ -56,10 +62,11 @@ def rehire_candidates(mirror: DataFrame) -> DataFrame:
         "lower(trim(name)) AS name",
         f"if({DELETED}, {LEAVING_DATE}, created) AS day",
     ).where("name != '' AND country IS NOT NULL AND day IS NOT NULL AND is_deleted IS NOT NULL")
+    named = materialize(_with_possible_partner(named))
     # Namesakes of one day act as one, so even the commonest name is as short as the calendar.
     namesake = ("name", "country", "day")
     groups = named.groupBy(*namesake, "is_deleted").agg(F.expr("min(username) AS spokesperson"))
-    groups = materialize(_with_possible_partner(materialize(groups)))
+    groups = materialize(groups)
 
     departed = _name_patterns(groups.where(DELETED)).selectExpr(
         "country", "slot", "rest", "day", "struct(day AS left_on, spokesperson) AS former"
@@ -87,14 +94,62 @@ def rehire_candidates(mirror: DataFrame) -> DataFrame:
 def _with_possible_partner(named: DataFrame) -> DataFrame:
     """Drop the rows that cannot match, which are most, by a cheap pass over hashes.
 
-    Two names within one edit become equal once each has lost at most one character.
+    Two names within one edit become equal once each has lost at most one character. They also
+    share the half that the edit has spared. So names are shuffled by their halves, and their many
+    variants are made and compared where they arrive. Only a half that is too common for one task
+    has its variants shuffled instead.
     """
-    variants = named.selectExpr("*", "explode(sequence(0, length(name))) AS slot").selectExpr(
-        *named.columns, f"xxhash64(country, {_NAME_WITHOUT_SLOT}) AS variant"
+    halves = _name_halves(named.select("country", "name", "is_deleted"))
+    is_crowded = F.col("half").isin(_crowded_halves(halves))
+    spread = halves.where(~is_crowded).repartition(shuffle_partitions(named.sparkSession), "half")
+    crowded = halves.where(is_crowded).distinct()
+    possible = _on_both_sides(_variants(spread)).union(_on_both_sides(_variants(crowded)))
+    possible = materialize(possible.distinct())
+    hashed = named.selectExpr("*", _NAME_HASH)
+    return lookup(hashed, possible, "name_hash", how="semi").drop("name_hash")
+
+
+def _name_halves(named: DataFrame) -> DataFrame:
+    """A row for the first and for the last ``width`` characters of each name, hashed as ``half``.
+
+    ``width`` is half the length of a variant, which is as long as the name or one shorter.
+    """
+    widths = "sequence(int((length(name) - 1) / 2), int(length(name) / 2))"
+    half = "if(is_first, left(name, width), right(name, width))"
+    return (
+        named.selectExpr("*", f"explode({widths}) AS width")
+        .selectExpr("*", "explode(array(true, false)) AS is_first")
+        .selectExpr("*", f"xxhash64(country, is_first, {half}) AS half")
     )
-    sides = variants.groupBy("variant").agg(F.expr("min(is_deleted) != max(is_deleted) AS on_both"))
-    shared = materialize(sides.where("on_both"))
-    return lookup(variants, shared, "variant", how="semi").drop("variant").distinct()
+
+
+def _crowded_halves(halves: DataFrame) -> list[int]:
+    """Those with too many variants for one task. An error of the estimate cannot change a match."""
+    commonest = halves.selectExpr(f"inline(approx_top_k(half, {_COMMONEST_HALVES}))")
+    limit = heavy_key_rows(halves.sparkSession) // _VARIANTS_PER_HALF
+    return [half for half, _ in commonest.where(f"count > {limit}").collect()]
+
+
+def _variants(halves: DataFrame) -> DataFrame:
+    """The hashes of the variants that belong to each half: those that lose nothing inside it.
+
+    A variant is the name without the character at ``slot``; the last slot leaves the name whole.
+    """
+    belongs = """if(slot = size, width = size div 2,
+        width = (size - 1) div 2 AND is_first = (slot >= width))"""
+    return (
+        halves.selectExpr("*", "length(name) AS size", _NAME_HASH)
+        .selectExpr("*", "explode(sequence(0, size)) AS slot")
+        .where(belongs)
+        .selectExpr("name_hash", "is_deleted", "half", f"xxhash64({_NAME_WITHOUT_SLOT}) AS variant")
+    )
+
+
+def _on_both_sides(variants: DataFrame) -> DataFrame:
+    """The ``name_hash`` of each variant that a live and a deleted account have."""
+    over = "OVER (PARTITION BY variant, half)"
+    on_both = f"min(is_deleted) {over} != max(is_deleted) {over} AS on_both"
+    return variants.selectExpr("name_hash", on_both).where("on_both").select("name_hash")
 
 
 def _name_patterns(named: DataFrame) -> DataFrame:

@@ -1,19 +1,25 @@
 """Worked examples for the rules that are easy to misread, in Spark code and SQL alike."""
 
+import random
 from datetime import date, timedelta
 
 import duckdb
 import pytest
 
+from musterbook.definitions import sql_definition
 from musterbook.functions.dates import calendar_age
 from musterbook.org.chart import org_chart
 from musterbook.org.defects import acting_managers
+from musterbook.settings import HEAVY_KEY_ROWS
+from musterbook.sources.tables import Tables
 from musterbook.tracker.metrics import active_user_count, attachment_volume, enabled_plugin_count
 from musterbook.tracker.views import filters_view, issues_view, users_view
 from musterbook.workforce.headcount import employees_per_office, reports_by_vp
 from musterbook.workforce.identity import identity_clusters, rehire_candidates
 from musterbook.workforce.leavers import recent_terminations
-from tests.support.rows import account, frame, tuples
+from tests.support.compare import assert_matches_sql
+from tests.support.plans import noting_writes, shuffled_rows
+from tests.support.rows import account, frame, tuples, write_tables
 
 
 def mirror_of(spark, *accounts):
@@ -183,3 +189,54 @@ def test_rehires_prefer_fewer_edits_and_a_swap_counts_as_two(spark):
         ("anna ", "old", 0, 19),
         ("𠮷nna", "old", 1, 19),
     ]
+
+
+def leaver(username, name, country="SE"):
+    return account(username, name=name, country=country, is_deleted=True, deleted=date(2020, 1, 1))
+
+
+def joiner(username, name, country="SE"):
+    return account(username, name=name, country=country, created=date(2020, 1, 20))
+
+
+@pytest.mark.parametrize("heavy_key_rows", ["100000", "20"])
+def test_an_edit_is_found_at_every_place_of_a_name(spark, configure, tmp_path, heavy_key_rows):
+    configure({HEAVY_KEY_ROWS: heavy_key_rows})
+    accounts = []
+    for size in range(1, 9):
+        name = "ab𠮷defgh"[:size]
+        cuts = [(at, end) for at in range(size + 1) for end in (at, at + 1, at + 2)]
+        edited = {name[:at] + put + name[end:] for at, end in cuts for put in ("", "x")}
+        # Each pair has a country of its own, so that no other name can keep it in the search.
+        for other in sorted(edited):
+            pair = f"{name} {other}"
+            accounts += [leaver(f"old {pair}", name, pair), joiner(f"new {pair}", other, pair)]
+    source = write_tables(tmp_path, account_mirror=[*accounts, joiner("twin", "a", "a a")])
+    found = rehire_candidates(Tables(spark, source).mirror)
+    assert_matches_sql(found, source, sql_definition("rehire_candidates"))
+
+
+def test_rehires_pass_over_nulls_and_keep_repeated_rows(spark):
+    odd = [(None, "SE"), ("", "SE"), ("  ", "SE"), ("Ann", None)]
+    mirror = mirror_of(
+        spark,
+        *(leaver(f"old{n}", *row) for n, row in enumerate(odd)),
+        *(joiner(f"new{n}", *row) for n, row in enumerate(odd)),
+        *[leaver("old", "Ann"), joiner("new", "Ann")] * 2,
+        joiner("undated", "Ann") | {"created": None},
+        joiner("unknown", "Ann") | {"is_deleted": None},
+    )
+    assert tuples(rehire_candidates(mirror)) == [("new", "old", 0, 19)] * 2
+    assert rehire_candidates(mirror_of(spark)).isEmpty()
+
+
+@pytest.mark.filterwarnings("ignore:adaptive skew joins are off")
+def test_a_name_without_a_partner_is_shuffled_a_few_times_however_long(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    dice = random.Random(1)
+    names = ["".join(dice.choices("abcdefgh", k=40)) for _ in range(200)]
+    mirror = mirror_of(spark, *(dice.choice([leaver, joiner])(name, name) for name in names))
+    with noting_writes() as written:
+        found = rehire_candidates(mirror)
+    shuffled = sum(count for rows in [*written, found] for _, count in shuffled_rows(rows))
+    assert 0 < shuffled <= 5 * len(names)
