@@ -2,7 +2,7 @@
 
 Lample et al., "Neural Architectures for Named Entity Recognition" (2016). Tag 0 is outside any
 span, and a text is taken to lie between two such tags. Arrays have the time first and the batch
-last, so each step works on long contiguous rows and runs both directions at once.
+last, so each step works on long contiguous rows.
 
 Gates and cells are squashed by ``x / sqrt(1 + x * x)``. It has the range of tanh and the same slope
 at zero, but needs no exponential, which would be nearly half of the network's work.
@@ -11,6 +11,7 @@ at zero, but needs no exponential, which would be nearly half of the network's w
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -63,51 +64,37 @@ class _Step(NamedTuple):
     hidden: np.ndarray
 
 
-def tag_scores(network: Network, symbols: np.ndarray) -> np.ndarray:
-    """The score by time, tag and window, for symbols by time and window.
+def tag_scores(network: Network, symbols: np.ndarray, wanted: slice = slice(None)) -> np.ndarray:
+    """The score by ``wanted`` time, tag and window, for symbols by time and window.
 
-    Unlike training, this needs no past step, so all steps share a few arrays that stay in the
-    cache. The gates run from 0 to 2 here; the weights halve the hidden state that results.
+    The other times are only context, so each direction stops at the last wanted one on its way.
     """
-    size, table = network.emissions.shape[2], network.embeddings @ _FEATURES.T
-    weights, emissions = network.gates.copy(), network.emissions / 2
-    weights[:, :, :size] /= 2
-    heights = (size + len(table), 4 * size, 4 * size, size, len(network.transitions))
-    inputs, sums, gates, cell, emitted = (
-        np.zeros((height, 2, symbols.shape[1]), table.dtype) for height in heights
-    )
-    shares, (entry, forget, output, candidate) = gates[: 3 * size], np.split(gates, 4)
-    hidden, embedded = inputs[:size], inputs[size:]
-    scores = np.zeros((len(symbols), len(emitted), symbols.shape[1]), table.dtype)
-    for time, pair in enumerate(np.stack([symbols, symbols[::-1]], axis=1)):
-        table.take(pair, axis=1, out=embedded, mode="wrap")
-        np.matmul(weights, inputs.swapaxes(0, 1), out=sums.swapaxes(0, 1))
-        _squash(sums, out=gates)
-        shares += 1
-        cell *= forget
-        cell += np.multiply(entry, candidate, out=candidate)
-        cell *= 0.5
-        np.multiply(output, _squash(cell, out=candidate), out=hidden)
-        np.matmul(emissions, hidden.swapaxes(0, 1), out=emitted.swapaxes(0, 1))
-        scores[time] += emitted[:, 0]
-        scores[-1 - time] += emitted[:, 1]
+    first, end, _ = wanted.indices(len(symbols))
+    forward = islice(_doubled_states(network, 0, symbols[:end]), first, None)
+    backward = islice(_doubled_states(network, 1, symbols[first:][::-1]), len(symbols) - end, None)
+    from_forward, from_backward = network.emissions / 2
+    scores = np.empty((end - first, len(from_forward), symbols.shape[1]), from_forward.dtype)
+    for step, hidden in zip(scores, forward, strict=True):
+        np.matmul(from_forward, hidden, out=step)
+    for step, hidden in zip(scores[::-1], backward, strict=True):
+        step += from_backward @ hidden
     return scores
 
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The best tags by time and sequence. Beyond a sequence's length they are ``OUTSIDE``."""
-    steps, _, size = scores.shape
-    scores = _closed(scores, np.arange(steps)[:, None] >= lengths)
-    best, pointers = transitions[OUTSIDE, :, None] + scores[0], []
-    for step in scores[1:]:
-        ways = best[:, None] + transitions[:, :, None]
-        pointers.append(ways.argmax(axis=0).astype(np.uint8))
-        best = ways.max(axis=0) + step
-        best -= best[OUTSIDE]
-    path = [(best + transitions[:, OUTSIDE, None]).argmax(axis=0)]
-    for before in reversed(pointers):
-        path.append(before[path[-1], np.arange(size)])
-    return np.array(path[::-1], np.uint8)
+    """The best tags by time and sequence. Beyond a sequence's length they are ``OUTSIDE``.
+
+    The way back looks for the predecessor of just the one tag that is on the path.
+    """
+    best = _closed(scores, np.arange(len(scores))[:, None] >= lengths)
+    best[0] += transitions[OUTSIDE, :, None]
+    for before, step in pairwise(best):
+        step += (before[:, None] + transitions[:, :, None]).max(axis=0)
+        step -= step[OUTSIDE]
+    path = [np.full(len(lengths), OUTSIDE)]
+    for step in best[::-1]:
+        path.append((step + transitions[:, path[-1]]).argmax(axis=0))
+    return np.array(path[:0:-1], np.uint8)
 
 
 def train(symbols: np.ndarray, tags: np.ndarray, tag_count: int, plan: Training) -> Network:
@@ -214,6 +201,31 @@ def _steps(
         yield _Step(inputs, gates, before, cell, squashed, hidden)
 
 
+def _doubled_states(network: Network, direction: int, symbols: np.ndarray) -> Iterator[np.ndarray]:
+    """Twice the hidden state of one direction after each time; the next one overwrites it.
+
+    Unlike training, this needs no past step, so all steps share a few arrays that stay in the
+    cache. The gates run from 0 to 2 here; the weights halve the hidden state that results.
+    """
+    size, table = network.emissions.shape[2], network.embeddings @ _FEATURES.T
+    weights = network.gates[direction].copy()
+    weights[:, :size] /= 2
+    heights = (size + len(table), 4 * size, 4 * size, size)
+    inputs, sums, gates, cell = (
+        np.zeros((height, symbols.shape[1]), table.dtype) for height in heights
+    )
+    shares, (entry, forget, output, candidate) = gates[: 3 * size], np.split(gates, 4)
+    hidden, embedded = inputs[:size], inputs[size:]
+    for read in symbols:
+        table.take(read, axis=1, out=embedded, mode="wrap")
+        _squash(np.matmul(weights, inputs, out=sums), out=gates)
+        shares += 1
+        cell *= forget
+        cell += np.multiply(entry, candidate, out=candidate)
+        cell *= 0.5
+        yield np.multiply(output, _squash(cell, out=candidate), out=hidden)
+
+
 def _squash(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     norms = np.square(values, out=out)
     norms += 1

@@ -9,6 +9,7 @@ Kind ``k`` has the tags ``2k + 1``, which begins a span, and ``2k + 2``, which c
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 from typing import NamedTuple
 
@@ -39,8 +40,8 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 # A tagger holds some forty bytes for each character, so it gets this much text at a time.
 TAGGED_BYTES = 3 << 20
 
-# So many windows keep the network's state in the processor's cache.
-_WINDOWS_AT_ONCE = 384
+# So many windows keep the state of one direction in the processor's cache.
+_WINDOWS_AT_ONCE = 640
 _DECODED_AT_ONCE = 1 << 18
 # Scores are rounded and summed, and that must not hide a span.
 _SLACK = 1e-2
@@ -49,19 +50,19 @@ _SAVED = """kinds array<string>, weights array<struct<shape: array<int>, values:
 
 
 class _Scored(NamedTuple):
-    """The numbers of some windows, and their scores by time, tag and window."""
+    """The numbers of some windows, and the scores of their cores by time, tag and window."""
 
     numbers: np.ndarray
     scores: np.ndarray
 
 
 class _Windows(NamedTuple):
-    """Where windows lie among the symbols, and the core for which each one's scores count."""
+    """Where the cores of windows lie among the symbols, and how much context is on either side."""
 
     firsts: np.ndarray
     lengths: np.ndarray
-    core_firsts: np.ndarray
-    core_lengths: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,8 @@ class Tagger:
         gains, gaining = self._gains(symbols, windows)
         totals = np.append(0, np.cumsum(gains, dtype=float))
         best_after = np.maximum.accumulate(totals[:0:-1])[::-1]
-        places = np.flatnonzero(best_after - np.minimum.accumulate(totals[:-1]) > -_SLACK)
+        best_after -= np.minimum.accumulate(totals[:-1])
+        places = np.flatnonzero(best_after > -_SLACK)
         scores = self._scores_at(places, symbols, windows, gaining)
 
         opens = (np.diff(places, prepend=-2) > 1) | np.isin(places, starts(lengths))
@@ -118,7 +120,7 @@ class Tagger:
         self, places: np.ndarray, symbols: np.ndarray, windows: _Windows, known: list[_Scored]
     ) -> np.ndarray:
         """The score of each tag at some places in order. Windows not ``known`` are read again."""
-        firsts = np.searchsorted(places, windows.core_firsts)
+        firsts = np.searchsorted(places, windows.firsts)
         counts = np.diff(firsts, append=len(places))
         is_needed = counts > 0
         for some, _ in known:
@@ -131,25 +133,26 @@ class Tagger:
 
     def _windows(self, lengths: np.ndarray) -> _Windows:
         counts = -(-lengths // self.core)
-        text, core_first = owners(counts), ranges(0, counts) * self.core
-        core_end = np.minimum(core_first + self.core, lengths[text])
-        first = np.maximum(core_first - self.margin, 0)
-        end, offset = np.minimum(core_end + self.margin, lengths[text]), starts(lengths)[text]
-        return _Windows(offset + first, end - first, offset + core_first, core_end - core_first)
+        text, first = owners(counts), ranges(0, counts) * self.core
+        end = np.minimum(first + self.core, lengths[text])
+        before, after = np.minimum([first, lengths[text] - end], self.margin)
+        return _Windows(starts(lengths)[text] + first, end - first, before, after)
 
     def _scored(
         self, symbols: np.ndarray, windows: _Windows, chosen: np.ndarray
     ) -> Iterator[_Scored]:
-        """The chosen windows, in batches of similar length."""
-        widest = self.core + 2 * self.margin
-        rows = sliding_window_view(np.pad(symbols, (0, widest)), widest)
-        chosen = chosen[np.argsort(-windows.lengths[chosen], kind="stable")]
+        """The chosen windows, in batches of similar length in which the cores begin together."""
+        widest, ends = self.core + 2 * self.margin, windows.lengths + windows.after
+        rows = sliding_window_view(np.pad(symbols, (self.margin, widest)), widest)
+        chosen = chosen[np.argsort(-ends[chosen], kind="stable")]
         for first in range(0, len(chosen), _WINDOWS_AT_ONCE):
             some = chosen[first : first + _WINDOWS_AT_ONCE]
-            lengths = windows.lengths[some]
-            batch = rows[windows.firsts[some], : lengths[0]].T.copy()
-            batch[np.arange(lengths[0])[:, None] >= lengths] = PADDING
-            yield _Scored(some, tag_scores(self.network, batch))
+            lead, end = windows.before[some].max(), ends[some[0]]
+            batch = rows[windows.firsts[some], self.margin - lead : self.margin + end].T.copy()
+            batch[:lead][np.arange(lead, 0, -1)[:, None] > windows.before[some]] = PADDING
+            batch[lead:][np.arange(end)[:, None] >= ends[some]] = PADDING
+            cores = slice(lead, lead + windows.lengths[some[0]])
+            yield _Scored(some, tag_scores(self.network, batch, cores))
 
     def _gains(self, symbols: np.ndarray, windows: _Windows) -> tuple[np.ndarray, list[_Scored]]:
         """For each character, the most that any tag could add to a path in place of ``OUTSIDE``.
@@ -160,13 +163,12 @@ class Tagger:
         bonus = moves.max(axis=0) + np.maximum(moves[:, OUTSIDE], 0)
         gains, gaining = np.empty(len(symbols), np.float32), []
         for some, scores in self._scored(symbols, windows, np.arange(len(windows.firsts))):
-            best = ((scores[:, 1:] + bonus[1:, None]).max(axis=1) - scores[:, OUTSIDE]).T
-            firsts, sizes = windows.core_firsts[some], windows.core_lengths[some]
-            offsets = np.arange(len(scores)) - (firsts - windows.firsts[some])[:, None]
-            in_core = (offsets >= 0) & (offsets < sizes[:, None])
-            gains[ranges(firsts, sizes)] = best[in_core]
+            by_tag = (scores[:, tag] + bonus[tag] for tag in range(1, len(bonus)))
+            best = (reduce(np.maximum, by_tag) - scores[:, OUTSIDE]).T
+            in_core = np.arange(len(scores)) < windows.lengths[some, None]
+            gains[ranges(windows.firsts[some], windows.lengths[some])] = best[in_core]
             kept = (in_core & (best > -_SLACK)).any(axis=1)
-            gaining.append(_Scored(some[kept], scores[:, :, kept]))
+            gaining.append(_Scored(some[kept], scores.compress(kept, axis=2)))
         return gains, gaining
 
 
